@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def name_array(names: Sequence[str]) -> Column:
+    """An array literal of header names. These cannot hold a comma, so one string carries them all."""
+    return F.slice(F.split(F.lit(",".join(names)), ","), 1, len(names))
+
+
 def distinct_names(names: Column) -> Column:
     """An array of names in which the n-th repeat of a name has the suffix ``.n``."""
 

@@ -44,15 +44,13 @@ def field_kind(field: Column) -> Column:
     )
 
 
-def line_numbers(line: Column) -> Column:
-    """The comma-separated fields of a line as doubles, null wherever a field is not a finite decimal number.
+def strict_fields(line: Column) -> Column:
+    """The comma-separated fields of a line, changed so that only decimal numbers survive a cast to double.
 
     Spoiling every character that no decimal number holds makes the lenient cast strict, at the price of one
     pattern match per line instead of one per field.
     """
-    fields = F.split(F.regexp_replace(line, _NOT_IN_NUMBERS, "?"), ",")
-    values = F.transform(fields, lambda field: F.when(field != "", field.try_cast("double")))
-    return F.transform(values, lambda value: F.when(is_finite(value), value))
+    return F.split(F.regexp_replace(line, _NOT_IN_NUMBERS, "?"), ",")
 
 
 def whole_number(value: Column) -> Column:

@@ -31,9 +31,14 @@ def unpacked(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*others[:place], *spread, *others[place + 1 :])
 
 
+def double_literal(value: float) -> str:
+    """A double as SQL text, exact to the last bit."""
+    return f"double('{float(value)!r}')"
+
+
 def constant_array(values: Iterable[float]) -> Column:
-    """An array literal of doubles, exact to the last bit."""
-    return F.expr("array(" + ", ".join(f"double('{float(value)!r}')" for value in values) + ")")
+    """An array literal of doubles."""
+    return F.expr(f"array({', '.join(map(double_literal, values))})")
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:

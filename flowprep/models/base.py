@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import gc
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -11,17 +13,20 @@ from typing import Any, ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from flowprep.runtime import ship_package
+from flowprep.operators.sampling import mix
+from flowprep.runtime import MAX_ROWS_PER_TASK, checkpointed, ship_package, task_count
 from flowprep.schema import SEED
 from flowprep.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of ``(row_id, label, split, features)`` in a repeatable random order.
+    """Rows of ``(row_id, label, split, features)`` in even partitions and a repeatable random order.
 
     Labels count from 0. ``split`` is ``train``, or ``validation`` for a learner that stops early.
     """
@@ -31,29 +36,41 @@ class TrainingSet:
     n_features: int
     n_classes: int
 
-    def blocks(self, build: Callable[[pa.RecordBatch], Any], tasks: int) -> RDD:
-        """The rows as numpy blocks, one per Arrow batch, in at most ``tasks`` partitions.
+    @classmethod
+    def of(cls, rows: DataFrame, n_rows: int, n_features: int, n_classes: int, seed: int = SEED) -> TrainingSet:
+        """Mix the rows and checkpoint them, so that no pass of a learner carries or repeats their preparation."""
+        return cls(checkpointed(mix(rows, n_rows, seed)), n_rows, n_features, n_classes)
+
+    def blocks(self, build: Callable[[pa.RecordBatch], Any], min_rows: int) -> RDD:
+        """The rows as cached numpy blocks of at most ``MAX_ROWS_PER_TASK`` rows, as a rule one per partition.
 
         Learners that pass over the rows hundreds of times use this to convert them once and to skip query
         planning in every pass, as Spark's own estimators do.
         """
-        ship_package(self.rows.sparkSession)
+        spark = self.rows.sparkSession
+        ship_package(spark)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
+            for batch in _joined(batches, MAX_ROWS_PER_TASK):
                 yield pa.record_batch({"block": [pickle.dumps(build(batch))]})
 
-        return self.rows.coalesce(tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        packed = self.rows.coalesce(task_count(spark, self.n_rows, min_rows)).mapInArrow(pack, "block binary")
+        blocks = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.checkpoint()
+        return blocks
 
 
 class Classifier(Protocol):
+    """A fitted model."""
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the ``features`` column by ``probabilities``, one per class."""
 
     def importances(self, data: TrainingSet) -> np.ndarray | None:
         """A non-negative weight per feature, or None if the model has no such notion."""
 
-    def save(self, folder: Folder) -> None: ...
+    def save(self, folder: Folder) -> None:
+        """Write what ``Learner.load`` needs to make the same predictions."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,12 +81,46 @@ class Learner(ABC):
     validation_share: ClassVar[Fraction] = Fraction(0)
 
     @abstractmethod
-    def fit(self, data: TrainingSet) -> Classifier: ...
+    def fit(self, data: TrainingSet) -> Classifier:
+        """Learn from all rows of a non-empty set."""
 
     @abstractmethod
-    def load(self, folder: Folder) -> Classifier: ...
+    def load(self, folder: Folder) -> Classifier:
+        """Read back a model that this kind of learner fitted."""
+
+
+def labelled_vectors(rows: DataFrame, n_classes: int) -> DataFrame:
+    """Rows as Spark's estimators take them. Stating the classes keeps a place for one that has no train row."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return rows.select(
+        F.col("label").alias("label", metadata=classes), array_to_vector(F.col("features")).alias("features")
+    )
 
 
 def softmax(values: np.ndarray, axis: int = -1) -> np.ndarray:
+    """Turn margins into probabilities along an axis."""
     powers = np.exp(values - values.max(axis=axis, keepdims=True))
     return powers / powers.sum(axis=axis, keepdims=True)
+
+
+@functools.cache
+def freeze_imports() -> None:
+    """Exempt a worker's modules from the full garbage collection after each task, which outlasts a short pass."""
+    gc.freeze()
+
+
+def _joined(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), max_rows):
+            piece = batch.slice(start, max_rows)
+            if sum(map(len, held)) + len(piece) > max_rows:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(piece)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _unpack(row: Row) -> Any:
+    return pickle.loads(row.block)

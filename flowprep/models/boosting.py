@@ -1,20 +1,19 @@
 """Second-order gradient-boosted trees for two or more classes, trained on all rows by histogram aggregation.
 
-Spark's ``GBTClassifier`` has no multiclass loss and no leaf penalties, and it reads the data once per level of
-every tree: 40,000 passes for 250 rounds of depth 10 over 16 classes. Here one pass serves all classes, and the
-rounds overlap: each pass starts one round, deepens the younger ones by a level and gives the oldest its leaf
-values, so the same model takes 260 passes. The upper splits of a tree are thus chosen a few rounds early, but its
-leaf values are exact Newton steps given all earlier trees.
+A pass is one Spark job. Each task sums the gradients of its own rows into histograms, a shuffle by feature and
+node merges them, and the reducers search them for splits. Only the best splits are collected.
 
-In a pass, each task sums the gradients of its own rows into histograms, a shuffle by feature and node merges
-them, and the reducers search them for splits. Only the best splits are collected.
+Spark's ``GBTClassifier`` has no multiclass loss and no leaf penalties, and it reads the data once per level of
+every tree: 40,000 passes for 250 iterations of depth 10 over 16 classes. Here one pass serves all classes, and the
+iterations overlap: each pass starts one, deepens the unfinished ones by a level and gives the oldest its leaf
+values, so the same model takes 260 passes. The upper splits of a tree are thus chosen a few iterations early, but
+its leaf values are Newton steps given all earlier trees.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -23,19 +22,32 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from flowprep.functions.vectors import as_matrix, map_features
-from flowprep.models.base import Learner, TrainingSet, softmax
-from flowprep.models.histograms import BINS, LEAF_SUMS, SPLIT, Block, Penalty, Sapling, Sums, best_splits, block_sums
+from flowprep.models.base import Learner, TrainingSet, freeze_imports, softmax
+from flowprep.models.histograms import (
+    BINS,
+    LEAF_KEY,
+    SPLIT,
+    Block,
+    Key,
+    Penalty,
+    Sapling,
+    Sums,
+    best_per_node,
+    best_splits,
+    block_sums,
+)
 from flowprep.models.trees import Trees
 from flowprep.operators.lottery import ticket
 from flowprep.operators.quantiles import feature_quantiles
-from flowprep.runtime import shared_folder, task_count
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 
-CHECKPOINT_INTERVAL = 16
+# Margins are cached anew after this many iterations, and their lineage is cut after this many.
+CACHE_INTERVAL = 4
+CHECKPOINT_INTERVAL = 32
 
 # A task is worth its start-up cost from about this many (row, class) pairs.
-_MIN_PAIRS_PER_TASK = 40_000
+MIN_PAIRS_PER_TASK = 60_000
 
 
 @dataclass(frozen=True)
@@ -61,10 +73,13 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """The learner. With ``overlap`` off, each round is finished before the next one starts."""
+    """The learner. Each tree sees its own ``row_share`` of the rows and ``feature_share`` of the features.
+
+    With ``overlap`` off, each iteration is finished before the next one starts, at one pass per level.
+    """
 
     name: str
-    rounds: int
+    iterations: int
     max_depth: int
     row_share: float
     feature_share: float
@@ -77,109 +92,107 @@ class BoostedTrees(Learner):
         return BoostedModel(self.name, artifacts.load_trees(folder, self.name), n_classes)
 
     def fit(self, data: TrainingSet) -> BoostedModel:
-        spark = data.rows.sparkSession
-        shared_folder(spark)
         edges, n_classes = bin_edges(data.rows), data.n_classes
         # Of two classes one can keep a margin of 0, which makes the softmax a logistic function.
         classes = np.array([1]) if n_classes == 2 else np.arange(n_classes)
 
         def build(batch: pa.RecordBatch) -> Block:
             columns = zip(edges, as_matrix(batch["features"]).T, strict=True)
-            bins = np.column_stack([np.searchsorted(edge, values, "right") for edge, values in columns])
+            bins = np.array([np.searchsorted(edge, values, "right").astype(np.uint8) for edge, values in columns])
             keys = batch["row_id"].to_numpy().view(np.uint64)
-            return Block(keys, batch["label"].to_numpy(), bins.astype(np.uint8), np.zeros((n_classes, len(batch))))
+            return Block(keys, batch["label"].to_numpy(), bins, np.zeros((n_classes, len(batch))))
 
         keyed = replace(data, rows=data.rows.withColumn("row_id", ticket("boost", self.seed, "row_id")))
-        blocks = keyed.blocks(build, task_count(spark, data.n_rows, math.ceil(_MIN_PAIRS_PER_TASK / len(classes))))
-        trees = Trees.join(self._boost(blocks, classes, data.n_features))
+        blocks = keyed.blocks(build, math.ceil(MIN_PAIRS_PER_TASK / len(classes)))
+        trees = Trees.join(self._boost(_Passes(blocks, self.row_share, self.penalty), classes, data.n_features))
         thresholds = np.where(trees.is_leaf, 0.0, edges[trees.feature, trees.threshold.astype(int) - 1])
         return BoostedModel(self.name, replace(trees, threshold=thresholds), n_classes)
 
-    def _boost(self, blocks: RDD, classes: np.ndarray, n_features: int) -> list[Trees]:
+    def _boost(self, passes: _Passes, classes: np.ndarray, n_features: int) -> list[Trees]:
         random = np.random.default_rng(self.seed)
         finished: list[Trees] = []
         queue: list[Sapling] = []
-        newest = None
-        for step in itertools.count():
-            if len(finished) == self.rounds:
-                break
-            if len(finished) + len(queue) < self.rounds and (self.overlap or not queue):
+        while len(finished) < self.iterations:
+            if len(finished) + len(queue) < self.iterations and (self.overlap or not queue):
                 queue.append(self._plant(random, classes, n_features))
             closing = None if len(queue[0].open_nodes) else queue.pop(0)
-
-            previous, blocks = blocks, _advanced(blocks, newest, closing and closing.trees)
-            if step % CHECKPOINT_INTERVAL == 0:
-                blocks.checkpoint()
             growing = [sapling for sapling in queue if len(sapling.open_nodes)]
-            leaf_sums, splits = self._run_pass(blocks, closing, growing, int(random.integers(2**62)))
-            previous.unpersist()
-
-            queue = self._grow(queue, splits)
-            newest = closing and self._with_leaf_values(closing.trees, leaf_sums)
-            if newest:
-                finished.append(newest)
-        blocks.unpersist()
+            leaf_sums, splits = passes.run(finished, closing, growing, int(random.integers(2**62)))
+            queue = list(self._grow(queue, splits))
+            if closing:
+                finished.append(self._with_leaf_values(closing.trees, leaf_sums))
+        passes.close()
         return finished
 
-    def _run_pass(
-        self, blocks: RDD, closing: Sapling | None, growing: Sequence[Sapling], seed: int
-    ) -> tuple[Sums | None, np.ndarray]:
-        """One Spark job: the leaf sums of the closing round, and the best split of each open node, by node."""
-
-        def search(entry: tuple[tuple[int, int], Sums]) -> tuple[tuple[int, int], Sums | np.ndarray]:
-            key, sums = entry
-            return entry if key == LEAF_SUMS else (key, best_splits(*key, sums, self.penalty))
-
-        partial = blocks.flatMap(lambda block: block_sums(block, closing, growing, self.row_share, seed))
-        results = _merged_by_key(partial).map(search).collectAsMap()
-        leaf_sums = results.pop(LEAF_SUMS, None)
-        splits = np.concatenate([np.empty(0, SPLIT), *results.values()])
-        splits = splits[np.lexsort((splits["feature"], -splits["gain"], splits["node"]))]
-        return leaf_sums, splits[np.diff(splits["node"], prepend=-1) > 0]
-
     def _plant(self, random: np.random.Generator, classes: np.ndarray, n_features: int) -> Sapling:
         """A root per class, each with its own random share of the features."""
-        roots, zeros = np.arange(len(classes)), np.zeros(len(classes))
-        chosen = np.arange(n_features) < max(1, int(self.feature_share * n_features))
-        trees = Trees(roots, classes, 0 * roots, zeros.astype(np.uint8), np.column_stack([roots, roots]), zeros, zeros)
-        features = random.permuted(np.tile(chosen, (len(roots), 1)), axis=1)
-        return Sapling(int(random.integers(2**62)), trees, roots, features)
-
-    def _grow(self, queue: Sequence[Sapling], splits: np.ndarray) -> list[Sapling]:
-        """Hand each sapling the splits of its own open nodes."""
-        firsts = np.cumsum([0] + [len(sapling.open_nodes) for sapling in queue])
-        shares = np.split(splits, np.searchsorted(splits["node"], firsts[1:]))
-        return [self._split(sapling, share, share["node"] - first) for sapling, share, first in zip(queue, shares, firsts)]
-
-    def _split(self, sapling: Sapling, splits: np.ndarray, places: np.ndarray) -> Sapling:
-        """Give two children to the open nodes at ``places``. A child stays open if it could split again."""
-        trees, parents = sapling.trees, sapling.open_nodes[places]
-        born = len(trees.feature) + np.arange(2 * len(parents))
-
-        def extended(old: np.ndarray, at_parents: np.ndarray | float) -> np.ndarray:
-            new = np.concatenate([old, np.zeros(len(born), old.dtype)])
-            new[parents] = at_parents
-            return new
-
-        children = np.concatenate([trees.children, np.column_stack([born, born])])
-        children[parents] = born.reshape(-1, 2)
-        grown = replace(
-            trees,
-            feature=extended(trees.feature, splits["feature"]),
-            threshold=extended(trees.threshold, splits["bin"]),
-            gain=extended(trees.gain, splits["gain"]),
-            value=extended(trees.value, 0.0),
-            children=children,
-        )
-        is_open = (splits["hessians"].ravel() >= 2 * self.penalty.min_hessian) & (grown.depth < self.max_depth)
-        return Sapling(sapling.seed, grown, born[is_open], sapling.open_features[places].repeat(2, axis=0)[is_open])
+        trees = Trees.planted(classes, np.uint8)
+        share = np.arange(n_features) < max(1, int(self.feature_share * n_features))
+        allowed = random.permuted(np.tile(share, (len(classes), 1)), axis=1)
+        return Sapling(int(random.integers(2**62)), trees, allowed, trees.roots)
+
+    def _grow(self, queue: Sequence[Sapling], splits: np.ndarray) -> Iterator[Sapling]:
+        """Apply to each sapling the splits of its own open nodes. A child is open if it could split again."""
+        first = 0
+        for sapling in queue:
+            own = splits[(splits["node"] >= first) & (splits["node"] < first + len(sapling.open_nodes))]
+            parents = sapling.open_nodes[own["node"] - first]
+            first += len(sapling.open_nodes)
+            trees = sapling.trees.split(parents, own["feature"], own["bin"], own["gain"])
+            is_open = (own["hessians"].ravel() >= 2 * self.penalty.min_hessian) & (trees.depths.max() < self.max_depth)
+            yield sapling._replace(trees=trees, open_nodes=sapling.trees.n_nodes + np.flatnonzero(is_open))
 
     def _with_leaf_values(self, trees: Trees, sums: Sums) -> Trees:
-        values = np.zeros(len(trees.feature))
-        values[sums.cells] = self.learning_rate * self.penalty.leaf_value(sums.values)
+        values = np.zeros(trees.n_nodes)
+        values[sums.cells] = self.learning_rate * self.penalty.leaf_value(sums.gradient, sums.hessian)
         return replace(trees, value=values)
 
 
+class _Passes:
+    """Runs the Spark jobs of one training run over cached blocks whose margins lag a few iterations behind.
+
+    Catching up on the fly is cheaper than writing every margin in every pass.
+    """
+
+    def __init__(self, blocks: RDD, row_share: float, penalty: Penalty):
+        self._blocks = blocks
+        self._n_applied = 0
+        self._row_share = row_share
+        self._penalty = penalty
+
+    def run(
+        self, finished: Sequence[Trees], closing: Sapling | None, growing: Sequence[Sapling], seed: int
+    ) -> tuple[Sums | None, np.ndarray]:
+        """The sums per leaf of the closing trees and the best split of each open node, given the finished trees."""
+        row_share, penalty, missing = self._row_share, self._penalty, finished[self._n_applied :]
+
+        def summarise(block: Block) -> Iterator[tuple[Key, Sums]]:
+            freeze_imports()
+            return block_sums(block, closing, growing, row_share, seed)
+
+        def search(entry: tuple[Key, Sums]) -> tuple[Key, Sums | np.ndarray]:
+            return entry if entry[0] == LEAF_KEY else (entry[0], best_splits(*entry, penalty))
+
+        stale, current = self._blocks, self._blocks.map(lambda block: block.after(missing))
+        if len(missing) == CACHE_INTERVAL:
+            self._blocks, self._n_applied = current.persist(StorageLevel.MEMORY_AND_DISK), len(finished)
+            if len(finished) % CHECKPOINT_INTERVAL == 0:
+                current.checkpoint()
+        sums = current.flatMap(summarise)
+        # A set that fits one partition is one block, whose sums are complete as they are.
+        if (tasks := sums.getNumPartitions()) > 1:
+            sums = sums.reduceByKey(Sums.merge, min(tasks, sums.context.defaultParallelism))
+        results = sums.map(search).collectAsMap()
+        if stale is not self._blocks:
+            stale.unpersist()
+
+        leaf_sums = results.pop(LEAF_KEY, None)
+        return leaf_sums, best_per_node(np.concatenate([np.empty(0, SPLIT), *results.values()]))
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+
 def bin_edges(rows: DataFrame) -> np.ndarray:
     """Per feature, the ascending borders of bins of about equal frequency, padded with infinities.
 
@@ -191,21 +204,3 @@ def bin_edges(rows: DataFrame) -> np.ndarray:
         values = np.unique(quantiles)
         edges[place, : len(values) - 1] = (values[:-1] + values[1:]) / 2
     return edges
-
-
-def _advanced(blocks: RDD, finished: Trees | None, closing: Trees | None) -> RDD:
-    return blocks.map(lambda block: block.advance(finished, closing)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _merged_by_key(partial: RDD) -> RDD:
-    """Add up the sums of equal keys. Input that fits one partition needs no shuffle for it."""
-    if partial.getNumPartitions() > 1:
-        return partial.reduceByKey(Sums.merge, partial.getNumPartitions())
-
-    def merge(entries):
-        merged = {}
-        for key, sums in entries:
-            merged[key] = merged[key].merge(sums) if key in merged else sums
-        return merged.items()
-
-    return partial.mapPartitions(merge)

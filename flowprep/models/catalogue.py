@@ -11,20 +11,22 @@ DETECTORS = {
     "tree": DecisionTree(max_depth=15, min_leaf_rows=5),
     "forest": RandomForest(trees=120, max_depth=20, min_leaf_rows=2),
     "svm": KernelSvm(cost=1.0),
-    "boosted": BoostedTrees("binary", rounds=150, max_depth=8, row_share=0.8, feature_share=0.8, penalty=Penalty(l1=0.1)),
+    "boosted": BoostedTrees(
+        "binary", iterations=150, max_depth=8, row_share=0.8, feature_share=0.8, penalty=Penalty(l2=1.0, l1=0.1)
+    ),
 }
 
 # The type of an attack, from the standardised features.
 ATTACK_CLASSIFIERS = {
     "forest": RandomForest(trees=200, max_depth=25, min_leaf_rows=2, balanced=True),
-    "boosted": BoostedTrees("multiclass", rounds=250, max_depth=10, row_share=0.9, feature_share=0.9),
+    "boosted": BoostedTrees("multiclass", iterations=250, max_depth=10, row_share=0.9, feature_share=0.9),
     "neural": AttentiveNetwork(width=32, steps=5, max_passes=100, patience=10),
 }
 
 # The deployable models, from cluster and principal-component features.
 COMPONENT_MODELS = {
-    "binary": BoostedTrees("binary", rounds=250, max_depth=8, row_share=0.8, feature_share=0.8),
-    "multiclass": BoostedTrees("multiclass", rounds=300, max_depth=10, row_share=0.8, feature_share=0.8),
+    "binary": BoostedTrees("binary", iterations=250, max_depth=8, row_share=0.8, feature_share=0.8),
+    "multiclass": BoostedTrees("multiclass", iterations=300, max_depth=10, row_share=0.8, feature_share=0.8),
 }
 
 # How many of the most important features a report lists.

@@ -19,11 +19,11 @@ from flowprep.runtime import concurrently
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 
-ALERT_SCORE = 0.5
-
 
 @dataclass(frozen=True)
 class DeployedModel:
+    """Everything between a raw flow and a verdict."""
+
     embedding: Embedding
     trees: Trees
     classes: ClassCodes

@@ -1,7 +1,7 @@
 """The tasks of a boosting pass: sum gradients per block of rows, merge the sums, and search them for splits.
 
-A gradient and its Hessian travel together as the real and imaginary part of one number. All of them are
-multiples of a power of two, so their sums are exact and don't depend on how the rows are partitioned.
+Gradients are rounded to multiples of a power of two before they are added. Their sums are therefore exact, and the
+model doesn't depend on how the rows are partitioned or on which tasks had to be repeated.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from flowprep.models.base import softmax
 from flowprep.models.trees import Trees
 
 BINS = 256
-LEAF_SUMS = (-1, 0)
 SPLIT = np.dtype([("node", int), ("feature", int), ("bin", int), ("gain", float), ("hessians", float, 2)])
 
-_NODES_PER_KEY = 512
+# Histograms are shuffled in tiles of a few features by many nodes, keyed by the first feature and the first node.
+# The sums per leaf have a key of their own.
+Key = tuple[int, int]
+LEAF_KEY = (-1, 0)
+_TILE_FEATURES = 5
+_TILE_NODES = 256
+
 _SPLIT_STEP = 2.0**-8
 _LEAF_STEP = 2.0**-20
 _MIN_GAIN = 1e-6
@@ -33,62 +38,59 @@ class Penalty:
     l1: float = 0.0
     min_hessian: float = 1.0
 
-    def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return -np.sign(sums.real) * self._shrunk(sums) / (sums.imag + self.l2)
+    def leaf_value(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """The Newton step of a leaf with these sums."""
+        return -self._shrunk(gradient) / (hessian + self.l2)
 
-    def loss_drop(self, sums: np.ndarray) -> np.ndarray:
-        return self._shrunk(sums) ** 2 / (sums.imag + self.l2)
+    def loss_drop(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """Twice the loss that this step removes."""
+        return self._shrunk(gradient) ** 2 / (hessian + self.l2)
 
-    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(sums.real) - self.l1, 0.0)
+    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        return gradient - gradient.clip(-self.l1, self.l1) if self.l1 else gradient
 
 
 class Sapling(NamedTuple):
-    """The trees of one round while they grow. Their thresholds are still bin numbers."""
+    """The trees of one iteration, one per class, while they grow. Their thresholds are still bin numbers."""
 
     seed: int
     trees: Trees
+    allowed_features: np.ndarray
     open_nodes: np.ndarray
-    open_features: np.ndarray
 
 
 class Sums(NamedTuple):
-    """Gradient sums of the non-empty ``cells``, in ascending order."""
+    """The gradient and Hessian sums of the non-empty ``cells``, in ascending order."""
 
     cells: np.ndarray
-    values: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
 
     @classmethod
-    def of(cls, cells: np.ndarray, values: np.ndarray) -> Sums:
-        seen = np.zeros(cells.max(initial=0) + 1, dtype=bool)
-        seen[cells] = True
-        used = np.flatnonzero(seen)
-        totals = np.empty(len(seen), dtype=complex)
-        totals[used] = 0
-        np.add.at(totals, cells, values)
-        return cls(used, totals[used])
+    def of(cls, cells: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> Sums:
+        gradient, hessian = np.bincount(cells, gradient), np.bincount(cells, hessian)
+        used = np.flatnonzero((gradient != 0) | (hessian != 0))
+        return cls(used, gradient[used], hessian[used])
 
     def merge(self, other: Sums) -> Sums:
-        return Sums.of(np.concatenate([self.cells, other.cells]), np.concatenate([self.values, other.values]))
+        return Sums.of(*map(np.concatenate, zip(self, other, strict=True)))
 
 
 class Block(NamedTuple):
-    """Binned rows with their margins so far, and their leaves in the trees that await leaf values."""
+    """A task's rows: a random key and a label each, ``bins`` as feature by row and ``margins`` as class by row."""
 
     keys: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
     margins: np.ndarray
-    leaves: np.ndarray | None = None
 
-    def advance(self, finished: Trees | None, closing: Trees | None) -> Block:
-        """Add the leaf values of the trees just finished, and walk the ones that finish next."""
-        margins, leaves = self.margins.copy(), None
-        if finished:
-            margins[finished.classes] += finished.value[self.leaves]
-        if closing:
-            leaves = np.array(list(closing.leaves(self.bins)), dtype=np.min_scalar_type(len(closing.feature)))
-        return self._replace(margins=margins, leaves=leaves)
+    def after(self, finished: Sequence[Trees]) -> Block:
+        """The block with the leaf values of more trees added to its margins."""
+        margins = self.margins.copy()
+        for trees in finished:
+            for index, leaves in zip(trees.classes, trees.leaves(self.bins), strict=True):
+                margins[index] += trees.value.take(leaves)
+        return self._replace(margins=margins)
 
     def uniform(self, seed: int) -> np.ndarray:
         """A number in [0, 1) per row that depends only on the row's key and the seed."""
@@ -104,69 +106,96 @@ class Block(NamedTuple):
 
 def block_sums(
     block: Block, closing: Sapling | None, growing: Sequence[Sapling], row_share: float, seed: int
-) -> Iterator[tuple[tuple[int, int], Sums]]:
-    """One block's share of a pass: the sums per leaf of the closing trees, and the histograms of all open nodes.
-
-    A histogram's key is its feature and the first of its nodes, which are numbered through all growing trees.
-    """
+) -> Iterator[tuple[Key, Sums]]:
+    """One block's share of a pass: the sums per leaf of the closing trees, and the histograms of all open nodes."""
     gradient, hessian = block.gradients((closing or growing[0]).trees.classes)
     if closing:
         sampled = block.uniform(closing.seed) < row_share
-        fine = np.rint(gradient * (sampled / _LEAF_STEP)) + 1j * np.rint(hessian * (sampled / _LEAF_STEP))
-        yield LEAF_SUMS, Sums.of(block.leaves.ravel().astype(int), fine.ravel() * _LEAF_STEP)
-    if not growing:
-        return
-
-    # Unbiased rounding to a coarse step (Shi et al., 2022) turns most gradients of well-fitted rows into zeros.
-    dither = block.uniform(seed)
-    size, curvature = np.floor(np.abs(gradient) / _SPLIT_STEP + dither), np.floor(hessian / _SPLIT_STEP + dither)
-    trees, rows = active = np.nonzero(size + curvature > 0)
-    coarse = (np.copysign(size[active], gradient[active]) + 1j * curvature[active]) * _SPLIT_STEP
-
-    pairs, nodes = _open_nodes_reached(block, growing, trees, rows, row_share)
-    open_features = np.concatenate([sapling.open_features for sapling in growing])
-    by_feature = np.ascontiguousarray(block.bins.T)
-    for first in range(0, len(open_features), _NODES_PER_KEY):
-        here = (nodes >= first) & (nodes < first + _NODES_PER_KEY)
-        starts, members, values = (nodes[here] - first) * BINS, rows[pairs[here]], coarse[pairs[here]]
-        for feature, bins in enumerate(by_feature):
-            sums = Sums.of(starts + bins.take(members), values)
-            allowed = open_features[first:, feature].take(sums.cells // BINS)
-            if allowed.any():
-                yield (feature, first), Sums(sums.cells[allowed], sums.values[allowed])
+        rounded = (np.rint(values * (sampled / _LEAF_STEP)).ravel() * _LEAF_STEP for values in (gradient, hessian))
+        yield LEAF_KEY, Sums.of(np.concatenate(list(closing.trees.leaves(block.bins))), *rounded)
+    if growing:
+        yield from _histograms(block, growing, _coarse_steps(gradient, hessian, block.uniform(seed)), row_share)
+
+
+def _coarse_steps(gradient: np.ndarray, hessian: np.ndarray, dither: np.ndarray) -> np.ndarray:
+    """Whole steps of each gradient and its Hessian, as the upper and lower half of one integer.
+
+    The rounding is unbiased (Shi et al., 2022) and turns most well-fitted rows into zeros, which cost nothing.
+    """
+    size, curvature = ((values / _SPLIT_STEP + dither).astype(np.int64) for values in (np.abs(gradient), hessian))
+    return (np.where(gradient < 0, -size, size) << 32) + curvature
+
+
+def _histograms(
+    block: Block, growing: Sequence[Sapling], steps: np.ndarray, row_share: float
+) -> Iterator[tuple[Key, Sums]]:
+    """Sum the steps by open node, feature and bin. Open nodes are numbered through all growing trees."""
+    nodes, rows, steps = _open_nodes_reached(block, growing, steps, row_share)
+    allowed = np.concatenate([each.allowed_features[each.trees.tree_of[each.open_nodes]] for each in growing])
+    for first_node in range(0, len(allowed), _TILE_NODES):
+        here = np.flatnonzero((nodes >= first_node) & (nodes < first_node + _TILE_NODES))
+        starts, members, values = (nodes[here] - first_node) * _TILE_FEATURES * BINS, rows[here], steps[here]
+        for first_feature in range(0, len(block.bins), _TILE_FEATURES):
+            features = slice(first_feature, first_feature + _TILE_FEATURES)
+            bins = block.bins[features].take(members, axis=1)
+            tile = _tile(starts, bins, values, allowed[first_node : first_node + _TILE_NODES, features])
+            if len(tile.cells):
+                yield (first_feature, first_node), tile
+
+
+def _tile(starts: np.ndarray, bins: np.ndarray, steps: np.ndarray, allowed: np.ndarray) -> Sums:
+    """The histograms of one tile, without the features that a node's tree may not use."""
+    totals = np.zeros((len(allowed), _TILE_FEATURES, BINS), dtype=np.int64)
+    for place, may_split in enumerate(allowed.T):
+        np.add.at(totals.ravel()[place * BINS :], starts + bins[place], steps)
+        totals[~may_split, place] = 0
+    cells = np.flatnonzero(totals != 0)
+    packed = totals.take(cells)
+    return Sums(cells.astype(np.int32), (packed >> 32) * _SPLIT_STEP, (packed & 0xFFFFFFFF) * _SPLIT_STEP)
 
 
 def _open_nodes_reached(
-    block: Block, growing: Sequence[Sapling], trees: np.ndarray, rows: np.ndarray, row_share: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Walk the sampled (tree, row) pairs through every sapling; return those that end in an open node, and where."""
-    pairs, nodes, first = [], [], 0
+    block: Block, growing: Sequence[Sapling], steps: np.ndarray, row_share: float
+) -> list[np.ndarray]:
+    """Walk each sapling's sample of the non-zero steps; return node, row and step of those in an open node."""
+    trees, rows = np.nonzero(steps)
+    steps, found, first = steps[trees, rows], [], 0
     for sapling in growing:
-        numbers = np.full(len(sapling.trees.feature), -1)
+        numbers = np.full(sapling.trees.n_nodes, -1)
         numbers[sapling.open_nodes] = first + np.arange(len(sapling.open_nodes))
         first += len(sapling.open_nodes)
         sampled = np.flatnonzero((block.uniform(sapling.seed) < row_share)[rows])
-        reached = numbers[sapling.trees.walk(block.bins, rows[sampled], sapling.trees.roots[trees[sampled]])]
-        pairs.append(sampled[reached >= 0])
-        nodes.append(reached[reached >= 0])
-    return np.concatenate(pairs), np.concatenate(nodes)
-
-
-def best_splits(feature: int, first_node: int, histogram: Sums, penalty: Penalty) -> np.ndarray:
-    """For each node of a merged histogram that gains from a split on this feature, the best such split."""
-    nodes, bins = np.divmod(histogram.cells, BINS)
-    starts = np.flatnonzero(np.diff(nodes, prepend=-1))
-    lengths = np.diff(starts, append=len(nodes))
-    running = np.cumsum(histogram.values)
-    whole = np.add.reduceat(histogram.values, starts)
-    left = running - np.repeat(running[starts] - histogram.values[starts], lengths)
-    right = np.repeat(whole, lengths) - left
-    gain = penalty.loss_drop(left) + penalty.loss_drop(right) - np.repeat(penalty.loss_drop(whole), lengths)
-    gain *= np.minimum(left.imag, right.imag) >= penalty.min_hessian
-    best = np.flatnonzero((gain == np.repeat(np.maximum.reduceat(gain, starts), lengths)) & (gain > _MIN_GAIN))
-    best = best[np.diff(nodes[best], prepend=-1) > 0]
+        reached = numbers[sapling.trees.walk(block.bins, rows[sampled], trees[sampled])]
+        kept = sampled[reached >= 0]
+        found.append((reached[reached >= 0], rows[kept], steps[kept]))
+    return [np.concatenate(part) for part in zip(*found, strict=True)]
+
+
+def best_splits(key: Key, tile: Sums, penalty: Penalty) -> np.ndarray:
+    """For each node of a merged tile that gains from a split on one of the tile's features, the best ``SPLIT``."""
+    histograms = tile.cells // BINS
+    starts = np.flatnonzero(np.r_[True, histograms[1:] != histograms[:-1]])
+    lengths = np.diff(starts, append=len(histograms))
+    sums = np.array([tile.gradient, tile.hessian])
+    whole = np.add.reduceat(sums, starts, axis=1)
+    right = whole.cumsum(axis=1).repeat(lengths, axis=1) - sums.cumsum(axis=1)
+    left = whole.repeat(lengths, axis=1) - right
+
+    gain = penalty.loss_drop(*left) + penalty.loss_drop(*right) - penalty.loss_drop(*whole).repeat(lengths)
+    gain *= np.minimum(left[1], right[1]) >= penalty.min_hessian
+    best = np.flatnonzero(gain == np.maximum.reduceat(gain, starts).clip(_MIN_GAIN).repeat(lengths))
+
+    first_feature, first_node = key
     splits = np.empty(len(best), SPLIT)
-    splits["node"], splits["feature"], splits["gain"] = first_node + nodes[best], feature, gain[best]
-    splits["bin"] = (bins[best] + bins[best + 1] + 1) // 2
-    splits["hessians"] = np.column_stack([left[best].imag, right[best].imag])
-    return splits
+    splits["node"] = first_node + histograms[best] // _TILE_FEATURES
+    splits["feature"] = first_feature + histograms[best] % _TILE_FEATURES
+    splits["bin"] = (tile.cells[best] + tile.cells[best + 1] + 1) // 2 % BINS
+    splits["gain"] = gain[best]
+    splits["hessians"] = np.column_stack([left[1, best], right[1, best]])
+    return best_per_node(splits)
+
+
+def best_per_node(splits: np.ndarray) -> np.ndarray:
+    """Each node's split of the highest gain, in node order; ties go to the lowest feature and bin."""
+    splits = splits[np.lexsort((splits["bin"], splits["feature"], -splits["gain"], splits["node"]))]
+    return splits[np.diff(splits["node"], prepend=-1) > 0]

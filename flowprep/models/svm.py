@@ -7,19 +7,17 @@ that space, and a logistic fit on the margins (Platt, 1999) turns them into prob
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprep.functions.vectors import map_features
-from flowprep.models.base import Learner, TrainingSet
-from flowprep.operators.lottery import ticket
+from flowprep.models.base import Learner, TrainingSet, labelled_vectors
 from flowprep.operators.scaling import Spread
-from flowprep.runtime import cached
+from flowprep.runtime import checkpointed
 from flowprep.sources.folders import Folder
 
 _MODEL = "svm.json"
@@ -66,24 +64,21 @@ class KernelSvm(Learner):
     def fit(self, data: TrainingSet) -> KernelModel:
         spread = Spread.measure(data.rows, data.n_features)
         gamma = 1 / (data.n_features * float(spread.variance.mean() + spread.mean.var() or 1.0))
-        drawn = data.rows.orderBy(ticket("landmarks", self.seed, "row_id")).limit(self.landmarks).select("features")
-        landmarks = np.unique([row.features for row in drawn.collect()], axis=0)
+        # The rows are in random order, so the first ones are a random sample.
+        landmarks = np.unique([row.features for row in data.rows.select("features").take(self.landmarks)], axis=0)
         whitening = _inverse_root(gaussian_kernel(landmarks, landmarks, gamma))
 
+        examples = data.rows.select("label", "features")
         mapped = map_features(
-            data.rows.select("label", "features"),
-            lambda matrix: [gaussian_kernel(matrix, landmarks, gamma) @ whitening],
-            "features array<double>",
+            examples, lambda matrix: [gaussian_kernel(matrix, landmarks, gamma) @ whitening], "features array<double>"
         )
         solver = LinearSVC(regParam=1 / (self.cost * data.n_rows), standardization=False, maxIter=self.max_iterations)
-        with cached(mapped) as mapped:
-            linear = solver.fit(mapped.withColumn("features", array_to_vector(F.col("features"))))
-        parts = (gamma, landmarks, whitening @ linear.coefficients.toArray(), linear.intercept)
+        linear = solver.fit(labelled_vectors(mapped, 2))
+        model = KernelModel(gamma, landmarks, whitening @ linear.coefficients.toArray(), linear.intercept)
 
-        margins = KernelModel(*parts).score(data.rows.select("label", "features"))
-        with cached(margins.select("label", array_to_vector(F.array("margin")).alias("features"))) as margins:
-            sigmoid = LogisticRegression(regParam=0.1 / data.n_rows, family="binomial").fit(margins)
-        return KernelModel(*parts, slope=max(float(sigmoid.coefficients[0]), 0.0), offset=sigmoid.intercept)
+        margins = model.score(examples).select("label", F.array("margin").alias("features"))
+        sigmoid = LogisticRegression(regParam=0.1 / data.n_rows).fit(labelled_vectors(checkpointed(margins), 2))
+        return replace(model, slope=max(float(sigmoid.coefficients[0]), 0.0), offset=sigmoid.intercept)
 
     def load(self, folder: Folder) -> KernelModel:
         saved = folder.read_json(_MODEL).items()
@@ -91,6 +86,7 @@ class KernelSvm(Learner):
 
 
 def gaussian_kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """``exp(-gamma * squared distance)`` between each row and each landmark."""
     squared = (rows**2).sum(axis=1)[:, None] - 2 * rows @ landmarks.T + (landmarks**2).sum(axis=1)
     return np.exp(-gamma * np.maximum(squared, 0.0))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 import numpy as np
@@ -29,46 +29,87 @@ class Trees:
     value: np.ndarray
 
     @classmethod
-    def join(cls, parts: Sequence[Trees]) -> Trees:
-        starts = np.cumsum([0] + [len(part.feature) for part in parts[:-1]])
-
-        def joined(name: str) -> np.ndarray:
-            shifts = starts * (name in ("roots", "children"))
-            return np.concatenate([getattr(part, name) + shift for part, shift in zip(parts, shifts, strict=True)])
+    def planted(cls, classes: np.ndarray, threshold_type: type) -> Trees:
+        """A tree of a single leaf for each of the classes."""
+        roots, zeros = np.arange(len(classes)), np.zeros(len(classes))
+        children = np.column_stack([roots, roots])
+        return cls(roots, classes, zeros.astype(int), zeros.astype(threshold_type), children, zeros, zeros)
 
-        return cls(*(joined(field.name) for field in fields(cls)))
+    @classmethod
+    def join(cls, parts: Sequence[Trees]) -> Trees:
+        """All trees of the parts, in order."""
+        starts = np.cumsum([0] + [part.n_nodes for part in parts[:-1]])
+        moved = [
+            replace(part, roots=part.roots + start, children=part.children + start)
+            for part, start in zip(parts, starts, strict=True)
+        ]
+        return cls(*(np.concatenate([getattr(part, field.name) for part in moved]) for field in fields(cls)))
+
+    @property
+    def n_nodes(self) -> int:
+        return len(self.children)
 
     @cached_property
     def is_leaf(self) -> np.ndarray:
-        return self.children[:, 0] == np.arange(len(self.children))
+        return self.children[:, 0] == np.arange(self.n_nodes)
 
     @cached_property
-    def depth(self) -> int:
-        depth, level = 0, self.roots
-        while (level := level[~self.is_leaf[level]]).size:
-            depth, level = depth + 1, np.unique(self.children[level])
-        return depth
-
-    def walk(self, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The leaf that each of the matrix's ``rows`` reaches from the matching one of ``nodes``."""
-        cells, row_starts, children = matrix.ravel(), rows * matrix.shape[1], self.children.ravel()
-        nodes = np.broadcast_to(nodes, np.broadcast_shapes(rows.shape, nodes.shape))
-        for _ in range(self.depth):
-            above = cells.take(row_starts + self.feature.take(nodes)) >= self.threshold.take(nodes)
+    def tree_of(self) -> np.ndarray:
+        """The tree that each node belongs to."""
+        owners = np.zeros(self.n_nodes, dtype=int)
+        owners[self.roots] = np.arange(len(self.roots))
+        for inner in self._inner_levels():
+            owners[self.children[inner]] = owners[inner, None]
+        return owners
+
+    @cached_property
+    def depths(self) -> np.ndarray:
+        """The longest walk in each tree."""
+        depths = np.zeros(len(self.roots), dtype=int)
+        for depth, inner in enumerate(self._inner_levels(), start=1):
+            depths[self.tree_of[inner]] = depth
+        return depths
+
+    def split(self, leaves: np.ndarray, feature: np.ndarray, threshold: np.ndarray, gain: np.ndarray) -> Trees:
+        """Give each of the leaves two children, which become the last nodes."""
+        born = self.n_nodes + np.arange(2 * len(leaves))
+
+        def extended(old: np.ndarray, at_leaves: np.ndarray | float) -> np.ndarray:
+            new = np.concatenate([old, np.zeros(len(born), old.dtype)])
+            new[leaves] = at_leaves
+            return new
+
+        children = np.concatenate([self.children, np.column_stack([born, born])])
+        children[leaves] = born.reshape(-1, 2)
+        return replace(
+            self,
+            feature=extended(self.feature, feature),
+            threshold=extended(self.threshold, threshold),
+            children=children,
+            gain=extended(self.gain, gain),
+            value=extended(self.value, 0.0),
+        )
+
+    def walk(self, columns: np.ndarray, rows: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The leaf that each of ``rows`` reaches in the matching one of ``trees``; ``columns`` is feature by row."""
+        cells, n_rows, children = columns.ravel(), columns.shape[1], self.children.ravel()
+        nodes = np.broadcast_to(self.roots[trees], np.broadcast_shapes(rows.shape, trees.shape))
+        for _ in range(self.depths[trees].max(initial=0)):
+            above = cells.take(self.feature.take(nodes) * n_rows + rows) >= self.threshold.take(nodes)
             nodes = children.take(2 * nodes + above)
         return nodes
 
-    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    def leaves(self, columns: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after the other, the leaf of every row."""
-        matrix, rows = np.ascontiguousarray(matrix), np.arange(len(matrix))
-        group = max(1, _WALKS_AT_ONCE // len(matrix))
-        for first in range(0, len(self.roots), group):
-            yield from self.walk(matrix, rows, self.roots[first : first + group, None])
+        rows, trees = np.arange(columns.shape[1]), np.arange(len(self.roots))
+        group = max(1, _WALKS_AT_ONCE // len(rows))
+        for first in range(0, len(trees), group):
+            yield from self.walk(columns, rows, trees[first : first + group, None])
 
     def margins(self, matrix: np.ndarray, n_classes: int) -> np.ndarray:
         """Per row and class, the sum of the leaves reached; 0 for a class without trees."""
         margins = np.zeros((n_classes, len(matrix)))
-        for index, leaves in zip(self.classes, self.leaves(matrix), strict=True):
+        for index, leaves in zip(self.classes, self.leaves(np.ascontiguousarray(matrix.T)), strict=True):
             margins[index] += self.value.take(leaves)
         return np.ascontiguousarray(margins.T)
 
@@ -76,3 +117,9 @@ class Trees:
         """Per feature, the mean gain of the nodes that split on it."""
         used = self.feature[~self.is_leaf]
         return np.bincount(used, self.gain[~self.is_leaf], n_features) / np.bincount(used, None, n_features).clip(1)
+
+    def _inner_levels(self) -> Iterator[np.ndarray]:
+        level = self.roots
+        while (inner := level[~self.is_leaf[level]]).size:
+            yield inner
+            level = np.unique(self.children[inner])

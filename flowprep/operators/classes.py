@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flowprep.operators.lookups import fetch_at_most, small_table
+from flowprep.operators.lookups import fetch_at_most, join_lookup, small_table
 from flowprep.schema import BENIGN
 
 MAX_CLASSES = 100_000
@@ -39,9 +39,9 @@ def with_class_values(rows: DataFrame, by: str, **columns: Mapping[Hashable, int
 
 def with_balanced_weights(rows: DataFrame, by: str) -> DataFrame:
     """Add the ``weight`` under which every class counts equally and all weights add up to the row count."""
-    sizes = class_sizes(rows, by)
-    weight = F.lit(sum(sizes.values())) / (len(sizes) * F.col("_size"))
-    return with_class_values(rows, by, _size=sizes).withColumn("weight", weight).drop("_size")
+    sizes = rows.groupBy(by).agg(F.count("*").alias("size"))
+    weights = sizes.select(by, F.expr("sum(size) OVER () / (count(*) OVER () * size) AS weight"))
+    return join_lookup(rows, weights, by).select(*rows.columns, "weight")
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,18 @@ class ClassCodes:
         return cls(tuple(name for name in class_sizes(rows, by) if name is not None))
 
     def encode(self, rows: DataFrame, by: str = "class_name", code: str = "class_index") -> DataFrame:
+        """Add the ``code`` of each row's class. Rows of unknown classes are left out."""
         codes = {name: index for index, name in enumerate(self.names)}
         return with_class_values(rows, by, **{code: codes}).withColumn(code, F.col(code).cast("int"))
 
     def decode(self, code: Column | str) -> Column:
+        """The name for a code; null for an unknown one."""
         return F.get(F.lit(list(self.names)).cast("array<string>"), code)
 
+    def count_table(self, spark: SparkSession, sizes: Mapping[int, int]) -> DataFrame:
+        """The table behind a bar chart of the rows per code."""
+        rows = [(code, self.names[code], size) for code, size in sizes.items()]
+        return small_table(spark, rows, "label int, class_name string, n_rows bigint")
+
 
 BINARY_CLASSES = ClassCodes((BENIGN, "ATTACK"))

@@ -13,149 +13,174 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowprep.functions.numbers import is_finite
 from flowprep.functions.vectors import constant_array
 
+PER_MODEL = ("model",)
+PER_CLASS = ("model", "class_index")
+
 _BANDS_PER_PARTITION = 4
 
 # A sketched distribution is within 1/(2 * points) + 1/accuracy = 0.00045 of the true one at every score.
 _SKETCH_POINTS = 2_000
 _SKETCH_ACCURACY = 5_000
 
+# Adding zero turns -0.0 into 0.0, so that the two are one threshold.
+_SCORE = "score + 0D AS score"
+
 
 def detector_outcomes(scores: DataFrame) -> DataFrame:
     """``(model, score, positive)`` for the predictions that have an actual class and a finite score."""
     judged = scores.where(F.col("actual").isNotNull() & is_finite(F.col("score")))
-    return judged.select("model", _unsigned_zero("score"), (F.col("actual") == 1).alias("positive"))
+    return judged.selectExpr("model", _SCORE, "actual = 1 AS positive")
 
 
 def one_vs_rest_outcomes(scores: DataFrame) -> DataFrame:
     """``(model, class_index, score, positive)`` for each finite probability of a prediction with an actual class."""
     return (
-        scores.where(F.col("actual").isNotNull())
-        .select("model", "actual", F.posexplode("probabilities").alias("class_index", "score"))
+        scores.where("actual IS NOT NULL")
+        .selectExpr("model", "actual", "posexplode(probabilities) AS (class_index, score)")
         .where(is_finite(F.col("score")))
-        .select("model", "class_index", _unsigned_zero("score"), F.expr("actual = class_index").alias("positive"))
+        .selectExpr("model", "class_index", _SCORE, "actual = class_index AS positive")
     )
 
 
-def _unsigned_zero(name: str) -> Column:
-    return (F.col(name) + 0.0).alias(name)
-
-
 @dataclass(frozen=True)
-class Curves:
-    """One curve per value of ``keys``, held as the positives and negatives at each distinct score."""
+class ScoreTallies:
+    """For each value of ``keys``, the ``positives`` and ``negatives`` at each distinct ``score``, and its ``band``."""
 
-    keys: tuple[str, ...]
-    tallies: DataFrame
+    keys: Sequence[str]
+    table: DataFrame
 
     @classmethod
-    def exact(cls, outcomes: DataFrame, keys: Sequence[str] = ("model",)) -> Curves:
+    def exact(cls, outcomes: DataFrame, keys: Sequence[str] = PER_MODEL) -> ScoreTallies:
+        """Tally every distinct score."""
         spark = outcomes.sparkSession
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         bands = _BANDS_PER_PARTITION * partitions
         edges = outcomes.approxQuantile("score", (np.arange(1, bands) / bands).tolist(), 0.25 / bands)
         banding = Bucketizer(splits=sorted({-math.inf, 0.0, *edges, math.inf}), inputCol="score", outputCol="band")
         tallies = outcomes.groupBy(*keys, "score").agg(
-            F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")
+            F.expr("count_if(positive) AS positives"), F.expr("count_if(NOT positive) AS negatives")
         )
-        return cls(tuple(keys), banding.transform(tallies))
+        return cls(keys, banding.transform(tallies).withColumn("band", F.col("band").cast("int")))
 
     @classmethod
-    def sketched(cls, outcomes: DataFrame, keys: Sequence[str] = ("model",)) -> Curves:
-        """Curves over evenly spaced quantiles of the positives and of the negatives, from one pass.
+    def sketched(cls, outcomes: DataFrame, keys: Sequence[str] = PER_MODEL) -> ScoreTallies:
+        """Tally evenly spaced quantiles of the positives and of the negatives, from one pass.
 
         Only sketches are shuffled. Totals stay exact, rates are within 0.0005 and areas within 0.001.
         """
         shares = constant_array((np.arange(_SKETCH_POINTS) + 0.5) / _SKETCH_POINTS)
-        points = (
+
+        def rows_before(point: str) -> str:
+            """A point stands for the rows whose middle rank falls into its slice of the distribution."""
+            return f"(({point}) * n + {_SKETCH_POINTS // 2}) DIV {_SKETCH_POINTS}"
+
+        tallies = (
             outcomes.groupBy(*keys, "positive")
             .agg(F.count("*").alias("n"), F.percentile_approx("score", shares, _SKETCH_ACCURACY).alias("scores"))
-            .select(*keys, "positive", "n", F.posexplode("scores").alias("at", "score"))
-        )
-        # A point stands for the rows whose middle rank falls into its slice of the distribution.
-        rows = F.expr(
-            f"((at + 1) * n + {_SKETCH_POINTS // 2}) DIV {_SKETCH_POINTS} - (at * n + {_SKETCH_POINTS // 2}) DIV {_SKETCH_POINTS}"
-        )
-        tallies = (
-            points.where(rows > 0)
+            .selectExpr(*keys, "positive", "n", "posexplode(scores) AS (point, score)")
+            .withColumn("weight", F.expr(f"{rows_before('point + 1')} - {rows_before('point')}"))
+            .where("weight > 0")
             .groupBy(*keys, "score")
             .agg(
-                F.sum(F.when(F.col("positive"), rows).otherwise(0)).alias("positives"),
-                F.sum(F.when(F.col("positive"), 0).otherwise(rows)).alias("negatives"),
+                F.expr("sum(IF(positive, weight, 0)) AS positives"), F.expr("sum(IF(positive, 0, weight)) AS negatives")
             )
         )
-        return cls(tuple(keys), tallies.withColumn("band", F.lit(0.0)))
+        return cls(keys, tallies.withColumn("band", F.lit(0)))
 
     def areas(self) -> DataFrame:
         """``n_positive``, ``n_negative`` and ``auc``: the chance that a positive outscores a negative, ties half."""
-
-        def above(window: WindowSpec) -> Column:
-            return F.sum("positives").over(window) - F.col("positives")
-
-        wins_in_band = F.col("negatives") * (above(self._down_scores) + F.col("positives") / 2)
-        wins_over_band = F.col("negatives").cast("double") * above(self._down_bands)
-        return (
-            self.tallies.withColumn("wins", wins_in_band)
-            .groupBy(*self.keys, "band")
-            .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
-            .withColumn("wins", F.col("wins") + wins_over_band)
-            .groupBy(*self.keys)
-            .agg(
-                F.sum("positives").alias("n_positive"),
-                F.sum("negatives").alias("n_negative"),
-                F.try_divide(F.sum("wins"), F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"),
+        lowest_bands = self._bands(self._counted_in_bands()).where("step_below IS NULL")
+        return lowest_bands.select(*self.keys, "n_positive", "n_negative", "auc")
+
+    def curves(self) -> Curves:
+        """Turn every distinct score, and +Infinity, into a threshold."""
+        scores = self._counted_in_bands()
+        next_step = F.coalesce(F.lead(F.struct("positives", "negatives")).over(self._down_scores()), "step_below")
+        start = "struct(double('inf') AS threshold, 0L AS tp, 0L AS fp, true AS is_corner)"
+        point = """struct(
+            score AS threshold, tp_above + tp_in_band AS tp, fp_above + fp_in_band AS fp,
+            is_highest OR NOT struct(positives, negatives) <=> next_step AS is_corner
+        )"""
+        points = (
+            scores.join(self._bands(scores), [*self.keys, "band"])
+            .withColumn("next_step", next_step)
+            .withColumn("is_highest", F.expr("tp_above + fp_above + tp_in_band + fp_in_band = positives + negatives"))
+            .selectExpr(
+                *self.keys,
+                "n_positive",
+                "n_negative",
+                "auc",
+                f"inline(IF(is_highest, array({start}, {point}), array({point})))",
             )
         )
+        rates = {"tpr": F.try_divide("tp", "n_positive"), "fpr": F.try_divide("fp", "n_negative")}
+        return Curves(self.keys, points.withColumns(rates))
 
-    def thresholds(self) -> DataFrame:
-        """Every distinct score and +Infinity as a ``threshold``, with the counts and rates of scoring at least that.
-
-        ``is_corner`` is false for an inner threshold whose step equals the next one, as it lies on a straight line.
-        """
-        bands = self._bands()
-        step = F.struct("positives", "negatives")
-        next_step = F.coalesce(F.lead(step).over(self._down_scores), "step_below")
-        is_highest = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
-        scored = (
-            self.tallies.join(bands, [*self.keys, "band"])
-            .withColumns(
-                {
-                    "threshold": F.col("score"),
-                    "tp": F.col("tp_above") + F.sum("positives").over(self._down_scores),
-                    "fp": F.col("fp_above") + F.sum("negatives").over(self._down_scores),
-                    "turns": ~step.eqNullSafe(next_step),
-                }
-            )
-            .withColumn("is_corner", F.col("turns") | is_highest)
+    def _counted_in_bands(self) -> DataFrame:
+        down = self._down_scores()
+        return self.table.withColumns(
+            {"tp_in_band": F.sum("positives").over(down), "fp_in_band": F.sum("negatives").over(down)}
         )
-        point = F.struct("threshold", "tp", "fp", "is_corner")
-        start = F.expr("struct(double('inf') AS threshold, 0L AS tp, 0L AS fp, true AS is_corner)")
-        points = F.inline(F.when(is_highest, F.array(start, point)).otherwise(F.array(point)))
-        return scored.select(*self.keys, "n_positive", "n_negative", points).withColumns(
-            {"tpr": F.try_divide("tp", "n_positive"), "fpr": F.try_divide("fp", "n_negative")}
+
+    def _bands(self, scores: DataFrame) -> DataFrame:
+        """Per band: the counts above it, the first step of the band below it, and the totals and area of its curve."""
+        down = Window.partitionBy(*self.keys).orderBy(F.desc("band"))
+        whole = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        bands = scores.groupBy(*self.keys, "band").agg(
+            F.expr("sum(positives) AS band_positives"),
+            F.expr("sum(negatives) AS band_negatives"),
+            F.expr("sum(negatives * (tp_in_band - positives / 2)) AS wins_in_band"),
+            F.expr("struct(max_by(positives, score) AS positives, max_by(negatives, score) AS negatives) AS top_step"),
         )
+        context = {
+            "tp_above": F.sum("band_positives").over(down) - F.col("band_positives"),
+            "fp_above": F.sum("band_negatives").over(down) - F.col("band_negatives"),
+            "step_below": F.lead("top_step").over(down),
+            "n_positive": F.sum("band_positives").over(whole),
+            "n_negative": F.sum("band_negatives").over(whole),
+        }
+        wins = F.expr("sum(wins_in_band + double(band_negatives) * tp_above)").over(whole)
+        auc = F.try_divide(wins, F.expr("double(n_positive) * n_negative")).alias("auc")
+        return bands.withColumns(context).select(*self.keys, "band", *context, auc)
 
-    def roc(self) -> DataFrame:
+    def _down_scores(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "band").orderBy(F.desc("score"))
+
+
+@dataclass(frozen=True)
+class Curves:
+    """One curve per value of ``keys``: each ``threshold`` with the counts and rates of scoring at least that.
+
+    ``is_corner`` is false for an inner threshold whose step equals the next one, as it lies on a straight line.
+    Every point also carries its curve's ``n_positive``, ``n_negative`` and ``auc``.
+    """
+
+    keys: Sequence[str]
+    points: DataFrame
+
+    def roc(self, *extra: str) -> DataFrame:
         """The corners of each ROC curve. A rate is null if the curve has no row of that kind."""
-        return self.thresholds().where("is_corner").select(*self.keys, "threshold", "tp", "fp", "tpr", "fpr")
+        return self.points.where("is_corner").select(*self.keys, "threshold", "tp", "fp", "tpr", "fpr", *extra)
+
+    def areas(self) -> DataFrame:
+        """The same as ``ScoreTallies.areas``, for curves that are already at hand."""
+        return self.points.where("tp + fp = 0").select(*self.keys, "n_positive", "n_negative", "auc")
 
     def precision_recall(self) -> DataFrame:
         """Every point of each precision-recall curve, starting from precision 1 and recall 0."""
-        flagged = F.col("tp") + F.col("fp")
-        precision = F.coalesce(F.try_divide("tp", flagged), F.lit(1.0))
-        recall = F.when(flagged == 0, 0.0).otherwise(F.coalesce("tpr", F.lit(1.0)))
-        return self.thresholds().select(
-            *self.keys, "threshold", "tp", "fp", precision.alias("precision"), recall.alias("recall")
-        )
+        precision = "coalesce(try_divide(tp, tp + fp), 1D) AS precision"
+        recall = "IF(tp + fp = 0, 0D, coalesce(tpr, 1D)) AS recall"
+        return self.points.selectExpr(*self.keys, "threshold", "tp", "fp", precision, recall)
 
     def operating_points(self, false_alarm_percent: float) -> DataFrame:
         """Per curve, the lowest threshold that flags at most the given percentage of the negatives."""
-        allowed = self.thresholds().where(100 * F.col("fp") <= false_alarm_percent * F.col("n_negative"))
+        allowed = self.points.where(100 * F.col("fp") <= false_alarm_percent * F.col("n_negative"))
         # Counts and rates only grow as the threshold falls, so their maxima belong to the lowest threshold.
         return allowed.groupBy(*self.keys).agg(
             F.min("threshold").alias("threshold"), *(F.max(name).alias(name) for name in ("tp", "fp", "tpr", "fpr"))
@@ -164,36 +189,9 @@ class Curves:
     def roc_grid(self) -> DataFrame:
         """For each whole ``fpr_percent`` from 0 to 100, the best ``tpr`` that stays within it."""
         reached = (
-            self.thresholds()
-            .where("n_positive > 0 AND n_negative > 0")
-            .groupBy(*self.keys, F.expr("int((100 * fp + n_negative - 1) DIV n_negative)").alias("first"))
+            self.points.where("n_positive > 0 AND n_negative > 0")
+            .groupBy(*self.keys, F.expr("int((100 * fp + n_negative - 1) DIV n_negative) AS first"))
             .agg(F.max("tpr").alias("tpr"))
             .withColumn("last", F.lead("first", 1, 101).over(Window.partitionBy(*self.keys).orderBy("first")) - 1)
         )
         return reached.select(*self.keys, F.explode(F.sequence("first", "last")).alias("fpr_percent"), "tpr")
-
-    def _bands(self) -> DataFrame:
-        """Per band: the counts above it, the first step of the band below it, and the totals of its curve."""
-        whole_curve = self._down_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = self.tallies.groupBy(*self.keys, "band").agg(
-            F.sum("positives").alias("band_positives"),
-            F.sum("negatives").alias("band_negatives"),
-            F.struct(*(F.max_by(name, "score").alias(name) for name in ("positives", "negatives"))).alias("first_step"),
-        )
-        return totals.select(
-            *self.keys,
-            "band",
-            (F.sum("band_positives").over(self._down_bands) - F.col("band_positives")).alias("tp_above"),
-            (F.sum("band_negatives").over(self._down_bands) - F.col("band_negatives")).alias("fp_above"),
-            F.lead("first_step").over(self._down_bands).alias("step_below"),
-            F.sum("band_positives").over(whole_curve).alias("n_positive"),
-            F.sum("band_negatives").over(whole_curve).alias("n_negative"),
-        )
-
-    @property
-    def _down_scores(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "band").orderBy(F.desc("score"))
-
-    @property
-    def _down_bands(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(F.desc("band"))

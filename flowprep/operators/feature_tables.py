@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from flowprep.operators.lookups import small_table
 from flowprep.operators.moments import Moments
+from flowprep.operators.scaling import Spread
 
 TOP_VARIANCE_FEATURES = 15
+ATTACK_HEAT_MAP_FEATURES = 25
 
 
 def descending_order(values: np.ndarray, absolute: float = 0.0, relative: float = 0.0) -> np.ndarray:
@@ -20,14 +22,16 @@ def descending_order(values: np.ndarray, absolute: float = 0.0, relative: float
     return order[np.lexsort((order, np.cumsum(np.r_[False, ~tied])))]
 
 
-def most_variable(variances: np.ndarray, top: int = TOP_VARIANCE_FEATURES) -> list[int]:
+def most_variable(spread: Spread, top: int = TOP_VARIANCE_FEATURES) -> list[int]:
     """The places of the largest variances. Features that copy each other tie despite rounding."""
-    return descending_order(variances, relative=1e-13)[:top].tolist()
+    return descending_order(spread.variance, relative=1e-13)[:top].tolist()
 
 
-def matrix_table(spark: SparkSession, names: Sequence[str], places: Iterable[int], **matrices: np.ndarray) -> DataFrame:
-    """One row per cell of the matrices, cut down to the features at ``places``. NaN becomes null."""
-    places = list(places)
+def matrix_table(
+    spark: SparkSession, names: Sequence[str], places: Sequence[int] | None = None, **matrices: np.ndarray
+) -> DataFrame:
+    """One row per pair of the named features, or of those at ``places``, with its cells. NaN becomes null."""
+    places = range(len(names)) if places is None else places
     cells = [
         (names[a], names[b], *(None if np.isnan(matrix[a, b]) else matrix[a, b] for matrix in matrices.values()))
         for a in places
@@ -37,8 +41,10 @@ def matrix_table(spark: SparkSession, names: Sequence[str], places: Iterable[int
     return small_table(spark, cells, schema)
 
 
-def correlation_table(spark: SparkSession, moments: Moments, names: Sequence[str], places: Iterable[int]) -> DataFrame:
-    """The table behind a correlation heat map of the features at ``places``."""
+def correlation_table(
+    spark: SparkSession, moments: Moments, names: Sequence[str], places: Sequence[int] | None = None
+) -> DataFrame:
+    """The table behind a correlation heat map of the named features, or of those at ``places``."""
     return matrix_table(spark, names, places, correlation=moments.correlation())
 
 

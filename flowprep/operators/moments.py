@@ -1,13 +1,13 @@
 """Covariances and correlations of all feature pairs from one pass over the rows.
 
-Each task reduces its rows to one centred scatter matrix, and the matrices are merged in a tree (Chan, Golub and
-LeVeque, 1979). What moves depends on the number of features, not on the number of rows.
+Each task reduces its rows to one centred scatter matrix, and a second stage merges the matrices (Chan, Golub and
+LeVeque, 1979). What is collected depends on the number of features, not on the number of rows or tasks.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from flowprep.functions.vectors import as_matrix
 from flowprep.operators.scaling import Spread
-from flowprep.runtime import reduce_in_tree, ship_package
+from flowprep.runtime import ship_package
 
 _RECORD = "count bigint, mean array<double>, low array<double>, high array<double>, scatter array<double>"
 
@@ -36,12 +36,25 @@ class Moments:
         """The moments of the ``features`` column, or of a ``view`` of it, whose vectors are ``width`` long."""
         ship_package(rows.sparkSession)
 
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (cls.of(view(as_matrix(batch["features"]))) for batch in filter(len, batches))
-            yield pa.RecordBatch.from_pylist([sum(parts, cls.empty(width)).to_record()])
+        def total(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
+            if (moments := sum(parts, cls.empty(width))).count:
+                yield pa.RecordBatch.from_pylist([moments.to_record()])
 
-        partial = rows.select("features").mapInArrow(summarise, _RECORD)
-        return reduce_in_tree(partial.rdd.map(cls.from_record), cls.empty(width), operator.add)
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return total(cls.of(view(as_matrix(batch["features"]))) for batch in filter(len, batches))
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return total(cls.from_record(record.as_py()) for batch in batches for record in batch.to_struct_array())
+
+        # Merging in a fixed order makes the rounding, and with it every later model, the same in each run.
+        merged = (
+            rows.select("features")
+            .mapInArrow(summarise, _RECORD)
+            .repartition(math.isqrt(rows.sparkSession.sparkContext.defaultParallelism), "count", "mean")
+            .sortWithinPartitions("count", "mean")
+            .mapInArrow(merge, _RECORD)
+        )
+        return sum(map(cls.from_record, merged.collect()), cls.empty(width))
 
     @classmethod
     def empty(cls, width: int) -> Moments:
@@ -49,6 +62,7 @@ class Moments:
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> Moments:
+        """The moments of one batch of rows."""
         mean = matrix.mean(axis=0)
         centred = matrix - mean
         return cls(len(matrix), mean, matrix.min(axis=0), matrix.max(axis=0), centred.T @ centred)
@@ -80,6 +94,7 @@ class Moments:
         return self.low < self.high
 
     def spread(self) -> Spread:
+        """The mean and population variance of each feature."""
         variance = np.where(self.varies, np.diag(self.scatter), 0.0) / max(self.count, 1)
         return Spread(self.count, np.where(self.varies, self.mean, self.low), variance)
 

@@ -23,6 +23,7 @@ _LOADING_TIE = 1e-9
 
 
 def component_names(count: int = COMPONENTS) -> tuple[str, ...]:
+    """The column names ``PC1``, ``PC2`` and so on."""
     return tuple(f"PC{number}" for number in range(1, count + 1))
 
 
@@ -38,6 +39,7 @@ class Projection:
         return component_names(len(self.weights))
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
+        """The components of a batch of rows."""
         shift = ((self.origins[0] - self.origins) * self.weights).sum(axis=1)
         # Unlike a BLAS product, einsum rounds a row the same way whatever batch it is in.
         return np.einsum("rf,cf->rc", matrix - self.origins[0], self.weights) + shift

@@ -16,4 +16,5 @@ _ACCURACY = 2_000
 def feature_quantiles(rows: DataFrame, shares: Iterable[float]) -> DataFrame:
     """Per ``place`` in the ``features`` array, its ``quantiles`` at the given shares; all are values that occur."""
     values = rows.select(F.posexplode("features").alias("place", "value"))
-    return values.groupBy("place").agg(F.percentile_approx("value", constant_array(shares), _ACCURACY).alias("quantiles"))
+    quantiles = F.percentile_approx("value", constant_array(shares), _ACCURACY)
+    return values.groupBy("place").agg(quantiles.alias("quantiles"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowprep.operators.classes import class_table
 from flowprep.operators.lottery import Lottery, ticket
-from flowprep.runtime import task_count
+from flowprep.runtime import MIN_ROWS_PER_TASK, task_count
 from flowprep.schema import BENIGN, SEED
 
 ROWS_PER_SIDE = 5_000
@@ -123,7 +123,7 @@ def number_randomly(rows: DataFrame, seed: int = SEED) -> DataFrame:
         return lottery.draw(lottery.sizes).drop("_all").withColumnRenamed("rank", "shuffle_no")
 
 
-def mix(rows: DataFrame, n_rows: int, seed: int = SEED, min_rows: int = 4_000) -> DataFrame:
+def mix(rows: DataFrame, n_rows: int, seed: int = SEED, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:
     """Deal about ``n_rows`` rows into even partitions in a random order that is the same in every run."""
     order = ticket("mix", seed, "row_id")
     return rows.repartition(task_count(rows.sparkSession, n_rows, min_rows), order).sortWithinPartitions(order)

@@ -15,7 +15,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprep.functions.vectors import constant_array
+from flowprep.functions.vectors import constant_array, double_literal
 
 
 @dataclass(frozen=True)
@@ -28,14 +28,22 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
+        """Fit on the ``features`` column, whose elements have the given names."""
         return Spread.measure(rows, len(features)).scaler(features)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Standardise the ``features`` column."""
-        mean, scale = constant_array(self.mean), constant_array(self.scale)
-        return rows.withColumn("features", F.transform("features", lambda value, at: (value - mean[at]) / scale[at]))
+        """Standardise the ``features`` column.
+
+        The elements are spelt out, because an array lambda would be interpreted and take several times as long.
+        """
+        z_scores = ", ".join(
+            f"(features[{place}] - {double_literal(mean)}) / {double_literal(scale)}"
+            for place, (mean, scale) in enumerate(zip(self.mean, self.scale, strict=True))
+        )
+        return rows.withColumn("features", F.expr(f"array({z_scores})"))
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
+        """Standardise a batch of rows inside a task."""
         return (matrix - self.mean) / self.scale
 
 
@@ -50,7 +58,8 @@ class Spread:
     @classmethod
     def measure(cls, rows: DataFrame, width: int) -> Spread:
         """Summarise the ``features`` column in one pass."""
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(array_to_vector(F.col("features")))
+        metrics = Summarizer.metrics("count", "mean", "variance", "min", "max")
+        summary = metrics.summary(array_to_vector(F.col("features")))
         # With a grouping key an empty input gives no row, where the summary of nothing would fail.
         found = rows.groupBy(F.lit("all")).agg(summary.alias("summary")).select("summary.*").collect()
         if not found:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from flowprep.functions.labels import stripped
 from flowprep.functions.vectors import packed, unpacked
 from flowprep.operators.capture_quality import column_profile, file_manifest, header_fields, row_accounts
-from flowprep.runtime import job_folder
+from flowprep.runtime import checkpointed, job_folder
 from flowprep.schema import FEATURES
-from flowprep.sources.captures import LATIN_1, file_headers, read_capture_lines, read_csv_lines, typed_rows
+from flowprep.sources.captures import file_headers, read_capture_lines, typed_rows
 
 
 def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,16 +19,17 @@ def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | N
     Writes the table ``flows`` and the rows and columns of each file as ``files``.
     """
     output = job_folder(spark, "ingest_capture_files", output_dir)
-    lines = read_csv_lines(spark, data_dir)
+    lines = read_capture_lines(spark, data_dir)
+    headers = checkpointed(file_headers(lines))
     rows = (
-        typed_rows(lines, file_headers(lines))
+        typed_rows(lines, headers)
         .drop("row_id", "is_valid")
         .withColumnRenamed("started_at", "started_text")
         .withColumn("label", stripped("label"))
     )
     flows = output.write_table("flows", unpacked(rows, FEATURES))
 
-    widths = file_headers(lines, LATIN_1).select("file_name", F.size("names").alias("n_columns"))
+    widths = headers.select("file_name", F.size("names").alias("n_columns"))
     lengths = flows.groupBy("file_name").agg(F.count("*").alias("n_rows"))
     files = output.write_table("files", widths.join(lengths, "file_name", "left").fillna(0))
     n_files, n_rows = files.agg(F.count("*"), F.sum("n_rows")).first()
@@ -38,21 +39,22 @@ def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def capture_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a capture folder before loading it: each file's encoding, shape and fitness for training."""
-    return file_manifest(read_capture_lines(spark, data_dir))
+    return file_manifest(read_capture_lines(spark, data_dir, suffix=""))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each file's raw header to clean, distinct names, and tell identifiers, features and the label apart."""
-    return header_fields(file_headers(read_csv_lines(spark, data_dir)))
+    return header_fields(file_headers(read_capture_lines(spark, data_dir)))
 
 
 def profile_capture_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer which capture columns are numeric, and count the values that reading them as numbers would lose."""
-    lines = read_csv_lines(spark, data_dir)
+    lines = read_capture_lines(spark, data_dir)
     return column_profile(lines, file_headers(lines))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of every capture file as invalid, unlabelled, benign or attack."""
-    lines = read_csv_lines(spark, data_dir)
-    return row_accounts(typed_rows(lines, file_headers(lines)), lines.where("line_no = 1").select("file_name"))
+    lines = read_capture_lines(spark, data_dir)
+    headers = checkpointed(file_headers(lines))
+    return row_accounts(typed_rows(lines, headers), headers.select("file_name"))

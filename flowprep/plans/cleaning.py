@@ -21,7 +21,7 @@ from flowprep.operators.cleaning import (
 from flowprep.runtime import concurrently, job_folder
 from flowprep.schema import FEATURES
 from flowprep.sources import artifacts
-from flowprep.sources.csv_sets import write_csv_set
+from flowprep.sources.csv_sets import read_csv_set, write_csv_set
 from flowprep.sources.tables import read_table
 
 
@@ -61,9 +61,9 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the labelled, usable flows as the CSV set ``flows`` and return them as a consumer reads them."""
     output = job_folder(spark, "csv_round_trip", output_dir)
     flows = complete_rows(read_table(spark, data_dir, "flows").selectExpr("row_id", *FEATURES, "label"))
-    exported = write_csv_set(output, "flows", flows)
+    write_csv_set(output, "flows", flows)
     output.write_lines(artifacts.FEATURE_NAMES, FEATURES)
-    return exported.select("row_id", packed(FEATURES), "label")
+    return read_csv_set(output, "flows", flows.schema).select("row_id", packed(FEATURES), "label")
 
 
 def binary_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def encode_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     flows = read_table(spark, data_dir, "flows").where(F.col("label").isNotNull())
     classes = flows.select("row_id", class_name().alias("class_name"))
     codes = ClassCodes.fit(classes)
-    artifacts.save_classes(job_folder(spark, "encode_labels", output_dir), codes)
+    artifacts.save_classes(job_folder(spark, "encode_labels", output_dir) / "models", codes)
     return codes.encode(classes)
 
 

@@ -16,7 +16,7 @@ from flowprep.operators.moments import Moments
 from flowprep.operators.projection import COMPONENTS, TOP_LOADINGS, PrincipalComponents, main_plane
 from flowprep.operators.sampling import mix
 from flowprep.operators.scaling import Scaler, Spread
-from flowprep.runtime import cached, concurrently, job_folder
+from flowprep.runtime import checkpointed, concurrently, job_folder
 from flowprep.schema import FEATURES, MODEL_INPUTS, SEED
 from flowprep.sources import artifacts
 from flowprep.sources.tables import read_table
@@ -37,19 +37,19 @@ def cluster_flows(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return small_table(spark, [], f"row_id bigint, {number_schema}")
 
     scaler = spread.scaler(MODEL_INPUTS)
-    with cached(scaler.transform(mix(flows, spread.count, seed))) as scaled:
-        clusterings = concurrently(spark, *(partial(Clustering.fit, scaled, k, seed) for k in CLUSTERS.values()))
-
-        def with_numbers(matrix: np.ndarray) -> list[np.ndarray]:
-            return [matrix, *(clustering.nearest(matrix)[0] for clustering in clusterings)]
-
-        numbered = map_features(scaled, with_numbers, f"features array<double>, {number_schema}")
-        written, *_ = concurrently(
-            spark,
-            lambda: output.write_table("flows", unpacked(numbered, MODEL_INPUTS)),
-            lambda: artifacts.save_scaler(output / "models", scaler),
-            lambda: artifacts.save_clusterings(output / "models", dict(zip(CLUSTERS, clusterings, strict=True))),
-        )
+    scaled = checkpointed(mix(scaler.transform(flows), spread.count, seed))
+    clusterings = concurrently(spark, *(partial(Clustering.fit, scaled, k, seed) for k in CLUSTERS.values()))
+
+    def with_numbers(matrix: np.ndarray) -> list[np.ndarray]:
+        return [matrix, *(clustering.nearest(matrix)[0] for clustering in clusterings)]
+
+    numbered = map_features(scaled, with_numbers, f"features array<double>, {number_schema}")
+    written, *_ = concurrently(
+        spark,
+        lambda: output.write_table("flows", unpacked(numbered, MODEL_INPUTS)),
+        lambda: artifacts.save_scaler(output / "models", scaler),
+        lambda: artifacts.save_clusterings(output / "models", dict(zip(CLUSTERS, clusterings, strict=True))),
+    )
     return written.select("row_id", *numbers)
 
 

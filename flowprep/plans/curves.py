@@ -4,62 +4,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowprep.operators.curves import Curves, detector_outcomes, one_vs_rest_outcomes
-from flowprep.operators.lookups import join_lookup
+from flowprep.operators.curves import PER_CLASS, ScoreTallies, detector_outcomes, one_vs_rest_outcomes
 from flowprep.sources.tables import read_table
 
-_PER_CLASS = ("model", "class_index")
-
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the corners of each detector's exact ROC curve."""
-    return Curves.exact(_detectors(spark, data_dir)).roc()
+    return ScoreTallies.exact(_detectors(spark, data_dir)).curves().roc()
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under each detector's ROC curve."""
-    return Curves.exact(_detectors(spark, data_dir)).areas()
+    return ScoreTallies.exact(_detectors(spark, data_dir)).areas()
 
 
 def pr_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each detector's exact precision-recall curve."""
-    return Curves.exact(_detectors(spark, data_dir)).precision_recall()
+    return ScoreTallies.exact(_detectors(spark, data_dir)).curves().precision_recall()
 
 
 def alert_thresholds(spark: SparkSession, data_dir: str, false_alarm_percent: float = 1.0) -> DataFrame:
     """Pick each detector's threshold that catches the most attacks within a budget of false alarms."""
-    return Curves.exact(_detectors(spark, data_dir)).operating_points(false_alarm_percent)
+    return ScoreTallies.exact(_detectors(spark, data_dir)).curves().operating_points(false_alarm_percent)
 
 
 def roc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute an exact ROC curve for every class of every multiclass model against all other classes."""
-    return Curves.exact(_classifiers(spark, data_dir), _PER_CLASS).roc()
+    return ScoreTallies.exact(_classifiers(spark, data_dir), PER_CLASS).curves().roc()
 
 
 def auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact ROC area of every class of every multiclass model against all other classes."""
-    return Curves.exact(_classifiers(spark, data_dir), _PER_CLASS).areas()
+    return ScoreTallies.exact(_classifiers(spark, data_dir), PER_CLASS).areas()
 
 
 def roc_micro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each multiclass model's ROC curve and its area with all classes pooled."""
-    curves = Curves.exact(_classifiers(spark, data_dir))
-    return join_lookup(curves.roc(), curves.areas().select("model", "auc"), "model")
+    return ScoreTallies.exact(_classifiers(spark, data_dir)).curves().roc("auc")
 
 
 def pr_micro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each multiclass model's precision-recall curve with all classes pooled."""
-    return Curves.exact(_classifiers(spark, data_dir)).precision_recall()
+    return ScoreTallies.exact(_classifiers(spark, data_dir)).curves().precision_recall()
 
 
 def approx_roc_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each detector's ROC curve to 101 points for plotting, in one pass over any number of predictions."""
-    return Curves.sketched(_detectors(spark, data_dir)).roc_grid()
+    return ScoreTallies.sketched(_detectors(spark, data_dir)).curves().roc_grid()
 
 
 def approx_auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every class's ROC area to within 0.001, in one pass and without shuffling the scores."""
-    return Curves.sketched(_classifiers(spark, data_dir), _PER_CLASS).areas()
+    return ScoreTallies.sketched(_classifiers(spark, data_dir), PER_CLASS).areas()
 
 
 def _detectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprep.operators import metrics
-from flowprep.operators.curves import Curves, detector_outcomes
+from flowprep.operators.curves import ScoreTallies, detector_outcomes
 from flowprep.operators.lookups import join_lookup
 from flowprep.runtime import job_folder
 from flowprep.schema import BENIGN
@@ -40,7 +40,8 @@ def classification_report(spark: SparkSession, data_dir: str, output_dir: str |
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the detectors by F1 and then ROC area, and write the ``comparison``."""
     scores = read_table(spark, data_dir, "binary_scores")
-    models = metrics.binary_measures(scores).join(Curves.exact(detector_outcomes(scores)).areas(), "model", "left")
+    areas = ScoreTallies.exact(detector_outcomes(scores)).areas()
+    models = metrics.binary_measures(scores).join(areas, "model", "left")
     ranked = metrics.with_place(models, F.desc("f1"), F.desc_nulls_last("auc"))
     comparison = ranked.select("model", "place", "n_rows", "accuracy", *metrics.MEASURES, "auc")
     return job_folder(spark, "model_leaderboard", output_dir).write_table("comparison", comparison)
@@ -50,7 +51,8 @@ def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the class codes of predictions back into names, with the probability of the predicted class."""
     scores, classes = (read_table(spark, data_dir, name) for name in ("class_scores", "saved_classes"))
     for code in ("actual", "predicted"):
-        scores = join_lookup(scores, classes.selectExpr(f"class_index AS {code}", f"class_name AS {code}_name"), code, "left")
+        names = classes.selectExpr(f"class_index AS {code}", f"class_name AS {code}_name")
+        scores = join_lookup(scores, names, code, "left")
     confidence = F.get("probabilities", "predicted").alias("confidence")
     return scores.select("sample_id", "model", "actual_name", "predicted_name", confidence)
 

@@ -1,145 +1,105 @@
-"""Whole jobs from raw capture files to train and test sets.
+"""Whole jobs from raw capture files to balanced train and test sets of standardised features.
 
 An output folder gets the CSV sets under ``sets``, the fitted state under ``models``, the data behind the usual
 plots under ``tables``, and a ``summary.json``. A rerun replaces them. Each job returns a digest of the sets as
 they were written, for checking them before a long training run.
 
+The features are those of the flow table. With ``discover_features`` they are whatever the headers name besides
+identifiers and the label, which suits captures from other exporters.
+
 These jobs scale, and draw copies, before they split. ``prepare_train_fitted_set`` is the leak-free alternative.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping
-from functools import partial, reduce
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprep.functions.labels import caseless_attack_flag, class_name, exact_attack_flag
-from flowprep.functions.names import LABEL_HEADER, table_column
-from flowprep.operators.capture_quality import column_profile
-from flowprep.operators.classes import BINARY_CLASSES, ClassCodes, class_sizes, with_class_values
-from flowprep.operators.cleaning import distinct_records
-from flowprep.operators.clustering import CLUSTERS
-from flowprep.operators.embedding import Embedding, fit_embedding
-from flowprep.operators.feature_tables import correlation_table, most_variable
-from flowprep.operators.lookups import fetch_at_most, small_table
+from flowprep.functions.labels import class_name, exact_attack_flag
+from flowprep.operators.capture_quality import feature_columns
+from flowprep.operators.classes import BINARY_CLASSES, ClassCodes, with_class_values
+from flowprep.operators.feature_tables import ATTACK_HEAT_MAP_FEATURES, correlation_table, most_variable
 from flowprep.operators.moments import Moments
-from flowprep.operators.projection import TOP_LOADINGS, main_plane
-from flowprep.operators.sampling import (
-    ATTACK_ROWS,
-    CLASS_CAP,
-    ROWS_PER_SIDE,
-    Rebalanced,
-    balance_attacks,
-    balance_sides,
-    cap_per_class,
-    cut_benign,
-    mix,
-    oversample,
-)
+from flowprep.operators.projection import main_plane
+from flowprep.operators.sampling import ATTACK_ROWS, ROWS_PER_SIDE, Rebalanced, balance_attacks, balance_sides, mix
 from flowprep.operators.scaling import Scaler
-from flowprep.operators.splitting import random_split, stratified_split
-from flowprep.plans.statistics import ATTACK_HEAT_MAP_FEATURES
-from flowprep.runtime import cached, concurrently, job_folder
-from flowprep.schema import BENIGN, FEATURES, MODEL_INPUTS, SEED
+from flowprep.operators.splitting import Split, stratified_split
+from flowprep.runtime import checkpointed, concurrently, job_folder, write_tables
+from flowprep.schema import BENIGN, FEATURES, SEED
 from flowprep.sources import artifacts
-from flowprep.sources.captures import LATIN_1, complete_records, file_headers, read_csv_lines, typed_rows
+from flowprep.sources.captures import file_headers, read_capture_lines, typed_rows
 from flowprep.sources.folders import Folder
 from flowprep.sources.model_sets import LABEL_COLUMNS, ModelSet
 
-COMPONENT_HEAT_MAP_FEATURES = 20
-MAX_COLUMNS = 4_096
-
-_COMPONENT_DIGEST = (
-    "dataset string, component int, n_clean bigint, n_reduced bigint, n_features int, "
-    "n_rows bigint, n_test bigint, mean double, variance double"
-)
-
 
 def prepare_binary_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, per_side: int = ROWS_PER_SIDE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    per_side: int = ROWS_PER_SIDE,
+    discover_features: bool = False,
+    seed: int = SEED,
 ) -> DataFrame:
     """Turn capture files into a balanced, standardised benign-or-attack set. Files without a label are skipped.
 
     Returns, per split and label, the rows written and each feature's sum and sum of squares.
     """
-    sets, sample = write_binary_set(data_dir, job_folder(spark, "prepare_binary_set", output_dir), per_side, seed)
-    digest = _feature_sums(sets, "split", "label")
-    digest = with_class_values(digest, "label", n_clean={side: sample.before.get(side, 0) for side in sample.after})
+    output = job_folder(spark, "prepare_binary_set", output_dir)
+    sets, sample = write_binary_set(data_dir, output, per_side, discover_features, seed)
+    n_clean = {side: sample.before.get(side, 0) for side in sample.after}
+    digest = with_class_values(_feature_sums(sets, "split", "label"), "label", n_clean=n_clean)
     return digest.selectExpr("split", "label AS binary_label", "n_clean", "n_rows", "z_sums", "z_squares")
 
 
 def prepare_attack_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, total: int = ATTACK_ROWS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    total: int = ATTACK_ROWS,
+    discover_features: bool = False,
+    seed: int = SEED,
 ) -> DataFrame:
     """Turn capture files into a class-balanced, encoded, standardised set of attacks only.
 
     Returns, per class, the rows written and each feature's sum and sum of squares.
     """
-    sets, sample = write_attack_set(data_dir, job_folder(spark, "prepare_attack_set", output_dir), total, seed)
+    output = job_folder(spark, "prepare_attack_set", output_dir)
+    sets, sample = write_attack_set(data_dir, output, total, discover_features, seed)
     digest = _feature_sums(sets, "label").withColumn("class_name", sets.classes.decode("label"))
     return with_class_values(digest, "class_name", n_clean=sample.before).selectExpr(
         "class_name", "label AS class_index", "n_clean", "n_rows - n_test AS n_train", "n_test", "z_sums", "z_squares"
     )
 
 
-def prepare_component_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = CLASS_CAP, seed: int = SEED
-) -> DataFrame:
-    """Turn all capture rows into deduplicated, rebalanced ``binary`` and ``multiclass`` sets of components.
-
-    Every column that holds no text is an input, ports and protocol included. Returns, per dataset and component,
-    the row counts and the mean and variance as written.
-    """
-    datasets, counts = write_component_sets(data_dir, job_folder(spark, "prepare_component_sets", output_dir), cap, seed)
-    digests = [
-        _both_splits(sets)
-        .select("split", F.posexplode("features"))
-        .groupBy(F.lit(name).alias("dataset"), (F.col("pos") + 1).alias("component"))
-        .agg(*_row_counts(), F.avg("col").alias("mean"), F.var_samp("col").alias("variance"))
-        .withColumns({fact: F.lit(value) for fact, value in counts.items()})
-        for name, sets in datasets.items()
-    ]
-    return reduce(DataFrame.unionByName, digests, small_table(spark, [], _COMPONENT_DIGEST))
-
-
 def write_binary_set(
-    data_dir: str, output: Folder, per_side: int = ROWS_PER_SIDE, seed: int = SEED
+    data_dir: str, output: Folder, per_side: int = ROWS_PER_SIDE, discover_features: bool = False, seed: int = SEED
 ) -> tuple[ModelSet, Rebalanced]:
+    """Write all outputs of ``prepare_binary_set``; return the sets and the draw that they came from."""
     spark = output.spark
-    lines = read_csv_lines(spark, data_dir)
-    with cached(file_headers(lines)) as headers:
-        rows = typed_rows(lines, headers.where("has_label"))
-        # Invalid rows get no side, so the draw counts them without another pass.
-        rows = rows.select("row_id", "features", F.when(F.col("is_valid"), exact_attack_flag()).alias("label"))
-        sample, n_skipped = concurrently(
-            spark,
-            lambda: balance_sides(rows, "label", per_side, seed),
-            lambda: output.write_table("tables/skipped_files", headers.where("NOT has_label").select("file_name")).count(),
-        )
-    with cached(mix(sample.rows.select(*rows.columns), sample.size, seed)) as drawn:
-        moments, split = concurrently(
-            spark, lambda: Moments.measure(drawn, len(FEATURES)), lambda: stratified_split(drawn, "label", seed=seed)
-        )
-        scaler = moments.spread().scaler(FEATURES)
-        tables = {
-            "class_counts": _count_table(spark, BINARY_CLASSES, sample.after),
-            "correlations": correlation_table(spark, moments, FEATURES, most_variable(moments.spread().variance)),
-            "main_plane": main_plane(drawn.drop("row_id"), moments),
-        }
-        sets, *_ = concurrently(
-            spark,
-            lambda: ModelSet.write(output / "sets", split.map(scaler.transform), FEATURES, LABEL_COLUMNS["binary"], BINARY_CLASSES),
-            lambda: artifacts.save_scaler(output / "models", scaler),
-            lambda: _write_tables(output, tables),
-        )
+    lines = read_capture_lines(spark, data_dir)
+    headers = checkpointed(file_headers(lines))
+    labelled, skipped = headers.where("has_label"), headers.where("NOT has_label").select("file_name")
+    features = feature_columns(labelled) if discover_features else FEATURES
+    # Invalid rows get no side, so the draw counts them without another pass.
+    side = F.when(F.col("is_valid"), exact_attack_flag())
+    rows = typed_rows(lines, labelled, features).select("row_id", side.alias("label"), "features")
+    sample = balance_sides(rows, "label", per_side, seed)
+
+    drawn = _Drawn.of(sample.rows.select(*rows.columns), sample.size, features, seed)
+    tables = {
+        "skipped_files": skipped,
+        "class_counts": BINARY_CLASSES.count_table(spark, sample.after),
+        "correlations": correlation_table(spark, drawn.moments, features, most_variable(drawn.moments.spread())),
+        "main_plane": main_plane(drawn.rows.drop("row_id"), drawn.moments),
+    }
+    sets = drawn.write(output, LABEL_COLUMNS["binary"], BINARY_CLASSES, tables)
     output.report(
-        source=str(data_dir),
-        versions=[sets.version],
-        files_skipped=n_skipped,
+        files_skipped=skipped.count(),
         rows_read=sum(sample.before.values()),
         rows_invalid=sample.before.get(None, 0),
         rows_drawn=sample.size,
@@ -147,35 +107,29 @@ def write_binary_set(
     return sets, sample
 
 
-def write_attack_set(data_dir: str, output: Folder, total: int = ATTACK_ROWS, seed: int = SEED) -> tuple[ModelSet, Rebalanced]:
+def write_attack_set(
+    data_dir: str, output: Folder, total: int = ATTACK_ROWS, discover_features: bool = False, seed: int = SEED
+) -> tuple[ModelSet, Rebalanced]:
+    """Write all outputs of ``prepare_attack_set``; return the sets and the draw that they came from."""
     spark = output.spark
-    lines = read_csv_lines(spark, data_dir)
+    lines = read_capture_lines(spark, data_dir)
+    headers = checkpointed(file_headers(lines))
+    features = feature_columns(headers) if discover_features else FEATURES
     # Benign rows keep their name and invalid attacks get none, so the draw counts both without another pass.
     name = F.when(F.col("is_valid") | (class_name() == BENIGN), class_name())
-    rows = typed_rows(lines, file_headers(lines)).select("row_id", "features", name.alias("class_name"))
+    rows = typed_rows(lines, headers, features).select("row_id", name.alias("class_name"), "features")
     sample = balance_attacks(rows, "class_name", total, seed)
+
     classes = ClassCodes(tuple(sample.after))
-    draws = classes.encode(sample.rows, code="label").select(F.xxhash64("label", "draw_no").alias("row_id"), "label", "features")
-    with cached(mix(draws, sample.size, seed)) as drawn:
-        moments, split = concurrently(
-            spark, lambda: Moments.measure(drawn, len(FEATURES)), lambda: stratified_split(drawn, "label", seed=seed)
-        )
-        scaler = moments.spread().scaler(FEATURES)
-        tables = {
-            "class_counts": _count_table(spark, classes, dict(enumerate(sample.after.values()))),
-            "correlations": correlation_table(spark, moments, FEATURES, range(ATTACK_HEAT_MAP_FEATURES)),
-            "main_plane": main_plane(drawn.drop("row_id"), moments, scaler),
-        }
-        sets, *_ = concurrently(
-            spark,
-            lambda: ModelSet.write(output / "sets", split.map(scaler.transform), FEATURES, LABEL_COLUMNS["attacks"], classes),
-            lambda: artifacts.save_scaler(output / "models", scaler),
-            lambda: artifacts.save_classes(output / "models", classes),
-            lambda: _write_tables(output, tables),
-        )
+    draws = classes.encode(sample.rows, code="label").withColumn("row_id", F.xxhash64("label", "draw_no"))
+    drawn = _Drawn.of(draws.select("row_id", "label", "features"), sample.size, features, seed)
+    tables = {
+        "class_counts": classes.count_table(spark, dict(enumerate(sample.after.values()))),
+        "correlations": correlation_table(spark, drawn.moments, features[:ATTACK_HEAT_MAP_FEATURES]),
+        "main_plane": main_plane(drawn.rows.drop("row_id"), drawn.moments, drawn.scaler),
+    }
+    sets = drawn.write(output, LABEL_COLUMNS["attacks"], classes, tables)
     output.report(
-        source=str(data_dir),
-        versions=[sets.version],
         rows_read=sum(sample.before.values()),
         rows_benign=sample.before.get(BENIGN, 0),
         rows_invalid=sample.before.get(None, 0),
@@ -185,112 +139,41 @@ def write_attack_set(data_dir: str, output: Folder, total: int = ATTACK_ROWS, se
     return sets, sample
 
 
-def write_component_sets(
-    data_dir: str, output: Folder, cap: int = CLASS_CAP, seed: int = SEED
-) -> tuple[dict[str, ModelSet], dict[str, int]]:
-    spark = output.spark
-    lines = read_csv_lines(spark, data_dir)
-    headers = file_headers(lines, LATIN_1)
-    inputs, textual = _united_columns(lines, headers)
-    records = distinct_records(complete_records(lines, headers, list(inputs), textual))
-    features = tuple(inputs.values())
-
-    with cached(records.select("row_id", "features", "label", caseless_attack_flag().alias("binary_label"))) as clean:
-        cut = cut_benign(clean, seed=seed)
-        reduced = cut.rows.where("kept")
-        label_counts, moments = concurrently(
-            spark, lambda: class_sizes(clean, "label"), lambda: Moments.measure(reduced, len(features))
-        )
-        counts = {"n_clean": sum(cut.before.values()), "n_reduced": cut.size, "n_features": len(features)}
-        datasets = {}
-        if cut.size:
-            scaler, classes = moments.spread().scaler(features), ClassCodes(tuple(label_counts))
-            first_features = range(min(COMPONENT_HEAT_MAP_FEATURES, len(features)))
-            binary, multiclass, *_ = concurrently(
-                spark,
-                lambda: _write_components(output, "binary", _evened(reduced, seed), BINARY_CLASSES, scaler, seed),
-                lambda: _write_components(output, "multiclass", _capped(reduced, classes, cap, seed), classes, scaler, seed),
-                lambda: artifacts.save_classes(output / "models", classes),
-                lambda: _write_tables(output, {"correlations": correlation_table(spark, moments, features, first_features)}),
-            )
-            artifacts.save_embeddings(output / "models", {"binary": binary[1], "multiclass": multiclass[1]})
-            datasets = {"binary": binary[0], "multiclass": multiclass[0]}
-    output.report(
-        source=str(data_dir),
-        versions=[sets.version for sets in datasets.values()],
-        binary_counts=cut.before,
-        multiclass_counts=label_counts,
-        **counts,
-    )
-    return datasets, counts
-
-
-def _united_columns(lines: DataFrame, headers: DataFrame) -> tuple[dict[str, str], list[str]]:
-    """The numeric columns of all files with their names in the flow table, in its order, and the other columns."""
-    profile = column_profile(lines, headers).where(F.col("column_name") != LABEL_HEADER)
-    columns = fetch_at_most(
-        profile.select("column_name", "is_numeric", table_column(F.col("column_name")).alias("name")), MAX_COLUMNS, "columns"
-    )
-    known = {name: place for place, name in enumerate(MODEL_INPUTS)}
-    columns.sort(key=lambda column: (known.get(column.name, len(known)), column.column_name))
-    numeric = {column.column_name: column.name for column in columns if column.is_numeric}
-    return numeric, [column.column_name for column in columns if not column.is_numeric]
+class _Drawn(NamedTuple):
+    """Drawn rows of ``(row_id, label, features)`` in shuffled order, measured and split."""
 
+    rows: DataFrame
+    moments: Moments
+    scaler: Scaler
+    split: Split
 
-def _evened(rows: DataFrame, seed: int) -> Rebalanced:
-    evened = oversample(rows.selectExpr("row_id", "binary_label AS label", "features"), "label", seed)
-    return evened._replace(rows=evened.rows.select(F.xxhash64("row_id", "copy_no").alias("row_id"), "label", "features"))
-
-
-def _capped(rows: DataFrame, classes: ClassCodes, cap: int, seed: int) -> Rebalanced:
-    coded = classes.encode(rows, by="label").selectExpr("row_id", "class_index AS label", "features")
-    capped = cap_per_class(coded, "label", cap, seed)
-    return capped._replace(rows=capped.rows.where("kept").drop("kept"))
-
-
-def _write_components(
-    output: Folder, name: str, sample: Rebalanced, classes: ClassCodes, scaler: Scaler, seed: int
-) -> tuple[ModelSet, Embedding]:
-    """Fit one dataset's clusters and components, and write its sets and tables to a folder of its name."""
-    spark, folder = output.spark, output / name
-    with cached(mix(sample.rows, sample.size, seed)) as rows:
-        (embedding, components), split = concurrently(
-            spark, lambda: fit_embedding(rows, scaler, CLUSTERS[name], seed), lambda: random_split(rows, seed=seed)
-        )
-        tables = {
-            "class_counts": _count_table(spark, classes, sample.after),
-            "explained_variance": components.explained_variance(spark),
-            "top_loadings": components.loadings(spark, (*scaler.features, "cluster")).where(F.col("place") <= TOP_LOADINGS),
-            "main_plane": embedding.transform(rows).selectExpr("features[0] AS pc1", "features[1] AS pc2", "label"),
-        }
-        names = embedding.projection.names
-        sets, _ = concurrently(
-            spark,
-            lambda: ModelSet.write(folder / "sets", split.map(embedding.transform), names, LABEL_COLUMNS[name], classes),
-            lambda: _write_tables(folder, tables),
+    @classmethod
+    def of(cls, rows: DataFrame, n_rows: int, features: Sequence[str], seed: int) -> _Drawn:
+        rows = checkpointed(mix(rows, n_rows, seed))
+        moments, split = concurrently(
+            rows.sparkSession,
+            lambda: Moments.measure(rows, len(features)),
+            lambda: stratified_split(rows, "label", seed=seed),
         )
-    return sets, embedding
-
-
-def _write_tables(output: Folder, tables: Mapping[str, DataFrame]) -> None:
-    concurrently(output.spark, *(partial((output / "tables").write_table, *table) for table in tables.items()))
-
-
-def _count_table(spark: SparkSession, classes: ClassCodes, sizes: Mapping[Hashable, int]) -> DataFrame:
-    rows = [(label, classes.names[label], size) for label, size in sizes.items()]
-    return small_table(spark, rows, "label int, class_name string, n_rows bigint")
-
+        return cls(rows, moments, moments.spread().scaler(features), split)
 
-def _both_splits(sets: ModelSet) -> DataFrame:
-    return sets.read("train").union(sets.read("test")).drop("row_id")
-
-
-def _row_counts() -> tuple[Column, Column]:
-    return F.count("*").alias("n_rows"), F.count_if(F.col("split") == "test").alias("n_test")
+    def write(self, output: Folder, label: str, classes: ClassCodes, tables: dict[str, DataFrame]) -> ModelSet:
+        scaled = self.split.map(self.scaler.transform)
+        sets, *_ = concurrently(
+            output.spark,
+            lambda: ModelSet.write(output / "sets", scaled, self.scaler.features, label, classes),
+            lambda: artifacts.save_scaler(output / "models", self.scaler),
+            lambda: artifacts.save_classes(output / "models", classes),
+            lambda: write_tables(output / "tables", tables),
+        )
+        return sets
 
 
 def _feature_sums(sets: ModelSet, *keys: str) -> DataFrame:
-    summary = Summarizer.metrics("sum", "normL2").summary(array_to_vector(F.col("features")))
-    groups = _both_splits(sets).groupBy(*keys).agg(*_row_counts(), summary.alias("summary"))
-    squares = F.transform(vector_to_array(F.col("summary.normL2")), lambda norm: norm * norm)
-    return groups.withColumns({"z_sums": vector_to_array(F.col("summary.sum")), "z_squares": squares}).drop("summary")
+    summary = Summarizer.metrics("sum", "normL2").summary(array_to_vector(F.col("features"))).alias("summary")
+    counts = F.expr("count(*) AS n_rows"), F.expr("count_if(split = 'test') AS n_test")
+    sums = {
+        "z_sums": vector_to_array(F.col("summary.sum")),
+        "z_squares": F.transform(vector_to_array(F.col("summary.normL2")), lambda norm: norm * norm),
+    }
+    return sets.read_both().groupBy(*keys).agg(*counts, summary).withColumns(sums).drop("summary")

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from flowprep.functions.numbers import all_usable
 from flowprep.functions.vectors import map_features, packed, unpacked
 from flowprep.models.catalogue import TOP_COMPONENTS
-from flowprep.models.deployed import ALERT_SCORE, DeployedModel
+from flowprep.models.deployed import DeployedModel
 from flowprep.operators.cleaning import labelled_flows, usable_flows
 from flowprep.operators.importance import accuracy_drops
 from flowprep.operators.projection import COMPONENTS
 from flowprep.runtime import concurrently, job_folder
-from flowprep.schema import SEED
+from flowprep.schema import ALERT_SCORE, SEED
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from flowprep.functions.vectors import packed, unpacked
 from flowprep.operators.cleaning import attacks_only, usable_flows
-from flowprep.operators.feature_tables import TOP_VARIANCE_FEATURES, correlation_table, matrix_table, most_variable
+from flowprep.operators.feature_tables import (
+    ATTACK_HEAT_MAP_FEATURES,
+    TOP_VARIANCE_FEATURES,
+    correlation_table,
+    matrix_table,
+    most_variable,
+)
 from flowprep.operators.lookups import small_table
 from flowprep.operators.moments import Moments
 from flowprep.operators.quantiles import feature_quantiles
@@ -18,8 +24,6 @@ from flowprep.schema import FEATURES
 from flowprep.sources import artifacts
 from flowprep.sources.tables import read_table
 
-ATTACK_HEAT_MAP_FEATURES = 25
-
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save each feature's mean and population deviation. Without usable flows they are null."""
@@ -31,7 +35,8 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
         (name, place + 1, spread.count, *(values[place] if spread.count else [None] * 3))
         for place, name in enumerate(FEATURES)
     ]
-    return small_table(spark, rows, "feature string, feature_no int, n_rows bigint, mean double, deviation double, scale double")
+    schema = "feature string, feature_no int, n_rows bigint, mean double, deviation double, scale double"
+    return small_table(spark, rows, schema)
 
 
 def standardize_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +55,7 @@ def standardize_flows(spark: SparkSession, data_dir: str, output_dir: str | None
 def top_variance_features(spark: SparkSession, data_dir: str, top: int = TOP_VARIANCE_FEATURES) -> DataFrame:
     """Find the features with the largest sample variance. Fewer than two flows have none."""
     spread = Spread.measure(usable_flows(read_table(spark, data_dir, "flows")), len(FEATURES))
-    chosen = most_variable(spread.variance, top) if spread.count > 1 else []
+    chosen = most_variable(spread, top) if spread.count > 1 else []
     rows = [
         (place, FEATURES[at], spread.variance[at] * spread.count / (spread.count - 1))
         for place, at in enumerate(chosen, start=1)
@@ -61,21 +66,21 @@ def top_variance_features(spark: SparkSession, data_dir: str, top: int = TOP_VAR
 def top_variance_correlation(spark: SparkSession, data_dir: str, top: int = TOP_VARIANCE_FEATURES) -> DataFrame:
     """Correlate the features of the largest variance with each other."""
     moments = Moments.measure(usable_flows(read_table(spark, data_dir, "flows")), len(FEATURES))
-    return correlation_table(spark, moments, FEATURES, most_variable(moments.spread().variance, top))
+    return correlation_table(spark, moments, FEATURES, most_variable(moments.spread(), top))
 
 
 def attack_feature_correlation(spark: SparkSession, data_dir: str, first: int = ATTACK_HEAT_MAP_FEATURES) -> DataFrame:
     """Correlate the first features with each other among the attack flows."""
     attacks = usable_flows(attacks_only(read_table(spark, data_dir, "flows")))
     moments = Moments.measure(attacks.select(F.slice("features", 1, first).alias("features")), first)
-    return correlation_table(spark, moments, FEATURES, range(first))
+    return correlation_table(spark, moments, FEATURES[:first])
 
 
 def feature_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the sample covariance and the correlation of every pair of features."""
     moments = Moments.measure(usable_flows(read_table(spark, data_dir, "flows")), len(FEATURES))
     covariance = moments.covariance() if moments.count > 1 else np.full_like(moments.scatter, np.nan)
-    return matrix_table(spark, FEATURES, range(len(FEATURES)), covariance=covariance, correlation=moments.correlation())
+    return matrix_table(spark, FEATURES, covariance=covariance, correlation=moments.correlation())
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str, bins: int = 256) -> DataFrame:

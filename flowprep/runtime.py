@@ -1,4 +1,4 @@
-"""Session defaults, the shared work folder and small helpers for running jobs."""
+"""Session defaults, the folders that jobs write to, and small helpers for running them."""
 
 from __future__ import annotations
 
@@ -9,18 +9,32 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
 
-from pyspark import RDD, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowprep.sources.folders import Folder
 
+# Settings that only take effect when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each of these saves time on every one of the hundreds of passes that training makes.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that the readers give to any session that leaves them unset.
 SESSION_DEFAULTS = {
     # The JVM never compiles methods above 8,000 bytes, and fused code over 80 columns gets that long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -31,25 +45,19 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
-MERGE_FAN_IN = 64
+
+# The file that marks an output folder with the name of the job that owns it.
+OWNER_FILE = "_flowprep_job"
 
 _lock = threading.RLock()
 _shipped_to: weakref.WeakSet = weakref.WeakSet()
 
 
-def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master`` the cluster is the one ``spark-submit`` names."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -78,10 +86,53 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> Folder:
-    """The folder a job writes to: ``output_dir``, or else a new one inside the shared folder."""
-    if output_dir is not None:
-        return Folder(spark, output_dir)
-    return shared_folder(spark) / f"{job}-{uuid.uuid4().hex[:12]}"
+    """The folder a job writes to: ``output_dir``, or else a new one inside the shared folder.
+
+    A rerun replaces its earlier outputs. So that it can never replace anything else, ``output_dir`` must be new,
+    empty or last used by the same job.
+    """
+    if output_dir is None:
+        return shared_folder(spark) / f"{job}-{uuid.uuid4().hex[:12]}"
+    folder = Folder(spark, str(output_dir))
+    if not folder.names():
+        folder.write_json(OWNER_FILE, job)
+    elif folder.find_json(OWNER_FILE) != job:
+        raise FileExistsError(f"{output_dir} holds files that {job} didn't write; choose a new or empty folder")
+    return folder
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they keep their partitions and survive lost executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. The lineage stays, so lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def write_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Write several Parquet tables side by side and return them as written."""
+    return concurrently(folder.spark, *(partial(folder.write_table, name, rows) for name, rows in tables.items()))
+
+
+def task_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """Tasks for ``n_rows``: one per core if each gets ``min_rows``, and more once they would outgrow memory."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
+    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -95,7 +146,7 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(name, source)
         folder, name = job_folder(spark, "package"), f"{__package__}-{uuid.uuid4().hex[:12]}.zip"
         folder.write_bytes(name, content.getvalue())
-        spark.sparkContext.addPyFile(folder.path(name))
+        spark.sparkContext.addPyFile(folder.uri(name))
         _shipped_to.add(spark.sparkContext)
 
 
@@ -105,32 +156,3 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield from _modules(entry, f"{prefix}/{entry.name}")
         elif entry.name.endswith(".py"):
             yield f"{prefix}/{entry.name}", entry.read_bytes()
-
-
-def task_count(spark: SparkSession, n_rows: int, min_rows: int = 4_000) -> int:
-    """Tasks for ``n_rows``: one per core if each gets ``min_rows``, and more once they would outgrow memory."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
-def reduce_in_tree(partials: RDD, nothing: Any, merge: Callable[[Any, Any], Any]) -> Any:
-    """Merge per-task results in as many levels as keep each merge to about ``MERGE_FAN_IN`` of them."""
-    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), MERGE_FAN_IN))
-    return partials.treeAggregate(nothing, merge, merge, depth)
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

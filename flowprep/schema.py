@@ -3,6 +3,9 @@
 BENIGN = "BENIGN"
 SEED = 42
 
+# A flow is taken for an attack if its score is above this.
+ALERT_SCORE = 0.5
+
 # The measurements of a flow in table order. Times are microseconds and rates are per second.
 _FEATURE_SCHEMA = """
     duration_us bigint, fwd_packets bigint, bwd_packets bigint, fwd_bytes bigint, bwd_bytes bigint,

@@ -41,6 +41,7 @@ def save_scaler(folder: Folder, scaler: Scaler) -> None:
 
 
 def load_scaler(folder: Folder) -> Scaler:
+    """The saved scaler. Its feature names, not their order in a table, say which columns are its inputs."""
     table = _load(folder, "saved_scaler", "feature_no")
     return Scaler(tuple(table["feature"].to_pylist()), table["mean"].to_numpy(), table["scale"].to_numpy())
 
@@ -52,20 +53,24 @@ def save_classes(folder: Folder, codes: ClassCodes) -> None:
 
 
 def load_classes(folder: Folder) -> ClassCodes:
+    """The saved class codes."""
     return ClassCodes(tuple(_load(folder, "saved_classes", "class_index")["class_name"].to_pylist()))
 
 
 def save_clusterings(folder: Folder, clusterings: Mapping[str, Clustering]) -> None:
+    """Save one row per model and cluster centre."""
     rows = [(model, *centre) for model, clustering in clusterings.items() for centre in enumerate(clustering.centres)]
     _save(folder, "saved_centres", rows)
 
 
 def load_clusterings(folder: Folder) -> dict[str, Clustering]:
+    """The saved clustering of each model."""
     tables = _by_model(_load(folder, "saved_centres", "cluster_no"))
     return {model: Clustering(as_matrix(table["centre"])) for model, table in tables.items()}
 
 
 def save_projections(folder: Folder, projections: Mapping[str, Projection]) -> None:
+    """Save one row per model and component."""
     rows = [
         (model, number, *vectors)
         for model, projection in projections.items()
@@ -75,8 +80,9 @@ def save_projections(folder: Folder, projections: Mapping[str, Projection]) -> N
 
 
 def load_projections(folder: Folder) -> dict[str, Projection]:
+    """The saved projection of each model."""
     tables = _by_model(_load(folder, "saved_components", "component"))
-    return {model: Projection(as_matrix(table["origin"]), as_matrix(table["weights"])) for model, table in tables.items()}
+    return {model: Projection(as_matrix(rows["origin"]), as_matrix(rows["weights"])) for model, rows in tables.items()}
 
 
 def save_embeddings(folder: Folder, embeddings: Mapping[str, Embedding]) -> None:
@@ -90,6 +96,7 @@ def save_embeddings(folder: Folder, embeddings: Mapping[str, Embedding]) -> None
 
 
 def load_embeddings(folder: Folder) -> dict[str, Embedding]:
+    """The saved scaler, clustering and projection of each model."""
     scaler, clusterings, projections = concurrently(
         folder.spark, lambda: load_scaler(folder), lambda: load_clusterings(folder), lambda: load_projections(folder)
     )
@@ -98,14 +105,9 @@ def load_embeddings(folder: Folder) -> dict[str, Embedding]:
 
 def save_trees(folder: Folder, model: str, trees: Trees) -> None:
     """Save one row per tree. Its nodes name their input from 1 and their children by later places in the list."""
-    owner = np.empty(len(trees.feature), dtype=int)
-    owner[trees.roots], level = np.arange(len(trees.roots)), trees.roots
-    for _ in range(trees.depth):
-        owner[trees.children[level]] = owner[level, None]
-        level = np.unique(trees.children[level])
-    order = np.argsort(owner, kind="stable")
-    starts = np.searchsorted(owner[order], np.arange(len(trees.roots) + 1))
-    below, above = (np.argsort(order) - starts[owner])[trees.children].T
+    order = np.argsort(trees.tree_of, kind="stable")
+    starts = np.searchsorted(trees.tree_of[order], np.arange(len(trees.roots) + 1))
+    below, above = (np.argsort(order) - starts[trees.tree_of])[trees.children].T
 
     def field(values: np.ndarray, kind: type, of_leaves: bool = False) -> pa.Array:
         return pa.array(values[order].astype(kind), mask=trees.is_leaf[order] != of_leaves)
@@ -128,6 +130,7 @@ def save_trees(folder: Folder, model: str, trees: Trees) -> None:
 
 
 def load_trees(folder: Folder, model: str) -> Trees:
+    """The saved trees of one model. Trees in which a walk might not end are refused."""
     table = _load(folder, "saved_trees", "tree_id", model)
     nodes, sizes = table["nodes"].flatten(), table["nodes"].value_lengths().to_numpy().astype(int)
     roots, places = np.cumsum(sizes) - sizes, np.arange(len(nodes))[:, None]

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowprep.functions.labels import stripped
-from flowprep.functions.names import LABEL_HEADER, distinct_names, table_column, underscored
-from flowprep.functions.numbers import field_kind, line_numbers, present, whole_number
+from flowprep.functions.names import LABEL_HEADER, distinct_names, name_array, table_column, underscored
+from flowprep.functions.numbers import field_kind, is_finite, present, strict_fields, whole_number
 from flowprep.operators.lookups import join_lookup
 from flowprep.runtime import apply_defaults
 from flowprep.schema import FEATURES, IDENTIFIERS, NUMERIC_IDENTIFIERS
@@ -23,19 +23,18 @@ from flowprep.sources.tables import read_table
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
+CSV_SUFFIX = ".csv"
 
 
-def read_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the capture files in a folder, or of the ``capture_lines`` archive if the folder has one."""
+def read_capture_lines(spark: SparkSession, data_dir: str, suffix: str = CSV_SUFFIX) -> DataFrame:
+    """The lines of the files in a folder whose names end in ``suffix``.
+
+    A folder that holds a ``capture_lines`` table, an archive of such lines, is read from that table instead.
+    """
     if Folder(spark, data_dir).exists("capture_lines.parquet"):
-        return read_table(spark, data_dir, "capture_lines")
+        return read_table(spark, data_dir, "capture_lines").where(F.col("file_name").endswith(suffix))
     apply_defaults(spark)
-    return number_lines(located_lines(spark.read.text(str(data_dir))))
-
-
-def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for just the files that count as captures."""
-    return read_capture_lines(spark, data_dir).where(is_csv())
+    return number_lines(located_lines(spark.read.text(str(data_dir), pathGlobFilter=f"*{suffix}")))
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -59,26 +58,17 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
     earlier = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
     offsets = splits.select("split", (earlier - F.col("first") + 1).alias("offset"))
-    return join_lookup(counted, offsets, "split").select(
-        "file_name", (F.col("counter") + F.col("offset")).alias("line_no"), "raw_line"
-    )
+    return join_lookup(counted, offsets, "split").selectExpr("file_name", "counter + offset AS line_no", "raw_line")
 
 
 def is_csv() -> Column:
     """Whether a file counts as a capture. Unfinished ``.csv.tmp`` and foreign ``.CSV`` files don't."""
-    return F.col("file_name").endswith(".csv")
+    return F.col("file_name").endswith(CSV_SUFFIX)
 
 
 def is_row() -> Column:
     """Whether a line is a row: not the header and not empty."""
-    return (F.col("line_no") > 1) & (F.octet_length("raw_line") > 0)
-
-
-def decoded_line() -> Column:
-    """``raw_line`` as text in the ``encoding`` of its file."""
-    return F.when(F.col("encoding") == UTF_8, F.col("raw_line").cast("string")).otherwise(
-        F.decode("raw_line", "ISO-8859-1")
-    )
+    return F.expr("line_no > 1 AND octet_length(raw_line) > 0")
 
 
 def file_headers(lines: DataFrame, encoding: str | None = None) -> DataFrame:
@@ -86,57 +76,40 @@ def file_headers(lines: DataFrame, encoding: str | None = None) -> DataFrame:
 
     Unless an encoding is given, a file is UTF-8 if all its lines are, and Latin-1 otherwise.
     """
-    headers = lines.where(F.col("line_no") == 1)
     if encoding:
-        headers = headers.withColumn("encoding", F.lit(encoding))
+        headers = lines.where("line_no = 1").withColumn("encoding", F.lit(encoding))
     else:
-        valid = F.bool_and(F.is_valid_utf8(F.col("raw_line").cast("string")))
-        encodings = lines.groupBy("file_name").agg(F.when(valid, UTF_8).otherwise(LATIN_1).alias("encoding"))
-        headers = headers.join(encodings, "file_name")
-    raw_names = F.split(decoded_line(), ",")
-    headers = computed_once(headers, raw_names=raw_names, bare_names=F.transform(raw_names, stripped))
-    return computed_once(headers, names=distinct_names(F.col("bare_names"))).select(
+        headers = lines.groupBy("file_name").agg(
+            F.expr(f"IF(bool_and(is_valid_utf8(string(raw_line))), '{UTF_8}', '{LATIN_1}') AS encoding"),
+            F.expr("get(collect_set(IF(line_no = 1, raw_line, NULL)), 0) AS raw_line"),
+        )
+    raw_names = F.split(_decoded_line(), ",")
+    headers = _computed_once(headers, raw_names=raw_names, bare_names=F.transform(raw_names, stripped))
+    return _computed_once(headers, names=distinct_names(F.col("bare_names"))).select(
         "file_name", "encoding", "raw_names", "names", F.array_contains("names", LABEL_HEADER).alias("has_label")
     )
 
 
-def places_of(wanted: Sequence[str], names: Column) -> Column:
-    """Where each wanted name stands among a file's names, from 0; -1 if the file lacks it."""
-    # A header field cannot hold a comma, so one literal can carry all the names.
-    wanted_names = F.slice(F.split(F.lit(",".join(wanted)), ","), 1, len(wanted))
-    return F.transform(wanted_names, lambda name: (F.array_position(names, name) - 1).cast("int"))
-
-
-def split_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows of the files in ``layouts`` with their layout, a ``row_id``, their ``fields`` and those as ``numbers``."""
-    rows = join_lookup(lines.where(is_row()), layouts, "file_name").withColumns(
-        {"row_id": F.xxhash64("file_name", "line_no"), "line": decoded_line()}
-    )
-    return computed_once(rows, fields=F.split("line", ","), numbers=line_numbers(F.col("line")))
-
-
-def typed_rows(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def typed_rows(lines: DataFrame, headers: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The rows of the files in ``headers``, with their fields bound by column name.
 
     The result has ``file_name``, ``row_id``, the identifiers (``started_at`` still as text), the unstripped
     ``label``, ``features`` with nulls for unusable values, and ``is_valid`` for rows without such nulls.
     """
-    layouts = computed_once(headers, columns=F.transform("names", table_column)).select(
+    layouts = _computed_once(headers, columns=F.transform("names", table_column)).select(
         "file_name",
         "encoding",
-        places_of(IDENTIFIERS, F.col("columns")).alias("identifier_places"),
-        places_of(FEATURES, F.col("columns")).alias("feature_places"),
-        places_of([LABEL_HEADER], F.col("names"))[0].alias("label_place"),
+        _places(IDENTIFIERS, "columns").alias("identifier_places"),
+        _places(features, "columns").alias("feature_places"),
+        _places([LABEL_HEADER], "names")[0].alias("label_place"),
     )
-    rows = computed_once(split_rows(lines, layouts), features=_numbers_at("feature_places"))
 
     def identifier(index: int, name: str) -> Column:
-        place = F.col("identifier_places")[index]
         if name in NUMERIC_IDENTIFIERS:
-            return whole_number(F.get("numbers", place)).alias(name)
-        return present(F.get("fields", place)).alias(name)
+            return whole_number(_number_at(F.expr(f"identifier_places[{index}]"))).alias(name)
+        return present(F.expr(f"get(fields, identifier_places[{index}])")).alias(name)
 
-    return rows.select(
+    return _computed_once(_split_rows(lines, layouts), features=_finite_numbers_at("feature_places")).select(
         "file_name",
         "row_id",
         *(identifier(index, name) for index, name in enumerate(IDENTIFIERS)),
@@ -152,35 +125,57 @@ def complete_records(lines: DataFrame, headers: DataFrame, numeric: Sequence[str
     The result has ``row_id``, the unstripped ``label``, the numeric columns as ``features`` and the others as
     ``texts``. Numbers among the texts are spelt in one way, so that they too compare by value.
     """
-    layouts = computed_once(headers, united=F.transform("names", underscored)).select(
+    layouts = _computed_once(headers, united=F.transform("names", underscored)).select(
         "file_name",
         "encoding",
-        places_of(numeric, F.col("united")).alias("feature_places"),
-        places_of(textual, F.col("united")).alias("text_places"),
-        places_of([LABEL_HEADER], F.col("united"))[0].alias("label_place"),
+        _places(numeric, "united").alias("feature_places"),
+        _places(textual, "united").alias("text_places"),
+        _places([LABEL_HEADER], "united")[0].alias("label_place"),
     )
 
-    def usable(field: Column) -> Column:
-        return F.when(field_kind(field).isin("number", "text"), field)
-
     def text_at(place: Column) -> Column:
-        return F.coalesce((F.get("numbers", place) + 0.0).cast("string"), usable(F.get("fields", place)))
-
-    rows = computed_once(
-        split_rows(lines, layouts),
-        label=usable(F.get("fields", "label_place")),
-        features=_numbers_at("feature_places"),
+        field = F.get("fields", place)
+        kind = field_kind(field)
+        return F.when(kind == "text", field).when(kind == "number", (field.try_cast("double") + 0.0).cast("string"))
+
+    label = F.get("fields", "label_place")
+    rows = _computed_once(
+        _split_rows(lines, layouts),
+        label=F.when(field_kind(label).isin("number", "text"), label),
+        features=_finite_numbers_at("feature_places"),
         texts=F.transform("text_places", text_at),
     )
     complete = F.col("label").isNotNull() & F.forall("features", F.isnotnull) & F.forall("texts", F.isnotnull)
     return rows.where(complete).select("row_id", "label", "features", "texts")
 
 
-def _numbers_at(places: str) -> Column:
-    return F.transform(places, lambda place: F.get("numbers", place))
+def _decoded_line() -> Column:
+    return F.expr(f"IF(encoding = '{UTF_8}', string(raw_line), decode(raw_line, 'ISO-8859-1'))")
+
+
+def _places(wanted: Sequence[str], names: str) -> Column:
+    """Where each wanted name stands in a file's array of names, from 0; -1 if the file lacks it."""
+    return F.transform(name_array(wanted), lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+
+def _split_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows of the files in ``layouts`` with their layout, a ``row_id`` and their fields."""
+    rows = join_lookup(lines.where(is_row()), layouts, "file_name").withColumns(
+        {"row_id": F.xxhash64("file_name", "line_no"), "line": _decoded_line()}
+    )
+    return _computed_once(rows, fields=F.split("line", ","), strict_fields=strict_fields(F.col("line")))
+
+
+def _number_at(place: Column) -> Column:
+    return F.get("strict_fields", place).try_cast("double")
+
+
+def _finite_numbers_at(places: str) -> Column:
+    """Only the wanted fields are cast: a failing cast is slow, and every address and label would fail."""
+    return F.transform(F.transform(places, _number_at), lambda value: F.when(is_finite(value), value))
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row.
 
     The optimiser would copy a plain alias into every filter and array lambda that uses it, splitting a line

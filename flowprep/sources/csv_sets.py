@@ -20,10 +20,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 250_000
 
 
-def write_csv_set(folder: Folder, name: str, rows: DataFrame) -> DataFrame:
-    """Write the rows as CSV files with headers, replacing an earlier set, and return them as read back."""
+def write_csv_set(folder: Folder, name: str, rows: DataFrame) -> None:
+    """Write the rows as CSV files with headers, replacing an earlier set."""
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder.path(name))
-    return read_csv_set(folder, name, rows.schema)
 
 
 def read_csv_set(folder: Folder, name: str, schema: StructType | str) -> DataFrame:

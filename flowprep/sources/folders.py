@@ -30,6 +30,11 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{str(self.location).rstrip('/')}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The entry's path together with its file system, for consumers that would take a bare path as local."""
+        system, path = self._resolve(name)
+        return system.makeQualified(path).toString().removeprefix("file:")
+
     def exists(self, name: str = "") -> bool:
         system, path = self._resolve(name)
         return system.exists(path)
@@ -61,8 +66,8 @@ class Folder:
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         self.write_bytes(name, "".join(f"{line}\n" for line in lines).encode())
 
-    def write_json(self, name: str, content: Any) -> None:
-        self.write_lines(name, [json.dumps(content, ensure_ascii=False)])
+    def write_json(self, name: str, content: Any, indent: int | None = None) -> None:
+        self.write_lines(name, [json.dumps(content, ensure_ascii=False, indent=indent)])
 
     def read_text(self, name: str) -> str:
         system, path = self._resolve(name)
@@ -85,7 +90,7 @@ class Folder:
     def report(self, **facts: Any) -> None:
         """Log what a job found and keep it beside the job's outputs."""
         log.info("%s: %s", self.location, facts)
-        self.write_lines(SUMMARY, [json.dumps(facts, ensure_ascii=False, indent=2)])
+        self.write_json(SUMMARY, facts, indent=2)
 
     def _resolve(self, name: str) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from flowprep.functions.names import quoted
 from flowprep.functions.vectors import packed, unpacked
 from flowprep.operators.classes import ClassCodes
-from flowprep.operators.sampling import mix
 from flowprep.operators.splitting import Split
-from flowprep.runtime import cached, concurrently
+from flowprep.runtime import concurrently
 from flowprep.sources.csv_sets import read_csv_set, write_csv_set
 from flowprep.sources.folders import Folder
 
@@ -53,7 +52,13 @@ class ModelSet:
         has_ids: bool = False,
         combined: bool = True,
     ) -> ModelSet:
-        """Write split rows of ``(row_id, label, split, features)`` in shuffled order, naming the label ``label``."""
+        """Write split rows of ``(row_id, label, split, features)`` in their order, naming the label ``label``."""
+        columns = [*(["row_id"] if has_ids else []), "features", F.col("label").alias(label)]
+
+        def write_part(name: str) -> None:
+            rows = split.rows if name == "combined" else split.rows.where(F.col("split") == name)
+            write_csv_set(folder, name, unpacked(rows.select(columns), features))
+
         layout = {
             "features": list(features),
             "label": label,
@@ -63,16 +68,10 @@ class ModelSet:
             "n_test": split.count("test"),
             "version": uuid.uuid4().hex,
         }
-        columns = ["row_id"] * has_ids + ["features", F.col("label").alias(label)]
+        parts = ("train", "test", "combined") if combined else ("train", "test")
+        # The layout is blanked first and written last, so sets that a stop cut short are never found.
         folder.write_json(_LAYOUT, None)
-        with cached(mix(split.rows.select("row_id", "label", "split", "features"), split.count())) as rows:
-            parts = {name: rows.where(F.col("split") == name) for name in ("train", "test")}
-            if combined:
-                parts["combined"] = rows
-            concurrently(
-                folder.spark,
-                *(partial(write_csv_set, folder, name, unpacked(part.select(columns), features)) for name, part in parts.items()),
-            )
+        concurrently(folder.spark, *(partial(write_part, name) for name in parts))
         folder.write_json(_LAYOUT, layout)
         return cls(folder, **layout)
 
@@ -88,9 +87,13 @@ class ModelSet:
 
     def read(self, part: str) -> DataFrame:
         """One set as ``(row_id, label, split, features)``. Rows without an id get one from their place in it."""
-        fields = [f"{quoted(name)} double" for name in self.features] + [f"{quoted(self.label)} int"]
-        rows = read_csv_set(self.folder, part, ", ".join(["row_id bigint"] * self.has_ids + fields))
+        fields = [*(f"{quoted(name)} double" for name in self.features), f"{quoted(self.label)} int"]
+        rows = read_csv_set(self.folder, part, ", ".join(["row_id bigint", *fields] if self.has_ids else fields))
         row_id = F.col("row_id") if self.has_ids else F.monotonically_increasing_id()
         return rows.select(
             row_id.alias("row_id"), F.col(self.label).alias("label"), F.lit(part).alias("split"), packed(self.features)
         )
+
+    def read_both(self) -> DataFrame:
+        """The train and the test rows as ``(label, split, features)``."""
+        return self.read("train").union(self.read("test")).drop("row_id")

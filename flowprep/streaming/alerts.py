@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprep.functions.vectors import packed
-from flowprep.models.deployed import ALERT_SCORE, DeployedModel
+from flowprep.models.deployed import DeployedModel
 from flowprep.operators.cleaning import usable_flows
 from flowprep.runtime import cached, job_folder
-from flowprep.schema import BENIGN
+from flowprep.schema import ALERT_SCORE, BENIGN
 from flowprep.sources.tables import stream_table
 from flowprep.streaming.sinks import AppendTable, UpsertTable, batch_name, run_stream
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprep.models.deployed import ALERT_SCORE
 from flowprep.models.gaussian import IncrementalDetector
 from flowprep.operators.cleaning import labelled_flows
 from flowprep.operators.lottery import ticket
 from flowprep.runtime import job_folder
-from flowprep.schema import FEATURES, SEED
+from flowprep.schema import ALERT_SCORE, FEATURES, SEED
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table, stream_table
 from flowprep.streaming.sinks import batch_name, batch_numbers, run_stream
