@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowprep.models.base import Learner
 from flowprep.plans import (
     captures,
     cleaning,
@@ -60,15 +63,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", metavar="PATH", help="write the returned table as Parquet to this new path")
         command.add_argument("--show", metavar="N", type=int, default=20, help="print this many rows (default: 20)")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
+        command.add_argument("--conf", metavar="KEY=VALUE", type=_pair, action="append", help="a Spark setting")
     return parser
 
 
+def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for the job that the parsed arguments name."""
+    options = _options(jobs()[arguments.job])
+    return {option.name: _value(getattr(arguments, option.name), option.default) for option in options}
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name, and write or print what it returns."""
-    job = jobs()[arguments.job]
-    options = {option.name: _value(getattr(arguments, option.name), option.default) for option in _options(job)}
-    result = job(spark, arguments.data_dir, **options)
+    result = jobs()[arguments.job](spark, arguments.data_dir, **job_options(arguments))
     if arguments.result:
         result.write.parquet(arguments.result)
         result = spark.read.parquet(arguments.result)
@@ -81,8 +88,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flowprep").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in arguments.conf)
-    with build_session(f"flowprep {arguments.job}", arguments.master, settings) as spark:
+    with build_session(f"flowprep {arguments.job}", arguments.master, dict(arguments.conf or ())) as spark:
         run(spark, arguments)
 
 
@@ -96,15 +102,28 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _parsing(default: Any) -> dict[str, Any]:
-    """How to parse an option, judging by its default. From a mapping the user picks some keys."""
+    """How to parse an option, judging by its default: pick keys of a mapping, or change settings of a learner."""
     if default is None:
         return {}
     if isinstance(default, bool):
         return {"action": "store_true"}
     if isinstance(default, Mapping):
         return {"nargs": "+", "choices": list(default), "default": list(default), "help": "default: all"}
+    if isinstance(default, Learner):
+        return {"nargs": "+", "metavar": "KEY=VALUE", "type": _pair, "default": [], "help": f"changes to {default}"}
     return {"type": type(default), "default": default, "help": f"default: {default}"}
 
 
 def _value(parsed: Any, default: Any) -> Any:
-    return {key: default[key] for key in parsed} if isinstance(default, Mapping) else parsed
+    if isinstance(default, Mapping):
+        return {key: default[key] for key in parsed}
+    if isinstance(default, Learner):
+        return replace(default, **{key: json.loads(value) for key, value in parsed})
+    return parsed
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value

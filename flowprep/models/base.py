@@ -92,9 +92,7 @@ class Learner(ABC):
 def labelled_vectors(rows: DataFrame, n_classes: int) -> DataFrame:
     """Rows as Spark's estimators take them. Stating the classes keeps a place for one that has no train row."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    return rows.select(
-        F.col("label").alias("label", metadata=classes), array_to_vector(F.col("features")).alias("features")
-    )
+    return rows.withMetadata("label", classes).withColumn("features", array_to_vector(F.col("features")))
 
 
 def softmax(values: np.ndarray, axis: int = -1) -> np.ndarray:

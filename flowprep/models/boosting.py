@@ -26,15 +26,16 @@ from flowprep.models.base import Learner, TrainingSet, freeze_imports, softmax
 from flowprep.models.histograms import (
     BINS,
     LEAF_KEY,
+    MAX_GRADIENT_BITS,
     SPLIT,
     Block,
     Key,
+    Pass,
     Penalty,
     Sapling,
     Sums,
     best_per_node,
     best_splits,
-    block_sums,
 )
 from flowprep.models.trees import Trees
 from flowprep.operators.lottery import ticket
@@ -75,7 +76,8 @@ class BoostedModel:
 class BoostedTrees(Learner):
     """The learner. Each tree sees its own ``row_share`` of the rows and ``feature_share`` of the features.
 
-    With ``overlap`` off, each iteration is finished before the next one starts, at one pass per level.
+    With ``overlap`` off, each iteration is finished before the next one starts, at one pass per level. Splits are
+    chosen from gradients rounded to ``gradient_bits`` binary places; leaf values don't depend on that rounding.
     """
 
     name: str
@@ -86,6 +88,11 @@ class BoostedTrees(Learner):
     learning_rate: float = 0.08
     penalty: Penalty = field(default_factory=Penalty)
     overlap: bool = True
+    gradient_bits: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.iterations, self.max_depth, self.gradient_bits) < 1 or self.gradient_bits > MAX_GRADIENT_BITS:
+            raise ValueError(f"Need at least 1 iteration and level, and 1 to {MAX_GRADIENT_BITS} gradient bits")
 
     def load(self, folder: Folder) -> BoostedModel:
         n_classes = 2 if self.name == "binary" else len(artifacts.load_classes(folder).names)
@@ -104,11 +111,11 @@ class BoostedTrees(Learner):
 
         keyed = replace(data, rows=data.rows.withColumn("row_id", ticket("boost", self.seed, "row_id")))
         blocks = keyed.blocks(build, math.ceil(MIN_PAIRS_PER_TASK / len(classes)))
-        trees = Trees.join(self._boost(_Passes(blocks, self.row_share, self.penalty), classes, data.n_features))
+        trees = Trees.join(self._boost(_CachedBlocks(blocks), classes, data.n_features))
         thresholds = np.where(trees.is_leaf, 0.0, edges[trees.feature, trees.threshold.astype(int) - 1])
         return BoostedModel(self.name, replace(trees, threshold=thresholds), n_classes)
 
-    def _boost(self, passes: _Passes, classes: np.ndarray, n_features: int) -> list[Trees]:
+    def _boost(self, blocks: _CachedBlocks, classes: np.ndarray, n_features: int) -> list[Trees]:
         random = np.random.default_rng(self.seed)
         finished: list[Trees] = []
         queue: list[Sapling] = []
@@ -117,11 +124,12 @@ class BoostedTrees(Learner):
                 queue.append(self._plant(random, classes, n_features))
             closing = None if len(queue[0].open_nodes) else queue.pop(0)
             growing = [sapling for sapling in queue if len(sapling.open_nodes)]
-            leaf_sums, splits = passes.run(finished, closing, growing, int(random.integers(2**62)))
+            work = Pass(closing, growing, self.row_share, 2.0**-self.gradient_bits, int(random.integers(2**62)))
+            leaf_sums, splits = blocks.run(work, finished, self.penalty)
             queue = list(self._grow(queue, splits))
             if closing:
                 finished.append(self._with_leaf_values(closing.trees, leaf_sums))
-        passes.close()
+        blocks.release()
         return finished
 
     def _plant(self, random: np.random.Generator, classes: np.ndarray, n_features: int) -> Sapling:
@@ -148,27 +156,23 @@ class BoostedTrees(Learner):
         return replace(trees, value=values)
 
 
-class _Passes:
+class _CachedBlocks:
     """Runs the Spark jobs of one training run over cached blocks whose margins lag a few iterations behind.
 
     Catching up on the fly is cheaper than writing every margin in every pass.
     """
 
-    def __init__(self, blocks: RDD, row_share: float, penalty: Penalty):
+    def __init__(self, blocks: RDD):
         self._blocks = blocks
         self._n_applied = 0
-        self._row_share = row_share
-        self._penalty = penalty
 
-    def run(
-        self, finished: Sequence[Trees], closing: Sapling | None, growing: Sequence[Sapling], seed: int
-    ) -> tuple[Sums | None, np.ndarray]:
+    def run(self, work: Pass, finished: Sequence[Trees], penalty: Penalty) -> tuple[Sums | None, np.ndarray]:
         """The sums per leaf of the closing trees and the best split of each open node, given the finished trees."""
-        row_share, penalty, missing = self._row_share, self._penalty, finished[self._n_applied :]
+        missing = finished[self._n_applied :]
 
         def summarise(block: Block) -> Iterator[tuple[Key, Sums]]:
             freeze_imports()
-            return block_sums(block, closing, growing, row_share, seed)
+            return work.sums(block)
 
         def search(entry: tuple[Key, Sums]) -> tuple[Key, Sums | np.ndarray]:
             return entry if entry[0] == LEAF_KEY else (entry[0], best_splits(*entry, penalty))
@@ -189,7 +193,7 @@ class _Passes:
         leaf_sums = results.pop(LEAF_KEY, None)
         return leaf_sums, best_per_node(np.concatenate([np.empty(0, SPLIT), *results.values()]))
 
-    def close(self) -> None:
+    def release(self) -> None:
         self._blocks.unpersist()
 
 

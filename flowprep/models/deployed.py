@@ -59,7 +59,7 @@ class DeployedModel:
         return map_features(rows, score, "score double")
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Replace finite ``features`` by the likeliest ``class_index``, all ``probabilities`` and the ``class_name``."""
+        """Replace finite ``features`` by ``probabilities`` and the likeliest ``class_index`` and ``class_name``."""
 
         def choose(matrix: np.ndarray) -> list[np.ndarray]:
             margins = self.margins(matrix)

@@ -16,6 +16,8 @@ from flowprep.models.base import softmax
 from flowprep.models.trees import Trees
 
 BINS = 256
+# With more bits, the Hessians of a full block would overflow their half of an integer.
+MAX_GRADIENT_BITS = 14
 SPLIT = np.dtype([("node", int), ("feature", int), ("bin", int), ("gain", float), ("hessians", float, 2)])
 
 # Histograms are shuffled in tiles of a few features by many nodes, keyed by the first feature and the first node.
@@ -25,7 +27,6 @@ LEAF_KEY = (-1, 0)
 _TILE_FEATURES = 5
 _TILE_NODES = 256
 
-_SPLIT_STEP = 2.0**-8
 _LEAF_STEP = 2.0**-20
 _MIN_GAIN = 1e-6
 
@@ -104,71 +105,75 @@ class Block(NamedTuple):
         return chance - (self.labels == classes[:, None]), chance * (1 - chance) * min(len(classes), 2)
 
 
-def block_sums(
-    block: Block, closing: Sapling | None, growing: Sequence[Sapling], row_share: float, seed: int
-) -> Iterator[tuple[Key, Sums]]:
-    """One block's share of a pass: the sums per leaf of the closing trees, and the histograms of all open nodes."""
-    gradient, hessian = block.gradients((closing or growing[0]).trees.classes)
-    if closing:
-        sampled = block.uniform(closing.seed) < row_share
-        rounded = (np.rint(values * (sampled / _LEAF_STEP)).ravel() * _LEAF_STEP for values in (gradient, hessian))
-        yield LEAF_KEY, Sums.of(np.concatenate(list(closing.trees.leaves(block.bins))), *rounded)
-    if growing:
-        yield from _histograms(block, growing, _coarse_steps(gradient, hessian, block.uniform(seed)), row_share)
+@dataclass(frozen=True)
+class Pass:
+    """What one pass asks of every block.
 
+    That is the sums per leaf of the ``closing`` trees, if there are any, and the histograms of the open nodes of
+    the ``growing`` trees. Open nodes are numbered through all those trees.
+    """
 
-def _coarse_steps(gradient: np.ndarray, hessian: np.ndarray, dither: np.ndarray) -> np.ndarray:
-    """Whole steps of each gradient and its Hessian, as the upper and lower half of one integer.
+    closing: Sapling | None
+    growing: Sequence[Sapling]
+    row_share: float
+    gradient_step: float
+    seed: int
 
-    The rounding is unbiased (Shi et al., 2022) and turns most well-fitted rows into zeros, which cost nothing.
-    """
-    size, curvature = ((values / _SPLIT_STEP + dither).astype(np.int64) for values in (np.abs(gradient), hessian))
-    return (np.where(gradient < 0, -size, size) << 32) + curvature
-
-
-def _histograms(
-    block: Block, growing: Sequence[Sapling], steps: np.ndarray, row_share: float
-) -> Iterator[tuple[Key, Sums]]:
-    """Sum the steps by open node, feature and bin. Open nodes are numbered through all growing trees."""
-    nodes, rows, steps = _open_nodes_reached(block, growing, steps, row_share)
-    allowed = np.concatenate([each.allowed_features[each.trees.tree_of[each.open_nodes]] for each in growing])
-    for first_node in range(0, len(allowed), _TILE_NODES):
-        here = np.flatnonzero((nodes >= first_node) & (nodes < first_node + _TILE_NODES))
-        starts, members, values = (nodes[here] - first_node) * _TILE_FEATURES * BINS, rows[here], steps[here]
-        for first_feature in range(0, len(block.bins), _TILE_FEATURES):
-            features = slice(first_feature, first_feature + _TILE_FEATURES)
-            bins = block.bins[features].take(members, axis=1)
-            tile = _tile(starts, bins, values, allowed[first_node : first_node + _TILE_NODES, features])
-            if len(tile.cells):
-                yield (first_feature, first_node), tile
-
-
-def _tile(starts: np.ndarray, bins: np.ndarray, steps: np.ndarray, allowed: np.ndarray) -> Sums:
-    """The histograms of one tile, without the features that a node's tree may not use."""
-    totals = np.zeros((len(allowed), _TILE_FEATURES, BINS), dtype=np.int64)
-    for place, may_split in enumerate(allowed.T):
-        np.add.at(totals.ravel()[place * BINS :], starts + bins[place], steps)
-        totals[~may_split, place] = 0
-    cells = np.flatnonzero(totals != 0)
-    packed = totals.take(cells)
-    return Sums(cells.astype(np.int32), (packed >> 32) * _SPLIT_STEP, (packed & 0xFFFFFFFF) * _SPLIT_STEP)
-
-
-def _open_nodes_reached(
-    block: Block, growing: Sequence[Sapling], steps: np.ndarray, row_share: float
-) -> list[np.ndarray]:
-    """Walk each sapling's sample of the non-zero steps; return node, row and step of those in an open node."""
-    trees, rows = np.nonzero(steps)
-    steps, found, first = steps[trees, rows], [], 0
-    for sapling in growing:
-        numbers = np.full(sapling.trees.n_nodes, -1)
-        numbers[sapling.open_nodes] = first + np.arange(len(sapling.open_nodes))
-        first += len(sapling.open_nodes)
-        sampled = np.flatnonzero((block.uniform(sapling.seed) < row_share)[rows])
-        reached = numbers[sapling.trees.walk(block.bins, rows[sampled], trees[sampled])]
-        kept = sampled[reached >= 0]
-        found.append((reached[reached >= 0], rows[kept], steps[kept]))
-    return [np.concatenate(part) for part in zip(*found, strict=True)]
+    def sums(self, block: Block) -> Iterator[tuple[Key, Sums]]:
+        """One block's share of the pass."""
+        gradient, hessian = block.gradients((self.closing or self.growing[0]).trees.classes)
+        if self.closing:
+            sampled = block.uniform(self.closing.seed) < self.row_share
+            rounded = (np.rint(values * (sampled / _LEAF_STEP)).ravel() * _LEAF_STEP for values in (gradient, hessian))
+            yield LEAF_KEY, Sums.of(np.concatenate(list(self.closing.trees.leaves(block.bins))), *rounded)
+        if self.growing:
+            yield from self._histograms(block, self._whole_steps(gradient, hessian, block.uniform(self.seed)))
+
+    def _whole_steps(self, gradient: np.ndarray, hessian: np.ndarray, dither: np.ndarray) -> np.ndarray:
+        """Each gradient and its Hessian in whole steps, as the upper and lower half of one integer.
+
+        The rounding is unbiased (Shi et al., 2022) and turns most well-fitted rows into zeros, which cost nothing.
+        """
+        size = (np.abs(gradient) / self.gradient_step + dither).astype(np.int64)
+        curvature = (hessian / self.gradient_step + dither).astype(np.int64)
+        return (np.where(gradient < 0, -size, size) << 32) + curvature
+
+    def _histograms(self, block: Block, steps: np.ndarray) -> Iterator[tuple[Key, Sums]]:
+        nodes, rows, steps = self._open_nodes_reached(block, steps)
+        allowed = np.concatenate([each.allowed_features[each.trees.tree_of[each.open_nodes]] for each in self.growing])
+        for first_node in range(0, len(allowed), _TILE_NODES):
+            here = np.flatnonzero((nodes >= first_node) & (nodes < first_node + _TILE_NODES))
+            starts, members, values = (nodes[here] - first_node) * _TILE_FEATURES * BINS, rows[here], steps[here]
+            for first_feature in range(0, len(block.bins), _TILE_FEATURES):
+                features = slice(first_feature, first_feature + _TILE_FEATURES)
+                bins = block.bins[features].take(members, axis=1)
+                tile = self._tile(starts, bins, values, allowed[first_node : first_node + _TILE_NODES, features])
+                if len(tile.cells):
+                    yield (first_feature, first_node), tile
+
+    def _tile(self, starts: np.ndarray, bins: np.ndarray, steps: np.ndarray, allowed: np.ndarray) -> Sums:
+        """The histograms of one tile, without the features that a node's tree may not use."""
+        totals = np.zeros((len(allowed), _TILE_FEATURES, BINS), dtype=np.int64)
+        for place, may_split in enumerate(allowed.T):
+            np.add.at(totals.ravel()[place * BINS :], starts + bins[place], steps)
+            totals[~may_split, place] = 0
+        cells = np.flatnonzero(totals != 0).astype(np.int32)
+        both = totals.take(cells)
+        return Sums(cells, (both >> 32) * self.gradient_step, (both & 0xFFFFFFFF) * self.gradient_step)
+
+    def _open_nodes_reached(self, block: Block, steps: np.ndarray) -> list[np.ndarray]:
+        """Walk each sapling's sample of the non-zero steps; return node, row and step of those in an open node."""
+        trees, rows = np.nonzero(steps)
+        steps, found, first = steps[trees, rows], [], 0
+        for sapling in self.growing:
+            numbers = np.full(sapling.trees.n_nodes, -1)
+            numbers[sapling.open_nodes] = first + np.arange(len(sapling.open_nodes))
+            first += len(sapling.open_nodes)
+            sampled = np.flatnonzero((block.uniform(sapling.seed) < self.row_share)[rows])
+            reached = numbers[sapling.trees.walk(block.bins, rows[sampled], trees[sampled])]
+            kept = sampled[reached >= 0]
+            found.append((reached[reached >= 0], rows[kept], steps[kept]))
+        return [np.concatenate(part) for part in zip(*found, strict=True)]
 
 
 def best_splits(key: Key, tile: Sums, penalty: Penalty) -> np.ndarray:

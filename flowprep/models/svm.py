@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowprep.functions.vectors import map_features
 from flowprep.models.base import Learner, TrainingSet, labelled_vectors
+from flowprep.operators.classes import class_sizes
 from flowprep.operators.scaling import Spread
 from flowprep.runtime import checkpointed
 from flowprep.sources.folders import Folder
@@ -75,10 +76,7 @@ class KernelSvm(Learner):
         solver = LinearSVC(regParam=1 / (self.cost * data.n_rows), standardization=False, maxIter=self.max_iterations)
         linear = solver.fit(labelled_vectors(mapped, 2))
         model = KernelModel(gamma, landmarks, whitening @ linear.coefficients.toArray(), linear.intercept)
-
-        margins = model.score(examples).select("label", F.array("margin").alias("features"))
-        sigmoid = LogisticRegression(regParam=0.1 / data.n_rows).fit(labelled_vectors(checkpointed(margins), 2))
-        return replace(model, slope=max(float(sigmoid.coefficients[0]), 0.0), offset=sigmoid.intercept)
+        return replace(model, **_calibration(checkpointed(model.score(examples).select("label", "margin"))))
 
     def load(self, folder: Folder) -> KernelModel:
         saved = folder.read_json(_MODEL).items()
@@ -110,6 +108,19 @@ def support_vector_counts(train: DataFrame) -> DataFrame:
     )
 
 
+def _calibration(margins: DataFrame) -> dict[str, float]:
+    """The ``slope`` and ``offset`` of the sigmoid that best explains rows of ``(label, margin)``.
+
+    Every row also counts a little for the other side, which keeps the fit finite if the sides are fully apart.
+    """
+    sizes = class_sizes(margins, "label")
+    doubt = f"1D / (2 + IF(label = 1, {sizes.get(1, 0)}L, {sizes.get(0, 0)}L))"
+    targets = f"stack(2, label, 1 - {doubt}, 1 - label, {doubt}) AS (label, weight)"
+    rows = labelled_vectors(margins.selectExpr("array(margin) AS features", targets), 2)
+    sigmoid = LogisticRegression(weightCol="weight").fit(rows)
+    return {"slope": max(float(sigmoid.coefficients[0]), 0.0), "offset": sigmoid.intercept}
+
+
 def _inverse_root(matrix: np.ndarray) -> np.ndarray:
     """The symmetric inverse square root, leaving out the directions in which the landmarks coincide."""
     values, vectors = np.linalg.eigh(matrix)

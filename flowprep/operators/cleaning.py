@@ -18,7 +18,9 @@ from flowprep.schema import BENIGN, FEATURES
 _SKETCH_BITS = 18
 
 
-def usable_flows(flows: DataFrame, inputs: Sequence[str] = FEATURES, keep: Sequence[str] = ("row_id", "label")) -> DataFrame:
+def usable_flows(
+    flows: DataFrame, inputs: Sequence[str] = FEATURES, keep: Sequence[str] = ("row_id", "label")
+) -> DataFrame:
     """The flows whose inputs are all finite: the ``keep`` columns, and the inputs as ``features``."""
     return flows.where(all_usable(flows, inputs)).select(*keep, packed(inputs))
 

@@ -69,7 +69,9 @@ def pca_top_loadings(
     return loadings.where(loadings.place <= top)
 
 
-def pca_project(spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = COMPONENTS) -> DataFrame:
+def pca_project(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = COMPONENTS
+) -> DataFrame:
     """Write every usable flow's leading components as ``flows``, and save the scaler and the projection."""
     output = job_folder(spark, "pca_project", output_dir)
     flows = usable_flows(read_table(spark, data_dir, "flows"))

@@ -77,7 +77,9 @@ def downsample_benign(
     return cut.rows.select("row_id", "binary_label", "kept")
 
 
-def oversample_minority(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def oversample_minority(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Even out benign and attack flows by repeating random flows of the smaller side; no original is lost."""
     output = job_folder(spark, "oversample_minority", output_dir)
     evened = oversample(_caselessly_labelled(spark, data_dir), seed=seed)

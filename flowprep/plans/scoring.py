@@ -60,11 +60,10 @@ def detect_live_flows(
     """Score every live event as benign or attack and write the ``events``; unusable ones stay unscored."""
     model = DeployedModel.load(spark, model_dir or data_dir, "binary")
     deliveries = read_table(spark, data_dir, "live_flows").select("event_id", packed(model.inputs))
-    score = F.col("score")
     events = (
         model.detect(deliveries)
         .dropDuplicates(["event_id"])
-        .select("event_id", score.isNotNull().alias("scored"), score, (score > ALERT_SCORE).cast("int").alias("predicted"))
+        .selectExpr("event_id", "score IS NOT NULL AS scored", "score", f"int(score > {ALERT_SCORE}) AS predicted")
     )
     return job_folder(spark, "detect_live_flows", output_dir).write_table("events", events)
 
@@ -131,7 +130,9 @@ def saved_model_importances(spark: SparkSession, data_dir: str, top: int = TOP_C
     )
 
 
-def _nearest_clusters(live: DataFrame, models: Folder, only: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def _nearest_clusters(
+    live: DataFrame, models: Folder, only: str | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     scaler, saved = concurrently(
         models.spark, lambda: artifacts.load_scaler(models), lambda: artifacts.load_clusterings(models)
     )
@@ -145,8 +146,8 @@ def _nearest_clusters(live: DataFrame, models: Folder, only: str | None = None,
         usable_flows(live, scaler.features, keep=["event_id", *keep]),
         nearest,
         ", ".join(f"cluster_no_{place} int, distance_{place} double" for place in range(len(names))),
-    )
-    return events.dropDuplicates(["event_id"]).select("event_id", *keep, _row_per_model(names, "cluster_no", "distance"))
+    ).dropDuplicates(["event_id"])
+    return events.select("event_id", *keep, _row_per_model(names, "cluster_no", "distance"))
 
 
 def _row_per_model(models: list[str], *columns: str) -> Column:

@@ -68,6 +68,16 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def pin_file_splits(spark: SparkSession) -> None:
+    """Make every scan of the same files cut them in the same way, so that a row's place in the scan can identify it.
+
+    Spark otherwise sizes splits by the cores it has at that moment, which changes as executors come and go.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 

@@ -16,7 +16,7 @@ from flowprep.functions.labels import stripped
 from flowprep.functions.names import LABEL_HEADER, distinct_names, name_array, table_column, underscored
 from flowprep.functions.numbers import field_kind, is_finite, present, strict_fields, whole_number
 from flowprep.operators.lookups import join_lookup
-from flowprep.runtime import apply_defaults
+from flowprep.runtime import apply_defaults, pin_file_splits
 from flowprep.schema import FEATURES, IDENTIFIERS, NUMERIC_IDENTIFIERS
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table
@@ -49,7 +49,11 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without moving them: a split starts where the earlier ones end."""
+    """Number the lines of each file from 1 without moving them: a split starts where the earlier ones end.
+
+    The splits are measured in a scan of their own. A later scan that finds them changed fails.
+    """
+    pin_file_splits(located.sparkSession)
     counted = located.withColumns(
         {"counter": F.monotonically_increasing_id(), "split": F.concat_ws("/", "file_name", "split_start")}
     )
@@ -57,8 +61,13 @@ def number_lines(located: DataFrame) -> DataFrame:
         F.min("counter").alias("first"), F.count("*").alias("n_lines")
     )
     earlier = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
-    offsets = splits.select("split", (earlier - F.col("first") + 1).alias("offset"))
-    return join_lookup(counted, offsets, "split").selectExpr("file_name", "counter + offset AS line_no", "raw_line")
+    measured = splits.select("split", "first", "n_lines", earlier.alias("n_earlier"))
+    line_no = """IF(
+        counter - first BETWEEN 0 AND n_lines - 1,
+        n_earlier + counter - first + 1,
+        raise_error(file_name || ' or the spark.sql.files settings changed while the file was being read')
+    ) AS line_no"""
+    return join_lookup(counted, measured, "split", "left").selectExpr("file_name", line_no, "raw_line")
 
 
 def is_csv() -> Column:

@@ -14,7 +14,7 @@ from flowprep.functions.names import quoted
 from flowprep.functions.vectors import packed, unpacked
 from flowprep.operators.classes import ClassCodes
 from flowprep.operators.splitting import Split
-from flowprep.runtime import concurrently
+from flowprep.runtime import concurrently, pin_file_splits
 from flowprep.sources.csv_sets import read_csv_set, write_csv_set
 from flowprep.sources.folders import Folder
 
@@ -87,6 +87,7 @@ class ModelSet:
 
     def read(self, part: str) -> DataFrame:
         """One set as ``(row_id, label, split, features)``. Rows without an id get one from their place in it."""
+        pin_file_splits(self.folder.spark)
         fields = [*(f"{quoted(name)} double" for name in self.features), f"{quoted(self.label)} int"]
         rows = read_csv_set(self.folder, part, ", ".join(["row_id bigint", *fields] if self.has_ids else fields))
         row_id = F.col("row_id") if self.has_ids else F.monotonically_increasing_id()

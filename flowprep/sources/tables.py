@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from flowprep.runtime import apply_defaults
 from flowprep.schema import TABLES
 from flowprep.sources.folders import Folder
 
+FILES_PER_BATCH = 10_000
+
+# By default a file stream ignores files dated a week before the newest one, such as a backlog moved in later.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet``, which may be one file or a folder of them."""
@@ -15,10 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(Folder(spark, data_dir).path(f"{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The same table as a stream, which picks up the files that are added to it."""
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader for a growing folder that takes every new file, whatever its date."""
     apply_defaults(spark)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The table ``<name>.parquet`` as a stream, which picks up the files that are added to it."""
     folder, entry = Folder(spark, data_dir), f"{name}.parquet"
     # A file stream accepts a folder or a pattern, so a single file is named by a pattern with one choice.
     path = folder.path(f"{{{entry}}}" if folder.is_file(entry) else entry)
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(path)

@@ -20,7 +20,11 @@ from flowprep.streaming.sinks import AppendTable, UpsertTable, batch_name, run_s
 
 
 def stream_detect_flows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append one row to ``alerts`` per event that the saved detector flags, and report the unusable events."""
     output = job_folder(spark, "stream_detect_flows", output_dir)
@@ -29,19 +33,27 @@ def stream_detect_flows(
     scored = model.detect(feed.select("event_id", "source_ip", "destination_ip", "started_at", packed(model.inputs)))
     unusable = F.col("score").isNull()
     events = scored.where(unusable | (F.col("score") > ALERT_SCORE)).dropDuplicates(["event_id"])
-    alerts = AppendTable(output / "alerts", events.schema)
+    alerts, totals = AppendTable(output / "alerts", events.schema), output / "skipped"
 
     def record(batch: DataFrame, number: int) -> None:
         with cached(batch):
             alerts.append(batch.where(~unusable), number)
-            (output / "reports" / batch_name(number)).report(events_skipped=batch.where(unusable).count())
+            skipped = batch.where(unusable).count()
+        # The total builds on that of the batch before, so a replayed batch isn't counted twice.
+        total = skipped + (totals.read_json(batch_name(number - 1)) if number else 0)
+        totals.write_json(batch_name(number), total)
+        output.report(events_skipped=total)
 
     run_stream(events, output, record, "append", every)
     return alerts.read()
 
 
 def stream_alert_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the ``counts`` of events per predicted attack class and hour current; a late event updates its hour."""
     output = job_folder(spark, "stream_alert_counts", output_dir)
@@ -61,7 +73,11 @@ def stream_alert_counts(
 
 
 def stream_source_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep a record in ``sources`` of how much of each source address's traffic the saved detector flags.
 

@@ -8,40 +8,41 @@ from pyspark.sql.types import StructType
 
 from flowprep.functions.labels import class_name
 from flowprep.functions.vectors import unpacked
-from flowprep.runtime import apply_defaults, cached, job_folder
+from flowprep.runtime import checkpointed, job_folder
 from flowprep.schema import FEATURES
 from flowprep.sources.captures import file_headers, is_csv, is_row, located_lines, number_lines, typed_rows
+from flowprep.sources.tables import FILES_PER_BATCH, file_stream
 from flowprep.streaming.sinks import AppendTable, run_stream
 
 _FLOWS = ", ".join(["file_name string", *(f"{name} double" for name in FEATURES), "class_name string"])
 _FILES = "file_name string, skipped boolean, n_rows bigint, n_loaded bigint, n_invalid bigint"
 
-# By default a file stream ignores files dated a week before the newest one, such as a backlog moved in later.
-_ANY_AGE = "36500d"
-
 
 def watch_capture_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None, files_per_batch: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load each file that lands in ``data_dir`` exactly once. Files must appear whole, as they do when renamed.
 
     Valid rows of labelled CSV files go to the table ``flows``, and the fate of every file to ``files``. Returns the
     rows and the total duration loaded so far per file and class.
     """
-    apply_defaults(spark)
     output = job_folder(spark, "watch_capture_folder", output_dir)
     flows = AppendTable(output / "flows", StructType.fromDDL(_FLOWS))
     files = AppendTable(output / "files", StructType.fromDDL(_FILES))
 
     def load(batch: DataFrame, number: int) -> None:
         lines = number_lines(batch)
-        with cached(file_headers(lines).withColumn("skipped", ~(is_csv() & F.col("has_label")))) as headers:
-            valid = typed_rows(lines, headers.where("NOT skipped")).where("is_valid")
-            clean = valid.select("file_name", "features", class_name().alias("class_name"))
-            loaded = flows.append(unpacked(clean, FEATURES), number)
-            files.append(_file_fates(headers, lines, loaded), number)
+        headers = checkpointed(file_headers(lines).withColumn("skipped", ~(is_csv() & F.col("has_label"))))
+        valid = typed_rows(lines, headers.where("NOT skipped")).where("is_valid")
+        clean = valid.select("file_name", "features", class_name().alias("class_name"))
+        loaded = flows.append(unpacked(clean, FEATURES), number)
+        files.append(_file_fates(headers, lines, loaded), number)
 
-    text = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).text(str(data_dir))
+    text = file_stream(spark, files_per_batch).text(str(data_dir))
     run_stream(located_lines(text), output, load, "append", every)
     totals = (F.count("*").alias("n_rows"), F.sum("duration_us").alias("total_duration_us"))
     return flows.read().groupBy("file_name", "class_name").agg(*totals)

@@ -11,7 +11,7 @@ from flowprep.operators.lottery import ticket
 from flowprep.runtime import job_folder
 from flowprep.schema import ALERT_SCORE, FEATURES, SEED
 from flowprep.sources.folders import Folder
-from flowprep.sources.tables import read_table, stream_table
+from flowprep.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from flowprep.streaming.sinks import batch_name, batch_numbers, run_stream
 
 
@@ -20,7 +20,7 @@ def learn_from_stream(
     data_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
     seed: int = SEED,
 ) -> DataFrame:
     """Update a benign-or-attack detector from the files added to ``flows``, and score all flows with the result.
@@ -40,9 +40,12 @@ def learn_from_stream(
 
     train = examples(stream_table(spark, data_dir, "flows", files_per_batch)).where("split = 'train'")
     run_stream(train, output, learn, "append", every)
-    scored = _model_after(models, max(batch_numbers(models), default=-1)).score(examples(read_table(spark, data_dir, "flows")))
+    latest = _model_after(models, max(batch_numbers(models), default=-1))
+    scored = latest.score(examples(read_table(spark, data_dir, "flows")))
     return scored.withColumn("predicted", (F.col("score") > ALERT_SCORE).cast("int"))
 
 
 def _model_after(models: Folder, number: int) -> IncrementalDetector:
-    return IncrementalDetector.load(models / batch_name(number)) if number >= 0 else IncrementalDetector.blank(len(FEATURES))
+    if number < 0:
+        return IncrementalDetector.blank(len(FEATURES))
+    return IncrementalDetector.load(models / batch_name(number))

@@ -16,7 +16,11 @@ from flowprep.streaming.sinks import UpsertTable, run_stream
 
 
 def stream_scaler_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the ``statistics`` of every model input over the live feed current, with its shift from the saved scaler."""
     output = job_folder(spark, "stream_scaler_refresh", output_dir)

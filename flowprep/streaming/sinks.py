@@ -27,12 +27,14 @@ def run_stream(
 
 
 def batch_name(number: int) -> str:
+    """The entry that a batch owns in a folder."""
     return f"batch={number}"
 
 
 def batch_numbers(folder: Folder) -> list[int]:
     """The numbers of the batches that have a folder here, newest first."""
-    return sorted((int(name.removeprefix("batch=")) for name in folder.names() if name.startswith("batch=")), reverse=True)
+    numbers = (int(name.removeprefix("batch=")) for name in folder.names() if name.startswith("batch="))
+    return sorted(numbers, reverse=True)
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,11 @@ class AppendTable:
     schema: StructType
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
+        """Write the rows of a batch and return them as written."""
         return self.folder.write_table(batch_name(number), rows)
 
     def read(self) -> DataFrame:
+        """All rows so far."""
         return _read_batches(self.folder, self.schema).drop("batch")
 
 
@@ -63,18 +67,22 @@ class UpsertTable:
     snapshot_every: int = 50
 
     def upsert(self, rows: DataFrame, number: int) -> None:
+        """Write the changed rows of a batch."""
         if number and number % self.snapshot_every == 0:
-            earlier = _read_batches(self.folder, self.schema).where(F.col("batch").between(number - self.snapshot_every, number - 1))
+            since_snapshot = F.col("batch").between(number - self.snapshot_every, number - 1)
+            earlier = _read_batches(self.folder, self.schema).where(since_snapshot)
             rows = self._newest(rows.withColumn("batch", F.lit(number)).unionByName(earlier))
         self.folder.write_table(batch_name(number), rows)
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         snapshots = (number for number in batch_numbers(self.folder) if number % self.snapshot_every == 0)
         start = next((number for number in snapshots if (self.folder / batch_name(number)).exists("_SUCCESS")), 0)
         return self._newest(_read_batches(self.folder, self.schema).where(F.col("batch") >= start))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "batch").alias("row")).select("row.*")
+        newest = F.max_by(F.struct(*self.schema.names), "batch")
+        return versions.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
 def _read_batches(folder: Folder, schema: StructType) -> DataFrame:
