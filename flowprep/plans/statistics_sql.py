@@ -28,11 +28,16 @@ def _pairs(chosen: str) -> str:
         SELECT row_id, feature, value - mean AS gap, nullif(sqrt(variance), 0) AS deviation
         FROM cells JOIN ({chosen}) USING (feature_no)
     ),
-    pairs AS (
+    measured AS (
         SELECT a.feature AS feature_a, b.feature AS feature_b,
                fsum(a.gap * b.gap) / nullif(count(*) - 1, 0) AS covariance,
                favg(a.gap * b.gap / (a.deviation * b.deviation)) AS correlation
         FROM centred a JOIN centred b USING (row_id) GROUP BY ALL
+    ),
+    pairs AS (
+        SELECT *
+        FROM (SELECT feature AS feature_a, unnest(list(feature) OVER ()) AS feature_b FROM ({chosen}))
+        LEFT JOIN measured USING (feature_a, feature_b)
     )
     """
 
