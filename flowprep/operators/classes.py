@@ -10,13 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from flowprep.operators.lookups import fetch_at_most, join_lookup, small_table
 from flowprep.schema import BENIGN
 
 MAX_CLASSES = 100_000
 
+# Up to this many classes, searching a literal list is cheaper than a join.
+MAX_LITERAL_CLASSES = 64
+
 
 def class_sizes(rows: DataFrame, by: str) -> dict[Hashable, int]:
     """Rows per class in ascending order of class; for names that is code-point order."""
@@ -32,9 +35,19 @@ def class_table(rows: DataFrame, by: str, records: Iterable[Sequence], *columns:
 
 def with_class_values(rows: DataFrame, by: str, **columns: Mapping[Hashable, int | None]) -> DataFrame:
     """Add whole-number columns that are fixed per class. Classes that the mappings don't name are left out."""
-    classes = {group for values in columns.values() for group in values}
-    records = [(group, *(values.get(group) for values in columns.values())) for group in classes]
-    return rows.join(class_table(rows, by, records, *columns), by).select(*rows.columns, *columns)
+    classes = sorted({group for values in columns.values() for group in values} - {None})
+    if len(classes) > MAX_LITERAL_CLASSES:
+        records = [(group, *(values.get(group) for values in columns.values())) for group in classes]
+        return rows.join(class_table(rows, by, records, *columns), by).select(*rows.columns, *columns)
+
+    place = F.array_position(F.lit(classes).cast(ArrayType(rows.schema[by].dataType)), F.col(by)).cast("int") - 1
+    added = {name: F.get(_long_array(map(values.get, classes)), place) for name, values in columns.items()}
+    return rows.where(place >= 0).withColumns(added)
+
+
+def _long_array(values: Iterable[int | None]) -> Column:
+    elements = ", ".join("NULL" if value is None else f"{value}L" for value in values)
+    return F.expr(f"CAST(array({elements}) AS array<bigint>)")
 
 
 def with_balanced_weights(rows: DataFrame, by: str) -> DataFrame:

@@ -14,8 +14,9 @@ from flowprep.functions.vectors import packed
 from flowprep.operators.lookups import small_table
 from flowprep.schema import BENIGN, FEATURES
 
-# 2**18 registers give a standard error of 0.2%, and small counts are all but exact.
-_SKETCH_BITS = 18
+# 64 sketches of 2**12 registers give a standard error of 0.2%, and small counts are all but exact.
+_SKETCHES = 64
+_SKETCH_BITS = 12
 
 
 def usable_flows(
@@ -53,10 +54,19 @@ def distinct_records(rows: DataFrame) -> DataFrame:
 
 
 def estimate_distinct_records(rows: DataFrame, by: str) -> DataFrame:
-    """Per group, the exact ``n_flows`` and an estimate of ``n_distinct`` records. Only sketches are shuffled."""
+    """Per group, the exact ``n_flows`` and an estimate of ``n_distinct`` records. Only sketches are shuffled.
+
+    A group's records are dealt to several sketches by their hash, so a large group isn't merged by one task.
+    """
     record = F.xxhash64(*(quoted(name) for name in rows.columns if name != "row_id"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(record, _SKETCH_BITS))
-    return rows.groupBy(by).agg(F.count("*").alias("n_flows"), F.least(estimate, F.count("*")).alias("n_distinct"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("record", _SKETCH_BITS))
+    return (
+        rows.select(by, record.alias("record"))
+        .groupBy(by, F.pmod("record", F.lit(_SKETCHES)))
+        .agg(F.count("*").alias("n_flows"), F.least(estimate, F.count("*")).alias("n_distinct"))
+        .groupBy(by)
+        .agg(F.sum("n_flows").alias("n_flows"), F.sum("n_distinct").alias("n_distinct"))
+    )
 
 
 def class_counts(flows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class Projection:
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         """The components of a batch of rows."""
         shift = ((self.origins[0] - self.origins) * self.weights).sum(axis=1)
-        # Unlike a BLAS product, einsum rounds a row the same way whatever batch it is in.
+        # Unlike a BLAS product, einsum gives a row the same last digits whatever batch it is in.
         return np.einsum("rf,cf->rc", matrix - self.origins[0], self.weights) + shift
 
     def transform(self, rows: DataFrame, scaler: Scaler | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable
 from fractions import Fraction
 from functools import reduce
 from typing import NamedTuple
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprep.operators.classes import class_table
+from flowprep.operators.classes import class_table, with_class_values
 from flowprep.operators.lottery import Lottery, ticket
 from flowprep.runtime import MIN_ROWS_PER_TASK, task_count
 from flowprep.schema import BENIGN, SEED
@@ -21,6 +21,8 @@ ATTACK_ROWS = 20_000
 BENIGN_PER_ATTACK = Fraction(6, 5)
 CLASS_CAP = 60_000
 
+_BROADCAST_POOL_ROWS = 50_000
+
 
 class Rebalanced(NamedTuple):
     """The outcome of a rebalancing, with the class sizes before and after it."""
@@ -31,45 +33,46 @@ class Rebalanced(NamedTuple):
 
     @property
     def size(self) -> int:
+        """The number of rows afterwards."""
         return sum(self.after.values())
 
     @property
     def oversampled(self) -> list[Hashable]:
+        """The classes that grew."""
         return [group for group, size in self.after.items() if size > self.before.get(group, 0)]
 
 
 def balance_sides(rows: DataFrame, by: str, per_side: int = ROWS_PER_SIDE, seed: int = SEED) -> Rebalanced:
-    """Draw ``per_side`` rows of each of the classes 0 and 1 without replacement, or as many as the smaller has."""
+    """Draw ``per_side`` rows of each of the classes 0 and 1 without replacement, or as many as the smaller has.
+
+    Adds ``draw_no``, which counts from 1 on each side, and the side's ``n_available``.
+    """
     with Lottery(rows, by, "balance sides", seed) as lottery:
-        n = min(per_side, lottery.sizes.get(0, 0), lottery.sizes.get(1, 0))
-        return Rebalanced(_draw_equally(lottery, (0, 1), n), lottery.sizes, {0: n, 1: n})
+        quotas = dict.fromkeys((0, 1), min(per_side, lottery.sizes.get(0, 0), lottery.sizes.get(1, 0)))
+        drawn = lottery.draw(quotas).withColumnRenamed("rank", "draw_no")
+        return Rebalanced(with_class_values(drawn, by, n_available=lottery.sizes), lottery.sizes, quotas)
 
 
 def balance_attacks(rows: DataFrame, by: str, total: int = ATTACK_ROWS, seed: int = SEED) -> Rebalanced:
-    """Draw an equal part of ``total``, rounded down, from every class but ``BENIGN``."""
-    with Lottery(rows, by, "balance attacks", seed) as lottery:
-        classes = [name for name in lottery.sizes if name not in (None, BENIGN)]
-        n = total // len(classes) if classes else 0
-        return Rebalanced(_draw_equally(lottery, classes, n), lottery.sizes, dict.fromkeys(classes, n))
+    """Draw an equal part of ``total``, rounded down, from every class but ``BENIGN``.
 
-
-def _draw_equally(lottery: Lottery, classes: Sequence[Hashable], n: int) -> DataFrame:
-    """Draw ``n`` rows from each of the classes, with replacement only from those that have fewer.
-
-    Adds ``draw_no`` (1 to n), the class's ``n_available`` and ``with_replacement``.
+    Only classes with fewer rows than that are drawn ``with_replacement``. Also adds ``draw_no``, which counts from 1
+    in each class, and the class's ``n_available``.
     """
-    sizes = {group: lottery.sizes.get(group, 0) for group in classes}
-    pool = lottery.draw({group: min(n, size) for group, size in sizes.items()})
-    numbered = [(group, place, size) for place, (group, size) in enumerate(sizes.items())]
-    random_rank = F.pmod(ticket(f"{lottery.purpose} again", lottery.seed, lottery.by, "draw_no"), "n_available") + 1
+    with Lottery(rows, by, "balance attacks", seed) as lottery:
+        sizes = {name: size for name, size in lottery.sizes.items() if name not in (None, BENIGN)}
+        n = total // len(sizes) if sizes else 0
+        pool = lottery.draw({name: min(n, size) for name, size in sizes.items()})
+    numbered = [(name, place, size) for place, (name, size) in enumerate(sizes.items())]
+    random_rank = F.pmod(ticket("draw again", seed, by, "draw_no"), "n_available") + 1
     draws = (
-        pool.sparkSession.range(n * len(sizes))
+        rows.sparkSession.range(n * len(sizes))
         .selectExpr(f"id DIV {n} AS _place", f"id % {n} + 1 AS draw_no")
-        .join(class_table(pool, lottery.by, numbered, "_place", "n_available"), "_place")
+        .join(class_table(pool, by, numbered, "_place", "n_available"), "_place")
         .withColumn("with_replacement", F.col("n_available") < n)
         .withColumn("rank", F.when(F.col("with_replacement"), random_rank).otherwise(F.col("draw_no")))
     )
-    return pool.join(draws, [lottery.by, "rank"]).drop("rank", "_place")
+    return Rebalanced(pool.join(draws, [by, "rank"]).drop("rank", "_place"), lottery.sizes, dict.fromkeys(sizes, n))
 
 
 def cut_benign(rows: DataFrame, per_attack: Fraction = BENIGN_PER_ATTACK, seed: int = SEED) -> Rebalanced:
@@ -105,7 +108,10 @@ def oversample(rows: DataFrame, by: str = "binary_label", seed: int = SEED) -> R
             for group, size in short.items()
         ]
         if draws:
-            extras = lottery.draw(short).join(reduce(DataFrame.union, draws), [by, "rank"])
+            pool = lottery.draw(short)
+            # Few rows are each drawn very often, so they go to the draws instead of the draws to them.
+            pool = F.broadcast(pool) if sum(short.values()) <= _BROADCAST_POOL_ROWS else pool
+            extras = pool.join(reduce(DataFrame.union, draws), [by, "rank"])
             copies = copies.unionByName(extras.drop("rank"))
         return Rebalanced(copies, lottery.sizes, dict.fromkeys(lottery.sizes, largest))
 

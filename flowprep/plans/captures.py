@@ -9,9 +9,15 @@ from flowprep.functions.labels import stripped
 from flowprep.functions.vectors import packed, unpacked
 from flowprep.operators.capture_quality import column_profile, file_manifest, header_fields, row_accounts
 from flowprep.runtime import checkpointed, job_folder
-from flowprep.schema import FEATURES
+from flowprep.schema import FEATURE_TYPES, FEATURES, IDENTIFIERS
 from flowprep.sources.captures import file_headers, read_capture_lines, typed_rows
 
+# Captures write times as day/month/year and a time of day. Casting the reordered text involves no time zone.
+_STARTED_AT = """try_cast(
+    regexp_replace(regexp_extract(started_at, '^ *([0-9]+/[0-9]+/[0-9]{4} [0-9:]+) *$'), '(.+)/(.+)/(.+) ', '$3-$2-$1 ')
+    AS timestamp_ntz
+)"""
+
 
 def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unite all capture files in one typed table, binding columns by name; unusable values become null.
@@ -37,6 +43,25 @@ def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return flows.select(*rows.drop("features").columns, packed(FEATURES))
 
 
+def build_flow_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the capture files as ``flows.parquet``, so that the output folder can be the data folder of other jobs.
+
+    Each row gets a ``row_id`` from its file and line. A value that doesn't fit its column becomes null, and labels
+    stay as written. Returns the rows and the period loaded per label.
+    """
+    lines = read_capture_lines(spark, data_dir)
+    rows = unpacked(typed_rows(lines, file_headers(lines)), FEATURES)
+    rows = rows.withColumn("started_at", F.expr(_STARTED_AT))
+    features = [
+        f"IF({name} = rint({name}), try_cast({name} AS bigint), NULL) AS {name}" if kind == "bigint" else name
+        for name, kind in FEATURE_TYPES.items()
+    ]
+    output = job_folder(spark, "build_flow_table", output_dir)
+    flows = output.write_table("flows.parquet", rows.selectExpr("row_id", *IDENTIFIERS, *features, "label"))
+    period = F.min("started_at").alias("first_started_at"), F.max("started_at").alias("last_started_at")
+    return flows.groupBy("label").agg(F.count("*").alias("n_flows"), *period)
+
+
 def capture_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a capture folder before loading it: each file's encoding, shape and fitness for training."""
     return file_manifest(read_capture_lines(spark, data_dir, suffix=""))

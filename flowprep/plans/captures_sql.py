@@ -78,6 +78,18 @@ typed AS (
 
 INGEST_CAPTURE_FILES = f"WITH {TYPED_ROWS} SELECT * EXCLUDE (line_no, is_valid) FROM typed"
 
+FLOWS_BY_LABEL = f"""
+WITH {_CELLS}
+SELECT label, count(*) AS n_flows, min(started_at) AS first_started_at, max(started_at) AS last_started_at
+FROM (
+    SELECT max(written) FILTER (clean_name = 'Label') AS label,
+           try_strptime(max(written) FILTER (clean_name = 'Timestamp'), ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M'])
+               AS started_at
+    FROM cells GROUP BY file_name, line_no
+)
+GROUP BY label
+"""
+
 CAPTURE_FILE_MANIFEST = f"""
 WITH {_LINES_AND_HEADERS},
 shapes AS (

@@ -20,6 +20,7 @@ from flowprep.operators.projection import COMPONENTS
 from flowprep.runtime import concurrently, job_folder
 from flowprep.schema import ALERT_SCORE, SEED
 from flowprep.sources import artifacts
+from flowprep.sources.captures import file_headers, read_capture_lines, typed_rows
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table
 
@@ -85,6 +86,25 @@ def classify_live_flows(
     return written
 
 
+def detect_capture_flows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score the rows of raw capture files, labelled or not, with the saved detector and write them as ``flows``.
+
+    Returns, per file with rows, how many there are, how many could be scored and how many were flagged.
+    """
+    model = DeployedModel.load(spark, model_dir or data_dir, "binary")
+    lines = read_capture_lines(spark, data_dir)
+    rows = typed_rows(lines, file_headers(lines), model.inputs).drop("is_valid")
+    scored = job_folder(spark, "detect_capture_flows", output_dir).write_table("flows", model.detect(rows))
+    return scored.groupBy("file_name").agg(
+        F.count("*").alias("n_rows"),
+        F.count("score").alias("n_scored"),
+        F.count_if(F.col("score") > ALERT_SCORE).alias("n_flagged"),
+        F.max("score").alias("max_score"),
+    )
+
+
 def evaluate_saved_detector(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show which share of each labelled class the saved detector flags: recall, or false alarms for ``BENIGN``."""
     model = DeployedModel.load(spark, model_dir or data_dir, "binary")

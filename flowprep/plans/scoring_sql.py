@@ -1,7 +1,8 @@
 """What the scoring jobs return, stated in DuckDB SQL over the flows and the ``saved_*`` tables."""
 
+from flowprep.plans.captures_sql import TYPED_ROWS
 from flowprep.plans.cleaning_sql import CLASS_NAME, all_finite, double_list
-from flowprep.schema import MODEL_INPUTS
+from flowprep.schema import FEATURES, MODEL_INPUTS
 
 EVENTS = "(SELECT DISTINCT ON (event_id) * FROM live_flows)"
 
@@ -85,6 +86,21 @@ FROM {EVENTS} LEFT JOIN margins USING (event_id)
 
 CLASSIFY_LIVE_FLOWS = f"WITH {CLASSIFIER_STEPS} SELECT * FROM classified"
 
+_CAPTURE_FLOWS = f"""(
+    WITH {TYPED_ROWS}
+    SELECT *, file_name || '/' || line_no AS line_id,
+           {", ".join(f"features[{number}] AS {name}" for number, name in enumerate(FEATURES, start=1))}
+    FROM typed
+)"""
+
+DETECT_CAPTURE_FLOWS = f"""
+WITH {saved_model_steps(_CAPTURE_FLOWS, "line_id", "model = 'binary'")}
+SELECT file_name, count(*) AS n_rows, count(score) AS n_scored, count(*) FILTER (score > 0.5) AS n_flagged,
+       max(score) AS max_score
+FROM {_CAPTURE_FLOWS} LEFT JOIN margins USING (line_id)
+GROUP BY file_name
+"""
+
 EVALUATE_SAVED_DETECTOR = f"""
 WITH {saved_model_steps("flows", "row_id", "model = 'binary'")}
 SELECT {CLASS_NAME} AS class_name, count(*) AS n_flows, count(*) FILTER (score > 0.5) AS n_flagged,

@@ -34,12 +34,13 @@ _IDENTIFIER_SCHEMA = """
 """
 
 
-def _names(schema: str) -> tuple[str, ...]:
-    return tuple(field.split()[0] for field in schema.split(","))
+def _types(schema: str) -> dict[str, str]:
+    return dict(field.split() for field in schema.split(","))
 
 
-FEATURES = _names(_FEATURE_SCHEMA)
-IDENTIFIERS = _names(_IDENTIFIER_SCHEMA)
+FEATURE_TYPES = _types(_FEATURE_SCHEMA)
+FEATURES = tuple(FEATURE_TYPES)
+IDENTIFIERS = tuple(_types(_IDENTIFIER_SCHEMA))
 NUMERIC_IDENTIFIERS = ("source_port", "destination_port", "protocol")
 
 # The component models also learn from ports and protocol.

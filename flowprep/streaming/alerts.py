@@ -1,8 +1,7 @@
 """Score the live feed with a saved model as it arrives.
 
-The feed may repeat an event or deliver it days late, and a watermark would let such rows be doubled or dropped.
-So these jobs use none: they remember event ids, and nothing else of an event, in the disk-backed state store, and
-they drop the rows that cannot matter before remembering them.
+Deliveries are scored where they lie, and the rows that cannot matter are dropped before the rest are deduplicated.
+So only narrow rows are shuffled, and the alert streams remember only the ids of alerts.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from flowprep.operators.cleaning import usable_flows
 from flowprep.runtime import cached, job_folder
 from flowprep.schema import ALERT_SCORE, BENIGN
 from flowprep.sources.tables import stream_table
+from flowprep.streaming.deliveries import first_deliveries
 from flowprep.streaming.sinks import AppendTable, UpsertTable, batch_name, run_stream
 
 
@@ -32,7 +32,7 @@ def stream_detect_flows(
     feed = stream_table(spark, data_dir, "live_flows")
     scored = model.detect(feed.select("event_id", "source_ip", "destination_ip", "started_at", packed(model.inputs)))
     unusable = F.col("score").isNull()
-    events = scored.where(unusable | (F.col("score") > ALERT_SCORE)).dropDuplicates(["event_id"])
+    events = first_deliveries(scored.where(unusable | (F.col("score") > ALERT_SCORE)))
     alerts, totals = AppendTable(output / "alerts", events.schema), output / "skipped"
 
     def record(batch: DataFrame, number: int) -> None:
@@ -63,7 +63,7 @@ def stream_alert_counts(
         model.classify(usable_flows(feed, model.inputs, keep=["event_id", "started_at"]))
         .where(F.col("class_name") != BENIGN)
         .select("event_id", F.window("started_at", "1 hour").start.alias("window_start"), "class_name")
-        .dropDuplicates(["event_id"])
+        .transform(first_deliveries)
         .groupBy("window_start", "class_name")
         .agg(F.count("*").alias("n_alerts"))
     )
@@ -89,7 +89,7 @@ def stream_source_alerts(
     is_alert = F.col("score") > ALERT_SCORE
     sources = (
         model.detect(usable_flows(feed, model.inputs, keep=["event_id", "source_ip", "started_at"]))
-        .dropDuplicates(["event_id"])
+        .transform(first_deliveries)
         .groupBy("source_ip")
         .agg(
             F.count("*").alias("n_flows"),

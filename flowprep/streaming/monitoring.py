@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowprep.operators.cleaning import usable_flows
 from flowprep.operators.metrics import class_measures
@@ -12,6 +11,7 @@ from flowprep.runtime import job_folder
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table, stream_table
+from flowprep.streaming.deliveries import first_deliveries
 from flowprep.streaming.sinks import UpsertTable, run_stream
 
 
@@ -26,7 +26,7 @@ def stream_scaler_refresh(
     output = job_folder(spark, "stream_scaler_refresh", output_dir)
     scaler = artifacts.load_scaler(Folder(spark, model_dir or data_dir))
     deliveries = usable_flows(stream_table(spark, data_dir, "live_flows"), scaler.features, keep=["event_id"])
-    statistics = drift(deliveries.dropDuplicates(["event_id"]), scaler)
+    statistics = drift(first_deliveries(deliveries), scaler)
     table = UpsertTable(output / "statistics", statistics.schema, ["feature"])
     run_stream(statistics, output, table.upsert, "update", every)
     inputs = read_table(spark, model_dir or data_dir, "saved_scaler").select("feature")

@@ -83,6 +83,21 @@ def test_the_model_is_the_same_on_one_task_and_on_many(spark, monkeypatch):
     assert all(len(set(alone.trees.feature[inner & (alone.trees.tree_of == tree)])) <= 3 for tree in range(9))
 
 
+def test_losing_every_cached_block_between_passes_changes_nothing(spark, monkeypatch):
+    values, labels = examples(2)
+    learner, data = replace(LEARNER, iterations=14, row_share=0.8), training_set(spark, values, labels, 2)
+    undisturbed, grow = learner.fit(data), BoostedTrees._grow
+
+    def lose_cache_and_grow(*arguments):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 8)
+    monkeypatch.setattr(BoostedTrees, "_grow", lose_cache_and_grow)
+    assert np.array_equal(learner.fit(data).margins(values), undisturbed.margins(values))
+
+
 def test_each_iteration_samples_its_own_share_of_the_rows():
     keys = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
     block = histograms.Block(keys, None, None, None)

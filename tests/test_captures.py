@@ -1,11 +1,14 @@
 """Real folders of capture files. All file contents are made up for the tests."""
 
+from datetime import datetime
+
 import pandas as pd
 import pytest
 
 from flowprep.operators.capture_quality import feature_columns
 from flowprep.plans import captures, captures_sql
 from flowprep.sources.captures import LATIN_1, complete_records, file_headers, read_capture_lines, typed_rows
+from flowprep.sources.tables import read_table
 from tests.odd_tables import INFINITE_FIELDS, MISSING_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 from tests.support import assert_matches_sql, capture_files, setting, summary, write_files
 
@@ -75,6 +78,18 @@ def test_complete_records_need_every_column_and_compare_numbers_by_value(spark,
     assert sorted(map(tuple, records)) == [(" y ", [1], ["seven"]), ("x", [1], ["7.0"]), ("x", [1], ["7.0"])]
 
 
+def test_the_built_flow_table_feeds_the_other_jobs(spark, tmp_path, output):
+    rows = "7/3/2024 3:05,12,.5, x \n31/02/2024 10:00:00,1.5,inf,y\n2024,1e30,1,z\n"
+    landing = write_files(tmp_path / "captures", {"day.csv": f"Timestamp,Duration Us,Gap Mean,Label\n{rows}"})
+    captures.build_flow_table(spark, landing, output)
+    flows = read_table(spark, str(output), "flows").orderBy("label")
+    assert flows.select("started_at", "duration_us", "gap_mean", "label").collect() == [
+        (datetime(2024, 3, 7, 3, 5), 12, 0.5, " x "),
+        (None, None, None, "y"),
+        (None, None, 1.0, "z"),
+    ]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         captures.cleaning_audit(spark, str(tmp_path / "nowhere"))
