@@ -4,22 +4,18 @@ from __future__ import annotations
 
 import functools
 import gc
-import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Any, ClassVar, Protocol
+from typing import ClassVar, Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprep.operators.sampling import mix
-from flowprep.runtime import MAX_ROWS_PER_TASK, checkpointed, ship_package, task_count
+from flowprep.runtime import checkpointed
 from flowprep.schema import SEED
 from flowprep.sources.folders import Folder
 
@@ -41,24 +37,6 @@ class TrainingSet:
         """Mix the rows and checkpoint them, so that no pass of a learner carries or repeats their preparation."""
         return cls(checkpointed(mix(rows, n_rows, seed)), n_rows, n_features, n_classes)
 
-    def blocks(self, build: Callable[[pa.RecordBatch], Any], min_rows: int) -> RDD:
-        """The rows as cached numpy blocks of at most ``MAX_ROWS_PER_TASK`` rows, as a rule one per partition.
-
-        Learners that pass over the rows hundreds of times use this to convert them once and to skip query
-        planning in every pass, as Spark's own estimators do.
-        """
-        spark = self.rows.sparkSession
-        ship_package(spark)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _joined(batches, MAX_ROWS_PER_TASK):
-                yield pa.record_batch({"block": [pickle.dumps(build(batch))]})
-
-        packed = self.rows.coalesce(task_count(spark, self.n_rows, min_rows)).mapInArrow(pack, "block binary")
-        blocks = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
-        blocks.checkpoint()
-        return blocks
-
 
 class Classifier(Protocol):
     """A fitted model."""
@@ -105,20 +83,3 @@ def softmax(values: np.ndarray, axis: int = -1) -> np.ndarray:
 def freeze_imports() -> None:
     """Exempt a worker's modules from the full garbage collection after each task, which outlasts a short pass."""
     gc.freeze()
-
-
-def _joined(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        for start in range(0, len(batch), max_rows):
-            piece = batch.slice(start, max_rows)
-            if sum(map(len, held)) + len(piece) > max_rows:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(piece)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _unpack(row: Row) -> Any:
-    return pickle.loads(row.block)

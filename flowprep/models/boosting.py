@@ -1,8 +1,5 @@
 """Second-order gradient-boosted trees for two or more classes, trained on all rows by histogram aggregation.
 
-A pass is one Spark job. Each task sums the gradients of its own rows into histograms, a shuffle by feature and
-node merges them, and the reducers search them for splits. Only the best splits are collected.
-
 Spark's ``GBTClassifier`` has no multiclass loss and no leaf penalties, and it reads the data once per level of
 every tree: 40,000 passes for 250 iterations of depth 10 over 16 classes. Here one pass serves all classes, and the
 iterations overlap: each pass starts one, deepens the unfinished ones by a level and gives the oldest its leaf
@@ -12,44 +9,21 @@ its leaf values are Newton steps given all earlier trees.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from flowprep.functions.vectors import as_matrix, map_features
-from flowprep.models.base import Learner, TrainingSet, freeze_imports, softmax
-from flowprep.models.histograms import (
-    BINS,
-    LEAF_KEY,
-    MAX_GRADIENT_BITS,
-    SPLIT,
-    Block,
-    Key,
-    Pass,
-    Penalty,
-    Sapling,
-    Sums,
-    best_per_node,
-    best_splits,
-)
+from flowprep.functions.vectors import map_features
+from flowprep.models.base import Learner, TrainingSet, softmax
+from flowprep.models.blocks import BinnedRows
+from flowprep.models.histograms import BINS, MAX_GRADIENT_BITS, Pass, Penalty, Sapling, Sums
 from flowprep.models.trees import Trees
-from flowprep.operators.lottery import ticket
 from flowprep.operators.quantiles import feature_quantiles
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 
-# Margins are cached anew after this many iterations, and their lineage is cut after this many.
-CACHE_INTERVAL = 4
-CHECKPOINT_INTERVAL = 32
-
-# A task is worth its start-up cost from about this many (row, class) pairs.
-MIN_PAIRS_PER_TASK = 60_000
-
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -102,20 +76,12 @@ class BoostedTrees(Learner):
         edges, n_classes = bin_edges(data.rows), data.n_classes
         # Of two classes one can keep a margin of 0, which makes the softmax a logistic function.
         classes = np.array([1]) if n_classes == 2 else np.arange(n_classes)
-
-        def build(batch: pa.RecordBatch) -> Block:
-            columns = zip(edges, as_matrix(batch["features"]).T, strict=True)
-            bins = np.array([np.searchsorted(edge, values, "right").astype(np.uint8) for edge, values in columns])
-            keys = batch["row_id"].to_numpy().view(np.uint64)
-            return Block(keys, batch["label"].to_numpy(), bins, np.zeros((n_classes, len(batch))))
-
-        keyed = replace(data, rows=data.rows.withColumn("row_id", ticket("boost", self.seed, "row_id")))
-        blocks = keyed.blocks(build, math.ceil(MIN_PAIRS_PER_TASK / len(classes)))
-        trees = Trees.join(self._boost(_CachedBlocks(blocks), classes, data.n_features))
+        with BinnedRows(data, edges, len(classes), self.seed) as rows:
+            trees = Trees.join(self._boost(rows, classes, data.n_features))
         thresholds = np.where(trees.is_leaf, 0.0, edges[trees.feature, trees.threshold.astype(int) - 1])
         return BoostedModel(self.name, replace(trees, threshold=thresholds), n_classes)
 
-    def _boost(self, blocks: _CachedBlocks, classes: np.ndarray, n_features: int) -> list[Trees]:
+    def _boost(self, rows: BinnedRows, classes: np.ndarray, n_features: int) -> list[Trees]:
         random = np.random.default_rng(self.seed)
         finished: list[Trees] = []
         queue: list[Sapling] = []
@@ -125,11 +91,10 @@ class BoostedTrees(Learner):
             closing = None if len(queue[0].open_nodes) else queue.pop(0)
             growing = [sapling for sapling in queue if len(sapling.open_nodes)]
             work = Pass(closing, growing, self.row_share, 2.0**-self.gradient_bits, int(random.integers(2**62)))
-            leaf_sums, splits = blocks.run(work, finished, self.penalty)
+            leaf_sums, splits = rows.run(work, finished, self.penalty)
             queue = list(self._grow(queue, splits))
             if closing:
                 finished.append(self._with_leaf_values(closing.trees, leaf_sums))
-        blocks.release()
         return finished
 
     def _plant(self, random: np.random.Generator, classes: np.ndarray, n_features: int) -> Sapling:
@@ -156,47 +121,6 @@ class BoostedTrees(Learner):
         return replace(trees, value=values)
 
 
-class _CachedBlocks:
-    """Runs the Spark jobs of one training run over cached blocks whose margins lag a few iterations behind.
-
-    Catching up on the fly is cheaper than writing every margin in every pass.
-    """
-
-    def __init__(self, blocks: RDD):
-        self._blocks = blocks
-        self._n_applied = 0
-
-    def run(self, work: Pass, finished: Sequence[Trees], penalty: Penalty) -> tuple[Sums | None, np.ndarray]:
-        """The sums per leaf of the closing trees and the best split of each open node, given the finished trees."""
-        missing = finished[self._n_applied :]
-
-        def summarise(block: Block) -> Iterator[tuple[Key, Sums]]:
-            freeze_imports()
-            return work.sums(block)
-
-        def search(entry: tuple[Key, Sums]) -> tuple[Key, Sums | np.ndarray]:
-            return entry if entry[0] == LEAF_KEY else (entry[0], best_splits(*entry, penalty))
-
-        stale, current = self._blocks, self._blocks.map(lambda block: block.after(missing))
-        if len(missing) == CACHE_INTERVAL:
-            self._blocks, self._n_applied = current.persist(StorageLevel.MEMORY_AND_DISK), len(finished)
-            if len(finished) % CHECKPOINT_INTERVAL == 0:
-                current.checkpoint()
-        sums = current.flatMap(summarise)
-        # A set that fits one partition is one block, whose sums are complete as they are.
-        if (tasks := sums.getNumPartitions()) > 1:
-            sums = sums.reduceByKey(Sums.merge, min(tasks, sums.context.defaultParallelism))
-        results = sums.map(search).collectAsMap()
-        if stale is not self._blocks:
-            stale.unpersist()
-
-        leaf_sums = results.pop(LEAF_KEY, None)
-        return leaf_sums, best_per_node(np.concatenate([np.empty(0, SPLIT), *results.values()]))
-
-    def release(self) -> None:
-        self._blocks.unpersist()
-
-
 def bin_edges(rows: DataFrame) -> np.ndarray:
     """Per feature, the ascending borders of bins of about equal frequency, padded with infinities.
 

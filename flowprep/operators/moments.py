@@ -6,8 +6,7 @@ LeVeque, 1979). What is collected depends on the number of features, not on the
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowprep.functions.vectors import as_matrix
+from flowprep.operators.partials import sum_over_tasks
 from flowprep.operators.scaling import Spread
-from flowprep.runtime import ship_package
-
-_RECORD = "count bigint, mean array<double>, low array<double>, high array<double>, scatter array<double>"
 
 
 @dataclass(frozen=True)
@@ -34,27 +31,11 @@ class Moments:
     @classmethod
     def measure(cls, rows: DataFrame, width: int, view: Callable[[np.ndarray], np.ndarray] = np.asarray) -> Moments:
         """The moments of the ``features`` column, or of a ``view`` of it, whose vectors are ``width`` long."""
-        ship_package(rows.sparkSession)
-
-        def total(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
-            if (moments := sum(parts, cls.empty(width))).count:
-                yield pa.RecordBatch.from_pylist([moments.to_record()])
 
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return total(cls.of(view(as_matrix(batch["features"]))) for batch in filter(len, batches))
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Moments:
+            return sum((cls.of(view(as_matrix(batch["features"]))) for batch in batches), cls.empty(width))
 
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return total(cls.from_record(record.as_py()) for batch in batches for record in batch.to_struct_array())
-
-        # Merging in a fixed order makes the rounding, and with it every later model, the same in each run.
-        merged = (
-            rows.select("features")
-            .mapInArrow(summarise, _RECORD)
-            .repartition(math.isqrt(rows.sparkSession.sparkContext.defaultParallelism), "count", "mean")
-            .sortWithinPartitions("count", "mean")
-            .mapInArrow(merge, _RECORD)
-        )
-        return sum(map(cls.from_record, merged.collect()), cls.empty(width))
+        return sum_over_tasks(rows.select("features"), summarise, cls.empty(width))
 
     @classmethod
     def empty(cls, width: int) -> Moments:
@@ -69,10 +50,12 @@ class Moments:
 
     @classmethod
     def from_record(cls, record: Mapping) -> Moments:
+        """The inverse of ``to_record``."""
         mean, low, high, scatter = (np.array(record[name]) for name in ("mean", "low", "high", "scatter"))
         return cls(record["count"], mean, low, high, scatter.reshape(len(mean), len(mean)))
 
     def to_record(self) -> dict:
+        """The moments as plain lists, for saving."""
         arrays = {name: getattr(self, name).ravel().tolist() for name in ("mean", "low", "high", "scatter")}
         return {"count": self.count, **arrays}
 

@@ -34,10 +34,7 @@ def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | N
         .withColumn("label", stripped("label"))
     )
     flows = output.write_table("flows", unpacked(rows, FEATURES))
-
-    widths = headers.select("file_name", F.size("names").alias("n_columns"))
-    lengths = flows.groupBy("file_name").agg(F.count("*").alias("n_rows"))
-    files = output.write_table("files", widths.join(lengths, "file_name", "left").fillna(0))
+    files = output.write_table("files", headers.selectExpr("file_name", "size(names) AS n_columns", "n_rows"))
     n_files, n_rows = files.agg(F.count("*"), F.sum("n_rows")).first()
     output.report(n_files=n_files, n_rows=n_rows or 0, n_columns=len(flows.columns))
     return flows.select(*rows.drop("features").columns, packed(FEATURES))

@@ -36,7 +36,8 @@ STARTUP_DEFAULTS = {
 
 # Settings that the readers give to any session that leaves them unset.
 SESSION_DEFAULTS = {
-    # The JVM never compiles methods above 8,000 bytes, and fused code over 80 columns gets that long.
+    # Code fused over 80 columns is so long that the JVM compiles it late or, above 8,000 bytes, never.
+    "spark.sql.codegen.maxFields": "64",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every event id they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -81,22 +81,21 @@ def is_row() -> Column:
 
 
 def file_headers(lines: DataFrame, encoding: str | None = None) -> DataFrame:
-    """One row per file: ``encoding``, the header as ``raw_names`` and as clean ``names``, and ``has_label``.
+    """One row per file: ``encoding``, ``n_rows``, the header as ``raw_names`` and clean ``names``, and ``has_label``.
 
     Unless an encoding is given, a file is UTF-8 if all its lines are, and Latin-1 otherwise.
     """
-    if encoding:
-        headers = lines.where("line_no = 1").withColumn("encoding", F.lit(encoding))
-    else:
-        headers = lines.groupBy("file_name").agg(
-            F.expr(f"IF(bool_and(is_valid_utf8(string(raw_line))), '{UTF_8}', '{LATIN_1}') AS encoding"),
-            F.expr("get(collect_set(IF(line_no = 1, raw_line, NULL)), 0) AS raw_line"),
-        )
+    detected = F.expr(f"IF(bool_and(is_valid_utf8(string(raw_line))), '{UTF_8}', '{LATIN_1}')")
+    headers = lines.groupBy("file_name").agg(
+        (F.lit(encoding) if encoding else detected).alias("encoding"),
+        F.count_if(is_row()).alias("n_rows"),
+        # The set holds one line. Unlike max() over bytes, it needs no sort of the others.
+        F.expr("get(collect_set(IF(line_no = 1, raw_line, NULL)), 0) AS raw_line"),
+    )
     raw_names = F.split(_decoded_line(), ",")
     headers = _computed_once(headers, raw_names=raw_names, bare_names=F.transform(raw_names, stripped))
-    return _computed_once(headers, names=distinct_names(F.col("bare_names"))).select(
-        "file_name", "encoding", "raw_names", "names", F.array_contains("names", LABEL_HEADER).alias("has_label")
-    )
+    headers = _computed_once(headers, names=distinct_names(F.col("bare_names")))
+    return headers.withColumn("has_label", F.array_contains("names", LABEL_HEADER)).drop("raw_line", "bare_names")
 
 
 def typed_rows(lines: DataFrame, headers: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -15,7 +15,7 @@ from flowprep.operators.cleaning import usable_flows
 from flowprep.runtime import cached, job_folder
 from flowprep.schema import ALERT_SCORE, BENIGN
 from flowprep.sources.tables import stream_table
-from flowprep.streaming.deliveries import first_deliveries
+from flowprep.streaming.deliveries import EVENT, first_deliveries
 from flowprep.streaming.sinks import AppendTable, UpsertTable, batch_name, run_stream
 
 
@@ -25,14 +25,15 @@ def stream_detect_flows(
     output_dir: str | None = None,
     model_dir: str | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Append one row to ``alerts`` per event that the saved detector flags, and report the unusable events."""
     output = job_folder(spark, "stream_detect_flows", output_dir)
     model = DeployedModel.load(spark, model_dir or data_dir, "binary")
     feed = stream_table(spark, data_dir, "live_flows")
-    scored = model.detect(feed.select("event_id", "source_ip", "destination_ip", "started_at", packed(model.inputs)))
+    scored = model.detect(feed.select(*EVENT, "source_ip", "destination_ip", "started_at", packed(model.inputs)))
     unusable = F.col("score").isNull()
-    events = first_deliveries(scored.where(unusable | (F.col("score") > ALERT_SCORE)))
+    events = first_deliveries(scored.where(unusable | (F.col("score") > ALERT_SCORE)), forget_after)
     alerts, totals = AppendTable(output / "alerts", events.schema), output / "skipped"
 
     def record(batch: DataFrame, number: int) -> None:
@@ -54,16 +55,17 @@ def stream_alert_counts(
     output_dir: str | None = None,
     model_dir: str | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep the ``counts`` of events per predicted attack class and hour current; a late event updates its hour."""
     output = job_folder(spark, "stream_alert_counts", output_dir)
     model = DeployedModel.load(spark, model_dir or data_dir, "multiclass")
     feed = stream_table(spark, data_dir, "live_flows").where(F.col("started_at").isNotNull())
     counts = (
-        model.classify(usable_flows(feed, model.inputs, keep=["event_id", "started_at"]))
+        model.classify(usable_flows(feed, model.inputs, keep=[*EVENT, "started_at"]))
         .where(F.col("class_name") != BENIGN)
-        .select("event_id", F.window("started_at", "1 hour").start.alias("window_start"), "class_name")
-        .transform(first_deliveries)
+        .select(*EVENT, F.window("started_at", "1 hour").start.alias("window_start"), "class_name")
+        .transform(first_deliveries, forget_after)
         .groupBy("window_start", "class_name")
         .agg(F.count("*").alias("n_alerts"))
     )
@@ -78,6 +80,7 @@ def stream_source_alerts(
     output_dir: str | None = None,
     model_dir: str | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep a record in ``sources`` of how much of each source address's traffic the saved detector flags.
 
@@ -88,8 +91,8 @@ def stream_source_alerts(
     feed = stream_table(spark, data_dir, "live_flows").where(F.col("source_ip").isNotNull())
     is_alert = F.col("score") > ALERT_SCORE
     sources = (
-        model.detect(usable_flows(feed, model.inputs, keep=["event_id", "source_ip", "started_at"]))
-        .transform(first_deliveries)
+        model.detect(usable_flows(feed, model.inputs, keep=[*EVENT, "source_ip", "started_at"]))
+        .transform(first_deliveries, forget_after)
         .groupBy("source_ip")
         .agg(
             F.count("*").alias("n_flows"),

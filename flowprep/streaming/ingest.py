@@ -10,7 +10,7 @@ from flowprep.functions.labels import class_name
 from flowprep.functions.vectors import unpacked
 from flowprep.runtime import checkpointed, job_folder
 from flowprep.schema import FEATURES
-from flowprep.sources.captures import file_headers, is_csv, is_row, located_lines, number_lines, typed_rows
+from flowprep.sources.captures import file_headers, is_csv, located_lines, number_lines, typed_rows
 from flowprep.sources.tables import FILES_PER_BATCH, file_stream
 from flowprep.streaming.sinks import AppendTable, run_stream
 
@@ -40,7 +40,7 @@ def watch_capture_folder(
         valid = typed_rows(lines, headers.where("NOT skipped")).where("is_valid")
         clean = valid.select("file_name", "features", class_name().alias("class_name"))
         loaded = flows.append(unpacked(clean, FEATURES), number)
-        files.append(_file_fates(headers, lines, loaded), number)
+        files.append(_file_fates(headers, loaded), number)
 
     text = file_stream(spark, files_per_batch).text(str(data_dir))
     run_stream(located_lines(text), output, load, "append", every)
@@ -48,8 +48,7 @@ def watch_capture_folder(
     return flows.read().groupBy("file_name", "class_name").agg(*totals)
 
 
-def _file_fates(headers: DataFrame, lines: DataFrame, loaded: DataFrame) -> DataFrame:
-    fates = headers.select("file_name", "skipped")
-    for name, rows in (("n_rows", lines.where(is_row())), ("n_loaded", loaded)):
-        fates = fates.join(rows.groupBy("file_name").agg(F.count("*").alias(name)), "file_name", "left")
-    return fates.fillna(0).withColumn("n_invalid", F.expr("IF(skipped, 0, n_rows - n_loaded)"))
+def _file_fates(headers: DataFrame, loaded: DataFrame) -> DataFrame:
+    counts = loaded.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
+    fates = headers.select("file_name", "skipped", "n_rows").join(counts, "file_name", "left").fillna(0)
+    return fates.withColumn("n_invalid", F.expr("IF(skipped, 0, n_rows - n_loaded)"))

@@ -11,7 +11,7 @@ from flowprep.runtime import job_folder
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table, stream_table
-from flowprep.streaming.deliveries import first_deliveries
+from flowprep.streaming.deliveries import EVENT, first_deliveries
 from flowprep.streaming.sinks import UpsertTable, run_stream
 
 
@@ -21,12 +21,13 @@ def stream_scaler_refresh(
     output_dir: str | None = None,
     model_dir: str | None = None,
     every: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep the ``statistics`` of every model input over the live feed current, with its shift from the saved scaler."""
     output = job_folder(spark, "stream_scaler_refresh", output_dir)
     scaler = artifacts.load_scaler(Folder(spark, model_dir or data_dir))
-    deliveries = usable_flows(stream_table(spark, data_dir, "live_flows"), scaler.features, keep=["event_id"])
-    statistics = drift(first_deliveries(deliveries), scaler)
+    deliveries = usable_flows(stream_table(spark, data_dir, "live_flows"), scaler.features, keep=EVENT)
+    statistics = drift(first_deliveries(deliveries, forget_after), scaler)
     table = UpsertTable(output / "statistics", statistics.schema, ["feature"])
     run_stream(statistics, output, table.upsert, "update", every)
     inputs = read_table(spark, model_dir or data_dir, "saved_scaler").select("feature")

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from flowprep.models import boosting, histograms
+from flowprep.models import blocks, histograms
 from flowprep.models.base import softmax
 from flowprep.models.boosting import BoostedTrees
 from flowprep.models.histograms import Penalty
@@ -76,7 +76,7 @@ def test_the_model_is_the_same_on_one_task_and_on_many(spark, monkeypatch):
     values, labels = examples(3)
     learner, data = replace(LEARNER, row_share=0.8, feature_share=0.5), training_set(spark, values, labels, 3)
     alone = learner.fit(data)
-    monkeypatch.setattr(boosting, "MIN_PAIRS_PER_TASK", 1)
+    monkeypatch.setattr(blocks, "MIN_PAIRS_PER_TASK", 1)
     spread = learner.fit(replace(data, rows=data.rows.repartition(4)))
     assert np.array_equal(spread.margins(values), alone.margins(values))
     inner = ~alone.trees.is_leaf
@@ -93,7 +93,7 @@ def test_losing_every_cached_block_between_passes_changes_nothing(spark, monkeyp
             blocks.unpersist(True)
         return grow(*arguments)
 
-    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 8)
+    monkeypatch.setattr(blocks, "CHECKPOINT_INTERVAL", 8)
     monkeypatch.setattr(BoostedTrees, "_grow", lose_cache_and_grow)
     assert np.array_equal(learner.fit(data).margins(values), undisturbed.margins(values))
 

@@ -9,7 +9,7 @@ from flowprep.models.base import softmax
 from flowprep.models.boosting import BoostedTrees
 from flowprep.models.forests import DecisionTree, RandomForest
 from flowprep.models.gaussian import TrafficProfile
-from flowprep.models.network import AttentiveNetwork, Network
+from flowprep.models.network import AttentiveNetwork, Network, Shape
 from flowprep.models.svm import KernelSvm, gaussian_kernel, support_vector_counts
 from flowprep.operators.moments import Moments
 from tests.support import by_row_id, training_set
@@ -74,12 +74,12 @@ def test_svm_comes_close_to_the_exact_kernel_solution(spark):
 
 
 def test_network_gradient_matches_finite_differences():
-    random, sizes = np.random.default_rng(0), (4, 3, 5, 2)
-    network = Network(*sizes, random.normal(0, 0.5, sum(map(np.prod, Network.shapes(*sizes)))))
+    random, shape = np.random.default_rng(0), Shape(n_features=4, n_classes=3, width=5, steps=2)
+    network = Network(shape, random.normal(0, 0.5, sum(map(np.prod, shape.layers()))))
     inputs, labels = random.normal(size=(9, 4)), random.integers(3, size=9)
 
     def loss(weights):
-        return -np.log(softmax(replace(network, weights=weights).forward(inputs)[-1])[range(9), labels]).mean()
+        return -np.log(softmax(replace(network, weights=weights).forward(inputs).logits)[range(9), labels]).mean()
 
     nudges = 1e-6 * np.eye(len(network.weights))
     slopes = [(loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-6 for nudge in nudges]
