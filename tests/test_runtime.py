@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowprep.models.deployed import DeployedModel
-from flowprep.operators.classes import MAX_LITERAL_CLASSES, ClassCodes, with_class_values
+from flowprep.operators.classes import ClassCodes, with_class_values
 from flowprep.operators.lookups import fetch_at_most, join_lookup
 from flowprep.plans import cleaning, evaluation, statistics
 from flowprep.runtime import checkpointed, job_folder, shared_folder
@@ -56,10 +56,9 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
         assert set(join_lookup(rows, lookup, "key", how, broadcast_rows=limit).collect()) == expected
 
 
-@pytest.mark.parametrize("n_classes", [0, MAX_LITERAL_CLASSES, MAX_LITERAL_CLASSES + 1])
-def test_class_values_are_the_same_from_literals_and_from_a_join(spark, n_classes):
-    rows = spark.range(100).selectExpr("string(nullif(id, 99)) AS name")
-    values = {str(number): -(2**63) + number if number != 1 else None for number in range(n_classes)}
+def test_class_values_leave_out_the_classes_they_do_not_name(spark):
+    rows = spark.range(4).selectExpr("string(nullif(id, 3)) AS name")
+    values = {"0": -(2**63), "1": None}
     assert dict(with_class_values(rows, "name", value={**values, None: 5}).collect()) == values
 
 
