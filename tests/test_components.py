@@ -89,6 +89,13 @@ def test_clusters_have_converged_and_are_tight(spark, plain_tables, output):
         assert np.array_equal(saved[model].nearest(values)[0], numbers)
 
 
+@pytest.mark.parametrize("n_distinct", [1, 2, 6])
+def test_every_distinct_row_gets_a_cluster_if_there_are_no_more_than_k(spark, n_distinct):
+    rows = spark.range(60).selectExpr(f"array(pow(100, id % {n_distinct}), 1D) AS features")
+    centres = Clustering.fit(rows, 6).centres
+    assert sorted(centres[:, 0]) == pytest.approx(100.0 ** np.arange(n_distinct))
+
+
 def test_a_tie_goes_to_the_lowest_cluster():
     numbers, distances = Clustering(np.array([[9.0, 9.0], [3.0, 4.0], [-3.0, 4.0]])).nearest(np.zeros((1, 2)))
     assert (numbers[0], distances[0]) == (1, 5.0)
