@@ -9,7 +9,6 @@ and class as it goes, so, like Spark's own estimators, it converts the rows once
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterator, Sequence
 
@@ -22,15 +21,12 @@ from flowprep.models.base import TrainingSet, freeze_imports
 from flowprep.models.histograms import LEAF_KEY, SPLIT, Block, Key, Pass, Penalty, Sums, best_per_node, best_splits
 from flowprep.models.trees import Trees
 from flowprep.operators.lottery import ticket
-from flowprep.runtime import MAX_ROWS_PER_TASK, ship_package, task_count
+from flowprep.runtime import MAX_ROWS_PER_TASK, ship_package
 
 # Margins are cached anew after this many iterations, and their lineage is cut after this many.
 CACHE_INTERVAL = 4
 CHECKPOINT_INTERVAL = 32
 
-# A task is worth its start-up cost from about this many (row, tree) pairs per iteration.
-MIN_PAIRS_PER_TASK = 60_000
-
 
 class BinnedRows:
     """Cached numpy blocks, as a rule one per partition, whose margins lag a few iterations behind.
@@ -39,9 +35,9 @@ class BinnedRows:
     lost ones are rebuilt from the last checkpoint. Use it as a context manager, which releases the cache.
     """
 
-    def __init__(self, data: TrainingSet, edges: np.ndarray, trees_per_iteration: int, seed: int):
-        spark, n_classes = data.rows.sparkSession, data.n_classes
-        ship_package(spark)
+    def __init__(self, data: TrainingSet, edges: np.ndarray, seed: int):
+        ship_package(data.rows.sparkSession)
+        n_classes = data.n_classes
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _joined(batches):
@@ -51,11 +47,12 @@ class BinnedRows:
                 block = Block(keys, labels, bins, np.zeros((n_classes, len(batch))))
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        tasks = task_count(spark, data.n_rows, math.ceil(MIN_PAIRS_PER_TASK / trees_per_iteration))
-        rows = data.rows.select(ticket("boost", seed, "row_id").alias("key"), "label", "features").coalesce(tasks)
+        rows = data.rows.select(ticket("boost", seed, "row_id").alias("key"), "label", "features")
         self._blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         self._n_applied = 0
+        self._tasks = self._blocks.getNumPartitions()
+        self._is_one_block = self._tasks == 1 and data.n_rows <= MAX_ROWS_PER_TASK
 
     def __enter__(self) -> BinnedRows:
         return self
@@ -81,9 +78,8 @@ class BinnedRows:
             if len(finished) % CHECKPOINT_INTERVAL == 0:
                 current.checkpoint()
         sums = current.flatMap(summarise)
-        # A set that fits one partition is one block, whose sums are complete as they are.
-        if (tasks := sums.getNumPartitions()) > 1:
-            sums = sums.reduceByKey(Sums.merge, min(tasks, sums.context.defaultParallelism))
+        if not self._is_one_block:
+            sums = sums.reduceByKey(Sums.merge, min(self._tasks, sums.context.defaultParallelism))
         results = sums.map(search).collectAsMap()
         if stale is not self._blocks:
             stale.unpersist()

@@ -76,7 +76,7 @@ class BoostedTrees(Learner):
         edges, n_classes = bin_edges(data.rows), data.n_classes
         # Of two classes one can keep a margin of 0, which makes the softmax a logistic function.
         classes = np.array([1]) if n_classes == 2 else np.arange(n_classes)
-        with BinnedRows(data, edges, len(classes), self.seed) as rows:
+        with BinnedRows(data, edges, self.seed) as rows:
             trees = Trees.join(self._boost(rows, classes, data.n_features))
         thresholds = np.where(trees.is_leaf, 0.0, edges[trees.feature, trees.threshold.astype(int) - 1])
         return BoostedModel(self.name, replace(trees, threshold=thresholds), n_classes)

@@ -72,11 +72,10 @@ def test_with_overlap_every_leaf_is_a_newton_step_given_all_earlier_trees(spark)
         margins[:, 1] += trees.value[leaves]
 
 
-def test_the_model_is_the_same_on_one_task_and_on_many(spark, monkeypatch):
+def test_the_model_is_the_same_on_one_task_and_on_many(spark):
     values, labels = examples(3)
     learner, data = replace(LEARNER, row_share=0.8, feature_share=0.5), training_set(spark, values, labels, 3)
     alone = learner.fit(data)
-    monkeypatch.setattr(blocks, "MIN_PAIRS_PER_TASK", 1)
     spread = learner.fit(replace(data, rows=data.rows.repartition(4)))
     assert np.array_equal(spread.margins(values), alone.margins(values))
     inner = ~alone.trees.is_leaf
