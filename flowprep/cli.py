@@ -39,6 +39,15 @@ _BATCH_MODULES = (captures, cleaning, sampling, statistics, components, preparat
 _MODEL_MODULES = (training, comparison, scoring, evaluation, curves)
 _STREAM_MODULES = (ingest, alerts, monitoring, learning)
 
+# The options that many jobs share. A job's own description explains its others.
+_HELP = {
+    "output_dir": "a new or empty folder, or that of an earlier run (default: a new one under spark.checkpoint.dir)",
+    "model_dir": "the folder of a saved model (default: the data folder)",
+    "every": "keep running at an interval such as '30 seconds' (default: catch up and return)",
+    "forget_after": "ignore deliveries later than a period such as '30 days' (default: accept any)",
+    "discover_features": "take the features from the headers instead of the flow table",
+}
+
 
 def jobs() -> dict[str, Job]:
     """All jobs by name."""
@@ -55,11 +64,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowprep", description="Prepare, model, score and evaluate network flows.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of tables or capture files to read")
         for parameter in _options(job):
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_parsing(parameter.default))
+            parsing = {"help": _HELP.get(parameter.name), **_parsing(parameter.default)}
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **parsing)
         command.add_argument("--result", metavar="PATH", help="write the returned table as Parquet to this new path")
         command.add_argument("--show", metavar="N", type=int, default=20, help="print this many rows (default: 20)")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -85,7 +95,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    try:
+        job_options(arguments)
+    except (TypeError, ValueError) as error:
+        parser.error(f"invalid learner setting: {error}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flowprep").setLevel(logging.INFO)
     with build_session(f"flowprep {arguments.job}", arguments.master, dict(arguments.conf or ())) as spark:

@@ -3,7 +3,7 @@
 Spark's ``GBTClassifier`` has no multiclass loss and no leaf penalties, and it reads the data once per level of
 every tree: 40,000 passes for 250 iterations of depth 10 over 16 classes. Here one pass serves all classes, and the
 iterations overlap: each pass starts one, deepens the unfinished ones by a level and gives the oldest its leaf
-values, so the same model takes 260 passes. The upper splits of a tree are thus chosen a few iterations early, but
+values, so such a model takes 260 passes. The upper splits of a tree are thus chosen a few iterations early, but
 its leaf values are Newton steps given all earlier trees.
 """
 

@@ -64,7 +64,8 @@ class KernelSvm(Learner):
 
     def fit(self, data: TrainingSet) -> KernelModel:
         spread = Spread.measure(data.rows, data.n_features)
-        gamma = 1 / (data.n_features * float(spread.variance.mean() + spread.mean.var() or 1.0))
+        overall_variance = float(spread.variance.mean() + spread.mean.var())
+        gamma = 1 / (data.n_features * overall_variance) if overall_variance else 1.0
         # The rows are in random order, so the first ones are a random sample.
         landmarks = np.unique([row.features for row in data.rows.select("features").take(self.landmarks)], axis=0)
         whitening = _inverse_root(gaussian_kernel(landmarks, landmarks, gamma))

@@ -28,8 +28,7 @@ STARTUP_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Each of these saves time on every one of the hundreds of passes that training makes.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # A job builds and compiles dozens of wide queries, and both of these make that cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -1,7 +1,7 @@
 """Score the live feed with a saved model as it arrives.
 
 Deliveries are scored where they lie, and the rows that cannot matter are dropped before the rest are deduplicated.
-So only narrow rows are shuffled, and the alert streams remember only the ids of alerts.
+So only narrow rows are shuffled, and a stream remembers only the events that it counts.
 """
 
 from __future__ import annotations

@@ -28,6 +28,12 @@ def test_options_take_the_type_of_their_default():
     assert (learner.iterations, learner.overlap, learner.max_depth) == (5, False, 8)
 
 
+@pytest.mark.parametrize("change", ["depth=3", "iterations=many", "iterations=0", "iterations"])
+def test_a_bad_learner_setting_is_a_usage_error(change):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["train_boosted_binary", "in", "--learner", change])
+
+
 def test_a_job_writes_its_outputs_and_its_result(spark, odd_tables, tmp_path, output, capsys):
     words = ["cap_classes", odd_tables, "--cap", "2", "--output-dir", str(output), "--result", str(tmp_path / "result")]
     cli.run(spark, cli.build_parser().parse_args(words))
