@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 from fractions import Fraction
 from functools import reduce
 from typing import NamedTuple
@@ -116,11 +116,15 @@ def oversample(rows: DataFrame, by: str = "binary_label", seed: int = SEED) -> R
         return Rebalanced(copies, lottery.sizes, dict.fromkeys(lottery.sizes, largest))
 
 
-def count_copies(copies: DataFrame) -> DataFrame:
-    """The originals of an oversampled set, each with ``n_copies``, the number of times it stands in the set."""
-    extras = copies.where("copy_no > 0").groupBy("row_id").agg(F.count("*").alias("n_copies"))
-    originals = copies.where("copy_no = 0").drop("copy_no")
-    return originals.join(extras, "row_id", "left").withColumn("n_copies", F.coalesce("n_copies", F.lit(0)) + 1)
+def count_copies(copies: DataFrame, grown: Sequence[Hashable], by: str = "binary_label") -> DataFrame:
+    """The originals of an oversampled set, each with ``n_copies``, the number of times it stands in the set.
+
+    Only the classes that have ``grown`` are joined to their counts, so the largest class is never shuffled.
+    """
+    extras = copies.where("copy_no > 0").groupBy("row_id").agg((F.count("*") + 1).alias("n_copies"))
+    originals, has_grown = copies.where("copy_no = 0").drop("copy_no"), F.col(by).isin(*grown)
+    counted = originals.where(has_grown).join(extras, "row_id", "left")
+    return counted.unionByName(originals.where(~has_grown), allowMissingColumns=True).fillna(1, ["n_copies"])
 
 
 def number_randomly(rows: DataFrame, seed: int = SEED) -> DataFrame:

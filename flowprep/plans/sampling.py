@@ -85,7 +85,7 @@ def oversample_minority(
     evened = oversample(_caselessly_labelled(spark, data_dir), seed=seed)
     copies = _write_flows(output, evened.rows)
     output.report(before=evened.before, after=evened.after)
-    return count_copies(copies.select("row_id", "binary_label", "copy_no"))
+    return count_copies(copies.select("row_id", "binary_label", "copy_no"), evened.oversampled)
 
 
 def cap_classes(
@@ -160,7 +160,7 @@ def prepare_train_fitted_set(
         lambda: artifacts.save_scaler(output / "models", scaler),
     )
     columns = ("row_id", "binary_label", "split")
-    counted = count_copies(train.select(*columns, "copy_no", packed(FEATURES)))
+    counted = count_copies(train.select(*columns, "copy_no", packed(FEATURES)), evened.oversampled)
     once = test.select(*columns, packed(FEATURES), F.lit(1).alias("n_copies"))
     return counted.unionByName(once).selectExpr(*columns, "n_copies", "features AS z")
 

@@ -76,14 +76,15 @@ def test_oversampling_evens_the_sides_and_loses_no_flow(spark, odd_tables, outpu
 
 def test_extra_copies_are_drawn_independently(spark):
     rows = spark.range(50_000).selectExpr("id AS row_id", "int(id < 10000) AS binary_label")
-    extras = count_copies(oversample(rows).rows).where("binary_label = 1").toPandas().n_copies - 1
+    extras = count_copies(oversample(rows).rows, [1]).where("binary_label = 1").toPandas().n_copies - 1
     assert extras.mean() == 3
     assert extras.var() == pytest.approx(3, rel=0.1)
 
 
 def test_one_side_alone_is_not_oversampled(spark):
     rows = spark.range(5).selectExpr("id AS row_id", "0 AS binary_label")
-    assert oversample(rows).rows.count() == 5
+    evened = oversample(rows)
+    assert list(count_copies(evened.rows, evened.oversampled).toPandas().n_copies) == [1] * 5
 
 
 def test_shuffle_is_a_permutation_unrelated_to_the_ids(spark, odd_tables, output):
