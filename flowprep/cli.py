@@ -44,7 +44,6 @@ _HELP = {
     "output_dir": "a new or empty folder, or that of an earlier run (default: a new one under spark.checkpoint.dir)",
     "model_dir": "the folder of a saved model (default: the data folder)",
     "every": "keep running at an interval such as '30 seconds' (default: catch up and return)",
-    "forget_after": "ignore deliveries later than a period such as '30 days' (default: accept any)",
     "discover_features": "take the features from the headers instead of the flow table",
 }
 

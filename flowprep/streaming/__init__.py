@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each resumes from its output folder without losing or doubling rows.
 
 A job handles what has arrived and returns, or runs for good if ``every`` gives an interval such as ``"30 seconds"``.
-The jobs on the live feed accept any lateness, unless ``forget_after`` sets a limit that bounds their state.
+The jobs on the live feed accept any lateness.
 """

@@ -7,17 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The columns that every copy of an event shares and that ``first_deliveries`` needs.
 EVENT = ("event_id", "received_at")
 
 
-def first_deliveries(deliveries: DataFrame, forget_after: str | None = None) -> DataFrame:
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per event of a stream, without its ``received_at``.
 
-    By default an event counts once however late it is delivered, so its id stays in the disk-backed state store for
-    good. ``forget_after``, such as ``"30 days"``, bounds that state and ignores deliveries that are later still.
+    An event counts once however late it is delivered, so its id stays in the disk-backed state store for good.
 
     Spark shuffles every copy to the state store without combining them first. Each task therefore drops the copies
     among its own rows, so that a flood of one event cannot load one task.
@@ -28,8 +26,4 @@ def first_deliveries(deliveries: DataFrame, forget_after: str | None = None) ->
             yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
     thinned = deliveries.mapInArrow(drop_copies, deliveries.schema)
-    if forget_after:
-        # A watermark needs an instant, and the feed's times are UTC.
-        instant = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at))"
-        thinned = thinned.withColumn("received_at", F.expr(instant)).withWatermark("received_at", forget_after)
     return thinned.dropDuplicates(list(EVENT)).drop("received_at")

@@ -65,7 +65,7 @@ def test_live_feed_with_late_events_and_a_stop(spark, odd_tables, tmp_path, outp
         assert summary(output)["events_skipped"] == scored.count(False)
 
 
-def test_a_limit_on_lateness_ignores_only_older_deliveries(spark, plain_tables, tmp_path, output):
+def test_an_event_counts_once_however_late_it_comes(spark, plain_tables, tmp_path, output):
     first_alert = run_sql(alerts_sql.ALERTS, plain_tables)["event_id"][0].as_py()
     table = pq.read_table(Path(plain_tables, "live_flows.parquet"), filters=[("event_id", "=", first_alert)])
     feed = tmp_path / "live_flows.parquet"
@@ -73,8 +73,8 @@ def test_a_limit_on_lateness_ignores_only_older_deliveries(spark, plain_tables,
     for part, days in enumerate([(1, 20), (1, 2, 19, 20)]):
         rows = [{**table.to_pylist()[0], "event_id": day, "received_at": datetime(2024, 5, day)} for day in days]
         pq.write_table(pa.Table.from_pylist(rows, table.schema), feed / f"part-{part}.parquet")
-        raised = alerts.stream_detect_flows(spark, tmp_path, output, plain_tables, forget_after="5 days")
-    assert sorted(raised.toPandas().event_id) == [1, 19, 20]
+        raised = alerts.stream_detect_flows(spark, tmp_path, output, plain_tables)
+    assert sorted(raised.toPandas().event_id) == [1, 2, 19, 20]
 
 
 def test_running_measures_with_a_stop(spark, odd_tables, tmp_path, output):
