@@ -7,10 +7,11 @@ import gc
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import ClassVar, Protocol
+from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,15 +39,23 @@ class TrainingSet:
         return cls(checkpointed(mix(rows, n_rows, seed)), n_rows, n_features, n_classes)
 
 
-class Classifier(Protocol):
+class Classifier(ABC):
     """A fitted model."""
 
+    @property
+    def facts(self) -> dict[str, Any]:
+        """What a report should say about how the fit went."""
+        return {}
+
+    @abstractmethod
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the ``features`` column by ``probabilities``, one per class."""
 
+    @abstractmethod
     def importances(self, data: TrainingSet) -> np.ndarray | None:
         """A non-negative weight per feature, or None if the model has no such notion."""
 
+    @abstractmethod
     def save(self, folder: Folder) -> None:
         """Write what ``Learner.load`` needs to make the same predictions."""
 
@@ -73,6 +82,12 @@ def labelled_vectors(rows: DataFrame, n_classes: int) -> DataFrame:
     return rows.withMetadata("label", classes).withColumn("features", array_to_vector(F.col("features")))
 
 
+def class_probabilities(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by the ``probabilities`` that one of Spark's classifiers gives."""
+    scored = model.transform(rows.withColumn("features", array_to_vector(F.col("features"))))
+    return scored.select(*rows.drop("features").columns, vector_to_array(F.col("probability")).alias("probabilities"))
+
+
 def softmax(values: np.ndarray, axis: int = -1) -> np.ndarray:
     """Turn margins into probabilities along an axis."""
     powers = np.exp(values - values.max(axis=axis, keepdims=True))

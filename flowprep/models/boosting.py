@@ -13,20 +13,25 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowprep.functions.vectors import map_features
-from flowprep.models.base import Learner, TrainingSet, softmax
-from flowprep.models.blocks import BinnedRows
-from flowprep.models.histograms import BINS, MAX_GRADIENT_BITS, Pass, Penalty, Sapling, Sums
+from flowprep.functions.vectors import as_arrow, map_features
+from flowprep.models.base import Classifier, Learner, TrainingSet, softmax
+from flowprep.models.histograms import Pass, Penalty, Sapling, margins_after
 from flowprep.models.trees import Trees
+from flowprep.operators.lottery import ticket
 from flowprep.operators.quantiles import feature_quantiles
+from flowprep.runtime import cached, checkpointed
 from flowprep.sources import artifacts
 from flowprep.sources.folders import Folder
 
+# The margins are brought up to date and checkpointed after so many iterations.
+CHECKPOINT_INTERVAL = 12
+
 
 @dataclass(frozen=True)
-class BoostedModel:
+class BoostedModel(Classifier):
     """Boosted trees, saved under the model name ``binary`` or ``multiclass``."""
 
     name: str
@@ -50,8 +55,8 @@ class BoostedModel:
 class BoostedTrees(Learner):
     """The learner. Each tree sees its own ``row_share`` of the rows and ``feature_share`` of the features.
 
-    With ``overlap`` off, each iteration is finished before the next one starts, at one pass per level. Splits are
-    chosen from gradients rounded to ``gradient_bits`` binary places; leaf values don't depend on that rounding.
+    With ``overlap`` off, each iteration is finished before the next one starts, at one pass per level. Each
+    feature is cut into at most ``max_bins`` bins of about equal frequency.
     """
 
     name: str
@@ -62,73 +67,99 @@ class BoostedTrees(Learner):
     learning_rate: float = 0.08
     penalty: Penalty = field(default_factory=Penalty)
     overlap: bool = True
-    gradient_bits: int = 8
+    max_bins: int = 32
 
     def __post_init__(self) -> None:
-        if min(self.iterations, self.max_depth, self.gradient_bits) < 1 or self.gradient_bits > MAX_GRADIENT_BITS:
-            raise ValueError(f"Need at least 1 iteration and level, and 1 to {MAX_GRADIENT_BITS} gradient bits")
+        if min(self.iterations, self.max_depth) < 1 or not 2 <= self.max_bins <= 256:
+            raise ValueError("Need at least 1 iteration and level, and 2 to 256 bins")
 
     def load(self, folder: Folder) -> BoostedModel:
         n_classes = 2 if self.name == "binary" else len(artifacts.load_classes(folder).names)
         return BoostedModel(self.name, artifacts.load_trees(folder, self.name), n_classes)
 
     def fit(self, data: TrainingSet) -> BoostedModel:
-        edges, n_classes = bin_edges(data.rows), data.n_classes
-        # Of two classes one can keep a margin of 0, which makes the softmax a logistic function.
-        classes = np.array([1]) if n_classes == 2 else np.arange(n_classes)
-        with BinnedRows(data, edges, self.seed) as rows:
-            trees = Trees.join(self._boost(rows, classes, data.n_features))
+        edges = bin_edges(data.rows, self.max_bins)
+        rows, waiting = self._binned(data, edges), self.saplings(data.n_classes, data.n_features)
+        queue: list[Sapling] = []
+        finished: list[Trees] = []
+        while waiting or queue:
+            recent: list[Trees] = []
+            with cached(checkpointed(rows)) as rows:
+                while (waiting or queue) and len(recent) < CHECKPOINT_INTERVAL:
+                    if waiting and (self.overlap or not queue):
+                        queue.append(waiting.pop(0))
+                    queue, closed = self._advance(rows, recent, queue)
+                    recent += closed
+            rows = _with_trees(rows, recent)
+            finished += recent
+        trees = Trees.join(finished)
         thresholds = np.where(trees.is_leaf, 0.0, edges[trees.feature, trees.threshold.astype(int) - 1])
-        return BoostedModel(self.name, replace(trees, threshold=thresholds), n_classes)
+        return BoostedModel(self.name, replace(trees, threshold=thresholds), data.n_classes)
 
-    def _boost(self, rows: BinnedRows, classes: np.ndarray, n_features: int) -> list[Trees]:
-        random = np.random.default_rng(self.seed)
-        finished: list[Trees] = []
-        queue: list[Sapling] = []
-        while len(finished) < self.iterations:
-            if len(finished) + len(queue) < self.iterations and (self.overlap or not queue):
-                queue.append(self._plant(random, classes, n_features))
-            closing = None if len(queue[0].open_nodes) else queue.pop(0)
-            growing = [sapling for sapling in queue if len(sapling.open_nodes)]
-            work = Pass(closing, growing, self.row_share, 2.0**-self.gradient_bits, int(random.integers(2**62)))
-            leaf_sums, splits = rows.run(work, finished, self.penalty)
-            queue = list(self._grow(queue, splits))
-            if closing:
-                finished.append(self._with_leaf_values(closing.trees, leaf_sums))
-        return finished
-
-    def _plant(self, random: np.random.Generator, classes: np.ndarray, n_features: int) -> Sapling:
-        """A root per class, each with its own random share of the features."""
-        trees = Trees.planted(classes, np.uint8)
+    def saplings(self, n_classes: int, n_features: int) -> list[Sapling]:
+        """For each iteration a root per class, each with its own random share of the features."""
+        # Of two classes one can keep a margin of 0, which makes the softmax a logistic function.
+        trees = Trees.planted(np.array([1]) if n_classes == 2 else np.arange(n_classes), np.uint8)
         share = np.arange(n_features) < max(1, int(self.feature_share * n_features))
-        allowed = random.permuted(np.tile(share, (len(classes), 1)), axis=1)
-        return Sapling(int(random.integers(2**62)), trees, allowed, trees.roots)
-
-    def _grow(self, queue: Sequence[Sapling], splits: np.ndarray) -> Iterator[Sapling]:
+        shares, random = np.tile(share, (len(trees.roots), 1)), np.random.default_rng(self.seed)
+        return [
+            Sapling(int(random.integers(2**62)), trees, random.permuted(shares, axis=1), trees.roots)
+            for _ in range(self.iterations)
+        ]
+
+    def _binned(self, data: TrainingSet, edges: np.ndarray) -> DataFrame:
+        n_classes = data.n_classes
+
+        def start(matrix: np.ndarray) -> list[np.ndarray]:
+            bins = np.array([np.searchsorted(*feature, "right") for feature in zip(edges, matrix.T)], np.uint8)
+            return [np.array([row.tobytes() for row in bins.T], object), np.zeros((len(matrix), n_classes))]
+
+        rows = data.rows.select(ticket("boost", self.seed, "row_id").alias("key"), "label", "features")
+        return map_features(rows, start, "bins binary, margins array<double>")
+
+    def _advance(self, rows: DataFrame, recent: list[Trees], queue: list[Sapling]) -> tuple[list[Sapling], list[Trees]]:
+        """Make one pass. Return the saplings a level deeper, and the oldest one's trees if they are now finished."""
+        closing, queue = (None, queue) if len(queue[0].open_nodes) else (queue[0], queue[1:])
+        growing = [sapling for sapling in queue if len(sapling.open_nodes)]
+        leaves, splits = Pass(recent, closing, growing, self.row_share, self.max_bins, self.penalty).run(rows)
+        return list(self._grow(queue, splits)), [self._with_leaf_values(closing.trees, leaves)] if closing else []
+
+    def _grow(self, queue: Sequence[Sapling], splits: np.recarray) -> Iterator[Sapling]:
         """Apply to each sapling the splits of its own open nodes. A child is open if it could split again."""
         first = 0
         for sapling in queue:
-            own = splits[(splits["node"] >= first) & (splits["node"] < first + len(sapling.open_nodes))]
-            parents = sapling.open_nodes[own["node"] - first]
+            own = splits[(splits.node >= first) & (splits.node < first + len(sapling.open_nodes))]
+            trees = sapling.trees.split(sapling.open_nodes[own.node - first], own.feature, own.bin, own.gain)
             first += len(sapling.open_nodes)
-            trees = sapling.trees.split(parents, own["feature"], own["bin"], own["gain"])
-            is_open = (own["hessians"].ravel() >= 2 * self.penalty.min_hessian) & (trees.depths.max() < self.max_depth)
+            hessians = np.column_stack([own.left_hessian, own.hessian - own.left_hessian]).ravel()
+            is_open = (hessians >= 2 * self.penalty.min_hessian) & (trees.depths.max() < self.max_depth)
             yield sapling._replace(trees=trees, open_nodes=sapling.trees.n_nodes + np.flatnonzero(is_open))
 
-    def _with_leaf_values(self, trees: Trees, sums: Sums) -> Trees:
+    def _with_leaf_values(self, trees: Trees, leaves: np.recarray) -> Trees:
         values = np.zeros(trees.n_nodes)
-        values[sums.cells] = self.learning_rate * self.penalty.leaf_value(sums.gradient, sums.hessian)
+        values[leaves.node] = self.learning_rate * self.penalty.leaf_value(leaves.gradient, leaves.hessian)
         return replace(trees, value=values)
 
 
-def bin_edges(rows: DataFrame) -> np.ndarray:
+def bin_edges(rows: DataFrame, n_bins: int) -> np.ndarray:
     """Per feature, the ascending borders of bins of about equal frequency, padded with infinities.
 
-    Borders lie halfway between quantiles, so a last-digit difference in a frequent value doesn't change its bin.
+    A value that fills many quantiles gets one bin, and leaves the rest to the other values. Borders lie halfway
+    between quantiles, so a last-digit difference in a frequent value doesn't change its bin.
     """
-    found = sorted(feature_quantiles(rows, np.linspace(0, 1, BINS)).collect())
-    edges = np.full((len(found), BINS - 1), np.inf)
+    found = sorted(feature_quantiles(rows, np.linspace(0, 1, 256)).collect())
+    edges = np.full((len(found), n_bins - 1), np.inf)
     for place, quantiles in found:
         values = np.unique(quantiles)
-        edges[place, : len(values) - 1] = (values[:-1] + values[1:]) / 2
+        n_edges = min(len(values), n_bins) - 1
+        uppers = np.arange(1, n_edges + 1) * len(values) // (n_edges + 1)
+        edges[place, :n_edges] = (values[uppers - 1] + values[uppers]) / 2
     return edges
+
+
+def _with_trees(rows: DataFrame, recent: Sequence[Trees]) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.drop_columns("margins").append_column("margins", as_arrow(margins_after(batch, recent)))
+
+    return rows.mapInArrow(add, rows.schema)

@@ -1,15 +1,16 @@
 """The models that the jobs train, with their settings."""
 
+from flowprep.models.attention import AttentionLearner
 from flowprep.models.boosting import BoostedTrees
 from flowprep.models.forests import DecisionTree, RandomForest
 from flowprep.models.histograms import Penalty
-from flowprep.models.network import AttentiveNetwork
+from flowprep.models.network import Perceptron
 from flowprep.models.svm import KernelSvm
 
 # Benign or attack, from the standardised features.
 DETECTORS = {
     "tree": DecisionTree(max_depth=15, min_leaf_rows=5),
-    "forest": RandomForest(trees=120, max_depth=20, min_leaf_rows=2),
+    "forest": RandomForest(trees=120, max_depth=20, min_leaf_rows=2, min_split_rows=5),
     "svm": KernelSvm(cost=1.0),
     "boosted": BoostedTrees(
         "binary", iterations=150, max_depth=8, row_share=0.8, feature_share=0.8, penalty=Penalty(l2=1.0, l1=0.1)
@@ -20,9 +21,12 @@ DETECTORS = {
 ATTACK_CLASSIFIERS = {
     "forest": RandomForest(trees=200, max_depth=25, min_leaf_rows=2, balanced=True),
     "boosted": BoostedTrees("multiclass", iterations=250, max_depth=10, row_share=0.9, feature_share=0.9),
-    "neural": AttentiveNetwork(width=32, steps=5, max_passes=100, patience=10),
+    "neural": Perceptron(width=32, max_passes=100, patience=10),
 }
 
+# The same task for a model that shows which features it attends to.
+ATTENTIVE_MODEL = AttentionLearner(passes=30)
+
 # The deployable models, from cluster and principal-component features.
 COMPONENT_MODELS = {
     "binary": BoostedTrees("binary", iterations=250, max_depth=8, row_share=0.8, feature_share=0.8),

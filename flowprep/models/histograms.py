@@ -1,7 +1,6 @@
-"""The tasks of a boosting pass: sum gradients per block of rows, merge the sums, and search them for splits.
+"""One boosting pass as one query: tasks sum gradients by node, feature and bin, and Spark adds the sums up.
 
-Gradients are rounded to multiples of a power of two before they are added. Their sums are therefore exact, and the
-model doesn't depend on how the rows are partitioned or on which tasks had to be repeated.
+Only the best split of each node and the sums of each leaf are collected.
 """
 
 from __future__ import annotations
@@ -11,25 +10,23 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from flowprep.models.base import softmax
+from flowprep.functions.vectors import as_matrix
+from flowprep.models.base import freeze_imports, softmax
 from flowprep.models.trees import Trees
 
-BINS = 256
-# With more bits, the Hessians of a full block would overflow their half of an integer.
-MAX_GRADIENT_BITS = 14
-SPLIT = np.dtype([("node", int), ("feature", int), ("bin", int), ("gain", float), ("hessians", float, 2)])
+# Spark adds whole multiples of this unit, so the model doesn't depend on the order in which sums arrive.
+_UNIT = 2.0**-28
 
-# Histograms are shuffled in tiles of a few features by many nodes, keyed by the first feature and the first node.
-# The sums per leaf have a key of their own.
-Key = tuple[int, int]
-LEAF_KEY = (-1, 0)
-_TILE_FEATURES = 5
-_TILE_NODES = 256
-
-_LEAF_STEP = 2.0**-20
 _MIN_GAIN = 1e-6
 
+# Stands in for the feature in the rows that carry the sums of a leaf.
+_LEAF = -1
+
+_FINDINGS = "node bigint, feature bigint, bin bigint, gain double, left_hessian double, gradient double, hessian double"
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -59,148 +56,127 @@ class Sapling(NamedTuple):
     allowed_features: np.ndarray
     open_nodes: np.ndarray
 
-
-class Sums(NamedTuple):
-    """The gradient and Hessian sums of the non-empty ``cells``, in ascending order."""
-
-    cells: np.ndarray
-    gradient: np.ndarray
-    hessian: np.ndarray
-
-    @classmethod
-    def of(cls, cells: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> Sums:
-        gradient, hessian = np.bincount(cells, gradient), np.bincount(cells, hessian)
-        used = np.flatnonzero((gradient != 0) | (hessian != 0))
-        return cls(used, gradient[used], hessian[used])
-
-    def merge(self, other: Sums) -> Sums:
-        return Sums.of(*map(np.concatenate, zip(self, other, strict=True)))
-
-
-class Block(NamedTuple):
-    """A task's rows: a random key and a label each, ``bins`` as feature by row and ``margins`` as class by row."""
-
-    keys: np.ndarray
-    labels: np.ndarray
-    bins: np.ndarray
-    margins: np.ndarray
-
-    def after(self, finished: Sequence[Trees]) -> Block:
-        """The block with the leaf values of more trees added to its margins."""
-        margins = self.margins.copy()
-        for trees in finished:
-            for index, leaves in zip(trees.classes, trees.leaves(self.bins), strict=True):
-                margins[index] += trees.value.take(leaves)
-        return self._replace(margins=margins)
-
-    def uniform(self, seed: int) -> np.ndarray:
-        """A number in [0, 1) per row that depends only on the row's key and the seed."""
-        multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | 1
-        return (self.keys * multiplier >> 11) * 2.0**-53
-
-    def gradients(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradients and Hessians of the log loss for the classes that have trees."""
-        chance = softmax(self.margins, axis=0)[classes]
-        # Trees of several classes step at once, so each must assume twice the curvature.
-        return chance - (self.labels == classes[:, None]), chance * (1 - chance) * min(len(classes), 2)
+    def sample(self, keys: np.ndarray, share: float) -> np.ndarray:
+        """The places of the rows that these trees learn from, which depend only on the rows' random keys."""
+        multiplier = np.random.default_rng(self.seed).integers(2**64, dtype=np.uint64) | 1
+        return np.flatnonzero((keys.view(np.uint64) * multiplier >> 11) * 2.0**-53 < share)
 
 
 @dataclass(frozen=True)
 class Pass:
-    """What one pass asks of every block.
+    """Finds the sums per leaf of the ``closing`` trees and the splits of the open nodes of the ``growing`` ones.
 
-    That is the sums per leaf of the ``closing`` trees, if there are any, and the histograms of the open nodes of
-    the ``growing`` trees. Open nodes are numbered through all those trees.
+    Open nodes are numbered through all growing trees. The ``recent`` trees are finished but not yet in the margins.
     """
 
+    recent: Sequence[Trees]
     closing: Sapling | None
     growing: Sequence[Sapling]
     row_share: float
-    gradient_step: float
-    seed: int
+    n_bins: int
+    penalty: Penalty
+
+    def run(self, rows: DataFrame) -> tuple[np.recarray, np.recarray]:
+        """From rows of ``(key, label, bins, margins)``, the leaves' sums and each node's best split, in node order."""
+        node, feature, *sums = self._columns
+        partials = rows.mapInArrow(self._summarise, ", ".join(f"{name} bigint" for name in self._columns))
+        found = partials.groupBy(node, feature).sum(*sums).mapInArrow(self._search, _FINDINGS).toArrow()
+        found = np.rec.fromarrays([column.to_numpy() for column in found.columns], names=found.column_names)
+        splits = found[found.feature != _LEAF]
+        return found[found.feature == _LEAF], splits[_best_per_node(splits.node, splits.feature, splits.gain)]
+
+    @property
+    def _columns(self) -> list[str]:
+        """Bins are columns, so Spark looks up one key per histogram instead of one per cell."""
+        return ["node", "feature", *(f"{kind}{place}" for kind in "gh" for place in range(self.n_bins))]
+
+    def _summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per node and feature, the running sums over the bins of a task's gradients and then of its Hessians."""
+        freeze_imports()
+        if not (held := list(filter(len, batches))):
+            return
+        batch = pa.concat_batches(held)
+        bins, keys = bin_matrix(batch), batch["key"].to_numpy()
+        terms = _loss_terms(batch, self.recent, (self.closing or self.growing[0]).trees.classes)
+
+        def reached(sapling: Sapling) -> tuple[np.ndarray, np.ndarray]:
+            sample = sapling.sample(keys, self.row_share)
+            return sample, sapling.trees.walk(bins, sample, np.arange(len(sapling.trees.roots))[:, None])
 
-    def sums(self, block: Block) -> Iterator[tuple[Key, Sums]]:
-        """One block's share of the pass."""
-        gradient, hessian = block.gradients((self.closing or self.growing[0]).trees.classes)
         if self.closing:
-            sampled = block.uniform(self.closing.seed) < self.row_share
-            rounded = (np.rint(values * (sampled / _LEAF_STEP)).ravel() * _LEAF_STEP for values in (gradient, hessian))
-            yield LEAF_KEY, Sums.of(np.concatenate(list(self.closing.trees.leaves(block.bins))), *rounded)
-        if self.growing:
-            yield from self._histograms(block, self._whole_steps(gradient, hessian, block.uniform(self.seed)))
-
-    def _whole_steps(self, gradient: np.ndarray, hessian: np.ndarray, dither: np.ndarray) -> np.ndarray:
-        """Each gradient and its Hessian in whole steps, as the upper and lower half of one integer.
-
-        The rounding is unbiased (Shi et al., 2022) and turns most well-fitted rows into zeros, which cost nothing.
-        """
-        size = (np.abs(gradient) / self.gradient_step + dither).astype(np.int64)
-        curvature = (hessian / self.gradient_step + dither).astype(np.int64)
-        return (np.where(gradient < 0, -size, size) << 32) + curvature
-
-    def _histograms(self, block: Block, steps: np.ndarray) -> Iterator[tuple[Key, Sums]]:
-        nodes, rows, steps = self._open_nodes_reached(block, steps)
-        allowed = np.concatenate([each.allowed_features[each.trees.tree_of[each.open_nodes]] for each in self.growing])
-        for first_node in range(0, len(allowed), _TILE_NODES):
-            here = np.flatnonzero((nodes >= first_node) & (nodes < first_node + _TILE_NODES))
-            starts, members, values = (nodes[here] - first_node) * _TILE_FEATURES * BINS, rows[here], steps[here]
-            for first_feature in range(0, len(block.bins), _TILE_FEATURES):
-                features = slice(first_feature, first_feature + _TILE_FEATURES)
-                bins = block.bins[features].take(members, axis=1)
-                tile = self._tile(starts, bins, values, allowed[first_node : first_node + _TILE_NODES, features])
-                if len(tile.cells):
-                    yield (first_feature, first_node), tile
-
-    def _tile(self, starts: np.ndarray, bins: np.ndarray, steps: np.ndarray, allowed: np.ndarray) -> Sums:
-        """The histograms of one tile, without the features that a node's tree may not use."""
-        totals = np.zeros((len(allowed), _TILE_FEATURES, BINS), dtype=np.int64)
-        for place, may_split in enumerate(allowed.T):
-            np.add.at(totals.ravel()[place * BINS :], starts + bins[place], steps)
-            totals[~may_split, place] = 0
-        cells = np.flatnonzero(totals != 0).astype(np.int32)
-        both = totals.take(cells)
-        return Sums(cells, (both >> 32) * self.gradient_step, (both & 0xFFFFFFFF) * self.gradient_step)
-
-    def _open_nodes_reached(self, block: Block, steps: np.ndarray) -> list[np.ndarray]:
-        """Walk each sapling's sample of the non-zero steps; return node, row and step of those in an open node."""
-        trees, rows = np.nonzero(steps)
-        steps, found, first = steps[trees, rows], [], 0
+            sample, leaves = reached(self.closing)
+            totals = np.array([np.bincount(leaves.ravel(), term[:, sample].ravel()) for term in terms])
+            nodes = np.arange(totals.shape[1])
+            yield self._as_rows(nodes, np.full_like(nodes, _LEAF), totals.repeat(self.n_bins, axis=0))
+        first = 0
         for sapling in self.growing:
+            sample, leaves = reached(sapling)
+            n_open = len(sapling.open_nodes)
             numbers = np.full(sapling.trees.n_nodes, -1)
-            numbers[sapling.open_nodes] = first + np.arange(len(sapling.open_nodes))
-            first += len(sapling.open_nodes)
-            sampled = np.flatnonzero((block.uniform(sapling.seed) < self.row_share)[rows])
-            reached = numbers[sapling.trees.walk(block.bins, rows[sampled], trees[sampled])]
-            kept = sampled[reached >= 0]
-            found.append((reached[reached >= 0], rows[kept], steps[kept]))
-        return [np.concatenate(part) for part in zip(*found, strict=True)]
-
-
-def best_splits(key: Key, tile: Sums, penalty: Penalty) -> np.ndarray:
-    """For each node of a merged tile that gains from a split on one of the tile's features, the best ``SPLIT``."""
-    histograms = tile.cells // BINS
-    starts = np.flatnonzero(np.r_[True, histograms[1:] != histograms[:-1]])
-    lengths = np.diff(starts, append=len(histograms))
-    sums = np.array([tile.gradient, tile.hessian])
-    whole = np.add.reduceat(sums, starts, axis=1)
-    right = whole.cumsum(axis=1).repeat(lengths, axis=1) - sums.cumsum(axis=1)
-    left = whole.repeat(lengths, axis=1) - right
-
-    gain = penalty.loss_drop(*left) + penalty.loss_drop(*right) - penalty.loss_drop(*whole).repeat(lengths)
-    gain *= np.minimum(left[1], right[1]) >= penalty.min_hessian
-    best = np.flatnonzero(gain == np.maximum.reduceat(gain, starts).clip(_MIN_GAIN).repeat(lengths))
-
-    first_feature, first_node = key
-    splits = np.empty(len(best), SPLIT)
-    splits["node"] = first_node + histograms[best] // _TILE_FEATURES
-    splits["feature"] = first_feature + histograms[best] % _TILE_FEATURES
-    splits["bin"] = (tile.cells[best] + tile.cells[best + 1] + 1) // 2 % BINS
-    splits["gain"] = gain[best]
-    splits["hessians"] = np.column_stack([left[1, best], right[1, best]])
-    return best_per_node(splits)
-
-
-def best_per_node(splits: np.ndarray) -> np.ndarray:
-    """Each node's split of the highest gain, in node order; ties go to the lowest feature and bin."""
-    splits = splits[np.lexsort((splits["bin"], splits["feature"], -splits["gain"], splits["node"]))]
-    return splits[np.diff(splits["node"], prepend=-1) > 0]
+            numbers[sapling.open_nodes] = np.arange(n_open)
+            trees, places = np.nonzero(numbers[leaves] >= 0)
+            members = sample[places]
+            sums = self._histograms(bins, members, numbers[leaves[trees, places]], terms[:, trees, members], n_open)
+            nodes, features = np.nonzero(sapling.allowed_features[sapling.trees.tree_of[sapling.open_nodes]])
+            yield self._as_rows(first + nodes, features, np.hstack(sums[:, features, nodes].cumsum(axis=-1)).T)
+            first += n_open
+
+    def _histograms(
+        self, bins: np.ndarray, members: np.ndarray, nodes: np.ndarray, terms: np.ndarray, n_nodes: int
+    ) -> np.ndarray:
+        """The sums of the members' terms by kind of term, feature, node and bin."""
+        sums = np.empty((2, len(bins), n_nodes * self.n_bins))
+        starts, terms = nodes * self.n_bins, np.ascontiguousarray(terms)
+        for feature, column in enumerate(bins):
+            cells = starts + column.take(members)
+            sums[:, feature] = [np.bincount(cells, term, sums.shape[2]) for term in terms]
+        return sums.reshape(2, len(bins), n_nodes, self.n_bins)
+
+    def _as_rows(self, nodes: np.ndarray, features: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([nodes, features, *sums.astype(np.int64, order="C")], self._columns)
+
+    def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of merged sums, pass on those of leaves, and the best worthwhile split of each other node."""
+        freeze_imports()
+        for batch in filter(len, batches):
+            nodes, features, *columns = (column.to_numpy() for column in batch.columns)
+            left = np.array(columns).reshape(2, self.n_bins, -1) * _UNIT
+            whole = left[:, -1:]
+            right = whole - left
+            gains = self.penalty.loss_drop(*left) + self.penalty.loss_drop(*right) - self.penalty.loss_drop(*whole)
+            gains *= np.minimum(left[1], right[1]) >= self.penalty.min_hessian
+            last_left, gain, each = gains.argmax(axis=0), gains.max(axis=0), np.arange(len(batch))
+            # The border goes into the middle of any empty bins between the two sides.
+            n_alike = (left == left[:, last_left, each][:, None]).all(axis=0).sum(axis=0)
+            findings = {"node": nodes, "feature": features, "bin": last_left + (n_alike + 1) // 2, "gain": gain}
+            findings |= {"left_hessian": left[1, last_left, each], "gradient": whole[0, 0], "hessian": whole[1, 0]}
+            worthwhile = np.flatnonzero(gain > _MIN_GAIN)
+            best = worthwhile[_best_per_node(nodes[worthwhile], features[worthwhile], gain[worthwhile])]
+            yield pa.record_batch(findings).take(np.append(best, np.flatnonzero(features == _LEAF)))
+
+
+def bin_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The column ``bins``, which has a byte per feature, as a matrix of feature by row."""
+    content = b"".join(batch["bins"].to_numpy(zero_copy_only=False))
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(len(batch), -1).T)
+
+
+def margins_after(batch: pa.RecordBatch, recent: Sequence[Trees]) -> np.ndarray:
+    """The column ``margins`` with the leaf values of more trees added."""
+    margins = as_matrix(batch["margins"])
+    bins = bin_matrix(batch).T
+    return sum((trees.margins(bins, margins.shape[1]) for trees in recent), margins)
+
+
+def _loss_terms(batch: pa.RecordBatch, recent: Sequence[Trees], classes: np.ndarray) -> np.ndarray:
+    """The gradients and the Hessians of the log loss in units, each by class and row."""
+    chance = softmax(margins_after(batch, recent)).T[classes]
+    gradient = chance - (batch["label"].to_numpy() == classes[:, None])
+    # Trees of several classes step at once, so each must assume twice the curvature.
+    return np.rint(np.array([gradient, chance * (1 - chance) * min(len(classes), 2)]) / _UNIT)
+
+
+def _best_per_node(nodes: np.ndarray, features: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The place of each node's highest gain, in node order; ties go to the lowest feature."""
+    order = np.lexsort((features, -gains, nodes))
+    return order[np.diff(nodes[order], prepend=-1) > 0]

@@ -8,6 +8,7 @@ that space, and a logistic fit on the margins (Platt, 1999) turns them into prob
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprep.functions.vectors import map_features
-from flowprep.models.base import Learner, TrainingSet, labelled_vectors
+from flowprep.models.base import Classifier, Learner, TrainingSet, labelled_vectors
 from flowprep.operators.classes import class_sizes
+from flowprep.operators.lottery import Lottery
 from flowprep.operators.scaling import Spread
 from flowprep.runtime import checkpointed
-from flowprep.sources.folders import Folder
+from flowprep.sources.folders import Folder, log
 
 _MODEL = "svm.json"
 
@@ -28,7 +30,7 @@ _MARGIN_TOLERANCE = 1e-2
 
 
 @dataclass(frozen=True)
-class KernelModel:
+class KernelModel(Classifier):
     """``margin = kernel(row, landmarks) . weights + intercept``, and ``logit = slope * margin + offset``."""
 
     gamma: float
@@ -37,6 +39,12 @@ class KernelModel:
     intercept: float
     slope: float = 1.0
     offset: float = 0.0
+    iterations: int = 0
+    converged: bool = True
+
+    @property
+    def facts(self) -> dict[str, Any]:
+        return {"iterations": self.iterations, "converged": self.converged}
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
         return gaussian_kernel(matrix, self.landmarks, self.gamma) @ self.weights + self.intercept
@@ -56,18 +64,24 @@ class KernelModel:
 
 @dataclass(frozen=True)
 class KernelSvm(Learner):
-    """The learner for labels 0 and 1. ``gamma`` is 1 / (features * variance of all train values)."""
+    """The learner for labels 0 and 1. ``gamma`` is 1 / (features * variance of all train values).
+
+    The solver stops once the loss, which starts at 1, falls by less than ``tolerance`` in twenty iterations. A fit
+    that reaches ``max_iterations`` first logs a warning and is reported as not converged.
+    """
 
     cost: float = 1.0
     landmarks: int = 512
-    max_iterations: int = 100
+    tolerance: float = 1e-5
+    max_iterations: int = 2_000
 
     def fit(self, data: TrainingSet) -> KernelModel:
         spread = Spread.measure(data.rows, data.n_features)
         overall_variance = float(spread.variance.mean() + spread.mean.var())
         gamma = 1 / (data.n_features * overall_variance) if overall_variance else 1.0
-        # The rows are in random order, so the first ones are a random sample.
-        landmarks = np.unique([row.features for row in data.rows.select("features").take(self.landmarks)], axis=0)
+        with Lottery(data.rows.withColumn("_all", F.lit(0)), "_all", "landmarks", self.seed) as lottery:
+            drawn = lottery.mark(drawn={0: min(self.landmarks, data.n_rows)}).where("drawn")
+        landmarks = np.unique([row.features for row in drawn.select("features").collect()], axis=0)
         whitening = _inverse_root(gaussian_kernel(landmarks, landmarks, gamma))
 
         examples = data.rows.select("label", "features")
@@ -75,8 +89,12 @@ class KernelSvm(Learner):
             examples, lambda matrix: [gaussian_kernel(matrix, landmarks, gamma) @ whitening], "features array<double>"
         )
         solver = LinearSVC(regParam=1 / (self.cost * data.n_rows), standardization=False, maxIter=self.max_iterations)
-        linear = solver.fit(labelled_vectors(mapped, 2))
+        linear = solver.setTol(self.tolerance).fit(labelled_vectors(mapped, 2))
+        iterations = linear.summary().totalIterations
         model = KernelModel(gamma, landmarks, whitening @ linear.coefficients.toArray(), linear.intercept)
+        model = replace(model, iterations=iterations, converged=iterations < self.max_iterations)
+        if not model.converged:
+            log.warning("The support-vector solver has not converged after %d iterations", iterations)
         return replace(model, **_calibration(checkpointed(model.score(examples).select("label", "margin"))))
 
     def load(self, folder: Folder) -> KernelModel:

@@ -15,9 +15,6 @@ from flowprep.schema import SEED
 CLUSTERS = {"binary": 6, "multiclass": 10}
 MAX_ITERATIONS = 300
 
-_START_STEPS = 4
-_FEW_DISTINCT_ROWS = 200
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -28,12 +25,8 @@ class Clustering:
     @classmethod
     def fit(cls, rows: DataFrame, k: int, seed: int = SEED) -> Clustering:
         """Run k-means on the ``features`` column until it converges; fewer distinct rows give fewer clusters."""
-        # Spark's k-means fails unless its start finds k distinct rows. Each step of the start finds at least one.
-        n_distinct = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("features")))).first()[0]
-        if n_distinct == 1:
-            return cls(np.array([rows.select("features").first()[0]]))
-        steps = k if n_distinct < _FEW_DISTINCT_ROWS else _START_STEPS
-        means = KMeans(k=min(k, n_distinct), seed=seed, initSteps=steps, maxIter=MAX_ITERATIONS)
+        # Each step of the start finds at least one new row. Only the row solver copes with finding fewer than k.
+        means = KMeans(k=k, seed=seed, initSteps=k, maxIter=MAX_ITERATIONS, solver="row")
         vectors = rows.select(array_to_vector(F.col("features")).alias("features"))
         return cls(np.array(means.fit(vectors).clusterCenters()))
 

@@ -134,6 +134,6 @@ def number_randomly(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def mix(rows: DataFrame, n_rows: int, seed: int = SEED, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:
-    """Deal about ``n_rows`` rows into even partitions in a random order that is the same in every run."""
+    """Deal about ``n_rows`` rows into even partitions in a random order that is the same on every cluster."""
     order = ticket("mix", seed, "row_id")
-    return rows.repartition(task_count(rows.sparkSession, n_rows, min_rows), order).sortWithinPartitions(order)
+    return rows.repartition(task_count(n_rows, min_rows), order).sortWithinPartitions(order)

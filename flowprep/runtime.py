@@ -47,6 +47,8 @@ SESSION_DEFAULTS = {
 
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
+SMALL_TASKS = 32
+MAX_CONCURRENT_ACTIONS = 16
 
 # The file that marks an output folder with the name of the job that owns it.
 OWNER_FILE = "_flowprep_job"
@@ -129,7 +131,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
@@ -139,10 +141,12 @@ def write_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> list[DataFr
     return concurrently(folder.spark, *(partial(folder.write_table, name, rows) for name, rows in tables.items()))
 
 
-def task_count(spark: SparkSession, n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
-    """Tasks for ``n_rows``: one per core if each gets ``min_rows``, and more once they would outgrow memory."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def task_count(n_rows: int, min_rows: int = MIN_ROWS_PER_TASK) -> int:
+    """Tasks for ``n_rows``: up to ``SMALL_TASKS`` of ``min_rows`` each, and more once they would outgrow memory.
+
+    Models depend on how their rows are dealt, so the size of the cluster must play no part in this.
+    """
+    return max(1, min(SMALL_TASKS, math.ceil(n_rows / min_rows)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -3,6 +3,7 @@
 import json
 import math
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from flowprep.models.base import TrainingSet
+from flowprep.runtime import checkpointed
 from flowprep.schema import FEATURES, TABLES
 
 
@@ -80,11 +82,12 @@ def by_row_id(result):
     return result.toPandas().set_index("row_id", verify_integrity=True).sort_index()
 
 
-def training_set(spark, values, labels, n_classes, split="train"):
-    """A matrix and its labels as a learner takes them."""
+def training_set(spark, values, labels, n_classes, split="train", partitions=None):
+    """A matrix and its labels as a learner takes them, in their usual number of partitions or in the given one."""
     columns = {"row_id": range(len(values)), "label": labels, "split": split, "features": values.tolist()}
     rows = spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(columns)))
-    return TrainingSet.of(rows, *values.shape, n_classes)
+    data = TrainingSet.of(rows, *values.shape, n_classes)
+    return replace(data, rows=checkpointed(data.rows.repartition(partitions))) if partitions else data
 
 
 def roc_area(positive, scores):

@@ -1,15 +1,17 @@
-"""Distributed boosting against a plain, recursive booster that tries every threshold."""
+"""Distributed boosting against a plain booster that tries every threshold on every sampled row."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from flowprep.models import blocks, histograms
+from flowprep.models import boosting
 from flowprep.models.base import softmax
-from flowprep.models.boosting import BoostedTrees
+from flowprep.models.boosting import BoostedTrees, bin_edges
+from flowprep.models.catalogue import ATTACK_CLASSIFIERS, DETECTORS
 from flowprep.models.histograms import Penalty
-from tests.support import training_set
+from flowprep.operators.lottery import ticket
+from tests.support import by_row_id, training_set
 
 LEARNER = BoostedTrees(
     "multiclass", iterations=3, max_depth=2, row_share=1, feature_share=1, learning_rate=0.3, penalty=Penalty(l1=0.1)
@@ -29,37 +31,80 @@ def loss_terms(margins, labels, index):
     return chance - (labels == index), chance * (1 - chance) * (1 if margins.shape[1] == 2 else 2)
 
 
-def newton_step(gradient, hessian, rows):
+def newton_step(gradient, hessian, rows, penalty=LEARNER.penalty):
     total = gradient[rows].sum()
-    return -np.sign(total) * max(abs(total) - 0.1, 0) / (hessian[rows].sum() + 1)
+    return -np.sign(total) * max(abs(total) - penalty.l1, 0) / (hessian[rows].sum() + penalty.l2)
 
 
-def greedy_tree(values, gradient, hessian, rows, depth):
-    """The leaf value of each of the rows, and 0 for the others."""
-
+def split_gain(gradient, hessian, rows, below, penalty=LEARNER.penalty):
     def drop(part):
-        return newton_step(gradient, hessian, part) ** 2 * (hessian[part].sum() + 1)
+        return newton_step(gradient, hessian, part, penalty) ** 2 * (hessian[part].sum() + penalty.l2)
+
+    halves = (rows & below, rows & ~below)
+    return sum(map(drop, halves)) - drop(rows) if min(hessian[half].sum() for half in halves) >= 1 - 1e-9 else 0
+
+
+def all_cuts(values):
+    return [column < cut for column in values.T for cut in np.unique(column)]
+
 
-    halves = [(rows & (column < cut), rows & (column >= cut)) for column in values.T for cut in np.unique(column)]
-    halves = [pair for pair in halves if min(hessian[half].sum() for half in pair) >= 1]
-    best = max(halves, key=lambda pair: sum(map(drop, pair)), default=None)
-    if not depth or not best or sum(map(drop, best)) <= drop(rows):
+def greedy_tree(values, gradient, hessian, rows, depth):
+    """The leaf value of each of the rows, and 0 for the others."""
+    below = max(all_cuts(values), key=lambda cut: split_gain(gradient, hessian, rows, cut))
+    if not depth or split_gain(gradient, hessian, rows, below) <= 0:
         return rows * newton_step(gradient, hessian, rows)
-    return sum(greedy_tree(values, gradient, hessian, half, depth - 1) for half in best)
+    return sum(greedy_tree(values, gradient, hessian, rows & side, depth - 1) for side in (below, ~below))
 
 
 @pytest.mark.parametrize("n_classes", [2, 3])
-def test_without_overlap_and_with_fine_gradients_it_is_the_textbook_algorithm(spark, n_classes):
+def test_without_overlap_it_is_the_textbook_algorithm(spark, n_classes):
     values, labels = examples(n_classes)
     margins, everything = np.zeros((len(values), n_classes)), np.ones(len(values), bool)
     for _ in range(LEARNER.iterations):
         terms = {index: loss_terms(margins, labels, index) for index in range(n_classes == 2, n_classes)}
         for index, (gradient, hessian) in terms.items():
             margins[:, index] += 0.3 * greedy_tree(values, gradient, hessian, everything, LEARNER.max_depth)
-    model = replace(LEARNER, overlap=False, gradient_bits=14).fit(training_set(spark, values, labels, n_classes))
+    model = replace(LEARNER, overlap=False).fit(training_set(spark, values, labels, n_classes))
     np.testing.assert_allclose(model.margins(values), margins, atol=1e-4)
 
 
+@pytest.mark.parametrize(("shipped", "n_classes"), [(DETECTORS["boosted"], 2), (ATTACK_CLASSIFIERS["boosted"], 3)])
+def test_with_the_shipped_settings_every_split_is_the_best_over_all_sampled_rows(spark, shipped, n_classes):
+    values, labels = examples(n_classes, 500)
+    learner, data = replace(shipped, iterations=13), training_set(spark, values, labels, n_classes, partitions=3)
+    trees, saplings = learner.fit(data).trees, learner.saplings(n_classes, values.shape[1])
+    keys = by_row_id(data.rows.withColumn("key", ticket("boost", learner.seed, "row_id"))).key.to_numpy()
+    margins, finished_in = [np.zeros((len(values), n_classes))], []
+
+    def check(node, rows, depth, iteration, index, cuts):
+        """Compare a node and those below it, and return the pass after which none of them is open."""
+        # Iteration i grows its level d in pass i + d, and then knows the iterations that earlier passes finished.
+        terms = loss_terms(margins[sum(done < iteration + depth for done in finished_in)], labels, index)
+        best = max(split_gain(*terms, rows, cut, learner.penalty) for cut in cuts)
+        if trees.is_leaf[node]:
+            assert best < 1e-5
+            return iteration + depth
+        below = values[:, trees.feature[node]] < trees.threshold[node]
+        assert split_gain(*terms, rows, below, learner.penalty) == pytest.approx(best, abs=1e-5)
+        halves = zip(trees.children[node], (rows & below, rows & ~below))
+        still_open = [half for half in halves if depth + 1 < learner.max_depth and terms[1][half[1]].sum() >= 2 - 1e-9]
+        return max((check(*half, depth + 1, iteration, index, cuts) for half in still_open), default=iteration + depth)
+
+    grown = zip(trees.roots, trees.classes, trees.leaves(values.T.copy()))
+    for iteration, sapling in enumerate(saplings):
+        sampled = np.isin(np.arange(len(keys)), sapling.sample(keys, learner.row_share))
+        after, passes = margins[-1].copy(), finished_in[-1:]
+        for allowed, (root, index, leaves) in zip(sapling.allowed_features, grown):
+            passes.append(check(root, sampled, 0, iteration, index, all_cuts(values[:, allowed])))
+            for leaf in np.unique(leaves):
+                step = newton_step(*loss_terms(margins[-1], labels, index), sampled & (leaves == leaf), learner.penalty)
+                assert trees.value[leaf] == pytest.approx(learner.learning_rate * step, abs=1e-7)
+            after[:, index] += trees.value[leaves]
+        margins.append(after)
+        finished_in.append(max(passes) + 1)
+    assert trees.depths.max() > 4
+
+
 def test_with_overlap_every_leaf_is_a_newton_step_given_all_earlier_trees(spark):
     values, labels = examples(2)
     trees = replace(LEARNER, iterations=36, max_depth=3).fit(training_set(spark, values, labels, 2)).trees
@@ -92,19 +137,23 @@ def test_losing_every_cached_block_between_passes_changes_nothing(spark, monkeyp
             blocks.unpersist(True)
         return grow(*arguments)
 
-    monkeypatch.setattr(blocks, "CHECKPOINT_INTERVAL", 8)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 8)
     monkeypatch.setattr(BoostedTrees, "_grow", lose_cache_and_grow)
     assert np.array_equal(learner.fit(data).margins(values), undisturbed.margins(values))
 
 
 def test_each_iteration_samples_its_own_share_of_the_rows():
     keys = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
-    block = histograms.Block(keys, None, None, None)
-    first, second = block.uniform(1) < 0.8, block.uniform(2) < 0.8
-    assert [first.mean(), (first & second).mean()] == pytest.approx([0.8, 0.64], abs=0.01)
+    first, second, _ = (set(sapling.sample(keys, 0.8)) for sapling in LEARNER.saplings(2, 1))
+    assert [len(first), len(first & second)] == pytest.approx([40_000, 32_000], abs=500)
+
+
+def test_a_frequent_value_leaves_the_other_bins_to_the_rest(spark):
+    edges = bin_edges(spark.range(1_000).selectExpr("array(double(greatest(id, 800)), 1D) AS features"), 8)
+    assert np.isfinite(edges).sum(axis=1).tolist() == [7, 0] and (np.diff(edges[0]) > 15).all()
 
 
-def test_trees_with_more_open_nodes_than_a_tile_fit_their_rows(spark):
+def test_trees_with_thousands_of_nodes_fit_their_rows(spark):
     random = np.random.default_rng(0)
     values, labels = random.normal(size=(6_000, 6)), random.integers(8, size=6_000)
     model = replace(LEARNER, max_depth=14).fit(training_set(spark, values, labels, 8))

@@ -3,23 +3,27 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import SparkContext
 
-from flowprep.models.base import softmax
+from flowprep.models.attention import AttentionLearner, AttentionModel
 from flowprep.models.boosting import BoostedTrees
+from flowprep.models.catalogue import DETECTORS
 from flowprep.models.forests import DecisionTree, RandomForest
 from flowprep.models.gaussian import TrafficProfile
-from flowprep.models.network import AttentiveNetwork, Network, Shape
+from flowprep.models.network import Perceptron
 from flowprep.models.svm import KernelSvm, gaussian_kernel, support_vector_counts
+from flowprep.operators.clustering import Clustering
 from flowprep.operators.moments import Moments
-from tests.support import by_row_id, training_set
+from tests.support import by_row_id, setting, training_set
 
 LEARNERS = {
     "tree": DecisionTree(max_depth=8, min_leaf_rows=2),
     "forest": RandomForest(trees=10, max_depth=8, min_leaf_rows=2, balanced=True),
     "svm": KernelSvm(landmarks=64, max_iterations=20),
     "boosted": BoostedTrees("binary", iterations=12, max_depth=4, row_share=0.8, feature_share=1, learning_rate=0.3),
-    "neural": AttentiveNetwork(width=16, steps=2, max_passes=12),
+    "neural": Perceptron(width=16, max_passes=60, passes_per_check=30),
 }
 
 
@@ -64,7 +68,7 @@ def test_svm_comes_close_to_the_exact_kernel_solution(spark):
 
     data = training_set(spark, values, labels, 2)
     model = KernelSvm().fit(data)
-    assert model.gamma == pytest.approx(1 / (4 * values.var()))
+    assert model.facts["converged"] and model.gamma == pytest.approx(1 / (4 * values.var()))
     norm = model.weights @ gaussian_kernel(model.landmarks, model.landmarks, model.gamma) @ model.weights
     loss = norm / 2 + np.maximum(1 - signs * model.margins(values), 0).sum()
     assert loss == pytest.approx(alphas.sum() - alphas @ gram @ alphas / 2, rel=0.01)
@@ -73,26 +77,76 @@ def test_svm_comes_close_to_the_exact_kernel_solution(spark):
         assert side.n_support_vectors == pytest.approx((alphas[labels == side.binary_label] > 0).sum(), abs=2)
 
 
-def test_network_gradient_matches_finite_differences():
-    random, shape = np.random.default_rng(0), Shape(n_features=4, n_classes=3, width=5, steps=2)
-    network = Network(shape, random.normal(0, 0.5, sum(map(np.prod, shape.layers()))))
-    inputs, labels = random.normal(size=(9, 4)), random.integers(3, size=9)
+def test_svm_says_so_if_it_is_stopped_before_it_converges(spark, caplog):
+    model = KernelSvm(landmarks=32, max_iterations=3).fit(training_set(spark, *ring(0), 2))
+    assert model.facts == {"iterations": 3, "converged": False} and "not converged" in caplog.text
 
-    def loss(weights):
-        return -np.log(softmax(replace(network, weights=weights).forward(inputs).logits)[range(9), labels]).mean()
 
-    nudges = 1e-6 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-6 for nudge in nudges]
-    np.testing.assert_allclose(network.gradient(inputs, labels), slopes, atol=1e-6)
+def test_svm_landmarks_are_drawn_from_the_whole_set_however_it_is_dealt(spark):
+    learner = KernelSvm(landmarks=32, max_iterations=1)
+    alone, spread = (learner.fit(training_set(spark, *ring(0), 2, partitions=n)) for n in (1, 4))
+    assert len(alone.landmarks) == 32 and np.array_equal(alone.landmarks, spread.landmarks)
 
 
-def test_network_stops_early_and_keeps_its_best_weights(spark):
+def test_models_are_the_same_on_clusters_of_different_sizes(spark, monkeypatch):
+    outcomes = []
+    for cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with setting(spark, "spark.sql.leafNodeDefaultParallelism", cores):
+            data = training_set(spark, *ring(0, 9_000), 2)
+            assert data.rows.rdd.getNumPartitions() == 3
+            chances = [probabilities(LEARNERS[name].fit(data), data) for name in ("tree", "forest", "svm")]
+            outcomes.append([Clustering.fit(data.rows, 3).centres, *chances])
+    for few, many in zip(*outcomes, strict=True):
+        np.testing.assert_allclose(few, many, atol=1e-6)
+
+
+def test_the_saved_detector_forest_splits_no_node_of_fewer_than_five_rows(spark, folder):
+    random = np.random.default_rng(0)
+    data = training_set(spark, random.normal(size=(400, 4)), random.integers(2, size=400), 2)
+
+    def smallest_split(**changes):
+        replace(DETECTORS["forest"], trees=6, **changes).fit(data).save(folder)
+        nodes = pd.DataFrame(list(pd.read_parquet(folder.path("trees/data")).nodeData))
+        return nodes.query("leftChild >= 0").rawCount.min()
+
+    assert (smallest_split(min_split_rows=2), smallest_split()) == (4, 5)
+
+
+def test_network_stops_early_and_keeps_its_best_weights_on_several_partitions(spark):
     values, labels = ring(3)
     held_out = np.arange(len(values)) < 200
     # The validation labels are the opposite of what training teaches, so learning only makes them worse.
-    data = training_set(spark, values, labels ^ held_out, 2, np.where(held_out, "validation", "train"))
-    model = AttentiveNetwork(width=16, steps=2, max_passes=1_000_000, patience=3).fit(data)
-    assert (probabilities(model, data).argmax(axis=1) == labels).mean() < 0.7
+    data = training_set(spark, values, labels ^ held_out, 2, np.where(held_out, "validation", "train"), partitions=4)
+    model = Perceptron(width=16, max_passes=1_000_000, patience=30).fit(data)
+    best_pass = max(model.history, key=model.history.get)
+    assert max(model.history) == best_pass + 30 and model.history[best_pass + 30] < model.history[best_pass]
+    right = probabilities(model, data).argmax(axis=1) == labels ^ held_out
+    assert right[held_out].mean() == pytest.approx(model.history[best_pass])
+
+
+def test_attention_gradient_matches_finite_differences():
+    random = np.random.default_rng(0)
+    weights, inputs, labels = random.normal(0, 0.5, (5, 7)), random.normal(size=(9, 4)), random.integers(3, size=9)
+
+    def loss(changed):
+        return -np.log(AttentionModel(changed).forward(inputs)[2][range(9), labels]).sum()
+
+    nudges = 1e-6 * np.eye(weights.size).reshape(-1, *weights.shape)
+    slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
+    np.testing.assert_allclose(AttentionModel(weights).gradient(inputs, labels).ravel(), slopes, atol=1e-6)
+
+
+def test_attention_goes_to_the_telling_feature_on_one_task_and_on_many(spark, folder):
+    values, _ = ring(4)
+    labels, learner = (values[:, 1] > 0).astype(int), AttentionLearner(passes=8)
+    alone, spread = (training_set(spark, values, labels, 2, partitions=n) for n in (1, 4))
+    learner.fit(spread).save(folder)
+    model = learner.load(folder)
+    np.testing.assert_allclose(model.weights, learner.fit(alone).weights)
+    assert (probabilities(model, alone).argmax(axis=1) == labels).mean() > 0.9
+    weights = model.importances(spread)
+    assert weights.argmax() == 1 and weights[3] == 0
 
 
 def test_profile_distance_is_the_mahalanobis_distance_on_a_log_scale():
