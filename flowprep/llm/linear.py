@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-_MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-4
+_MAX_SWEEPS = 300
+_SWEEP_WEIGHTS = 200
+_TOLERANCE = 0.02
+
+# Over a step this short the curvature can't double, so the loss always falls.
+_MAX_STEP = 0.65
 
 
 @dataclass(frozen=True)
@@ -48,23 +53,29 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: Sparse, target: np.ndarray, l1: float, l2: float) -> tuple[float, np.ndarray]:
-    """The intercept and the weights of non-negative features that minimise the summed log loss plus the penalties.
+    """The intercept and weights that minimise the summed log loss plus the penalties, for features from 0 to 1.
 
-    This is accelerated proximal gradient descent with restarts, and with a step per feature that cannot overshoot.
+    This is coordinate descent by Newton steps. A sweep visits only the weights that aren't yet at their optimum.
     """
     features = features.with_column(np.ones(features.n_rows))
     penalised = np.arange(features.n_columns) < features.n_columns - 1
-    curvature = features.column_sums(features.times(np.ones(features.n_columns))) / 4 + l2
-    steps = 1 / np.maximum(curvature, 1e-9)
-    shrinkage = steps * l1 * penalised
-    weights = ahead = np.zeros(features.n_columns)
-    run = 0
-    for _ in range(_MAX_ITERATIONS):
-        gradient = features.column_sums(sigmoid(features.times(ahead)) - target) + l2 * penalised * ahead
-        moved = ahead - steps * gradient
-        moved -= np.clip(moved, -shrinkage, shrinkage)
-        if np.abs(moved - ahead).max() < _TOLERANCE:
+    l1s, l2s = l1 * penalised, l2 * penalised
+    order = np.argsort(features.columns, kind="stable")
+    entries = np.split(order, np.cumsum(np.bincount(features.columns))[:-1])
+    weights, margins = np.zeros(features.n_columns), np.zeros(features.n_rows)
+    for _ in range(_MAX_SWEEPS):
+        slopes = features.column_sums(sigmoid(margins) - target) + l2s * weights
+        pulls = np.where(weights == 0, np.abs(slopes) - l1s, np.abs(slopes + l1s * np.sign(weights)))
+        unsettled = np.argsort(-pulls, kind="stable")[: min(_SWEEP_WEIGHTS, np.sum(pulls > _TOLERANCE))]
+        if not len(unsettled):
             break
-        run = 0 if ((ahead - moved) / steps) @ (moved - weights) > 0 else run + 1
-        weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
-    return float(moved[-1]), moved[:-1]
+        for column in unsettled.tolist():
+            rows, values = features.rows[entries[column]], features.values[entries[column]]
+            chances, weight = sigmoid(margins[rows]), weights[column]
+            curvature = (values * values) @ (chances * (1 - chances)) + l2s[column] + 1e-12
+            free = weight - (values @ (chances - target[rows]) + l2s[column] * weight) / curvature
+            step = math.copysign(max(abs(free) - l1s[column] / curvature, 0), free) - weight
+            step = max(-_MAX_STEP, min(_MAX_STEP, step))
+            weights[column] += step
+            margins[rows] += step * values
+    return float(weights[-1]), weights[:-1]

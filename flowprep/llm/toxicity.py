@@ -58,9 +58,6 @@ class ClassifierChain:
         gets the probabilities of a text without any known word.
         """
         names = [f"p_{link.category}" for link in self.links]
-        vocabulary = F.split(F.lit(" ".join(self.vocabulary)), " ")
-        known = F.array_distinct(F.filter(_words("text"), lambda word: word.isin(*self.vocabulary)))
-        cues = F.sort_array(F.transform(known, lambda word: F.array_position(vocabulary, word).cast("int") - 1))
 
         def probability(link: Link) -> Column:
             weights = constant_array(link.word_weights).cast("array<double>")
@@ -70,7 +67,8 @@ class ClassifierChain:
 
         def score(shown: DataFrame) -> DataFrame:
             # Spark doesn't copy the result of a generator into the expressions that use it.
-            scored = shown.withColumn("cues", F.explode_outer(F.array(cues)))
+            cues = F.explode_outer(F.array(_word_numbers(self.vocabulary)))
+            scored = shown.withColumn("words", _words("text")).withColumn("cues", cues)
             for name, link in zip(names, self.links):
                 scored = scored.withColumn(name, probability(link))
             return scored
@@ -87,7 +85,7 @@ class ChainLearner:
     """
 
     max_examples: int = 30_000
-    max_words: int = 5_000
+    max_words: int = 3_000
     n_folds: int = 4
     min_association: float = 3.0
     l1: float = 0.3
@@ -125,12 +123,10 @@ class ChainLearner:
     def _fit_sample(self, sample: DataFrame, categories: Sequence[str]) -> ClassifierChain:
         sample = stored(sample, "toxicity-sample")
         vocabulary = self._telling_words(sample, len(categories))
-        held = F.array_intersect(F.split(F.lit(" ".join(vocabulary)), " "), "words")
-        examples = sample.select("ticket", "targets", held.alias("words")).toArrow().sort_by("ticket")
-        words, offsets = flat_lists(examples["words"].combine_chunks())
-        numbers = {word: number for number, word in enumerate(vocabulary)}
-        columns = np.fromiter(map(numbers.get, words), np.int64)
-        presence = Sparse(owners(np.diff(offsets)), columns, np.ones(len(words)), len(examples), len(vocabulary))
+        examples = sample.select("ticket", "targets", _word_numbers(vocabulary).alias("cues")).toArrow()
+        examples = examples.sort_by("ticket")
+        cues, offsets = flat_lists(examples["cues"].combine_chunks())
+        presence = Sparse(owners(np.diff(offsets)), cues, np.ones(len(cues)), len(examples), len(vocabulary))
         targets = flat_lists(examples["targets"].combine_chunks())[0].reshape(-1, len(categories))
 
         links, _ = self.fit_links(presence, dict(zip(categories, targets.T)))
@@ -180,6 +176,13 @@ def _words(text: str) -> Column:
     return bind(words, lambda found: F.concat(found, F.transform(found, lambda word: word.substr(1, STEM_LETTERS))))
 
 
+def _word_numbers(vocabulary: Sequence[str]) -> Column:
+    """The ascending places in the vocabulary of those ``words`` that it holds. Being letters, they need no escaping."""
+    listed = ", ".join(f"'{word}'" for word in vocabulary or [""])
+    known = f"array_distinct(filter(words, word -> word IN ({listed})))"
+    return F.expr(f"sort_array(transform({known}, word -> int(array_position(array({listed}), word)) - 1))")
+
+
 def _with_words(sample: DataFrame) -> DataFrame:
     return sample.select("ticket", "targets", F.array_distinct(_words("text")).alias("words"))
 

@@ -90,7 +90,7 @@ def certain_spans(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [(kind, *m.span()) for kind, rule, valid in kinds for m in re.finditer(rule, text or "") if valid(m[0])]
 
 
 def tokenizer_file(name):

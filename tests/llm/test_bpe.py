@@ -67,7 +67,8 @@ def test_documents_encode_like_tiktoken_and_decode_to_their_bytes(spark, ranks):
 def test_edits_and_appends_give_the_ids_of_the_changed_text(spark, codec):
     chance, texts = random.Random(0), tricky_texts(1_000)
     starts = [chance.randint(0, len(text)) for text in texts]
-    ends, new = [start + chance.randint(0, 3) for start in starts], [text[: chance.randint(0, 3)] for text in texts[::-1]]
+    ends = [start + chance.randint(0, 3) for start in starts]
+    new = [text[: chance.randint(0, 3)] for text in texts[::-1]]
     rows = codec.encode(spark.createDataFrame(pa.table({"text": texts, "start": starts, "end": ends, "new": new})))
     changed = codec.append(codec.edit(rows, F.col("start"), F.col("end"), F.col("new")), F.col("new"))
     for row in changed.collect():

@@ -115,7 +115,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, output):
     wordless = [(50, None, "aa"), (51, "12 34", None)]
     poor = [(60 + n, junk(n), "bb") for n in range(9)]
     copies = [clean[0], (70, clean[1][1] + " Thend.", "bb"), (None, *clean[2][1:])]
-    docs = documents(spark, [*clean, private, *wordless, *poor, *copies]).selectExpr("*", "bigint(len(text)) AS n_chars")
+    docs = documents(spark, [*clean, private, *wordless, *poor, *copies])
+    docs = docs.selectExpr("*", "bigint(len(text)) AS n_chars")
     docs = with_clashes(docs, "kept", "score", "spans", "piece", "component_id")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 

@@ -25,7 +25,8 @@ def embeddings(spark, rows):
 def test_components_of_chains_and_hubs_that_span_many_slabs(spark):
     chain = [(7 * n, 7 * n + 7) for n in range(300)]
     hub = [(10**6, 7 * n + 1) for n in range(300)]
-    others = [(7 * a + 2, 7 * b + 2) for a, b in np.random.default_rng(0).integers(-150, 150, (200, 2)).tolist() if a != b]
+    ends = 7 * np.random.default_rng(0).integers(-150, 150, (200, 2)) + 2
+    others = [(a, b) for a, b in ends.tolist() if a != b]
     pairs = chain + hub + others + chain[:9]
     found = connected_components(small_table(spark, pairs, "node bigint, other bigint"), slab_links=150)
     assert dict(by_id(found).values()) == brute_force.components({node for pair in pairs for node in pair}, pairs)

@@ -57,7 +57,8 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(lengths):
 
 def test_sequences_hold_every_token_once_and_are_nearly_full(spark):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, "a " * 127, "a " * 128, prose(0, 20_000), *(prose(n, chance.randint(1, 60)) for n in range(600))]
+    texts = [*ODD_TEXTS, "a " * 127, "a " * 128, prose(0, 20_000)]
+    texts += [prose(n, chance.randint(1, 60)) for n in range(600)]
     docs = with_clashes(documents(spark, enumerate(texts)), "piece", "length", "offset", "key")
     packed = Packer(capacity=128, shard_pieces=400).pack(docs, DocumentTokenizer.from_file(WORDS, 1)).collect()
     pieces = {}

@@ -1,7 +1,6 @@
 """The classifier chain. The abusive words are made up for the tests, apart from a few mild real ones."""
 
 import numpy as np
-import pytest
 
 from flowprep.llm.linear import Sparse, fit_logistic, sigmoid
 from flowprep.llm.toxicity import ChainLearner
@@ -21,7 +20,8 @@ def comment(n):
 
 def test_a_chain_finds_each_category_in_unseen_and_odd_texts(spark):
     rows = [(n, n % 4 == 0, n % 7 == 0, n % 4 == 0 or n % 7 == 0) for n in range(300)]
-    labels = small_table(spark, [*rows, rows[0], (300, None, True, True)], "doc_id long, rude boolean, menace boolean, toxic boolean")
+    rows += [rows[0], (300, None, True, True)]
+    labels = small_table(spark, rows, "doc_id long, rude boolean, menace boolean, toxic boolean")
     chain = ChainLearner().fit(documents(spark, [(n, comment(n)) for n in range(301)]), labels, labels.columns[1:])
     assert chain.links[-1].earlier_weights.min() > 0
 
