@@ -71,7 +71,7 @@ class Packer:
 
         def pack_shard(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by([("length", "descending"), ("key", "ascending"), ("piece", "ascending")])
-            numbers, offsets = sum_of_squares(shard["length"].to_numpy(), self.capacity)
+            numbers, offsets = pack_lengths(shard["length"].to_numpy(), self.capacity)
             sequence_ids = numbers * n_shards + shard["shard"].to_numpy()
             return pa.table({row: shard[row], "sequence_id": sequence_ids, "offset": offsets})
 
@@ -99,18 +99,35 @@ def sequences(placed: DataFrame, key: str = "doc_id") -> DataFrame:
     return gathered.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("parts.origin").alias("documents"))
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``sum_of_squares``, which is repeated on the bins that aren't full for as long as that saves a bin.
+
+    The rule opens bins to have gaps in stock for items still to come. Those that no item has filled by the end are
+    waste, so the repeats are thrifty.
+    """
+    bins, offsets = sum_of_squares(lengths, capacity)
+    while True:
+        loose = np.bincount(bins, lengths)[bins] < capacity
+        numbers = np.unique(bins[loose])
+        fewer, moved = sum_of_squares(lengths[loose], capacity, thrifty=True)
+        if fewer.max(initial=-1) + 1 >= len(numbers):
+            return bins, offsets
+        bins[loose], offsets[loose] = numbers[fewer], moved
+
+
+def sum_of_squares(lengths: np.ndarray, capacity: int, thrifty: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and its offset there.
 
     Each item goes where it leaves the smallest sum, over all gaps, of the squared number of open bins with that gap.
-    Full bins don't count. Among equal choices the tightest gap wins, and a new bin comes last.
+    Full bins don't count. Among equal choices the tightest gap wins, and a new bin comes last. If ``thrifty``, a new
+    bin is a choice only when no open one has room.
     """
     if not np.all((lengths >= 1) & (lengths <= capacity)):
         raise ValueError(f"Every length must lie between 1 and {capacity}")
     # How the sum changes when a bin leaves a gap and when one arrives at it. New bins leave the gap ``capacity``.
     unavailable = 1 << 30
     leaving, arriving = np.full(capacity + 1, unavailable, np.int32), np.ones(capacity + 1, np.int32)
-    leaving[capacity] = arriving[0] = 0
+    leaving[capacity], arriving[0] = unavailable // 2 if thrifty else 0, 0
     open_bins: dict[int, list[int]] = defaultdict(list)
     bins, offsets = np.zeros((2, len(lengths)), np.int64)
     n_bins = 0
