@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from flowprep.functions.names import quoted
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 128 * 2**20
@@ -30,6 +32,21 @@ def fetch_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def fetch_if_small(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
+    """All rows, or None if there are too many or they are too large. A task measures them before any is sent."""
+    size = sum(_size(F.col(quoted(field.name)), field.dataType) for field in rows.schema)
+    head = Window.partitionBy()
+    fits = (F.count("*").over(head) <= max_rows) & (F.sum(size).over(head) <= max_bytes)
+    fetched = rows.limit(max_rows + 1).withColumn("_fits", fits).where("_fits").drop("_fits").toArrow()
+    return fetched if fetched.num_rows or rows.isEmpty() else None
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """The rows as a broadcast table, or None if they exceed ``max_rows`` or ``BROADCAST_BYTES``."""
+    fetched = fetch_if_small(rows, max_rows, BROADCAST_BYTES)
+    return None if fetched is None else F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
@@ -38,9 +55,20 @@ def join_lookup(
     The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled, and a salt spreads
     each key over many tasks.
     """
-    head = lookup.limit(broadcast_rows + 1).toArrow()
-    if head.num_rows <= broadcast_rows and head.nbytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), key, how)
+    if (small := broadcast_if_small(lookup, broadcast_rows)) is not None:
+        return rows.join(small, key, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """At least the bytes that a value takes in Arrow."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_size(value[field.name], field.dataType) for field in kind), F.lit(0))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _size(item, kind.elementType))
+        return 8 + F.coalesce(elements, F.lit(0))
+    return F.lit(8)

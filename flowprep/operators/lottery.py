@@ -70,10 +70,11 @@ class Lottery:
         marks = {name: F.col(f"_{name}").isNotNull() & (F.col("_ticket") <= F.col(f"_{name}")) for name in quotas}
         return with_class_values(self._rows, self.by, **limits).withColumns(marks).drop("_ticket", *limits)
 
-    def draw(self, quotas: Quotas) -> DataFrame:
+    def draw(self, quotas: Quotas, in_order: bool = False) -> DataFrame:
         """Exactly the quota of each class, in a random order given as ``rank``, which counts from 1 per class.
 
-        Large quotas are numbered in buckets, each starting where the earlier ones end.
+        Large quotas are numbered in buckets, each starting where the earlier ones end. ``in_order`` deals the buckets
+        to tasks by range, so that the same shuffle leaves the rows of each class sorted by rank.
         """
         found = self._find_tickets(set(quotas.items()))
         limits = {group: found[group, n] for group, n in quotas.items() if n}
@@ -94,6 +95,8 @@ class Lottery:
             rows = rows.join(self._bucket_offsets(drawn(self._tickets)), [self.by, "_bucket"])
         else:
             rows = rows.withColumn("_offset", F.lit(0).cast("long"))
+        if in_order:
+            rows = rows.repartitionByRange("_bucket")
         in_bucket = F.row_number().over(Window.partitionBy(self.by, "_bucket").orderBy("_ticket"))
         return rows.select(*self._rows.drop("_ticket").columns, (F.col("_offset") + in_bucket).alias("rank"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprep.operators.classes import class_table, with_class_values
+from flowprep.operators.lookups import broadcast_if_small
 from flowprep.operators.lottery import Lottery, ticket
 from flowprep.runtime import MIN_ROWS_PER_TASK, task_count
 from flowprep.schema import BENIGN, SEED
@@ -110,7 +111,8 @@ def oversample(rows: DataFrame, by: str = "binary_label", seed: int = SEED) -> R
         if draws:
             pool = lottery.draw(short)
             # Few rows are each drawn very often, so they go to the draws instead of the draws to them.
-            pool = F.broadcast(pool) if sum(short.values()) <= _BROADCAST_POOL_ROWS else pool
+            if sum(short.values()) <= _BROADCAST_POOL_ROWS:
+                pool = broadcast_if_small(pool) or pool
             extras = pool.join(reduce(DataFrame.union, draws), [by, "rank"])
             copies = copies.unionByName(extras.drop("rank"))
         return Rebalanced(copies, lottery.sizes, dict.fromkeys(lottery.sizes, largest))
@@ -128,9 +130,9 @@ def count_copies(copies: DataFrame, grown: Sequence[Hashable], by: str = "binary
 
 
 def number_randomly(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``shuffle_no``, a random permutation of 1 to the number of rows."""
+    """Add ``shuffle_no``, a random permutation of 1 to the number of rows, and put the rows in that order."""
     with Lottery(rows.withColumn("_all", F.lit(0)), "_all", "shuffle", seed) as lottery:
-        return lottery.draw(lottery.sizes).drop("_all").withColumnRenamed("rank", "shuffle_no")
+        return lottery.draw(lottery.sizes, in_order=True).drop("_all").withColumnRenamed("rank", "shuffle_no")
 
 
 def mix(rows: DataFrame, n_rows: int, seed: int = SEED, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:

@@ -17,7 +17,7 @@ from flowprep.models.trees import Trees
 from flowprep.operators.classes import ClassCodes
 from flowprep.operators.clustering import Clustering
 from flowprep.operators.embedding import Embedding
-from flowprep.operators.lookups import small_table
+from flowprep.operators.lookups import fetch_if_small, small_table
 from flowprep.operators.projection import Projection
 from flowprep.operators.scaling import Scaler
 from flowprep.runtime import concurrently
@@ -159,11 +159,11 @@ def _save(folder: Folder, name: str, rows: Iterable[Sequence]) -> None:
 
 def _load(folder: Folder, name: str, order: str, model: str | None = None) -> pa.RecordBatch:
     rows = read_table(folder.spark, folder.location, name)
-    table = (rows.where(F.col("model") == model) if model else rows).limit(MAX_ROWS + 1).toArrow()
+    table = fetch_if_small(rows.where(F.col("model") == model) if model else rows, MAX_ROWS, MAX_BYTES)
+    if table is None:
+        raise ValueError(f"{folder.path(name)} is too large to be part of a model")
     if not table.num_rows:
         raise ValueError(f"{folder.path(name)} holds nothing" + (f" for model {model!r}" if model else ""))
-    if table.num_rows > MAX_ROWS or table.nbytes > MAX_BYTES:
-        raise ValueError(f"{folder.path(name)} is too large to be part of a model")
     return table.sort_by(order).combine_chunks().to_batches()[0]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from flowprep.models.deployed import DeployedModel
 from flowprep.operators.classes import ClassCodes, with_class_values
-from flowprep.operators.lookups import fetch_at_most, join_lookup
+from flowprep.operators.lookups import fetch_at_most, fetch_if_small, join_lookup
 from flowprep.plans import cleaning, evaluation, statistics
 from flowprep.runtime import checkpointed, job_folder, shared_folder
 from flowprep.sources import artifacts
@@ -47,6 +47,12 @@ def test_a_result_that_is_too_large_to_fetch_is_never_cut_short(spark):
         fetch_at_most(spark.range(4), 3, "numbers")
 
 
+def test_bytes_are_measured_before_rows_are_fetched(spark):
+    rows = spark.range(3).selectExpr("id", "array(struct(repeat('x', 1000), 1)) AS nested")
+    assert fetch_if_small(rows, 3, 4_000)["id"].to_pylist() == [0, 1, 2]
+    assert fetch_if_small(rows, 3, 3_000) is None and fetch_if_small(rows, 2, 4_000) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     rows = spark.range(900).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS key")

@@ -6,7 +6,7 @@ import pytest
 
 from flowprep.operators.sampling import count_copies, oversample
 from flowprep.plans import sampling
-from tests.support import by_row_id, matrix, summary, usable_flows
+from tests.support import by_row_id, matrix, setting, summary, usable_flows
 
 
 def assert_written(output, row_ids, flows):
@@ -93,3 +93,15 @@ def test_shuffle_is_a_permutation_unrelated_to_the_ids(spark, odd_tables, output
     assert sorted(numbers) == list(range(1, n_flows + 1))
     assert abs(np.corrcoef(numbers, range(n_flows))[0, 1]) < 5 / np.sqrt(n_flows)
     assert pd.read_parquet(output / "flows").shuffle_no.is_monotonic_increasing
+
+
+@pytest.mark.parametrize("partitions", [5, 8])
+def test_a_large_shuffled_table_is_written_in_its_order(spark, tmp_path, output, partitions):
+    pd.DataFrame({"row_id": range(50_000)}).to_parquet(tmp_path / "flows.parquet")
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", partitions),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        sampling.shuffle_flows(spark, str(tmp_path), output)
+    files = [pd.read_parquet(file, columns=["shuffle_no"]) for file in sorted((output / "flows").glob("*.parquet"))]
+    assert len(files) > 2 and list(pd.concat(files).shuffle_no) == list(range(1, 50_001))
