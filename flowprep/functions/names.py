@@ -42,6 +42,17 @@ def distinct_names(names: Column) -> Column:
     return F.transform(names, numbered)
 
 
+def column_names(headers: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Header names as columns of one table. Underscores are appended to those that would clash, as by case alone."""
+    names, used = [], {"", *(name.lower() for name in taken)}
+    for name in headers:
+        while name.lower() in used:
+            name += "_"
+        names.append(name)
+        used.add(name.lower())
+    return names
+
+
 def underscored(name: Column) -> Column:
     """A header name with underscores for spaces, which unites ``Flow ID`` and ``Flow_ID``."""
     return F.translate(name, " ", "_")

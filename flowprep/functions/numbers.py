@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from flowprep.functions.names import quoted
 
 # Spark's own cast is more lenient than a decimal number: it also reads '1.0d', '0x1p3' and tab-padded digits.
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"\A *+[+-]?{_DECIMAL} *+\z"
 _INFINITY = r"\A *+[+-]?(?:inf|Infinity) *+\z"
 _NOT_IN_NUMBERS = r"[^0-9eE+\-., ]++"
 
+# A field with the comma before it: a number too short to overflow, and anything that is text.
+_PLAIN_NUMBER_FIELD = r",-?[0-9]{1,99}+(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]{1,2})?(?![^,])"
+_TEXT_FIELD = rf",(?!(?:0|NaN| *+[+-]?(?:{_DECIMAL}|inf|Infinity) *+)(?![^,]))[^,]++"
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
@@ -44,6 +49,17 @@ def field_kind(field: Column) -> Column:
     )
 
 
+def non_finite(field: Column) -> Column:
+    """The value of a capture field that spells out NaN or an infinity; null for any other."""
+    return F.when((field == "NaN") | field.rlike(_INFINITY), field.try_cast("double"))
+
+
+def line_shape(line: Column) -> Column:
+    """A line with ``0`` for its plain numbers and ``x`` for its text. Shapes repeat, and no field changes kind."""
+    zeroed = F.regexp_replace(F.concat(F.lit(","), line), _PLAIN_NUMBER_FIELD, ",0")
+    return F.substr(F.regexp_replace(zeroed, _TEXT_FIELD, ",x"), F.lit(2))
+
+
 def strict_fields(line: Column) -> Column:
     """The comma-separated fields of a line, changed so that only decimal numbers survive a cast to double.
 

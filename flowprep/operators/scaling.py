@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowprep.functions.names import name_array
 from flowprep.functions.vectors import constant_array, double_literal
 
 
@@ -78,6 +79,18 @@ class Spread:
         return Scaler(tuple(features), self.mean, np.where(self.variance > 0, self.deviation, 1.0))
 
 
+def ranges_by_class(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per ``class_name`` and feature, the ``n_rows``, ``minimum``, ``maximum`` and ``mean`` of ``features``."""
+    vectors = rows.where(F.lit(bool(features))).withColumn("features", F.col("features").cast("array<double>"))
+    summary = Summarizer.metrics("count", "min", "max", "mean").summary(array_to_vector(F.col("features")))
+    names = {"min": "minimum", "max": "maximum", "mean": "mean"}
+    figures = (vector_to_array(F.col(f"summary.{metric}")).alias(name) for metric, name in names.items())
+    per_feature = F.inline(F.arrays_zip(name_array(features).alias("feature"), *figures))
+    classes = vectors.groupBy("class_name").agg(summary.alias("summary"))
+    spread = classes.select("class_name", F.col("summary.count").alias("n_rows"), per_feature)
+    return spread.select("class_name", "feature", "n_rows", *names.values())
+
+
 def drift(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Per feature, its statistics in the rows and the ``shift`` of its mean in units of the scaler's scale.
 

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprep.functions.labels import stripped
+from flowprep.functions.labels import class_name, stripped
+from flowprep.functions.names import column_names
 from flowprep.functions.vectors import packed, unpacked
-from flowprep.operators.capture_quality import column_profile, file_manifest, header_fields, row_accounts
-from flowprep.runtime import checkpointed, job_folder
+from flowprep.operators.capture_quality import (
+    column_profile,
+    feature_columns,
+    file_manifest,
+    header_fields,
+    row_accounts,
+)
+from flowprep.operators.classes import class_sizes
+from flowprep.operators.lookups import small_table
+from flowprep.operators.scaling import ranges_by_class
+from flowprep.runtime import checkpointed, job_folder, write_tables
 from flowprep.schema import FEATURE_TYPES, FEATURES, IDENTIFIERS
-from flowprep.sources.captures import file_headers, read_capture_lines, typed_rows
+from flowprep.sources.captures import file_headers, read_capture_lines, rows_by_header, typed_rows
 
 # Captures write times as day/month/year and a time of day. Casting the reordered text involves no time zone.
 _STARTED_AT = """try_cast(
@@ -43,22 +53,58 @@ def ingest_capture_files(spark: SparkSession, data_dir: str, output_dir: str | N
 def build_flow_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the capture files as ``flows.parquet``, so that the output folder can be the data folder of other jobs.
 
-    Each row gets a ``row_id`` from its file and line. A value that doesn't fit its column becomes null, and labels
-    stay as written. Returns the rows and the period loaded per label.
+    Each row gets a ``row_id`` from its file and line. Labels stay as written, as do infinities and NaN in double
+    columns. Text, and whatever a whole-number column cannot hold, becomes null; the row's ``nulled`` then names the
+    feature, and the summary counts these. Captures with none of the known features are refused. Returns the rows
+    and the period loaded per label.
     """
     lines = read_capture_lines(spark, data_dir)
-    rows = unpacked(typed_rows(lines, file_headers(lines)), FEATURES)
-    rows = rows.withColumn("started_at", F.expr(_STARTED_AT))
-    features = [
-        f"IF({name} = rint({name}), try_cast({name} AS bigint), NULL) AS {name}" if kind == "bigint" else name
-        for name, kind in FEATURE_TYPES.items()
+    headers = checkpointed(file_headers(lines))
+    if not headers.isEmpty() and set(feature_columns(headers)).isdisjoint(FEATURES):
+        raise ValueError(f"No header in {data_dir} names a known feature; clean_any_captures takes any names")
+    values = [
+        f"IF(readings[{at}] = rint(readings[{at}]), try_cast(readings[{at}] AS bigint), NULL)"
+        if kind == "bigint"
+        else f"readings[{at}]"
+        for at, kind in enumerate(FEATURE_TYPES.values())
     ]
+    rows = typed_rows(lines, headers, as_written=True).withColumn("started_at", F.expr(_STARTED_AT))
+    rows = rows.selectExpr("row_id", *IDENTIFIERS, *map("{} AS {}".format, values, FEATURES), "label", "filled")
+    lost = (f"IF(filled[{at}] AND {name} IS NULL, '{name}', NULL)" for at, name in enumerate(FEATURES))
+    rows = rows.withColumn("nulled", F.expr(f"array_compact(array({', '.join(lost)}))")).drop("filled")
     output = job_folder(spark, "build_flow_table", output_dir)
-    flows = output.write_table("flows.parquet", rows.selectExpr("row_id", *IDENTIFIERS, *features, "label"))
+    flows = output.write_table("flows.parquet", rows)
+    output.report(values_nulled=class_sizes(flows.select(F.explode("nulled").alias("feature")), "feature"))
     period = F.min("started_at").alias("first_started_at"), F.max("started_at").alias("last_started_at")
     return flows.groupBy("label").agg(F.count("*").alias("n_flows"), *period)
 
 
+def clean_any_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn any exporter's labelled captures into a numeric table, with whatever features their headers name.
+
+    Files without a label are skipped, and a row stays only if every feature of any file is a finite number in it.
+    Writes ``flows`` and ``features``, which gives each header's column. Returns the range and mean of each feature
+    per class, as written.
+    """
+    output = job_folder(spark, "clean_any_captures", output_dir)
+    lines = read_capture_lines(spark, data_dir)
+    headers = checkpointed(file_headers(lines))
+    labelled = headers.where("has_label")
+    features = feature_columns(labelled, naming=lambda header: header)
+    columns = column_names(features, taken=["class_name"])
+    valid = rows_by_header(lines, labelled, features).where("is_valid")
+    listing = zip(range(1, len(features) + 1), features, columns, strict=True)
+    tables = {
+        "flows": unpacked(valid.select(class_name().alias("class_name"), "features"), columns),
+        "features": small_table(spark, listing, "feature_no int, feature string, column_name string").coalesce(1),
+        "skipped_files": headers.where("NOT has_label").select("file_name"),
+    }
+    flows, _, skipped = write_tables(output, tables)
+    n_read, n_kept = labelled.agg(F.sum("n_rows")).first()[0] or 0, flows.count()
+    output.report(files_skipped=skipped.count(), rows_read=n_read, rows_invalid=n_read - n_kept)
+    return ranges_by_class(flows.select("class_name", packed(columns)), features)
+
+
 def capture_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a capture folder before loading it: each file's encoding, shape and fitness for training."""
     return file_manifest(read_capture_lines(spark, data_dir, suffix=""))

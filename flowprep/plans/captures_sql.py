@@ -90,6 +90,25 @@ FROM (
 GROUP BY label
 """
 
+FEATURE_RANGES_BY_CLASS = f"""
+WITH {_CELLS},
+labelled AS (SELECT file_name FROM headers WHERE is_csv AND clean_name = 'Label'),
+features AS (
+    SELECT DISTINCT clean_name FROM headers SEMI JOIN labelled USING (file_name)
+    WHERE clean_name <> 'Label' AND clean_name NOT IN {IDENTIFIER_HEADERS}
+),
+kept AS (
+    SELECT file_name, line_no, coalesce({stripped("max(written) FILTER (clean_name = 'Label')")}, 'nan') AS class_name
+    FROM cells SEMI JOIN labelled USING (file_name)
+    GROUP BY file_name, line_no
+    HAVING count(number) FILTER (clean_name IN (FROM features)) = (SELECT count(*) FROM features)
+)
+SELECT class_name, clean_name AS feature, count(*) AS n_rows,
+       min(number) AS minimum, max(number) AS maximum, avg(number) AS mean
+FROM cells JOIN kept USING (file_name, line_no) SEMI JOIN features USING (clean_name)
+GROUP BY ALL
+"""
+
 CAPTURE_FILE_MANIFEST = f"""
 WITH {_LINES_AND_HEADERS},
 shapes AS (

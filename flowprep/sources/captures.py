@@ -7,23 +7,26 @@ and then joined to its lines, so one scan serves any number of layouts and a lar
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprep.functions.labels import stripped
 from flowprep.functions.names import LABEL_HEADER, distinct_names, name_array, table_column, underscored
-from flowprep.functions.numbers import field_kind, is_finite, present, strict_fields, whole_number
+from flowprep.functions.numbers import field_kind, is_finite, non_finite, present, strict_fields, whole_number
 from flowprep.operators.lookups import join_lookup
-from flowprep.runtime import apply_defaults, pin_file_splits
+from flowprep.runtime import apply_defaults
 from flowprep.schema import FEATURES, IDENTIFIERS, NUMERIC_IDENTIFIERS
+from flowprep.sources.capture_files import CSV_SUFFIX, folder_lines
 from flowprep.sources.folders import Folder
 from flowprep.sources.tables import read_table
 
 UTF_8 = "utf-8"
 LATIN_1 = "latin-1"
-CSV_SUFFIX = ".csv"
+
+_ARCHIVE = "capture_lines.parquet"
 
 
 def read_capture_lines(spark: SparkSession, data_dir: str, suffix: str = CSV_SUFFIX) -> DataFrame:
@@ -31,43 +34,19 @@ def read_capture_lines(spark: SparkSession, data_dir: str, suffix: str = CSV_SUF
 
     A folder that holds a ``capture_lines`` table, an archive of such lines, is read from that table instead.
     """
-    if Folder(spark, data_dir).exists("capture_lines.parquet"):
+    folder = Folder(spark, data_dir)
+    if folder.exists(_ARCHIVE):
         return read_table(spark, data_dir, "capture_lines").where(F.col("file_name").endswith(suffix))
     apply_defaults(spark)
-    return number_lines(located_lines(spark.read.text(str(data_dir), pathGlobFilter=f"*{suffix}")))
-
+    return folder_lines(folder, suffix)
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The undecoded lines of a text source, batch or stream, with the file and the split they come from."""
-    # The metadata holds names as in a URL path, where a plus sign is no space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("raw_line"),
-    )
 
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 without moving them: a split starts where the earlier ones end.
-
-    The splits are measured in a scan of their own. A later scan that finds them changed fails.
-    """
-    pin_file_splits(located.sparkSession)
-    counted = located.withColumns(
-        {"counter": F.monotonically_increasing_id(), "split": F.concat_ws("/", "file_name", "split_start")}
-    )
-    splits = counted.groupBy("split", "file_name", "split_start").agg(
-        F.min("counter").alias("first"), F.count("*").alias("n_lines")
-    )
-    earlier = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("n_lines")
-    measured = splits.select("split", "first", "n_lines", earlier.alias("n_earlier"))
-    line_no = """IF(
-        counter - first BETWEEN 0 AND n_lines - 1,
-        n_earlier + counter - first + 1,
-        raise_error(file_name || ' or the spark.sql.files settings changed while the file was being read')
-    ) AS line_no"""
-    return join_lookup(counted, measured, "split", "left").selectExpr("file_name", line_no, "raw_line")
+def captures_digest(spark: SparkSession, data_dir: str) -> str:
+    """A short text that changes with the names and sizes of the files that ``read_capture_lines`` reads."""
+    folder = Folder(spark, data_dir)
+    patterns = (_ARCHIVE, f"{_ARCHIVE}/*") if folder.exists(_ARCHIVE) else (f"*{CSV_SUFFIX}",)
+    sizes = sorted(entry for pattern in patterns for entry in folder.file_sizes(pattern).items())
+    return hashlib.sha256(repr(sizes).encode()).hexdigest()
 
 
 def is_csv() -> Column:
@@ -98,11 +77,14 @@ def file_headers(lines: DataFrame, encoding: str | None = None) -> DataFrame:
     return headers.withColumn("has_label", F.array_contains("names", LABEL_HEADER)).drop("raw_line", "bare_names")
 
 
-def typed_rows(lines: DataFrame, headers: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def typed_rows(
+    lines: DataFrame, headers: DataFrame, features: Sequence[str] = FEATURES, as_written: bool = False
+) -> DataFrame:
     """The rows of the files in ``headers``, with their fields bound by column name.
 
     The result has ``file_name``, ``row_id``, the identifiers (``started_at`` still as text), the unstripped
     ``label``, ``features`` with nulls for unusable values, and ``is_valid`` for rows without such nulls.
+    ``as_written`` adds ``readings``, in which infinities and NaN survive, and ``filled``: which fields aren't empty.
     """
     layouts = _computed_once(headers, columns=F.transform("names", table_column)).select(
         "file_name",
@@ -117,6 +99,13 @@ def typed_rows(lines: DataFrame, headers: DataFrame, features: Sequence[str] = F
             return whole_number(_number_at(F.expr(f"identifier_places[{index}]"))).alias(name)
         return present(F.expr(f"get(fields, identifier_places[{index}])")).alias(name)
 
+    def reading(value: Column, place: Column) -> Column:
+        return F.coalesce(value, non_finite(F.get("fields", place)), _number_at(place))
+
+    extras = (
+        F.zip_with("features", "feature_places", reading).alias("readings"),
+        F.transform("feature_places", lambda place: F.get("fields", place) != "").alias("filled"),
+    )
     return _computed_once(_split_rows(lines, layouts), features=_finite_numbers_at("feature_places")).select(
         "file_name",
         "row_id",
@@ -124,6 +113,22 @@ def typed_rows(lines: DataFrame, headers: DataFrame, features: Sequence[str] = F
         present(F.get("fields", "label_place")).alias("label"),
         "features",
         F.forall("features", F.isnotnull).alias("is_valid"),
+        *([F.inline(F.array(F.struct(*extras)))] if as_written else []),
+    )
+
+
+def rows_by_header(lines: DataFrame, headers: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The ``label``, ``features`` and ``is_valid`` of ``typed_rows``, for features given by exact header names."""
+    layouts = headers.select(
+        "file_name",
+        "encoding",
+        _places(features, "names").alias("feature_places"),
+        _places([LABEL_HEADER], "names")[0].alias("label_place"),
+    )
+    return _computed_once(_split_rows(lines, layouts), features=_finite_numbers_at("feature_places")).select(
+        present(F.get("fields", "label_place")).alias("label"),
+        "features",
+        F.forall("features", F.isnotnull).alias("is_valid"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -50,6 +51,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in system.listStatus(path)]
 
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that a glob pattern matches, by name."""
+        system, path = self._resolve(pattern)
+        return {entry.getPath().getName(): entry.getLen() for entry in system.globStatus(path) or () if entry.isFile()}
+
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as written, which also cuts the lineage of ``rows``."""
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
@@ -66,6 +72,14 @@ class Folder:
     def write_lines(self, name: str, lines: Iterable[str]) -> None:
         self.write_bytes(name, "".join(f"{line}\n" for line in lines).encode())
 
+    def publish_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Write a new file so that a stream over the folder sees it whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}"
+        self.write_lines(draft, lines)
+        system, path = self._resolve(draft)
+        if not system.rename(path, self._resolve(name)[1]):
+            raise OSError(f"Cannot publish {self.path(name)}")
+
     def write_json(self, name: str, content: Any, indent: int | None = None) -> None:
         self.write_lines(name, [json.dumps(content, ensure_ascii=False, indent=indent)])
 

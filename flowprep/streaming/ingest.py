@@ -1,19 +1,33 @@
-"""Keep a clean flow table up to date as capture files land in a folder."""
+"""Keep a clean flow table up to date as capture files land in a folder.
+
+A capture may land as one file, or in parts that many writers produce side by side. Parts go to
+``_DELIVERY/file_name=NAME/``, where their names sort in the order of their lines. Once they are all there, a file
+``*.ready`` with the line ``_DELIVERY`` announces them.
+"""
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowprep.functions.labels import class_name
 from flowprep.functions.vectors import unpacked
+from flowprep.operators.lookups import fetch_at_most
 from flowprep.runtime import checkpointed, job_folder
 from flowprep.schema import FEATURES
-from flowprep.sources.captures import file_headers, is_csv, located_lines, number_lines, typed_rows
+from flowprep.sources.capture_files import HIDDEN_CAPTURES, hidden_lines, located_lines, number_lines
+from flowprep.sources.captures import file_headers, is_csv, typed_rows
+from flowprep.sources.folders import Folder
 from flowprep.sources.tables import FILES_PER_BATCH, file_stream
 from flowprep.streaming.sinks import AppendTable, run_stream
 
+READY_SUFFIX = ".ready"
+MAX_ANNOUNCEMENTS = 100_000
+
 _FLOWS = ", ".join(["file_name string", *(f"{name} double" for name in FEATURES), "class_name string"])
 _FILES = "file_name string, skipped boolean, n_rows bigint, n_loaded bigint, n_invalid bigint"
 
@@ -31,23 +45,48 @@ def watch_capture_folder(
     rows and the total duration loaded so far per file and class.
     """
     output = job_folder(spark, "watch_capture_folder", output_dir)
+    landing, notices = Folder(spark, str(data_dir)), output / "announced"
     flows = AppendTable(output / "flows", StructType.fromDDL(_FLOWS))
     files = AppendTable(output / "files", StructType.fromDDL(_FILES))
 
     def load(batch: DataFrame, number: int) -> None:
-        lines = number_lines(batch)
+        lines = number_lines(_with_announced(batch, landing))
         headers = checkpointed(file_headers(lines).withColumn("skipped", ~(is_csv() & F.col("has_label"))))
         valid = typed_rows(lines, headers.where("NOT skipped")).where("is_valid")
         clean = valid.select("file_name", "features", class_name().alias("class_name"))
         loaded = flows.append(unpacked(clean, FEATURES), number)
         files.append(_file_fates(headers, loaded), number)
 
-    text = file_stream(spark, files_per_batch).text(str(data_dir))
-    run_stream(located_lines(text), output, load, "append", every)
+    notices.write_lines("_landing", [landing.location])
+    _announce_hidden(landing, notices)
+    reader = file_stream(spark, files_per_batch)
+    landed, announced = (located_lines(reader.text(folder.location)) for folder in (landing, notices))
+    run_stream(landed.union(announced), output, load, "append", every, partial(_announce_hidden, landing, notices))
     totals = (F.count("*").alias("n_rows"), F.sum("duration_us").alias("total_duration_us"))
     return flows.read().groupBy("file_name", "class_name").agg(*totals)
 
 
+def _announce_hidden(landing: Folder, notices: Folder) -> None:
+    """Announce, once each, the captures whose names hide them from the stream."""
+    for name in landing.file_sizes(HIDDEN_CAPTURES):
+        notice = hashlib.sha256(name.encode()).hexdigest() + READY_SUFFIX
+        if not notices.exists(notice):
+            notices.publish_lines(notice, [name])
+
+
+def _with_announced(located: DataFrame, landing: Folder) -> DataFrame:
+    """The lines of a batch, with each announcement replaced by the lines of the file or delivery that it names."""
+    is_notice = F.col("part").endswith(READY_SUFFIX)
+    announcements = located.where(is_notice).selectExpr("string(raw_line) AS name").where("name != ''")
+    names = {row.name for row in fetch_at_most(announcements, MAX_ANNOUNCEMENTS, "announcements in one batch")}
+    files = {name: size for name, size in landing.file_sizes(HIDDEN_CAPTURES).items() if name in names}
+    parts = landing.spark.read.schema("value string, file_name string")
+    sources = [located_lines(parts.text(landing.path(name))) for name in sorted(names - files.keys())]
+    if files:
+        sources.append(hidden_lines(landing, files))
+    return reduce(DataFrame.union, sources, located.where(~is_notice))
+
+
 def _file_fates(headers: DataFrame, loaded: DataFrame) -> DataFrame:
     counts = loaded.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
     fates = headers.select("file_name", "skipped", "n_rows").join(counts, "file_name", "left").fillna(0)

@@ -16,14 +16,29 @@ from pyspark.sql.types import LongType, StructField, StructType
 from flowprep.operators.lookups import small_table
 from flowprep.sources.folders import Folder
 
+_POLL_SECONDS = 30
+
 
 def run_stream(
-    rows: DataFrame, output: Folder, on_batch: Callable[[DataFrame, int], None], mode: str, every: str | None
+    rows: DataFrame,
+    output: Folder,
+    on_batch: Callable[[DataFrame, int], None],
+    mode: str,
+    every: str | None,
+    meanwhile: Callable[[], None] = lambda: None,
 ) -> None:
-    """Feed a stream to ``on_batch`` until it has caught up, or for good at an interval such as ``"30 seconds"``."""
+    """Feed a stream to ``on_batch`` until it has caught up, or for good at an interval such as ``"30 seconds"``.
+
+    ``meanwhile`` is called now and then for as long as the stream runs.
+    """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", output.path("checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(on_batch).start().awaitTermination()
+    query = writer.foreachBatch(on_batch).start()
+    try:
+        while not query.awaitTermination(_POLL_SECONDS):
+            meanwhile()
+    finally:
+        query.stop()
 
 
 def batch_name(number: int) -> str:
@@ -50,7 +65,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return _read_batches(self.folder, self.schema).drop("batch")
+        return _read_batches(self.folder, self.schema, batch_numbers(self.folder)).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -69,24 +84,26 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Write the changed rows of a batch."""
         if number and number % self.snapshot_every == 0:
-            since_snapshot = F.col("batch").between(number - self.snapshot_every, number - 1)
-            earlier = _read_batches(self.folder, self.schema).where(since_snapshot)
+            earlier = _read_batches(self.folder, self.schema, range(number - self.snapshot_every, number))
             rows = self._newest(rows.withColumn("batch", F.lit(number)).unionByName(earlier))
         self.folder.write_table(batch_name(number), rows)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshots = (number for number in batch_numbers(self.folder) if number % self.snapshot_every == 0)
+        numbers = batch_numbers(self.folder)
+        snapshots = (number for number in numbers if number % self.snapshot_every == 0)
         start = next((number for number in snapshots if (self.folder / batch_name(number)).exists("_SUCCESS")), 0)
-        return self._newest(_read_batches(self.folder, self.schema).where(F.col("batch") >= start))
+        return self._newest(_read_batches(self.folder, self.schema, [number for number in numbers if number >= start]))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "batch")
         return versions.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
 
-def _read_batches(folder: Folder, schema: StructType) -> DataFrame:
+def _read_batches(folder: Folder, schema: StructType, numbers: Sequence[int]) -> DataFrame:
+    """The rows of the given batches. The files of the others aren't even listed."""
     numbered = StructType([*schema, StructField("batch", LongType())])
-    if not folder.exists():
+    if not numbers:
         return small_table(folder.spark, [], numbered)
-    return folder.spark.read.schema(numbered).parquet(folder.location)
+    paths = (folder.path(batch_name(number)) for number in numbers)
+    return folder.spark.read.schema(numbered).option("basePath", folder.location).parquet(*paths)

@@ -1,5 +1,6 @@
 """Real folders of capture files. All file contents are made up for the tests."""
 
+import math
 from datetime import datetime
 
 import pandas as pd
@@ -7,6 +8,7 @@ import pytest
 
 from flowprep.operators.capture_quality import feature_columns
 from flowprep.plans import captures, captures_sql
+from flowprep.sources import capture_files as capture_file_reader
 from flowprep.sources.captures import LATIN_1, complete_records, file_headers, read_capture_lines, typed_rows
 from flowprep.sources.tables import read_table
 from tests.odd_tables import INFINITE_FIELDS, MISSING_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
@@ -78,16 +80,52 @@ def test_complete_records_need_every_column_and_compare_numbers_by_value(spark,
     assert sorted(map(tuple, records)) == [(" y ", [1], ["seven"]), ("x", [1], ["7.0"]), ("x", [1], ["7.0"])]
 
 
-def test_the_built_flow_table_feeds_the_other_jobs(spark, tmp_path, output):
-    rows = "7/3/2024 3:05,12,.5, x \n31/02/2024 10:00:00,1.5,inf,y\n2024,1e30,1,z\n"
+def test_the_built_flow_table_keeps_what_it_can_and_reports_the_rest(spark, tmp_path, output):
+    rows = "7/3/2024 3:05,12,.5, x \n31/02/2024 10:00:00,1.5,inf,y\n2024,1e30,1,z\n,,-1e999,z2\n,3,abc,z3\n,4,NaN,z4\n"
     landing = write_files(tmp_path / "captures", {"day.csv": f"Timestamp,Duration Us,Gap Mean,Label\n{rows}"})
     captures.build_flow_table(spark, landing, output)
     flows = read_table(spark, str(output), "flows").orderBy("label")
-    assert flows.select("started_at", "duration_us", "gap_mean", "label").collect() == [
+    *others, last = flows.select("started_at", "duration_us", "gap_mean", "label").collect()
+    assert others == [
         (datetime(2024, 3, 7, 3, 5), 12, 0.5, " x "),
-        (None, None, None, "y"),
+        (None, None, math.inf, "y"),
         (None, None, 1.0, "z"),
+        (None, None, -math.inf, "z2"),
+        (None, 3, None, "z3"),
     ]
+    assert math.isnan(last.gap_mean)
+    assert summary(output) == {"values_nulled": {"duration_us": 2, "gap_mean": 1}}
+
+
+def test_captures_without_any_known_feature_make_no_flow_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="names a known feature"):
+        captures.build_flow_table(spark, write_files(tmp_path, {"day.csv": "Octets,Label\n1,x\n"}))
+
+
+def test_any_feature_names_are_cleaned_even_if_they_differ_only_in_case(spark, tmp_path, output):
+    files = {
+        "1.csv": "Flow ID, a.b/s ,A.B/S,class_name,class_name,Label\nf,1,2,3,4, x\nf,1,inf,3,4,x\nf,5,6,7,8,\n",
+        "2.csv": "Label,class_name,A.B/S,class_name,a.b/s\nx,13,12,14,11\n",
+        "lacking.csv": "a.b/s,Label\n1,x\n",
+        "unlabelled.csv": "Other\n1\n",
+    }
+    found = captures.clean_any_captures(spark, write_files(tmp_path / "captures", files), output).collect()
+    names = ["a.b/s", "A.B/S", "class_name", "class_name.1"]
+    assert set(found) == {
+        *(("x", name, 2, low, low + 10, low + 5) for low, name in enumerate(names, start=1)),
+        *(("nan", name, 1, value, value, value) for value, name in enumerate(names, start=5)),
+    }
+    assert list(pd.read_parquet(output / "features").feature) == names
+    assert summary(output) == {"files_skipped": 1, "rows_read": 5, "rows_invalid": 2}
+
+
+@pytest.mark.parametrize("split_bytes", [7, 1_000])
+def test_files_that_spark_hides_are_read_like_any_other(spark, tmp_path, monkeypatch, split_bytes):
+    content = b"\xef\xbb\xbfA,B\r\n1,2\n\n3,a long field \xe9\r\n123456\n5,6"
+    monkeypatch.setattr(capture_file_reader, "HIDDEN_SPLIT_BYTES", split_bytes)
+    landing = write_files(tmp_path, dict.fromkeys(["plain.csv", "_site.csv", ".site.csv", "_SUCCESS"], content))
+    lines = read_capture_lines(spark, landing).toPandas().pivot(index="line_no", columns="file_name", values="raw_line")
+    assert lines.to_dict("list") == dict.fromkeys(["plain.csv", "_site.csv", ".site.csv"], content[3:].splitlines())
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):

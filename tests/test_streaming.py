@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from flowprep.operators.lookups import small_table
 from flowprep.plans import captures_sql, scoring_sql
+from flowprep.schema import FEATURES
 from flowprep.streaming import alerts, alerts_sql, ingest, learning, monitoring, monitoring_sql, sinks
 from tests.odd_tables import write_parts
 from tests.support import assert_matches_sql, by_row_id, capture_files, roc_area, run_sql, summary, write_files
@@ -102,6 +103,24 @@ def test_each_capture_file_is_loaded_once(spark, odd_tables, tmp_path, output):
     assert fates.n_invalid[audit.index].to_dict() == audit.n_invalid.to_dict()
 
 
+def test_hidden_names_and_a_dominant_file_in_parts_lose_no_row(spark, tmp_path, output):
+    def lines(first, last):
+        return "".join(f"{number}{',1' * (len(FEATURES) - 1)},x\n" for number in range(first, last))
+
+    def loaded():
+        return {row.file_name: row[2:] for row in ingest.watch_capture_folder(spark, landing, output).collect()}
+
+    landing, header = tmp_path / "landing", f"{','.join(FEATURES)},Label\n"
+    parts = {f"part-{part}.txt": header * (part == 0) + lines(100 * part, 100 * part + 100) for part in range(9)}
+    write_files(landing / "_night" / "file_name=_large.csv", parts)
+    write_files(landing, {"_site.csv": header + lines(0, 3)})
+    assert loaded() == {"_site.csv": (3, 3)}
+    write_files(landing, {".site.csv": header + lines(0, 2), "plain.csv": header + lines(5, 6)})
+    write_files(landing, {"night.ready": "_night\n"})
+    stop_before_commit(ingest, loaded)
+    assert loaded() == {"_site.csv": (3, 3), ".site.csv": (2, 1), "plain.csv": (1, 5), "_large.csv": (900, 404_550)}
+
+
 def test_incremental_detector_is_the_same_for_any_batches_and_learns_none_twice(spark, plain_tables, tmp_path, output):
     at_once, feed = by_row_id(learning.learn_from_stream(spark, plain_tables)), tmp_path / "feed"
     write_parts(pq.read_table(Path(plain_tables, "flows.parquet")), feed / "flows.parquet", 3)
