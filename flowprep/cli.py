@@ -25,6 +25,7 @@ from flowprep.plans import (
     curves,
     evaluation,
     preparation,
+    prepared,
     sampling,
     scoring,
     statistics,
@@ -36,7 +37,7 @@ from flowprep.streaming import alerts, ingest, learning, monitoring
 Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (captures, cleaning, sampling, statistics, components, preparation, component_sets)
-_MODEL_MODULES = (training, comparison, scoring, evaluation, curves)
+_MODEL_MODULES = (training, prepared, comparison, scoring, evaluation, curves)
 _STREAM_MODULES = (ingest, alerts, monitoring, learning)
 
 # The options that many jobs share. A job's own description explains its others.
@@ -116,7 +117,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _parsing(default: Any) -> dict[str, Any]:
-    """How to parse an option, judging by its default: pick keys of a mapping, or change settings of a learner."""
+    """How to parse an option, going by its default: pick keys of a mapping, or change settings of a learner."""
     if default is None:
         return {}
     if isinstance(default, bool):

@@ -25,6 +25,11 @@ def write_csv_set(folder: Folder, name: str, rows: DataFrame) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder.path(name))
 
 
+def csv_set_header(folder: Folder, name: str) -> list[str]:
+    """The column names of a CSV set."""
+    return folder.spark.read.options(**_DIALECT).csv(folder.path(name)).columns
+
+
 def read_csv_set(folder: Folder, name: str, schema: StructType | str) -> DataFrame:
     """Read a CSV set. A header that differs from the schema or a malformed row fails the job.
 

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprep.functions.names import quoted
 from flowprep.functions.vectors import packed, unpacked
 from flowprep.operators.classes import ClassCodes
-from flowprep.operators.splitting import Split
-from flowprep.runtime import concurrently, pin_file_splits
-from flowprep.sources.csv_sets import read_csv_set, write_csv_set
+from flowprep.operators.splitting import Split, stratified_split
+from flowprep.runtime import checkpointed, concurrently
+from flowprep.sources.csv_sets import csv_set_header, read_csv_set, write_csv_set
 from flowprep.sources.folders import Folder
 
 # The name of the label column in each kind of set.
@@ -81,16 +82,31 @@ class ModelSet:
         layout = folder.find_json(_LAYOUT)
         return cls(folder, **layout) if layout else None
 
+    @classmethod
+    def open(cls, folder: Folder) -> ModelSet:
+        """The sets as their files are now: the header names the features, and the rows are counted anew."""
+        if (sets := cls.find(folder)) is None:
+            raise FileNotFoundError(f"{folder.location} holds no finished train and test sets")
+        header = csv_set_header(folder, "train")
+        sets = replace(sets, features=[name for name in header[sets.has_ids :] if name != sets.label])
+        n_train, n_test = concurrently(folder.spark, sets.read("train").count, sets.read("test").count)
+        return replace(sets, n_train=n_train, n_test=n_test)
+
+    def split_anew(self, folder: Folder, test: Fraction, seed: int) -> ModelSet:
+        """Pool both sets and write them to another folder, with ``test`` of each class held out."""
+        pooled = self.read("train").union(self.read("test")).withColumn("row_id", F.xxhash64("split", "row_id"))
+        split = stratified_split(checkpointed(pooled.drop("split")), "label", test, seed=seed)
+        return self.write(folder, split, self.features, self.label, self.classes, has_ids=True, combined=False)
+
     @property
     def classes(self) -> ClassCodes:
         return ClassCodes(tuple(self.class_names))
 
     def read(self, part: str) -> DataFrame:
         """One set as ``(row_id, label, split, features)``. Rows without an id get one from their place in it."""
-        pin_file_splits(self.folder.spark)
         fields = [*(f"{quoted(name)} double" for name in self.features), f"{quoted(self.label)} int"]
         rows = read_csv_set(self.folder, part, ", ".join(["row_id bigint", *fields] if self.has_ids else fields))
-        row_id = F.col("row_id") if self.has_ids else F.monotonically_increasing_id()
+        row_id = F.col("row_id") if self.has_ids else _place_in_files()
         return rows.select(
             row_id.alias("row_id"), F.col(self.label).alias("label"), F.lit(part).alias("split"), packed(self.features)
         )
@@ -98,3 +114,13 @@ class ModelSet:
     def read_both(self) -> DataFrame:
         """The train and the test rows as ``(label, split, features)``."""
         return self.read("train").union(self.read("test")).drop("row_id")
+
+
+def _place_in_files() -> Column:
+    """An id from a row's file and line, which is the same however a cluster cuts the files and in every rerun.
+
+    The files are short, so one task can number each.
+    """
+    file = F.regexp_replace("_metadata.file_name", "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+    in_file = Window.partitionBy(file).orderBy("_metadata.file_block_start", F.monotonically_increasing_id())
+    return F.xxhash64(file, F.row_number().over(in_file))
