@@ -56,6 +56,17 @@ class BytePairCodec:
 
         return rows.withColumn("decoded", F.arrow_udf(compute, "binary")(quoted(ids)))
 
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``ids`` and what they are ``decoded`` to, with one Python worker per task instead of two."""
+
+        def compute(texts: pa.Array) -> Fields:
+            coder = _coder(self.ranks)
+            ids, offsets = coder.encode(texts)
+            content, starts = coder.decode(ids)
+            return {"ids": list_runs(ids, offsets), "decoded": binary_runs(content, starts[offsets])}
+
+        return with_text_fields(docs, text, compute, "ids array<int>, decoded binary", CHUNK_BYTES)
+
     def edit(self, rows: DataFrame, start: Column, end: Column, new: Column, ids: str = "ids") -> DataFrame:
         """Change ``ids`` as if ``new`` had replaced the text's code points from ``start`` to ``end``, counted from 0.
 

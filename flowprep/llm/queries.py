@@ -50,9 +50,8 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, with checksums of the ids and the bytes."""
-    codec = BytePairCodec.from_file(ranks)
-    encoded = codec.encode(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
-    return codec.decode(encoded).select(
+    coded = BytePairCodec.from_file(ranks).round_trip(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -24,6 +24,10 @@ CHUNK_BYTES = 1 << 18
 # Each text is charged so much more, which bounds the rows of a chunk of empty texts.
 _ROW_BYTES = 64
 
+# A worker holds the results of a whole batch, so batches get this limit unless the session has one.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 Fields = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -44,6 +48,8 @@ def with_text_fields(
 ) -> DataFrame:
     """Add the ``columns`` that ``compute`` makes of each chunk of texts. Only the text leaves the JVM."""
     ship_package(docs.sparkSession)
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     struct = to_arrow_type(schema)
 
