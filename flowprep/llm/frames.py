@@ -65,7 +65,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     ``MIN_HEAVY_ROWS`` rows or at most one in ``MAX_HEAVY_KEYS`` of them.
     """
     heaviest = lookup.where(F.col("n_rows") >= MIN_HEAVY_ROWS).orderBy(F.desc("n_rows"), key).limit(MAX_HEAVY_KEYS)
-    heavy = F.broadcast(heaviest)
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(heaviest.toArrow(), heaviest.schema))
     others = rows.join(heavy, key, "left_anti").join(lookup, key, "left")
     return others.unionByName(rows.join(heavy, key)).drop("n_rows")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,8 +16,8 @@ from flowprep.runtime import ship_package
 
 LINKS = "node bigint, other bigint"
 
-# A task contracts about so many links at a time, which bounds its memory.
-SLAB_LINKS = 1_000_000
+# A task contracts at most so many links at a time, which bounds its memory.
+SLAB_LINKS = 250_000
 
 
 def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -48,11 +49,13 @@ def connected_components(links: DataFrame, slab_links: int = SLAB_LINKS) -> Data
     links = stored(links.select("node", "other").where("node != other"), "links")
     components = links.select("node", F.col("other").alias("root")).limit(0)
     levels = []
-    while not links.isEmpty():
+    while n_links := links.count():
         in_order = F.xxhash64(F.lit(len(levels)), "node") < F.xxhash64(F.lit(len(levels)), "other")
         ends = F.when(in_order, F.array("node", "other")).otherwise(F.array("other", "node"))
         dealt = links.select(ends[0].alias("node"), ends[1].alias("other")).distinct().orderBy("node", "other")
-        contracted = dealt.mapInArrow(partial(_contract, slab_links), LINKS)
+        # Neighbouring ranges are joined into full slabs, because every thin one leaves more for the next level.
+        slabs = dealt.coalesce(math.ceil(n_links / slab_links))
+        contracted = slabs.mapInArrow(partial(_contract, slab_links), LINKS)
         # A node has at most one root per slab.
         level = stored(contracted.groupBy("node").agg(F.collect_set("other").alias("roots")), "contraction")
         levels.append(level.select("node", F.array_min("roots").alias("via")))
@@ -79,4 +82,5 @@ def _contract(slab_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         while sum(map(len, slab)) < slab_links and (batch := next(batches, None)) is not None:
             slab.append(batch)
         table = pa.Table.from_batches(slab)
-        yield stars(table["node"].to_numpy(), table["other"].to_numpy())
+        for start in range(0, len(table), slab_links):
+            yield stars(*(column.to_numpy() for column in table.slice(start, slab_links).columns))
