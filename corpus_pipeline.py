@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from flowprep.llm.frames import keep_passing, spare_name
 from flowprep.llm.language import LanguageLearner
+from flowprep.llm.packing import Packer
 from flowprep.llm.pii import mask_personal_data
 from flowprep.llm.quality_rules import drop_low_quality
-from flowprep.llm.queries import packing_plan
+from flowprep.llm.queries import PACKING_END_ID, PACKING_TOKENIZER
 from flowprep.llm.simhash import SimHash
+from flowprep.llm.tokenizing import DocumentTokenizer
 from flowprep.runtime import job_folder
 from flowprep.sources.folders import Folder
 
@@ -43,8 +45,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 tokens, and return each piece with its sequence and offset."""
-    return packing_plan(docs)
+    """Pack every row into sequences of 4,096 tokens, and return each piece with its ids, sequence and offset."""
+    packer = Packer()
+    pieces = packer.cut(docs, DocumentTokenizer.from_file(PACKING_TOKENIZER, PACKING_END_ID))
+    return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

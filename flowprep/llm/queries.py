@@ -100,7 +100,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer: str = PACKING_TOKENIZER, end_id: int = PACKING_END_ID
 ) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and say where each piece lies, with a checksum of its ids."""
-    return packing_plan(_table(spark, data_dir, "documents"), tokenizer, end_id)
+    packer = Packer()
+    pieces = packer.cut(_table(spark, data_dir, "documents"), DocumentTokenizer.from_file(tokenizer, end_id))
+    return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_files(
@@ -121,13 +123,6 @@ def embedding_groups(spark: SparkSession, data_dir: str, min_cosine: float = 0.9
     return CollisionCounting(min_cosine).groups(_table(spark, data_dir, "embeddings"))
 
 
-def packing_plan(docs: DataFrame, tokenizer: str = PACKING_TOKENIZER, end_id: int = PACKING_END_ID) -> DataFrame:
-    """Where each piece of the documents lies. The ids are reduced to a checksum before anything is stored."""
-    packer = Packer()
-    pieces = packer.cut(docs, DocumentTokenizer.from_file(tokenizer, end_id))
-    return packer.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
     return spark.read.parquet(Folder(spark, data_dir).path(f"{name}.parquet"))
