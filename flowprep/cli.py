@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ Job = Callable[..., DataFrame]
 _BATCH_MODULES = (captures, cleaning, sampling, statistics, components, preparation, component_sets)
 _MODEL_MODULES = (training, prepared, comparison, scoring, evaluation, curves)
 _STREAM_MODULES = (ingest, alerts, monitoring, learning)
+JOB_MODULES = (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
 
 # The options that many jobs share. A job's own description explains its others.
 _HELP = {
@@ -49,23 +51,24 @@ _HELP = {
 }
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """All jobs of the modules by name."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="flowprep", description="Prepare, model, score and evaluate network flows.")
+    parser = argparse.ArgumentParser(prog="flowprep", description="Run one job on a folder of data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder of tables or capture files to read")
         for parameter in _options(job):
             parsing = {"help": _HELP.get(parameter.name), **_parsing(parameter.default)}
@@ -79,13 +82,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def job_options(arguments: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the job that the parsed arguments name."""
-    options = _options(jobs()[arguments.job])
+    options = _options(arguments.function)
     return {option.name: _value(getattr(arguments, option.name), option.default) for option in options}
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name, and write or print what it returns."""
-    result = jobs()[arguments.job](spark, arguments.data_dir, **job_options(arguments))
+    result = arguments.function(spark, arguments.data_dir, **job_options(arguments))
     if arguments.result:
         result.write.parquet(arguments.result)
         result = spark.read.parquet(arguments.result)
@@ -93,9 +96,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in a session of its own."""
-    parser = build_parser()
+    parser = build_parser(modules)
     arguments = parser.parse_args(argv)
     try:
         job_options(arguments)

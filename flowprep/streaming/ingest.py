@@ -81,7 +81,9 @@ def _with_announced(located: DataFrame, landing: Folder) -> DataFrame:
     names = {row.name for row in fetch_at_most(announcements, MAX_ANNOUNCEMENTS, "announcements in one batch")}
     files = {name: size for name, size in landing.file_sizes(HIDDEN_CAPTURES).items() if name in names}
     parts = landing.spark.read.schema("value string, file_name string")
-    sources = [located_lines(parts.text(landing.path(name))) for name in sorted(names - files.keys())]
+    deliveries = (landing / name for name in sorted(names - files.keys()))
+    filled = (folder for folder in deliveries if any(name.startswith("file_name=") for name in folder.names()))
+    sources = [located_lines(parts.text(folder.location)) for folder in filled]
     if files:
         sources.append(hidden_lines(landing, files))
     return reduce(DataFrame.union, sources, located.where(~is_notice))
