@@ -78,7 +78,7 @@ def ticket(*columns: str | Column) -> Column:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_rows: int, key: str, text: str
 ) -> DataFrame:
-    """At most ``max_rows`` distinct labelled texts, as ``ticket``, ``text`` and the array ``targets`` of 0 and 1.
+    """The distinct texts of at most ``max_rows`` labels, as ``ticket``, ``text`` and the array ``targets`` of 0 and 1.
 
     The draw is made among the labels, which are then few enough to broadcast, so only drawn texts are shuffled.
     Labels with a null or without a document are left out, and copies of a text with equal labels count once.

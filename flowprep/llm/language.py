@@ -20,6 +20,7 @@ from flowprep.llm.arrays import flat_lists, list_runs, offsets_of, owners, place
 from flowprep.llm.frames import stored, ticket
 from flowprep.llm.texts import Fields, code_points, letter_table, surrounded, text_chunks, whole_text, with_text_fields
 from flowprep.runtime import ship_package
+from flowprep.sources.folders import Folder
 
 UNDETERMINED = "und"
 
@@ -32,6 +33,7 @@ MAX_LANGUAGES = 256
 # One in so many examples of each language is set aside to find the temperature.
 CALIBRATION_STEP = 5
 
+_MODEL = "languages.json"
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -59,6 +61,15 @@ class LanguageModel:
         columns = "lang_pred string, score double, kept boolean"
         return with_text_fields(docs, text, lambda texts: model.value._classify(texts, min_score), columns)
 
+    def save(self, folder: Folder) -> None:
+        folder.write_json(_MODEL, {name: np.asarray(value).tolist() for name, value in vars(self).items()})
+
+    @classmethod
+    def load(cls, folder: Folder) -> LanguageModel:
+        saved = folder.read_json(_MODEL)
+        idf, weights = (np.array(saved[name], np.float32) for name in ("idf", "weights"))
+        return cls(tuple(saved["languages"]), idf, np.array(saved["buckets"], int), weights, saved["temperature"])
+
     def _classify(self, texts: pa.Array, min_score: float) -> Fields:
         buckets, counts, sizes = count_ngrams(texts)
         lettered = sizes > 0
@@ -68,7 +79,8 @@ class LanguageModel:
         row_of_bucket[self.buckets] = np.arange(len(self.buckets))
         rows = row_of_bucket[buckets]
         used = rows >= 0
-        terms = self.weights[rows[used]].T * tf_idf(buckets, counts, sizes, self.idf)[used]
+        weights = self.weights.reshape(-1, len(self.languages))[rows[used]]
+        terms = weights.T * tf_idf(buckets, counts, sizes, self.idf)[used]
         doc = owners(sizes)[used]
         margins = np.column_stack([np.bincount(doc, language, len(texts)) for language in terms])
         scores = np.exp(_log_softmax(margins / self.temperature).max(axis=1)) * lettered
@@ -106,6 +118,7 @@ class LanguageLearner:
         return self._fit_sample(self._sample(labelled, sizes), idf)
 
     def _sample(self, labelled: DataFrame, sizes: dict[str, int]) -> pa.Table:
+        """The n-gram counts of the drawn texts. Each language's quota has its ``turn`` spread evenly from 0 to 1."""
         quota = self.max_examples / max(1, len(sizes))
         excess = F.create_map(*(F.lit(cell) for name, size in sizes.items() for cell in (name, size / quota)))
         turn = ticket("text", "lang") * F.greatest(excess.cast("map<string, double>")[F.col("lang")], F.lit(1.0))

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from flowprep.llm.frames import labelled_sample, logistic, stored, with_results
 from flowprep.llm.statistics import RATIOS, with_statistics
 from flowprep.runtime import checkpointed, job_folder
+from flowprep.sources.folders import Folder
 
 STATISTICS = ("n_words", *RATIOS)
 
+_MODEL = "rules.json"
+
 # The sample is always dealt into so many partitions, because the forest's random draws depend on them.
 _SAMPLE_PARTITIONS = 4
 
@@ -70,6 +73,14 @@ class RuleEnsemble:
         ranked = sorted(self.weights.items(), key=lambda item: -abs(item[1]))
         return [f"{weight:+.3f} if {_sql(rule)}" for rule, weight in ranked]
 
+    def save(self, folder: Folder) -> None:
+        folder.write_json(_MODEL, {"intercept": self.intercept, "rules": list(self.weights.items())})
+
+    @classmethod
+    def load(cls, folder: Folder) -> RuleEnsemble:
+        saved = folder.read_json(_MODEL)
+        return cls(saved["intercept"], {tuple(map(Condition._make, rule)): weight for rule, weight in saved["rules"]})
+
 
 @dataclass(frozen=True)
 class RuleLearner:

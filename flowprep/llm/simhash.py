@@ -19,6 +19,7 @@ from flowprep.llm.frames import attach, spare_name, stored
 from flowprep.llm.graph import LINKS, name_components, stars
 from flowprep.llm.texts import Fields, with_text_fields
 from flowprep.llm.tiles import tile_pairs
+from flowprep.runtime import ship_package
 
 SEED = 42
 
@@ -82,6 +83,7 @@ class SimHash:
         The fingerprints are joined on their blocks and the distances verified. Tasks reduce the close pairs to one
         link per fingerprint as they go, so the pairs of a large group never become rows.
         """
+        ship_package(fingerprints.sparkSession)
         masks = block_masks(n_blocks or cheapest_blocks(fingerprints.count(), self.max_distance), self.max_distance)
         masked = fingerprints.select("node", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
         keyed = masked.select("node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"))

@@ -21,6 +21,7 @@ from flowprep.llm.arrays import flat_lists, owners
 from flowprep.llm.frames import bind, labelled_sample, logistic, stored, with_results
 from flowprep.llm.linear import Sparse, fit_logistic, sigmoid
 from flowprep.llm.texts import whole_text
+from flowprep.sources.folders import Folder
 
 # Words that tell which kind of toxicity a text shows, once it is known to be toxic.
 SEED_WORDS = {
@@ -32,6 +33,8 @@ SEED_WORDS = {
 # So many first letters of a word count as a word too, which carries what is learnt over to its other forms.
 STEM_LETTERS = 5
 
+_MODEL = "chain.json"
+
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
@@ -75,6 +78,16 @@ class ClassifierChain:
 
         return with_results(docs, score, names, text)
 
+    def save(self, folder: Folder) -> None:
+        links = [[np.asarray(part).tolist() for part in link] for link in self.links]
+        folder.write_json(_MODEL, {"vocabulary": self.vocabulary, "links": links})
+
+    @classmethod
+    def load(cls, folder: Folder) -> ClassifierChain:
+        saved = folder.read_json(_MODEL)
+        links = (Link(name, intercept, *map(np.array, weights)) for name, intercept, *weights in saved["links"])
+        return cls(tuple(saved["vocabulary"]), tuple(links))
+
 
 @dataclass(frozen=True)
 class ChainLearner:
@@ -122,6 +135,8 @@ class ChainLearner:
 
     def _fit_sample(self, sample: DataFrame, categories: Sequence[str]) -> ClassifierChain:
         sample = stored(sample, "toxicity-sample")
+        # The sample only exceeds its bound if keys are shared by different texts.
+        sample = sample.where(F.col("ticket") * sample.count() < self.max_examples)
         vocabulary = self._telling_words(sample, len(categories))
         examples = sample.select("ticket", "targets", _word_numbers(vocabulary).alias("cues")).toArrow()
         examples = examples.sort_by("ticket")

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flowprep.llm.language import LanguageLearner, best_temperature, count_ngrams, document_frequencies
+from flowprep.llm.language import LanguageLearner, LanguageModel, best_temperature, count_ngrams, document_frequencies
 from tests.llm.samples import SYLLABLES, by_id, documents, prose, with_clashes
 
 LABELLED = [(n, prose(n, 30, language), language) for n, language in enumerate(list(SYLLABLES) * 40)]
@@ -25,6 +25,17 @@ def test_unseen_texts_get_their_language_whatever_their_label_says(spark, model)
     assert model.languages == tuple(SYLLABLES)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, folder):
+    model.save(folder)
+    docs = documents(spark, LABELLED[:9])
+    assert by_id(LanguageModel.load(folder).predict(docs)) == by_id(model.predict(docs))
+
+
+def test_a_handful_of_examples_are_all_kept(spark):
+    docs = documents(spark, LABELLED[:4])
+    assert all(row.kept and row.lang_pred == row.lang for row in LanguageLearner().fit(docs).predict(docs).collect())
+
+
 def test_odd_rows(spark, model):
     late_majority = prose(1, 2_000, "aa") + prose(2, 100_000, "cc")
     rows = documents(spark, [(0, None), (1, ""), (2, "12 !? 😀"), (None, late_majority), (4, "漢")])

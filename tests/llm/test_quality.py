@@ -80,9 +80,10 @@ def test_a_few_rules_tell_unseen_junk_from_prose(spark):
     assert 0 <= found[0].score == found[1].score <= 1 and found[0].n_words == "mine"
 
 
-def test_rules_compile_to_their_weighted_sum(spark):
+def test_saved_rules_compile_to_their_weighted_sum(spark, folder):
     long, plain = Condition("n_words", True, 2.0), Condition("symbols_per_word", False, 1e-05)
-    model = RuleEnsemble(-1.0, {(long,): 1.0, (long, plain): 2.0})
+    RuleEnsemble(-1.0, {(long,): 1.0, (long, plain): 2.0}).save(folder)
+    model = RuleEnsemble.load(folder)
     found = by_id(model.predict(documents(spark, enumerate(["a b", "a b #", "a b c " * 300_000]))))
     assert [found[n].score for n in range(3)] == pytest.approx(1 / (1 + np.exp([1, 0, -2])))
     assert [found[n].predicted for n in range(3)] == [0, 1, 1]

@@ -3,7 +3,7 @@
 import numpy as np
 
 from flowprep.llm.linear import Sparse, fit_logistic, sigmoid
-from flowprep.llm.toxicity import ChainLearner
+from flowprep.llm.toxicity import ChainLearner, ClassifierChain
 from flowprep.operators.lookups import small_table
 from tests.llm.samples import by_id, documents, prose, with_clashes
 
@@ -18,16 +18,17 @@ def comment(n):
     return f"{prose(n, 20)} {'Grobnik' * (n % 4 == 0)} {'zappfle' * (n % 7 == 0)}"
 
 
-def test_a_chain_finds_each_category_in_unseen_and_odd_texts(spark):
+def test_a_saved_chain_finds_each_category_in_unseen_and_odd_texts(spark, folder):
     rows = [(n, n % 4 == 0, n % 7 == 0, n % 4 == 0 or n % 7 == 0) for n in range(300)]
     rows += [rows[0], (300, None, True, True)]
     labels = small_table(spark, rows, "doc_id long, rude boolean, menace boolean, toxic boolean")
     chain = ChainLearner().fit(documents(spark, [(n, comment(n)) for n in range(301)]), labels, labels.columns[1:])
     assert chain.links[-1].earlier_weights.min() > 0
+    chain.save(folder)
 
     odd = [(0, None), (1, ""), (None, prose(0, 50) * 3_000 + " GROBNIKS!")]
     unseen = documents(spark, [(n, comment(n)) for n in range(400, 500)] + odd)
-    found = by_id(chain.predict(with_clashes(unseen, "cues", "p_rude")))
+    found = by_id(ClassifierChain.load(folder).predict(with_clashes(unseen, "cues", "p_rude")))
     for n in range(400, 500):
         assert [p > 0.5 for p in found[n][-3:]] == [n % 4 == 0, n % 7 == 0, n % 4 == 0 or n % 7 == 0]
     assert found[0].p_toxic == found[1].p_toxic < 0.1 and found[0].cues == "mine"
