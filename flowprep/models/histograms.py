@@ -23,8 +23,9 @@ _UNIT = 2.0**-28
 _MIN_GAIN = 1e-6
 
 # Stands in for the feature in the rows that carry the sums of a leaf.
-_LEAF = -1
+_LEAF = 1 << 31
 
+_CELLS = "node bigint, feature bigint, bin bigint, gradient bigint, hessian bigint"
 _FINDINGS = "node bigint, feature bigint, bin bigint, gain double, left_hessian double, gradient double, hessian double"
 
 
@@ -78,24 +79,18 @@ class Pass:
 
     def run(self, rows: DataFrame) -> tuple[np.recarray, np.recarray]:
         """From rows of ``(key, label, bins, margins)``, the leaves' sums and each node's best split, in node order."""
-        node, feature, *sums = self._columns
-        partials = rows.mapInArrow(self._summarise, ", ".join(f"{name} bigint" for name in self._columns))
-        found = partials.groupBy(node, feature).sum(*sums).mapInArrow(self._search, _FINDINGS).toArrow()
+        # A task sends each of its cells once, and the shuffle brings all cells of a histogram together.
+        partials = rows.mapInArrow(self._summarise, _CELLS).repartition("node", "feature")
+        cells = partials.groupBy("node", "feature", "bin").sum("gradient", "hessian")
+        found = cells.mapInArrow(self._search, _FINDINGS).toArrow()
         found = np.rec.fromarrays([column.to_numpy() for column in found.columns], names=found.column_names)
         splits = found[found.feature != _LEAF]
         return found[found.feature == _LEAF], splits[_best_per_node(splits.node, splits.feature, splits.gain)]
 
-    @property
-    def _columns(self) -> list[str]:
-        """Bins are columns, so Spark looks up one key per histogram instead of one per cell."""
-        return ["node", "feature", *(f"{kind}{place}" for kind in "gh" for place in range(self.n_bins))]
-
     def _summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per node and feature, the running sums over the bins of a task's gradients and then of its Hessians."""
-        freeze_imports()
-        if not (held := list(filter(len, batches))):
+        """The sums of a task's rows, in the cells that they reach."""
+        if (batch := _whole(batches)) is None:
             return
-        batch = pa.concat_batches(held)
         bins, keys = bin_matrix(batch), batch["key"].to_numpy()
         terms = _loss_terms(batch, self.recent, (self.closing or self.growing[0]).trees.classes)
 
@@ -105,9 +100,9 @@ class Pass:
 
         if self.closing:
             sample, leaves = reached(self.closing)
-            totals = np.array([np.bincount(leaves.ravel(), term[:, sample].ravel()) for term in terms])
-            nodes = np.arange(totals.shape[1])
-            yield self._as_rows(nodes, np.full_like(nodes, _LEAF), totals.repeat(self.n_bins, axis=0))
+            sums = np.array([np.bincount(leaves.ravel(), term[:, sample].ravel()) for term in terms])
+            nodes = np.arange(sums.shape[1])
+            yield _as_cells(nodes, np.full_like(nodes, _LEAF), np.zeros_like(nodes), sums)
         first = 0
         for sapling in self.growing:
             sample, leaves = reached(sapling)
@@ -117,8 +112,10 @@ class Pass:
             trees, places = np.nonzero(numbers[leaves] >= 0)
             members = sample[places]
             sums = self._histograms(bins, members, numbers[leaves[trees, places]], terms[:, trees, members], n_open)
-            nodes, features = np.nonzero(sapling.allowed_features[sapling.trees.tree_of[sapling.open_nodes]])
-            yield self._as_rows(first + nodes, features, np.hstack(sums[:, features, nodes].cumsum(axis=-1)).T)
+            allowed = sapling.allowed_features[sapling.trees.tree_of[sapling.open_nodes]]
+            wanted = np.flatnonzero(sums.any(axis=0) & allowed.T[:, :, None])
+            features, nodes, bin_numbers = np.unravel_index(wanted, sums.shape[1:])
+            yield _as_cells(first + nodes, features, bin_numbers, sums.reshape(2, -1).take(wanted, axis=1))
             first += n_open
 
     def _histograms(
@@ -126,33 +123,36 @@ class Pass:
     ) -> np.ndarray:
         """The sums of the members' terms by kind of term, feature, node and bin."""
         sums = np.empty((2, len(bins), n_nodes * self.n_bins))
-        starts, terms = nodes * self.n_bins, np.ascontiguousarray(terms)
+        starts, (gradients, hessians) = nodes * self.n_bins, np.ascontiguousarray(terms)
         for feature, column in enumerate(bins):
             cells = starts + column.take(members)
-            sums[:, feature] = [np.bincount(cells, term, sums.shape[2]) for term in terms]
+            sums[0, feature] = np.bincount(cells, gradients, sums.shape[2])
+            sums[1, feature] = np.bincount(cells, hessians, sums.shape[2])
         return sums.reshape(2, len(bins), n_nodes, self.n_bins)
 
-    def _as_rows(self, nodes: np.ndarray, features: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([nodes, features, *sums.astype(np.int64, order="C")], self._columns)
-
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of merged sums, pass on those of leaves, and the best worthwhile split of each other node."""
-        freeze_imports()
-        for batch in filter(len, batches):
-            nodes, features, *columns = (column.to_numpy() for column in batch.columns)
-            left = np.array(columns).reshape(2, self.n_bins, -1) * _UNIT
-            whole = left[:, -1:]
-            right = whole - left
-            gains = self.penalty.loss_drop(*left) + self.penalty.loss_drop(*right) - self.penalty.loss_drop(*whole)
-            gains *= np.minimum(left[1], right[1]) >= self.penalty.min_hessian
-            last_left, gain, each = gains.argmax(axis=0), gains.max(axis=0), np.arange(len(batch))
-            # The border goes into the middle of any empty bins between the two sides.
-            n_alike = (left == left[:, last_left, each][:, None]).all(axis=0).sum(axis=0)
-            findings = {"node": nodes, "feature": features, "bin": last_left + (n_alike + 1) // 2, "gain": gain}
-            findings |= {"left_hessian": left[1, last_left, each], "gradient": whole[0, 0], "hessian": whole[1, 0]}
-            worthwhile = np.flatnonzero(gain > _MIN_GAIN)
-            best = worthwhile[_best_per_node(nodes[worthwhile], features[worthwhile], gain[worthwhile])]
-            yield pa.record_batch(findings).take(np.append(best, np.flatnonzero(features == _LEAF)))
+        """Of a task's merged cells, pass on those of leaves, and the best worthwhile split of each other node."""
+        if (batch := _whole(batches)) is None:
+            return
+        nodes, features, bins, *terms = (column.to_numpy() for column in batch.columns)
+        histograms = pa.array(nodes << 32 | features).dictionary_encode()
+        nodes, features = np.divmod(histograms.dictionary.to_numpy(), 1 << 32)
+        sums = np.zeros((2, self.n_bins, len(nodes)))
+        sums[:, bins, histograms.indices.to_numpy()] = terms
+
+        left = sums.cumsum(axis=1) * _UNIT
+        whole = left[:, -1:]
+        right = whole - left
+        gains = self.penalty.loss_drop(*left) + self.penalty.loss_drop(*right) - self.penalty.loss_drop(*whole)
+        gains *= np.minimum(left[1], right[1]) >= self.penalty.min_hessian
+        last_left, gain, each = gains.argmax(axis=0), gains.max(axis=0), np.arange(len(nodes))
+        # The border goes into the middle of any empty bins between the two sides.
+        n_alike = (left == left[:, last_left, each][:, None]).all(axis=0).sum(axis=0)
+        findings = {"node": nodes, "feature": features, "bin": last_left + (n_alike + 1) // 2, "gain": gain}
+        findings |= {"left_hessian": left[1, last_left, each], "gradient": whole[0, 0], "hessian": whole[1, 0]}
+        worthwhile = np.flatnonzero(gain > _MIN_GAIN)
+        best = worthwhile[_best_per_node(nodes[worthwhile], features[worthwhile], gain[worthwhile])]
+        yield pa.record_batch(findings).take(np.append(best, np.flatnonzero(features == _LEAF)))
 
 
 def bin_matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -168,6 +168,18 @@ def margins_after(batch: pa.RecordBatch, recent: Sequence[Trees]) -> np.ndarray:
     return sum((trees.margins(bins, margins.shape[1]) for trees in recent), margins)
 
 
+def _whole(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
+    """All rows of a task, of which there are few enough by the layout of the set or by the size of the trees."""
+    freeze_imports()
+    held = list(filter(len, batches))
+    return pa.concat_batches(held) if held else None
+
+
+def _as_cells(nodes: np.ndarray, features: np.ndarray, bins: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    gradient, hessian = sums.astype(np.int64)
+    return pa.record_batch({"node": nodes, "feature": features, "bin": bins, "gradient": gradient, "hessian": hessian})
+
+
 def _loss_terms(batch: pa.RecordBatch, recent: Sequence[Trees], classes: np.ndarray) -> np.ndarray:
     """The gradients and the Hessians of the log loss in units, each by class and row."""
     chance = softmax(margins_after(batch, recent)).T[classes]
