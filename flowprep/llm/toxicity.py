@@ -93,12 +93,14 @@ class ClassifierChain:
 class ChainLearner:
     """Fits on at most ``max_examples`` labelled texts, drawn by hash and reduced to the ``max_words`` most telling.
 
-    A model may use a word only if, in its own training folds, the word comes with the category at least
-    ``min_association`` standard deviations more often than by chance.
+    Those words multiply the odds of a category by ``min_odds_ratio`` or more, which rules out the common words that
+    would fill the sample. A model may use one only if, in its own training folds, the word comes with the category
+    at least ``min_association`` standard deviations more often than by chance.
     """
 
     max_examples: int = 30_000
     max_words: int = 3_000
+    min_odds_ratio: float = 3.0
     n_folds: int = 4
     min_association: float = 3.0
     l1: float = 0.3
@@ -172,7 +174,12 @@ class ChainLearner:
         if not n_examples:
             return []
         counts = sample.select(F.explode("words").alias("word"), "targets").groupBy("word").agg(*tallies)
-        leanings = (_association(F.col(f"n{c}"), F.col("n"), n / n_examples) for c, n in enumerate(n_positive))
+
+        def leaning(positive: Column, share: float) -> Column:
+            raises_odds = positive * (1 - share) >= self.min_odds_ratio * share * (F.col("n") - positive)
+            return F.when(raises_odds, _association(positive, F.col("n"), share))
+
+        leanings = (leaning(F.col(f"n{c}"), n / n_examples) for c, n in enumerate(n_positive))
         ranked = counts.where("n > 1").select("word", F.array_max(F.array(*leanings)).alias("leaning"))
         top = ranked.where("leaning > 0").orderBy(F.desc("leaning"), "word").limit(self.max_words)
         return sorted(row.word for row in top.collect())
