@@ -23,6 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _SLAB_IDS = 1 << 20
 
+# Less than other encoders get, because a worker here also remembers pairs of tokens.
+_SEGMENT_BYTES = 96 << 20
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -96,7 +99,7 @@ class _Coder:
         tokens = self._vocabulary.tokens
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self.encode = SegmentEncoder(self._encode_segments)
+        self.encode = SegmentEncoder(self._encode_segments, memory_bytes=_SEGMENT_BYTES)
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the tokens in a row, and the offsets of the tokens among them."""

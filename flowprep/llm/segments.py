@@ -17,8 +17,8 @@ CHUNK_BYTES = 1 << 21
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# A worker forgets the segments it knows when they take this much, counting Python's overhead for each.
-_MEMORY_BYTES = 160 << 20
+# What a worker's remembered segments may take, counting Python's overhead for each.
+MEMORY_BYTES = 160 << 20
 _ENTRY_BYTES = 120
 
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -66,8 +66,9 @@ class SegmentEncoder:
         self,
         encode_new: Callable[[list[str]], Iterable[Sequence[int]]],
         find_cuts: Callable[[np.ndarray, np.ndarray], np.ndarray] = word_cuts,
+        memory_bytes: int = MEMORY_BYTES,
     ) -> None:
-        self._encode_new, self._find_cuts = encode_new, find_cuts
+        self._encode_new, self._find_cuts, self._memory_bytes = encode_new, find_cuts, memory_bytes
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -81,8 +82,10 @@ class SegmentEncoder:
         return ids.view("<i4"), starts[np.searchsorted(cuts, offsets)] // 4
 
     def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._known_bytes > self._memory_bytes:
+            # Frequent segments turn up early, so it is the newer half that is forgotten.
+            while self._known_bytes > self._memory_bytes // 2:
+                self._known_bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
         encoded = list(map(self._known.get, segments))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, self._encode_new([segments[place].decode() for place in missing]), strict=True):

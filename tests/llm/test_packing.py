@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowprep.llm.packing import Packer, sequences, sum_of_squares
+from flowprep.llm.segments import SegmentEncoder
 from flowprep.llm.token_files import Shard, read_token_files, write_token_files
 from flowprep.llm.tokenizing import DocumentTokenizer
 from tests.llm import brute_force
@@ -34,6 +35,19 @@ def test_looking_up_segments_gives_the_ids_of_whole_texts(name):
     assert encoded(DocumentTokenizer.from_file(name, 1), texts) == brute_force.token_ids(name, texts, 1)
 
 
+def test_an_encoder_with_little_memory_forgets_rare_words_but_makes_no_mistake():
+    asked = Counter()
+
+    def as_bytes(segments):
+        asked.update(segments)
+        return [segment.encode() for segment in segments]
+
+    encoder = SegmentEncoder(as_bytes, memory_bytes=2_000)
+    for text in [f"the word{n % 30}" for n in range(60)]:
+        assert bytes(encoder(pa.array([text]))[0].tolist()).decode() == text
+    assert (asked["the"], asked[" word20"]) == (1, 2)
+
+
 def test_a_tokenizer_that_treats_the_start_of_a_text_specially_gets_whole_texts(tmp_path):
     definition = json.loads(brute_force.tokenizer_file(BYTES).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
