@@ -60,8 +60,10 @@ class SimHash:
         firsts = classes.where("first_id = component_id").select(F.col("first_id").alias(identity))
         others = [quoted(name) for name in docs.columns if name != text and docs.columns.count(name) == 1]
         repeats = Window.partitionBy(identity).orderBy(F.struct(*others).cast("string"))
-        numbered = docs.withColumn(identity, _identity(key, text)).withColumn(place, F.row_number().over(repeats))
-        return numbered.where(F.col(place) == 1).join(firsts, identity, "semi").drop(identity, place)
+        # With the same type on both sides, nullability included, the join reuses the window's shuffle of the texts.
+        identified = docs.withColumn(identity, _identity(key, text).cast(firsts.schema[identity].dataType))
+        numbered = identified.withColumn(place, F.row_number().over(repeats))
+        return numbered.where(F.col(place) == 1).join(firsts, identity).drop(identity, place)
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half of the shingles' hashes, as a signed number.

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from flowprep.llm.tiles import tile_pairs
 from flowprep.operators.lookups import small_table
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.support import setting
 
 
 def embeddings(spark, rows):
@@ -79,6 +81,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert len(stayed) == 5 and set(stayed) == {(1, a), (1, b), (None, c), (None, d), (5, "")}
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, plain_tables, capsys):
+    docs = spark.read.parquet(f"{plain_tables}/documents.parquet")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        SimHash().drop_duplicates(docs).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_embedding_groups_match_all_pairs_with_many_cells_and_a_crowd(spark):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(150, 24))
