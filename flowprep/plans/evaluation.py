@@ -1,4 +1,4 @@
-"""Judge the recorded predictions of detectors (``binary_scores``) and multiclass models (``class_scores``)."""
+"""Measure the recorded predictions of detectors (``binary_scores``) and multiclass models (``class_scores``)."""
 
 from __future__ import annotations
 
