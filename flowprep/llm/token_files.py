@@ -81,8 +81,9 @@ def write_token_files(
     """Write all documents in ascending order of their integer keys, and return the folder.
 
     The folder must be new or empty, and reachable by ``pyarrow.fs`` on every executor. A null or empty text is just
-    the end id. Null keys come first, and rows with one key are all written, in order of text. Each task attempt
-    writes under a name of its own, and only attempts that Spark accepted are listed, so retries do no harm.
+    the end id. Null keys come first. Rows with one key are all written, in order of a hash of their texts, and span
+    shards if they are many. Each task attempt writes under a name of its own, and only attempts that Spark accepted
+    are listed, so retries do no harm.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -112,7 +113,10 @@ def write_token_files(
         yield pa.record_batch({"shard": [number], "name": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
     rows = docs.select(F.col(quoted(key)).cast("bigint").alias("key"), whole_text(text).alias("text"))
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    # The hash splits a frequent key and the origin a frequent row. Unlike row numbers, both are the same in a retry.
+    salted = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = salted.repartitionByRange("key", "digest", "origin")
+    ordered = ranges.sortWithinPartitions("key", "digest").select("key", "text")
     shards = ordered.mapInArrow(write_shard, "shard bigint, name string, n_documents bigint, n_tokens bigint")
     # The prefix sums run over one row per shard.
     so_far = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -29,6 +30,10 @@ def encoded(tokenizer, texts):
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
 
 
+def signed_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True)
+
+
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 def test_looking_up_segments_gives_the_ids_of_whole_texts(name):
     texts = [*ODD_TEXTS[1:], *tricky_texts(5_000)]
@@ -98,7 +103,7 @@ def test_the_layout_ignores_the_partitioning_and_a_flood_of_one_row_is_spread(sp
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
 def test_token_files_hold_all_documents_in_key_order(spark, output, end_id, id_type):
     rows = [(None, "first"), *enumerate([*ODD_TEXTS, prose(0, 50_000), *map(prose, range(60))], start=-5)]
-    rows += [(99, "a"), (99, "a"), (99, "b")]
+    rows += [(99, text) for text in sorted("aab", key=signed_hash)]
     docs, tokenizer = with_clashes(documents(spark, rows[::-1]), "key"), DocumentTokenizer.from_file(BYTES, end_id)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         write_token_files(docs, tokenizer, output)
@@ -118,3 +123,14 @@ def test_token_files_hold_all_documents_in_key_order(spark, output, end_id, id_t
     assert Shard(str(paths[2]), id_type).document(1).tolist() == ids[shards.document_base.iloc[2] + 1]
     with pytest.raises(FileExistsError):
         write_token_files(docs, tokenizer, output)
+
+
+@pytest.mark.parametrize("text", ["string(id)", "'one and the same'"])
+def test_a_key_with_most_of_the_rows_is_spread_over_shards(spark, output, text):
+    docs = spark.range(0, 4_000, 1, 16).selectExpr("IF(id % 4 = 0, id, 2001) AS doc_id", f"{text} AS text")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        write_token_files(docs, DocumentTokenizer.from_file(BYTES, 2), output)
+    assert pd.read_parquet(output / "shards").n_documents.max() < 1_000
+    written = read_token_files(spark, output).orderBy("start").toPandas()
+    assert written.doc_id.tolist() == sorted(docs.toPandas().doc_id)
+    assert (written.start == written.n_tokens.cumsum() - written.n_tokens).all()
