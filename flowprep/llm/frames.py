@@ -61,13 +61,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 def attach(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per key, whose ``n_rows`` says how many of ``rows`` have that key.
 
-    The heaviest keys are broadcast, so their rows are never shuffled. Any other key has fewer than
-    ``MIN_HEAVY_ROWS`` rows or at most one in ``MAX_HEAVY_KEYS`` of them.
+    The heaviest keys are broadcast, so their rows are never shuffled, and nor are rows with a null key. Any other
+    key has fewer than ``MIN_HEAVY_ROWS`` rows or at most one in ``MAX_HEAVY_KEYS`` of them.
     """
     heaviest = lookup.where(F.col("n_rows") >= MIN_HEAVY_ROWS).orderBy(F.desc("n_rows"), key).limit(MAX_HEAVY_KEYS)
     heavy = F.broadcast(rows.sparkSession.createDataFrame(heaviest.toArrow(), heaviest.schema))
-    others = rows.join(heavy, key, "left_anti").join(lookup, key, "left")
-    return others.unionByName(rows.join(heavy, key)).drop("n_rows")
+    settled = rows.join(heavy, key, "left").where(F.col(key).isNull() | F.col("n_rows").isNotNull())
+    others = rows.where(F.col(key).isNotNull()).join(heavy, key, "left_anti").join(lookup, key, "left")
+    return others.unionByName(settled).drop("n_rows")
 
 
 def ticket(*columns: str | Column) -> Column:
