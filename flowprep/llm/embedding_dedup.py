@@ -6,6 +6,9 @@ window around the other. Pairs with enough collisions have their cosine computed
 A window holds a fixed share of all vectors, so counting over a whole table would take quadratic time. The lines are
 therefore sorted cell by cell, in several random divisions of the space. The number of divisions and the required
 count are calibrated together.
+
+Only a sketch of a few dozen bytes goes to each of a vector's cells. The vector itself follows just to those cells in
+which the sketches show a new candidate for it.
 """
 
 from __future__ import annotations
@@ -29,6 +32,12 @@ from flowprep.runtime import ship_package
 # The collisions of so many queries are counted at a time, which keeps the counts in the processor's cache.
 _STRIP = 64
 
+# Projections of unit vectors have a standard deviation of 1, so 256 such steps cover nearly all of them.
+_STEP = 1 / 32
+
+# The places of some queries and targets, and a matrix that marks pairs of them.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CollisionCounting:
@@ -94,18 +103,26 @@ class CollisionCounting:
         parted = 1 - (1 - math.acos(self.min_cosine) / math.pi) ** n_planes
         return (math.ceil(math.log((1 - self.recall) / 2, parted)) if parted else 1), n_planes
 
+    def positions(self, units: np.ndarray) -> np.ndarray:
+        """Where unit vectors lie on each line, in whole steps that fit a byte."""
+        projections = units @ self._directions(0, self.n_projections, units.shape[1]).T
+        return np.floor(projections / _STEP).clip(-128, 127).astype(np.int8)
+
     def collisions(self, queries: np.ndarray, targets: np.ndarray, same: bool) -> Iterator[tuple[int, int, np.ndarray]]:
         """Blocks of the matrix of collision counts, each with the numbers of its first query and its first target.
 
-        If queries and targets are the ``same`` unit vectors, targets before a block's first query are left out.
+        Queries and targets are given by their ``positions``. Windows are rounded outwards, so the steps lose no
+        collision. If both are the ``same`` vectors, targets before a block's first query are left out.
         """
-        lines = self._directions(0, self.n_projections, queries.shape[1])
-        centres, positions = lines @ queries.T, lines @ targets.T
-        rank_type = np.min_scalar_type(len(targets))
-        ranks = positions.argsort(axis=1).argsort(axis=1).astype(rank_type)
-        along = list(zip(np.sort(positions, axis=1), centres))
-        starts = np.array([np.searchsorted(line, at - self.reach, "left") for line, at in along], rank_type)
-        widths = np.array([np.searchsorted(line, at + self.reach, "right") for line, at in along], rank_type) - starts
+        centres, positions = queries.T.astype(np.int32), targets.T
+        reach, rank_type = math.ceil(self.reach / _STEP), np.min_scalar_type(len(targets))
+        order, ranks = positions.argsort(axis=1, kind="stable"), np.empty(positions.shape, rank_type)
+        np.put_along_axis(ranks, order, np.arange(len(targets)), axis=1)
+        # How many targets lie before each possible position, and before the end of the line.
+        before = [np.searchsorted(line[places], np.arange(-128, 129)) for line, places in zip(positions, order)]
+        before = np.array(before, rank_type)
+        starts = np.take_along_axis(before, (centres + 128 - reach).clip(0, 256), axis=1)
+        widths = np.take_along_axis(before, (centres + 129 + reach).clip(0, 256), axis=1) - starts
         for first in range(0, len(queries), _STRIP):
             strip, skipped = slice(first, first + _STRIP), first if same else 0
             counts = np.zeros((len(queries[strip]), len(targets) - skipped), np.min_scalar_type(self.n_projections))
@@ -114,51 +131,75 @@ class CollisionCounting:
                 counts += (rank - start < width).view(np.uint8)
             yield first, skipped, counts
 
-    def _search(self, classes: DataFrame) -> DataFrame:
+    def shortlist(self, classes: DataFrame) -> DataFrame:
+        """Those of the distinct vectors that have a candidate, with their sketch and the ``divisions`` that show one.
+
+        The cells are searched on sketches alone, so the cost doesn't depend on how long the vectors are.
+        """
+        sketches = stored(self._sketches(classes), "vector-sketches")
+
+        def screen(tiles: pa.Table) -> pa.Table:
+            wanted = np.zeros(len(tiles), bool)
+            for queries, targets, _ in self._candidates(_one_batch(tiles)):
+                wanted[queries] = wanted[targets] = True
+            return tiles.select(["node", "division"]).filter(wanted)
+
+        found = tile_pairs(_placed(sketches), 2 * self.cell_rows).applyInArrow(screen, "node bigint, division int")
+        wanted = found.groupBy("node").agg(F.collect_set("division").alias("divisions"))
+        return sketches.join(wanted, "node").join(classes.select("node", "n_rows", "vector"), "node")
+
+    def _sketches(self, classes: DataFrame) -> DataFrame:
+        """Per ``node`` the ``length`` of its vector, its ``positions`` and its ``cells``, one in each division."""
         ship_package(classes.sparkSession)
         n_divisions, n_planes = self.divisions(classes.count())
 
-        def locate(vectors: pa.Array) -> pa.Array:
-            lengths = vectors.value_lengths().to_numpy()
-            cells = np.zeros((len(vectors), n_divisions), np.int64)
-            for length in np.unique(lengths):
-                units = _unit_vectors(vectors.filter(lengths == length))
-                sides = units @ self._directions(1, n_divisions * n_planes, length).T > 0
-                cells[lengths == length] = sides.reshape(len(units), n_divisions, n_planes) @ 2 ** np.arange(n_planes)
-            return as_arrow(cells)
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths = batch["length"].to_numpy()
+                for length in np.unique(lengths):
+                    alike = batch.filter(lengths == length)
+                    units = _unit_vectors(alike["vector"])
+                    sides = units @ self._directions(1, n_divisions * n_planes, length).T > 0
+                    cells = sides.reshape(len(units), n_divisions, n_planes) @ 2 ** np.arange(n_planes)
+                    alike = alike.drop_columns("vector").append_column("positions", as_arrow(self.positions(units)))
+                    yield alike.append_column("cells", as_arrow(cells.astype(np.int32)))
+
+        vectors = classes.select("node", F.size("vector").alias("length"), "vector")
+        return vectors.mapInArrow(sketch, "node bigint, length int, positions array<tinyint>, cells array<int>")
 
+    def _search(self, classes: DataFrame) -> DataFrame:
         def link(tiles: pa.Table) -> pa.Table:
-            return self._link(tiles.combine_chunks().to_batches()[0])
-
-        cells = F.arrow_udf(locate, "array<bigint>").asNondeterministic()("vector")
-        located = classes.select("node", "n_rows", "vector", cells.alias("cells"))
-        placed = located.select("*", F.posexplode("cells").alias("division", "cell")).select(
-            "node",
-            "n_rows",
-            "vector",
-            F.slice("cells", 1, F.col("division")).alias("earlier_cells"),
-            F.struct("division", "cell", F.size("vector").alias("length")).alias("bucket"),
-        )
+            return self._link(_one_batch(tiles))
+
+        listed = _placed(stored(self.shortlist(classes), "vector-shortlist"))
+        placed = listed.where(F.array_contains("divisions", F.col("division"))).drop("divisions")
         return tile_pairs(placed, 2 * self.cell_rows).applyInArrow(link, f"{LINKS}, n_near bigint")
 
-    def _link(self, tiles: pa.RecordBatch) -> pa.Table:
-        """Per linked vector of two facing tiles, how many rows it links with and one link that keeps it connected."""
-        units, earlier = _unit_vectors(tiles["vector"]), as_matrix(tiles["earlier_cells"])
-        nodes, n_rows = tiles["node"].to_numpy(), tiles["n_rows"].to_numpy()
+    def _candidates(self, tiles: pa.RecordBatch) -> Iterator[Block]:
+        """The pairs of two facing tiles that collide often enough and share no cell in an earlier division."""
+        positions, earlier = as_matrix(tiles["positions"]), as_matrix(tiles["earlier_cells"])
         left, right = (np.flatnonzero(tiles[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right"))
         same, needed = np.array_equal(left, right), self.min_collisions
-        roots, n_near = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-        for first, skipped, counts in self.collisions(units[left], units[right], same):
+        for first, skipped, counts in self.collisions(positions[left], positions[right], same):
             passing = np.triu(counts >= needed, 1) if same else counts >= needed
-            rows, columns = np.flatnonzero(passing.any(axis=1)), np.flatnonzero(passing.any(axis=0))
-            queries, targets = left[first + rows], right[skipped + columns]
-            linked = passing[rows][:, columns] & (units[queries] @ units[targets].T >= self.min_cosine)
+            queries, targets, passing = _trimmed(left[first : first + len(counts)], right[skipped:], passing)
             for cells in earlier.T:
-                # A pair counts only in the first division that puts it in one cell.
-                linked &= cells[queries, None] != cells[targets]
+                if not len(queries):
+                    break
+                fresh = passing & (cells[queries, None] != cells[targets])
+                queries, targets, passing = _trimmed(queries, targets, fresh)
+            if len(queries):
+                yield queries, targets, passing
+
+    def _link(self, tiles: pa.RecordBatch) -> pa.Table:
+        """Per linked vector of two facing tiles, how many rows it links with and one link that keeps it connected."""
+        units, nodes, n_rows = _unit_vectors(tiles["vector"]), tiles["node"].to_numpy(), tiles["n_rows"].to_numpy()
+        roots, n_near = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
+        for queries, targets, passing in self._candidates(tiles):
+            linked = passing & (units[queries] @ units[targets].T >= self.min_cosine)
             n_near[queries] += linked @ n_rows[targets]
             n_near[targets] += n_rows[queries] @ linked
-            rows, columns = np.nonzero(linked)
+            rows, columns = np.nonzero(linked & (roots[queries, None] != roots[targets]))
             roots = unite(roots, queries[rows], targets[columns])
         return pa.table({"node": nodes, "other": nodes[roots], "n_near": n_near}).filter(n_near > 0)
 
@@ -167,6 +208,23 @@ class CollisionCounting:
         return np.random.default_rng([self.seed, purpose, length]).standard_normal((count, length))
 
 
+def _placed(sketches: DataFrame) -> DataFrame:
+    """Each row once per ``division``, with its cell there as ``bucket`` and its ``earlier_cells``."""
+    copies = sketches.select("*", F.posexplode("cells").alias("division", "cell"))
+    added = {"earlier_cells": F.slice("cells", 1, F.col("division")), "bucket": F.struct("division", "cell", "length")}
+    return copies.withColumns(added).drop("cells", "cell", "length")
+
+
+def _trimmed(queries: np.ndarray, targets: np.ndarray, marked: np.ndarray) -> Block:
+    """The block without the queries and targets that are in no marked pair."""
+    rows, columns = marked.any(axis=1), marked.any(axis=0)
+    return queries[rows], targets[columns], marked[rows].compress(columns, axis=1)
+
+
+def _one_batch(rows: pa.Table) -> pa.RecordBatch:
+    return rows.combine_chunks().to_batches()[0]
+
+
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     matrix = as_matrix(vectors).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny components finite and non-zero.

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowprep.llm.embedding_dedup import CollisionCounting
+from flowprep.llm.frames import attach
 from flowprep.llm.graph import connected_components
 from flowprep.llm.simhash import SimHash, block_masks, cheapest_blocks
 from flowprep.llm.tiles import tile_pairs
@@ -44,6 +45,15 @@ def test_a_crowded_bucket_is_split_and_each_pair_still_meets_once(spark):
     assert max(len(left) for left, _ in groups) < 25
 
 
+def test_rows_with_a_frequent_or_null_key_stay_spread_while_they_are_joined(spark):
+    rows = spark.range(0, 3_000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
+    lookup = rows.where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("n_rows"), F.min("id").alias("first"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = attach(rows, lookup, "key").withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
+    assert joined["first"].fillna(-9).tolist() == [(n, 1, -9)[n % 3] for n in range(3_000)]
+    assert joined.groupby(["key", "task"], dropna=False).size().max() <= 125
+
+
 def test_simhash_groups_match_all_pairs(spark):
     edited = [prose(n % 3, 600) + f" {prose(n, n % 7)}" for n in range(90)]
     texts = dict(enumerate([*ODD_TEXTS, *edited, *[prose(9)] * 120, prose(9).upper(), prose(10, 70_000)]))
@@ -99,6 +109,23 @@ def test_embedding_groups_match_all_pairs_with_many_cells_and_a_crowd(spark):
     assert all(row.kept == (n == row.component_id) for n, row in found.items())
 
 
+def test_collision_counts_match_a_comparison_of_all_positions():
+    search, (queries, targets) = CollisionCounting(), np.random.default_rng(0).integers(-128, 128, (2, 256, 32))
+    blocks = search.collisions(queries.astype(np.int8), targets.astype(np.int8), same=False)
+    expected = (np.abs(queries[:, None] - targets) <= math.ceil(32 * search.reach)).sum(axis=2)
+    assert np.array_equal(np.vstack([counts for *_, counts in blocks]), expected)
+
+
+def test_only_vectors_with_a_candidate_follow_their_sketches_and_to_one_cell(spark):
+    chance = np.random.default_rng(2)
+    lone = chance.normal(size=(400, 256))
+    vectors = [*lone.tolist(), *(lone[:20] + chance.normal(0, 0.1, (20, 256))).tolist()]
+    classes = embeddings(spark, enumerate(vectors)).selectExpr("vec_id AS node", "1L AS n_rows", "embedding AS vector")
+    search = CollisionCounting(cell_rows=30)
+    listed = {row.node: len(row.divisions) for row in search.shortlist(classes).collect()}
+    assert search.divisions(420)[0] > 5 and listed == dict.fromkeys([*range(20), *range(400, 420)], 1)
+
+
 def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_it_links(spark):
     chance, vectors = np.random.default_rng(1), []
     for cosine in [0.9501] * 600 + [0.9499] * 100:
