@@ -1,20 +1,76 @@
-"""Approximate quantiles of every feature, from mergeable sketches instead of a sort."""
+"""Approximate quantiles of every feature, from summaries that are merged in two levels instead of a sort.
+
+A summary holds values at evenly spaced ranks, each with the number of rows that it stands for. Merging summaries
+doesn't depend on the order in which they arrive, so the same partitions always give the same quantiles.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprep.functions.vectors import constant_array
+from flowprep.functions.vectors import as_matrix
+from flowprep.runtime import ship_package
+
+# Summaries are thinned twice to so many values, and each time a rank moves by at most one part in this many.
+_POINTS = 4_096
 
-# A quantile's rank is off by at most one part in this many.
-_ACCURACY = 2_000
+# A task summarises about so many rows at a time, and the first level merges the summaries of so many tasks.
+SLAB_ROWS = 100_000
+FAN_IN = 512
 
+_SUMMARY = "place bigint, values array<double>, counts array<bigint>"
 
-def feature_quantiles(rows: DataFrame, shares: Iterable[float]) -> DataFrame:
+
+def feature_quantiles(
+    rows: DataFrame, shares: Iterable[float], slab_rows: int = SLAB_ROWS, fan_in: int = FAN_IN
+) -> DataFrame:
     """Per ``place`` in the ``features`` array, its ``quantiles`` at the given shares; all are values that occur."""
-    values = rows.select(F.posexplode("features").alias("place", "value"))
-    quantiles = F.percentile_approx("value", constant_array(shares), _ACCURACY)
-    return values.groupBy("place").agg(quantiles.alias("quantiles"))
+    ship_package(rows.sparkSession)
+    wanted = np.fromiter(shares, float)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in _slabs(batches, slab_rows):
+            for place in range(slab[0].shape[1]):
+                values = np.sort(np.concatenate([matrix[:, place] for matrix in slab]))
+                yield _thinned(place, values, np.arange(1, len(values) + 1))
+
+    def merge(summaries: pa.Table) -> pa.Table:
+        return pa.table(_thinned(summaries["place"][0].as_py(), *_ranked(summaries)))
+
+    def read_off(summaries: pa.Table) -> pa.Table:
+        values, ranks = _ranked(summaries)
+        quantiles = values[np.searchsorted(ranks, wanted * ranks[-1])]
+        return pa.table({"place": summaries["place"][:1].cast(pa.int32()), "quantiles": [quantiles]})
+
+    summaries = rows.select("features").mapInArrow(summarise, _SUMMARY)
+    branches = summaries.withColumn("branch", F.floor(F.spark_partition_id() / fan_in))
+    merged = branches.groupBy("place", "branch").applyInArrow(merge, _SUMMARY)
+    return merged.groupBy("place").applyInArrow(read_off, "place int, quantiles array<double>")
+
+
+def _slabs(batches: Iterator[pa.RecordBatch], slab_rows: int) -> Iterator[list[np.ndarray]]:
+    held: list[np.ndarray] = []
+    for batch in filter(len, batches):
+        held.append(as_matrix(batch["features"]))
+        if sum(map(len, held)) >= slab_rows:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
+def _ranked(summaries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some summaries in ascending order, and the number of rows up to each."""
+    values, counts = (summaries[name].combine_chunks().flatten().to_numpy() for name in ("values", "counts"))
+    order = values.argsort()
+    return values[order], counts[order].cumsum()
+
+
+def _thinned(place: int, values: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+    kept = np.unique(np.searchsorted(ranks, np.arange(_POINTS + 1) / _POINTS * ranks[-1]))
+    return pa.record_batch({"place": [place], "values": [values[kept]], "counts": [np.diff(ranks[kept], prepend=0)]})
