@@ -77,6 +77,11 @@ def file_headers(lines: DataFrame, encoding: str | None = None) -> DataFrame:
     return headers.withColumn("has_label", F.array_contains("names", LABEL_HEADER)).drop("raw_line", "bare_names")
 
 
+def header_names(lines: DataFrame, encoding: str) -> DataFrame:
+    """``file_headers`` for a known encoding and without ``n_rows``, so that only first lines have to be read."""
+    return file_headers(lines.where("line_no = 1"), encoding).drop("n_rows")
+
+
 def typed_rows(
     lines: DataFrame, headers: DataFrame, features: Sequence[str] = FEATURES, as_written: bool = False
 ) -> DataFrame:

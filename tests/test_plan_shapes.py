@@ -8,7 +8,7 @@ from flowprep.operators.cleaning import labelled_flows
 from flowprep.operators.sampling import cut_benign, number_randomly
 from flowprep.operators.splitting import stratified_split
 from flowprep.plans import cleaning, curves, evaluation, scoring
-from flowprep.sources.captures import file_headers, read_capture_lines, typed_rows
+from flowprep.sources.captures import LATIN_1, file_headers, header_names, read_capture_lines, typed_rows
 from flowprep.sources.tables import read_table
 
 
@@ -38,6 +38,11 @@ def test_capture_lines_are_parsed_where_they_lie(spark, plain_tables, plan_of):
     assert not shuffles(plan_of(typed_rows(lines, file_headers(lines))))
 
 
+def test_headers_of_a_known_encoding_ask_the_scan_for_first_lines_only(spark, plain_tables, capsys):
+    header_names(read_capture_lines(spark, plain_tables), LATIN_1).explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(line_no,1\)", capsys.readouterr().out)
+
+
 def test_labelling_reads_two_columns(spark, plain_tables, plan_of):
     assert "ReadSchema: struct<row_id:bigint,label:string>" in plan_of(cleaning.binary_labels(spark, plain_tables))
 
