@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowprep.models.base import Learner
 from flowprep.plans import (
+    audits,
     captures,
     cleaning,
     comparison,
@@ -38,7 +39,7 @@ from flowprep.streaming import alerts, ingest, learning, monitoring
 Job = Callable[..., DataFrame]
 
 _BATCH_MODULES = (captures, cleaning, sampling, statistics, components, preparation, component_sets)
-_MODEL_MODULES = (training, prepared, comparison, scoring, evaluation, curves)
+_MODEL_MODULES = (training, prepared, comparison, scoring, evaluation, curves, audits)
 _STREAM_MODULES = (ingest, alerts, monitoring, learning)
 JOB_MODULES = (*_BATCH_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
 

@@ -6,6 +6,8 @@ results are deduplicated, which is far cheaper than shuffling 80 inputs per row.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from flowprep.models.catalogue import TOP_COMPONENTS
 from flowprep.models.deployed import DeployedModel
 from flowprep.operators.cleaning import labelled_flows, usable_flows
 from flowprep.operators.importance import accuracy_drops
+from flowprep.operators.incidents import incidents
 from flowprep.operators.projection import COMPONENTS
 from flowprep.runtime import concurrently, job_folder
 from flowprep.schema import ALERT_SCORE, SEED
@@ -69,6 +72,17 @@ def detect_live_flows(
     return job_folder(spark, "detect_live_flows", output_dir).write_table("events", events)
 
 
+def alert_incidents(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, quiet_minutes: float = 15.0
+) -> DataFrame:
+    """Fold the saved detector's alerts on the live events into incidents, which end when their source falls quiet."""
+    model = DeployedModel.load(spark, model_dir or data_dir, "binary")
+    live = read_table(spark, data_dir, "live_flows")
+    deliveries = model.detect(usable_flows(live, model.inputs, keep=["event_id", "source_ip", "started_at"]))
+    alerts = deliveries.where(F.col("score") > ALERT_SCORE).dropDuplicates(["event_id"])
+    return incidents(alerts, timedelta(minutes=quiet_minutes))
+
+
 def classify_live_flows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -84,6 +84,24 @@ SELECT event_id, score IS NOT NULL AS scored, score, (score > 0.5)::INT AS predi
 FROM {EVENTS} LEFT JOIN margins USING (event_id)
 """
 
+ALERT_INCIDENTS = f"""
+WITH {DETECTOR_STEPS},
+alerts AS (
+    SELECT event_id, source_ip, started_at, score,
+           row_number() OVER in_order = 1 OR started_at IS NOT NULL
+           AND coalesce(started_at > lag(started_at) OVER in_order + INTERVAL 15 MINUTE, true) AS begins
+    FROM {EVENTS} JOIN margins USING (event_id) WHERE score > 0.5
+    WINDOW in_order AS (PARTITION BY source_ip ORDER BY started_at NULLS FIRST, event_id)
+),
+numbered AS (
+    SELECT *, sum(begins::INT) OVER (PARTITION BY source_ip ORDER BY started_at NULLS FIRST, event_id) AS incident_no
+    FROM alerts
+)
+SELECT source_ip, incident_no::BIGINT AS incident_no, min(started_at) AS first_at, max(started_at) AS last_at,
+       count(*) AS n_alerts, max(score) AS max_score
+FROM numbered GROUP BY 1, 2
+"""
+
 CLASSIFY_LIVE_FLOWS = f"WITH {CLASSIFIER_STEPS} SELECT * FROM classified"
 
 _CAPTURE_FLOWS = f"""(
