@@ -1,10 +1,13 @@
 """Prepare, train and score as three separate calls that share nothing but folders."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from flowprep.plans import preparation, prepared
+from flowprep.models.catalogue import COMPONENT_MODELS
+from flowprep.plans import component_sets, preparation, prepared, scoring
 from flowprep.schema import FEATURES
 from flowprep.sources.folders import Folder
 from flowprep.sources.model_sets import ModelSet
@@ -42,6 +45,26 @@ def test_a_model_trained_on_a_prepared_folder_scores_another_week(spark, plain_t
     assert f1_score(truth, scores.predicted[truth.index]) >= 0.7
 
 
+def test_models_trained_on_prepared_components_score_raw_flows(spark, plain_tables, output):
+    component_sets.prepare_component_sets(spark, plain_tables, output)
+    before = files_of(output)
+    short = {"iterations": 10, "max_depth": 4, "learning_rate": 0.4}
+    learners = {name: replace(learner, **short) for name, learner in COMPONENT_MODELS.items()}
+    counts = prepared.train_component_models(spark, output, learners).toPandas().set_index(["model", "class_index"])
+    assert before.items() <= files_of(output).items()
+    for name in learners:
+        own, sizes = counts.loc[name], read_csv_set(output / name / "sets" / "combined").iloc[:, -1].value_counts()
+        assert (own.n_train + own.n_test).to_dict() == sizes.to_dict()
+        assert (own.n_test - sizes / 4).abs().max() < 2 and own.n_correct.sum() > 0.8 * own.n_test.sum()
+
+    detector, classifier = (str(output / "trained" / name / "models") for name in ("binary", "multiclass"))
+    flagged = scoring.evaluate_saved_detector(spark, plain_tables, detector).toPandas().set_index("class_name")
+    attacks = flagged.drop("BENIGN")
+    assert flagged.flagged_share["BENIGN"] < 0.2 and attacks.n_flagged.sum() > 0.8 * attacks.n_flows.sum()
+    named = scoring.classify_live_flows(spark, plain_tables, model_dir=classifier).toPandas().class_name
+    assert named.mode().item() == "BENIGN" and named.nunique() > 2
+
+
 def test_rows_of_a_set_get_the_same_ids_however_the_files_are_cut(spark, binary_folder):
     sets = ModelSet.open(Folder(spark, str(binary_folder / "sets")))
     whole = sorted(sets.read("train").collect())
@@ -55,5 +78,7 @@ def test_unsuitable_and_missing_things_are_named(spark, plain_tables, binary_fol
         prepared.train_model(spark, binary_folder, "neural")
     with pytest.raises(FileNotFoundError, match="no finished train and test sets"):
         prepared.train_model(spark, tmp_path)
+    with pytest.raises(FileNotFoundError, match="no finished train and test sets"):
+        prepared.train_component_models(spark, binary_folder)
     with pytest.raises(FileNotFoundError, match="no finished model 'boosted'"):
         prepared.score_flows(spark, plain_tables, model_dir=binary_folder, model="boosted")
