@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowprep.functions.names import quoted
 from flowprep.llm.arrays import flat_lists, places, slabs
 from flowprep.llm.frames import attach, spare_name, stored
-from flowprep.llm.graph import LINKS, name_components, stars
+from flowprep.llm.graph import LINKS, name_components, stars, unite
 from flowprep.llm.texts import Fields, with_text_fields
 from flowprep.llm.tiles import tile_pairs
 from flowprep.runtime import ship_package
@@ -28,6 +28,10 @@ _COMPARISONS_PER_COPY = 32
 _SLAB_SHINGLES = 1 << 15
 _SLAB_PAIRS = 1 << 20
 
+# Facing tiles with so many pairs are compared on their own, in strips that stay in the processor's cache.
+_CROWD_PAIRS = 1 << 13
+_STRIP_PAIRS = 1 << 17
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -38,7 +42,7 @@ class SimHash:
 
     shingle_words: int = 4
     max_distance: int = 4
-    tile_rows: int = 512
+    tile_rows: int = 4_096
 
     def groups(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """One row per input row: ``key``, ``fingerprint`` and ``component_id``, the smallest key that it reaches.
@@ -93,6 +97,24 @@ class SimHash:
         facing = tile_pairs(keyed, self.tile_rows).agg(F.count("*").alias("n_rows"), *sides)
         return facing.where("n_rows > 1").select("left", "right").mapInArrow(self._verify, LINKS)
 
+    def link_crowd(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        """At most one link per fingerprint, connecting the same ones as all close pairs between two tiles would.
+
+        Each fingerprint first joins one close partner. In a group of near copies that settles nearly all of its other
+        pairs too, so that only the few which still bridge two sets are ever listed.
+        """
+        nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+        left_places, right_places = np.split(ends, [len(left)])
+        roots, step = np.arange(len(nodes), dtype=np.int32), max(1, _STRIP_PAIRS // len(right))
+        for start in range(0, len(left), step):
+            close = self._are_close(left[start : start + step, None], right)
+            linked = close.any(axis=1)
+            strip, close = left_places[start : start + step][linked], close[linked]
+            roots = unite(roots, strip, right_places[close.argmax(axis=1)])
+            bridges = np.flatnonzero(close & (roots[strip, None] != roots[right_places]))
+            roots = unite(roots, strip[bridges // len(right)], right_places[bridges % len(right)])
+        return pa.record_batch({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
     def _fingerprints(self, rows: DataFrame) -> DataFrame:
         def compute(texts: pa.Array) -> Fields:
             return {"node": np.fromiter(map(self.fingerprint, texts.cast(pa.large_binary()).to_pylist()), np.int64)}
@@ -112,15 +134,24 @@ class SimHash:
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n_left, n_right = (batch[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right"))
-            for rows in slabs(n_left * n_right, _SLAB_PAIRS):
-                (left, _), (right, starts) = flat_lists(batch["left"][rows]), flat_lists(batch["right"][rows])
-                n_facing = np.repeat(n_right[rows], n_left[rows])
-                first = np.repeat(left, n_facing)
-                second = right[np.repeat(starts[:-1], (n_left * n_right)[rows]) + places(n_facing)]
-                distance = np.bitwise_count((first ^ second).view(np.uint64))
-                close = (distance > 0) & (distance <= self.max_distance)
-                yield stars(first[close], second[close])
+            crowded = np.multiply(*_side_sizes(batch)) >= _CROWD_PAIRS
+            yield from self._link_small_tiles(batch.filter(~crowded))
+            for row in np.flatnonzero(crowded):
+                yield self.link_crowd(batch["left"][row].values.to_numpy(), batch["right"][row].values.to_numpy())
+
+    def _link_small_tiles(self, facing: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Verify many small pairs of tiles at once."""
+        n_left, n_right = _side_sizes(facing)
+        for rows in slabs(n_left * n_right, _SLAB_PAIRS):
+            (left, _), (right, starts) = flat_lists(facing["left"][rows]), flat_lists(facing["right"][rows])
+            n_facing = np.repeat(n_right[rows], n_left[rows])
+            first = np.repeat(left, n_facing)
+            second = right[np.repeat(starts[:-1], n_left[rows] * n_right[rows]) + places(n_facing)]
+            close = (first != second) & self._are_close(first, second)
+            yield stars(first[close], second[close])
+
+    def _are_close(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((first ^ second).view(np.uint64)) <= self.max_distance
 
 
 def block_masks(n_blocks: int, max_distance: int) -> list[int]:
@@ -145,6 +176,10 @@ def cheapest_blocks(n_fingerprints: int, max_distance: int) -> int:
     return min(range(max_distance + 1, 65), key=work)
 
 
+def _side_sizes(facing: pa.RecordBatch) -> list[np.ndarray]:
+    return [facing[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right")]
+
+
 def _identity(key: str, text: str) -> Column:
     """A value that is never null, sorts like the key and tells different texts under one key apart."""
     value = F.col(quoted(key))

@@ -76,6 +76,33 @@ def test_no_number_of_blocks_loses_a_link(spark, n_blocks):
     assert brute_force.components(values, links) == brute_force.hamming_components(dict(zip(values, values)))
 
 
+def crowd(seed, size):
+    """Distinct fingerprints with a dense core and a fringe of chains and loners, all equal in the first of 5 blocks."""
+    chance = np.random.default_rng(seed)
+    bits = (chance.random((size, 64)) < chance.uniform(0.02, 0.15, (size, 1))) & (np.arange(64) % 5 > 0)
+    return chance.permutation(np.unique(np.packbits(bits, axis=1, bitorder="little").view("<i8")))
+
+
+@pytest.mark.parametrize("tile_rows", [300, 4_096])
+def test_a_crowd_of_near_copies_is_connected_as_by_all_pairs_with_few_links(spark, tile_rows):
+    signed = crowd(0, 2_000)
+    found = SimHash(tile_rows=tile_rows).links(spark.createDataFrame(pa.table({"node": signed})), n_blocks=5).collect()
+    values, links = signed.view(np.uint64).tolist(), [(a % 2**64, b % 2**64) for a, b in found]
+    expected = brute_force.hamming_components(dict(zip(values, values)))
+    assert brute_force.components(values, links) == expected and 50 < len(set(expected.values())) < len(values) / 2
+    assert len(links) < 5 * len(values) * math.ceil(len(values) / tile_rows)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_two_crowded_tiles_are_connected_only_by_the_pairs_between_them(seed):
+    left, right = np.array_split(crowd(seed, 1_500), 2)
+    nodes = [*left.tolist(), *right.tolist()]
+    pairs = [(a, b) for a in left.tolist() for b in right.tolist() if ((a ^ b) % 2**64).bit_count() <= 4]
+    links = SimHash().link_crowd(left, right).to_pydict()
+    expected = brute_force.components(nodes, pairs)
+    assert dict(zip(links["node"], links["other"])) == {node: root for node, root in expected.items() if node != root}
+
+
 def test_masks_widen_with_the_corpus_so_that_buckets_stay_small():
     for n_fingerprints in (10**3, 10**6, 10**9, 10**11):
         masks = block_masks(cheapest_blocks(n_fingerprints, 4), 4)
