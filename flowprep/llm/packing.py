@@ -20,6 +20,9 @@ from flowprep.llm.texts import whole_text
 from flowprep.llm.tokenizing import DocumentTokenizer
 from flowprep.runtime import ship_package
 
+# The bin of each item, and its offset there.
+Layout = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Packer:
@@ -99,13 +102,18 @@ def sequences(placed: DataFrame, key: str = "doc_id") -> DataFrame:
     return gathered.select("sequence_id", "n_tokens", ids.alias("ids"), F.col("parts.origin").alias("documents"))
 
 
-def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """As ``sum_of_squares``, which is repeated on the bins that aren't full for as long as that saves a bin.
+def pack_lengths(lengths: np.ndarray, capacity: int) -> Layout:
+    """As ``sum_of_squares``, plain or thrifty, whichever ends with fewer bins; plain in a tie.
 
-    The rule opens bins to have gaps in stock for items still to come. Those that no item has filled by the end are
-    waste, so the repeats are thrifty.
+    The plain rule opens bins to have gaps in stock for items still to come. That pays where a few lengths fit together
+    exactly, and is waste where no short items follow to fill the gaps.
     """
-    bins, offsets = sum_of_squares(lengths, capacity)
+    layouts = (_tightened(lengths, capacity, *sum_of_squares(lengths, capacity, thrifty)) for thrifty in (False, True))
+    return min(layouts, key=lambda layout: layout[0].max(initial=-1))
+
+
+def _tightened(lengths: np.ndarray, capacity: int, bins: np.ndarray, offsets: np.ndarray) -> Layout:
+    """Pack the bins that aren't full again, thriftily, for as long as that saves a bin."""
     while True:
         loose = np.bincount(bins, lengths)[bins] < capacity
         numbers = np.unique(bins[loose])
@@ -115,7 +123,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         bins[loose], offsets[loose] = numbers[fewer], moved
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int, thrifty: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(lengths: np.ndarray, capacity: int, thrifty: bool = False) -> Layout:
     """The bin of each item and its offset there.
 
     Each item goes where it leaves the smallest sum, over all gaps, of the squared number of open bins with that gap.

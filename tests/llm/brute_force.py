@@ -48,6 +48,17 @@ def hamming_components(fingerprints, max_distance=4):
     return components(ids, ((a, ids[place]) for a, near in zip(ids, close) for place in near))
 
 
+def best_fit_bins(lengths, capacity):
+    """How many bins it takes to put each item, longest first, into the tightest gap."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        if (tightest := min((gap for gap in gaps if gap >= length), default=None)) is None:
+            gaps.append(capacity - length)
+        else:
+            gaps[gaps.index(tightest)] -= length
+    return len(gaps)
+
+
 def cosine_links(vectors, min_cosine=0.95):
     """The number of links and the component of each id, comparing all pairs of equally long, usable vectors."""
     ids, matrix = list(vectors), np.array(list(vectors.values()), np.float64)

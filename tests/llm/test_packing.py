@@ -14,7 +14,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowprep.llm.packing import Packer, sequences, sum_of_squares
+from flowprep.llm.packing import Packer, pack_lengths, sequences, sum_of_squares
 from flowprep.llm.segments import SegmentEncoder
 from flowprep.llm.token_files import Shard, read_token_files, write_token_files
 from flowprep.llm.tokenizing import DocumentTokenizer
@@ -74,6 +74,22 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(lengths):
         assert fills in options and squares(fills) == min(map(squares, options))
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 4_096), (800, 1_800), (400, 800), (1, 300)])
+def test_no_more_bins_than_best_fit_decreasing_and_none_has_a_hole(shortest, longest):
+    lengths = np.sort(np.random.default_rng(0).integers(shortest, longest + 1, 3_000))[::-1]
+    bins, offsets = pack_lengths(lengths, 4_096)
+    fills = Counter()
+    for chosen, offset, length in sorted(zip(bins, offsets, lengths)):
+        assert offset == fills[chosen]
+        fills[chosen] += length
+    assert max(fills.values()) <= 4_096 and len(fills) <= brute_force.best_fit_bins(lengths.tolist(), 4_096)
+
+
+def test_lengths_that_fit_together_exactly_take_fewer_bins_than_by_best_fit():
+    lengths = np.repeat([8, 6, 5], 60)
+    assert len(set(pack_lengths(lengths, 16)[0])) <= brute_force.best_fit_bins(lengths.tolist(), 16) - 2
+
+
 def test_sequences_hold_every_token_once_and_are_nearly_full(spark):
     chance = random.Random(0)
     texts = [*ODD_TEXTS, "a " * 127, "a " * 128, prose(0, 20_000)]
