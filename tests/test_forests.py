@@ -58,3 +58,19 @@ def test_every_split_of_a_weighted_forest_is_the_best_over_all_sampled_rows(spar
         nodes, repeats = {node["id"]: node for node in table.nodeData}, growth.repeats(keys.view(np.uint64), tree)
         assert [repeats.mean(), (repeats == 0).mean()] == pytest.approx([1, np.exp(-1)], rel=0.2)
         check(tree, nodes, nodes[0], 1, repeats)
+
+
+def test_a_deep_tree_is_that_of_spark_ml_without_a_pass_per_level(spark):
+    random = np.random.default_rng(0)
+    data = training_set(spark, random.normal(size=(700, 4)).round(2), random.integers(2, size=700), 2)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        model = forests.DecisionTree(max_depth=25, min_leaf_rows=2).fit(data)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) < 15
+    plain = classification.DecisionTreeClassifier(maxDepth=25, minInstancesPerNode=2, maxBins=256)
+    plain = plain.fit(base.labelled_vectors(data.rows, 2))
+    expected = probabilities(base.class_probabilities(plain, data.rows))
+    assert plain.depth > 20 and np.array_equal(probabilities(model.score(data.rows)), expected)
