@@ -60,6 +60,15 @@ def test_every_split_of_a_weighted_forest_is_the_best_over_all_sampled_rows(spar
         check(tree, nodes, nodes[0], 1, repeats)
 
 
+def test_a_forest_is_the_same_however_its_rows_and_nodes_are_dealt(spark, monkeypatch):
+    data = training_set(spark, *examples(), 3)
+    usual = FOREST.fit(data)
+    monkeypatch.setattr("flowprep.models.blocks.task_count", lambda n_rows: 3)
+    for name, value in {"MAX_SMALL_NODE_VALUES": 300, "TREES_PER_SHUFFLE": 2, "ROWS_PER_SHUFFLE": 0}.items():
+        monkeypatch.setattr(gini, name, value)
+    assert FOREST.fit(replace(data, rows=data.rows.repartition(4))).trees == usual.trees
+
+
 def test_a_deep_tree_is_that_of_spark_ml_without_a_pass_per_level(spark):
     random = np.random.default_rng(0)
     data = training_set(spark, random.normal(size=(700, 4)).round(2), random.integers(2, size=700), 2)
