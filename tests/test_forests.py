@@ -83,3 +83,10 @@ def test_a_deep_tree_is_that_of_spark_ml_without_a_pass_per_level(spark):
     plain = plain.fit(base.labelled_vectors(data.rows, 2))
     expected = probabilities(base.class_probabilities(plain, data.rows))
     assert plain.depth > 20 and np.array_equal(probabilities(model.score(data.rows)), expected)
+
+
+def test_importances_are_those_that_spark_ml_gives_for_the_same_forest(spark, folder):
+    data = training_set(spark, *examples(), 3)
+    plain = classification.RandomForestClassifier(numTrees=4, maxDepth=3).fit(base.labelled_vectors(data.rows, 3))
+    plain.save(folder.path("trees"))
+    np.testing.assert_allclose(forests.TreeModel.load(folder).importances(data), plain.featureImportances.toArray())
