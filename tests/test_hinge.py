@@ -19,3 +19,15 @@ def fitted(spark):
 def test_the_solver_converges_within_a_few_dozen_passes(fitted):
     *_, model = fitted
     assert model.converged
+
+
+def test_the_rows_on_or_inside_the_margin_carry_the_whole_solution(fitted):
+    values, labels, model = fitted
+    signs, kernel = 2 * labels - 1, svm.gaussian_kernel(values, model.landmarks, model.gamma)
+    margins, forces = signs * model.margins(values), signs * np.vstack([kernel.T, np.ones(len(values))])
+    wanted = np.append(svm.gaussian_kernel(model.landmarks, model.landmarks, model.gamma) @ model.weights, 0)
+    # At the optimum, rows inside the margin weigh 1, rows on it between 0 and 1, and all others nothing.
+    rest, on_margin = wanted - forces[:, margins < 0.99].sum(axis=1), np.abs(margins - 1) <= 0.01
+    widths = np.geomspace(1e-5, 1e-3, 2_000)[:, None]
+    shares = (1 + np.tanh((1 - margins[on_margin]) / (2 * widths))) / 2
+    assert np.abs(shares @ forces[:, on_margin].T - rest).max(axis=1).min() < 1
