@@ -90,3 +90,12 @@ def test_importances_are_those_that_spark_ml_gives_for_the_same_forest(spark, fo
     plain = classification.RandomForestClassifier(numTrees=4, maxDepth=3).fit(base.labelled_vectors(data.rows, 3))
     plain.save(folder.path("trees"))
     np.testing.assert_allclose(forests.TreeModel.load(folder).importances(data), plain.featureImportances.toArray())
+
+
+def test_a_forest_saved_by_spark_ml_scores_the_same_in_joined_batches(spark, folder):
+    values, labels = examples(25_000)
+    rows = training_set(spark, values, labels, 3, partitions=1).rows
+    plain = classification.RandomForestClassifier(numTrees=4, maxDepth=6).fit(base.labelled_vectors(rows, 3))
+    plain.save(folder.path("trees"))
+    scored = forests.TreeModel.load(folder).score(rows)
+    np.testing.assert_allclose(probabilities(scored), probabilities(base.class_probabilities(plain, rows)))
