@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from flowprep.models.trees import Trees
 from flowprep.runtime import build_session
 from flowprep.sources.folders import Folder
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -59,3 +60,16 @@ def output(tmp_path):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "folder"))
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The numbers of steps that rows take down trees in this process."""
+    taken, descend = [], Trees._descend
+
+    def count_and_descend(trees, columns, rows, nodes, levels):
+        taken.append(nodes.size * levels)
+        return descend(trees, columns, rows, nodes, levels)
+
+    monkeypatch.setattr(Trees, "_descend", count_and_descend)
+    return taken
