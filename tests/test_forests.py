@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import classification
 
 from flowprep.models import base, forests, gini
+from flowprep.models.trees import Trees
 from flowprep.operators.lottery import ticket
 from tests.support import by_row_id, training_set
 
@@ -85,6 +86,19 @@ def test_a_deep_tree_is_that_of_spark_ml_without_a_pass_per_level(spark):
     assert plain.depth > 20 and np.array_equal(probabilities(model.score(data.rows)), expected)
 
 
+def test_rows_are_dealt_only_to_the_wanted_nodes():
+    random, grown = np.random.default_rng(0), Trees.planted(np.zeros(1, int), np.uint8)
+    level = grown.roots
+    for feature in range(8):
+        grown = grown.split(level, np.full(len(level), feature), random.integers(8, 24, len(level)), 1.0)
+        level = grown.children[level].ravel()
+    bins, chosen = random.integers(32, size=(8, 5_000), dtype=np.uint8), random.random(5_000) < 0.6
+    dealt, leaves = grown.deal(bins, chosen, 0, grown.leading_to(level[::5])), next(grown.leaves(bins))
+    assert sorted(dealt) == list(level[::5])
+    for leaf, rows in dealt.items():
+        assert np.array_equal(rows, np.flatnonzero(chosen & (leaves == leaf)))
+
+
 def test_importances_are_those_that_spark_ml_gives_for_the_same_forest(spark, folder):
     data = training_set(spark, *examples(), 3)
     plain = classification.RandomForestClassifier(numTrees=4, maxDepth=3).fit(base.labelled_vectors(data.rows, 3))
