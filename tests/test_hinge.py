@@ -1,9 +1,10 @@
 """The support-vector solver on made-up rows: how many passes it takes, and where it ends."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from flowprep.models import svm
+from flowprep.models import hinge, svm
 from tests.support import training_set
 
 
@@ -31,3 +32,12 @@ def test_the_rows_on_or_inside_the_margin_carry_the_whole_solution(fitted):
     widths = np.geomspace(1e-5, 1e-3, 2_000)[:, None]
     shares = (1 + np.tanh((1 - margins[on_margin]) / (2 * widths))) / 2
     assert np.abs(shares @ forces[:, on_margin].T - rest).max(axis=1).min() < 1
+
+
+def test_a_task_sends_half_a_hessian_that_holds_all_its_rows():
+    values = np.random.default_rng(0).normal(size=(2_700, 4))
+    rows = pa.record_batch({"label": np.arange(len(values)) % 2, "features": values.tolist()})
+    sums = hinge._summarise(np.tanh, np.zeros(5), np.zeros(5), 1.0, hinge._as_blocks([rows[:900], rows[900:]]))
+    expanded, pull = np.column_stack([np.tanh(values), np.ones(len(values))]), 1 / (1 + np.exp(-1))
+    assert sums.hessian.size == 15
+    np.testing.assert_allclose(hinge._symmetric(sums.hessian, 5), pull * (1 - pull) * expanded.T @ expanded)
