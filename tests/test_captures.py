@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flowprep.operators.capture_quality import feature_columns
 from flowprep.plans import captures, captures_sql
@@ -131,3 +132,10 @@ def test_files_that_spark_hides_are_read_like_any_other(spark, tmp_path, monkeyp
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         captures.cleaning_audit(spark, str(tmp_path / "nowhere"))
+
+
+def test_numbers_are_read_only_for_the_wanted_labels_and_no_row_is_lost(spark, tmp_path):
+    lines = read_capture_lines(spark, write_files(tmp_path, {"a.csv": b"a,Label\n1,BENIGN\n2,Flood\nx,Sweep\n"}))
+    rows = typed_rows(lines, file_headers(lines), ["a"], numbers_if=F.col("label") != "BENIGN")
+    found = sorted(rows.select("label", "features", "is_valid").collect())
+    assert found == [("BENIGN", None, None), ("Flood", [2.0], True), ("Sweep", [None], False)]
