@@ -113,3 +113,11 @@ def test_a_forest_saved_by_spark_ml_scores_the_same_in_joined_batches(spark, fol
     plain.save(folder.path("trees"))
     scored = forests.TreeModel.load(folder).score(rows)
     np.testing.assert_allclose(probabilities(scored), probabilities(base.class_probabilities(plain, rows)))
+
+
+def test_scoring_steps_only_the_rows_that_leave_the_crowd_and_sends_ties_left(spark, steps):
+    values = np.arange(4.0).repeat([90, 4, 4, 2])[:, None]
+    data = training_set(spark, values, values[:, 0].astype(int) % 2, 2)
+    model = forests.DecisionTree(max_depth=5, min_leaf_rows=1).fit(data)
+    attack = model.probabilities(np.append(np.full(9_000, 0.5), [0.51, 1.5, 1.51, 2.5, 2.51])[:, None])[:, 1]
+    assert not attack[:9_000].any() and list(attack[9_000:]) == [1, 1, 0, 0, 1] and 0 < sum(steps) < 100
